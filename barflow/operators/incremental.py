@@ -1,0 +1,134 @@
+"""A processed table that is kept equal to a full rebuild while only changed rows are written.
+
+A new or revised bar also alters the gap features of the next bar, which may lie years ahead. A
+small index of the time blocks that each series occupies finds that neighbour, so a merge reads
+only the blocks that it touches and the occupied block on either side of them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from barflow.functions.clocks import interval_start
+from barflow.functions.columns import any_of, differs
+from barflow.operators.gaps import clock_columns, gap_columns, with_previous_bar
+from barflow.operators.timeline import BLOCK_SECONDS
+from barflow.schemas import (
+    BAR_KEY,
+    LONG,
+    PROCESSED_BARS,
+    SERIES,
+    SERIES_FIELDS,
+    STRING,
+    VALUES,
+    schema_of,
+)
+from barflow.sources.storage import materialize
+from barflow.sources.versioned import VersionedTable
+
+# The other gap features follow from these.
+COMPARED_FEATURES = (
+    "minutes_since_prev",
+    "has_time_gap",
+    "is_session_start",
+    "gap_points",
+    "gap_pct",
+)
+
+
+class ProcessedTable:
+    """Processed bars, with the ``ingest_seq`` they came from and the ``change`` that wrote them."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = schema_of(PROCESSED_BARS, ingest_seq=LONG, change=STRING)
+        self._bars = VersionedTable(spark, f"{path}/bars", schema, key=BAR_KEY)
+        self._blocks = VersionedTable(
+            spark, f"{path}/blocks", schema_of(SERIES_FIELDS, block_start=LONG), period=F.lit(0)
+        )
+
+    def read(self) -> DataFrame:
+        """The current bars."""
+        return self._bars.read()
+
+    def next_version(self) -> int:
+        """The number that a new merge should take; 0 while the table is empty."""
+        return self._bars.next_version()
+
+    def merge(self, version: int, bars: DataFrame) -> DataFrame:
+        """Overlay unique, timed bars as one version and return the rows that were written.
+
+        A bar replaces the stored one unless both have an ``ingest_seq`` and its own is not
+        higher. ``change`` is ``inserted``, ``revised`` (other values), ``repeated`` (only a higher
+        ``ingest_seq``) or ``neighbour`` (other gap features, because the bar before changed).
+        """
+        if "ingest_seq" not in bars.columns:
+            bars = bars.withColumn("ingest_seq", F.lit(None).cast(LONG))
+        return self._bars.commit(version, _changed_rows(bars, self._neighbourhood(bars)))
+
+    def compact(self) -> None:
+        """Fold all merges into one snapshot."""
+        self._index_blocks()
+        self._bars.compact()
+        self._blocks.compact()
+
+    def _index_blocks(self) -> None:
+        for version in sorted(set(self._bars.versions()) - set(self._blocks.versions())):
+            self._blocks.commit(version, _blocks_of(self._bars.changes(version)).distinct())
+
+    def _neighbourhood(self, bars: DataFrame) -> DataFrame:
+        """The stored bars in the blocks of ``bars`` and in the occupied blocks next to those."""
+        if not self._bars.versions():
+            return self._bars.read()
+        self._index_blocks()
+        touched = _blocks_of(bars).withColumn("touched", F.lit(True))
+        blocks = (
+            touched.unionByName(self._blocks.read(), allowMissingColumns=True)
+            .groupBy(*SERIES, "block_start")
+            .agg(F.bool_or("touched").alias("touched"))
+        )
+        around = Window.partitionBy(*SERIES).orderBy("block_start").rowsBetween(-1, 1)
+        needed = materialize(
+            blocks.withColumn("needed", F.bool_or("touched").over(around)).where("needed")
+        )
+        stored = self._bars.read_near(needed.selectExpr("block_start AS time"))
+        in_blocks = stored.withColumn("block_start", interval_start("time", BLOCK_SECONDS))
+        return in_blocks.join(needed, [*SERIES, "block_start"], "left_semi")
+
+
+def _blocks_of(bars: DataFrame) -> DataFrame:
+    return bars.select(*SERIES, interval_start("time", BLOCK_SECONDS).alias("block_start"))
+
+
+def _changed_rows(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """The processed rows that differ once ``bars`` lie over their stored neighbourhood.
+
+    The first stored bar of a neighbourhood may lack its true predecessor, so features are only
+    compared on bars that follow a changed one.
+    """
+    overlaid = with_previous_bar(_overlay(bars, stored), "close", "change")
+    featured = overlaid.withColumns(gap_columns())
+    moved = any_of(differs(name, f"was_{name}") for name in COMPARED_FEATURES)
+    change = F.coalesce("change", F.when(F.isnotnull("prev_change") & moved, "neighbour"))
+    changed = featured.withColumn("change", change).where("change IS NOT NULL")
+    return changed.withColumns(clock_columns())
+
+
+def _overlay(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    own = (*VALUES, "ingest_seq")
+    new = bars.select(*BAR_KEY, F.struct(*own).alias("new"))
+    old = stored.select(*BAR_KEY, F.struct(*own, *COMPARED_FEATURES).alias("old"))
+    change = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.expr("new IS NULL OR new.ingest_seq <= old.ingest_seq"), None)
+        .when(any_of(differs(f"new.{name}", f"old.{name}") for name in VALUES), "revised")
+        .when(F.isnotnull("new.ingest_seq"), "repeated")
+    )
+    return (
+        new.join(old, list(BAR_KEY), "full")
+        .withColumn("change", change)
+        .selectExpr(
+            *BAR_KEY,
+            "change",
+            *[f"if(change IS NULL, old.{name}, new.{name}) AS {name}" for name in own],
+            *[f"old.{name} AS was_{name}" for name in COMPARED_FEATURES],
+        )
+    )
