@@ -12,6 +12,7 @@ from barflow.plans import (
     feature_tables,
     files,
     ingestion,
+    learning,
     preprocessing,
     refresh,
     releases,
@@ -32,6 +33,7 @@ _MODULES = (
     feature_tables,
     event_studies,
     trade_review,
+    learning,
     streams,
 )
 

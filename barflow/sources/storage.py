@@ -4,11 +4,14 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.functions.columns import rows_of
+
 log = logging.getLogger(__name__)
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -98,3 +101,16 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the full schema."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*columns).limit(0)
+
+
+def constant_table(
+    spark: SparkSession, records: Iterable[Mapping[str, object]], schema: StructType
+) -> DataFrame:
+    """A handful of rows as a table, built in the JVM so that no Python worker has to start."""
+    typed = [
+        {field.name: F.lit(record[field.name]).cast(field.dataType) for field in schema}
+        for record in records
+    ]
+    if not typed:
+        return empty_table(spark, schema)
+    return spark.range(1, numPartitions=1).select(rows_of(typed))
