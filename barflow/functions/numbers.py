@@ -25,23 +25,27 @@ def is_bad(cell: ColumnOrName) -> Column:
     return ~(is_missing(cell) | is_number(cell))
 
 
-def parse_double(cell: ColumnOrName) -> Column:
-    """The cell's number; null for anything else and for a number too large for a double."""
-    value = as_column(cell).try_cast("double")
-    return F.when(is_number(cell) & (F.abs(value) < float("inf")), value)
+def number_text(cell: ColumnOrName) -> Column:
+    """The cell if it is a number, and null for anything else."""
+    return F.when(is_number(cell), as_column(cell))
 
 
-def parse_long(cell: ColumnOrName) -> Column:
-    """The cell's number cut toward zero; null for anything else and beyond 64 bits.
+def to_double(number: Column) -> Column:
+    """``number_text`` as a double; null if it is too large."""
+    value = number.try_cast("double")
+    # Infinity times zero is NaN, so this drops overflows while the text is parsed only once.
+    return nan_to_null(value + value * 0)
+
+
+def to_long(number: Column) -> Column:
+    """``number_text`` cut toward zero; null beyond 64 bits.
 
     Plain decimals do not pass through a double, so they keep all their digits.
     """
-    text = as_column(cell)
-    has_exponent = text.contains("e") | text.contains("E")
-    plain = F.when(~has_exponent, F.substring_index(text, ".", 1).try_cast("long"))
-    value = text.try_cast("double")
-    scaled = F.when(F.abs(value) < _LONG_LIMIT, value.try_cast("long"))
-    return F.when(is_number(text), F.coalesce(plain, scaled))
+    has_exponent = number.contains("e") | number.contains("E")
+    plain = F.when(~has_exponent, F.substring_index(number, ".", 1).try_cast("long"))
+    value = number.try_cast("double")
+    return F.coalesce(plain, F.when(F.abs(value) < _LONG_LIMIT, value.try_cast("long")))
 
 
 def nan_to_null(value: ColumnOrName) -> Column:

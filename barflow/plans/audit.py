@@ -8,7 +8,7 @@ from barflow.quality import gate, profile, summaries, windows
 from barflow.quality.report import write_report
 from barflow.quality.summaries import Source
 from barflow.schemas import BAR_KEY, SERIES
-from barflow.sources.outputs import write_series, write_table
+from barflow.sources.outputs import write_table
 from barflow.sources.storage import output_folder
 from barflow.sources.tables import Tables
 
@@ -16,12 +16,13 @@ from barflow.sources.tables import Tables
 def audit_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit raw and processed bars, and give each symbol a verdict on its fitness for research.
 
-    Writes ``processed``, audits it as read back, and writes all quality tables under ``report``.
+    Writes the processed table as ``processed_for_audit``, audits it as read back, and writes all
+    quality tables under ``report``.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "audit")
     raw = tables.raw_bars()
     report = write_report(
-        Source.raw_table(raw, tables.path("raw_bars")),
+        Source.table(raw, tables.path("raw_bars")),
         _written_processed(raw, out_dir),
         f"{out_dir}/report",
     )
@@ -38,7 +39,7 @@ def reconcile_raw_processed(
 ) -> DataFrame:
     """Expose stale or missing series: the store's processed table against store plus feed.
 
-    Writes ``processed`` and the ``comparison``, which also names missing processed columns.
+    Writes ``processed_for_audit`` and the ``comparison``, which also names its missing columns.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "reconcile")
     raw, batches = tables.raw_bars(), tables.rate_batches()
@@ -131,5 +132,6 @@ def tag_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written_processed(raw: DataFrame, out_dir: str) -> Source:
-    path = f"{out_dir}/processed"
-    return Source.processed_table(write_series(preprocess(raw), path, keep_others=False), path)
+    """The audit reads this table only as a whole, so it is not split into series."""
+    path = f"{out_dir}/processed_for_audit"
+    return Source.table(write_table(preprocess(raw), path), path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.research import decisions, features, rolls, scaling
 from barflow.sources.outputs import write_table
-from barflow.sources.storage import output_folder
+from barflow.sources.storage import materialize, output_folder
 from barflow.sources.tables import Tables
 
 
@@ -97,7 +97,7 @@ def walk_forward_scaling(
     weeks: int = scaling.TRAINING_WEEKS,
 ) -> DataFrame:
     """Standardise each decision's range by earlier weeks alone, and write the fitted ``folds``."""
-    ranges = scaling.decision_ranges(Tables(spark, data_dir).raw_bars())
+    ranges = materialize(scaling.decision_ranges(Tables(spark, data_dir).raw_bars()))
     out_dir = output_folder(spark, out_dir, "scaling")
     folds = write_table(scaling.fit_folds(ranges, weeks), f"{out_dir}/folds")
     return scaling.standardise(ranges, folds)

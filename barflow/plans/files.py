@@ -49,6 +49,16 @@ def audit_folders(
     return _audit(raw, processed_dir, report_dir)
 
 
+def read_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Read a folder of raw CSV files leniently as one typed table, although headers differ."""
+    return BarFiles.from_folder(spark, raw_dir).bars()
+
+
+def read_processed_folder(spark: SparkSession, processed_dir: str) -> DataFrame:
+    """Read a folder of processed CSV files, of the current layout or an older one, as a table."""
+    return BarFiles.from_folder(spark, processed_dir, PROCESSED_FILES).processed_bars()
+
+
 def profile_processed_folder(spark: SparkSession, processed_dir: str) -> DataFrame:
     """Profile each processed CSV file in a folder, of the current layout or an older one."""
     files = BarFiles.from_folder(spark, processed_dir, PROCESSED_FILES)
@@ -60,7 +70,7 @@ def read_raw_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = output_folder(spark, out_dir, "read")
     archive = Tables(spark, data_dir).bar_file_lines()
     lines = text_folder.renumber_like(_restore(archive, out_dir), archive)
-    bars = BarFiles.from_lines(lines).bars()
+    bars = materialize(BarFiles.from_lines(lines).bars())
     return outputs.write_series(bars, f"{out_dir}/typed_bars", order=["line_no"], keep_others=False)
 
 

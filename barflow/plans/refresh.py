@@ -86,8 +86,8 @@ class _Refresh:
 
     def audit(self) -> None:
         write_report(
-            Source.raw_table(self.store.read(), f"{self.out_dir}/raw_store"),
-            Source.processed_table(self.processed_bars(), f"{self.out_dir}/processed"),
+            Source.table(self.store.read(), f"{self.out_dir}/raw_store"),
+            Source.table(self.processed_bars(), f"{self.out_dir}/processed"),
             f"{self.out_dir}/report",
         )
 

@@ -3,7 +3,7 @@
 Both work on tables and on CSV files. An absent source or column is a finding, never an error.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from barflow.functions.numbers import percent
 from barflow.quality import profile
 from barflow.quality.gate import expected_series
 from barflow.schemas import LONG, PROCESSED_COLUMNS, RAW_COLUMNS, SERIES, WALL_CLOCK
-from barflow.sources.bar_files import BarFiles, missing_columns
+from barflow.sources.bar_files import BarFiles, clock_column, missing_columns
 from barflow.sources.file_names import PROCESSED_FILES, RAW_FILES
 
 # Bookkeeping of the long table, which a per-series file does not have.
@@ -34,17 +34,11 @@ class Source:
     location: Column
 
     @classmethod
-    def raw_table(cls, raw: DataFrame, path: str) -> "Source":
-        """A stored table of raw rows."""
-        header = [name for name in raw.columns if name not in _TABLE_ONLY_COLUMNS]
+    def table(cls, rows: DataFrame, path: str) -> "Source":
+        """A stored table of raw rows or of processed bars."""
+        header = [name for name in rows.columns if name not in _TABLE_ONLY_COLUMNS]
         facts = {"header": F.lit(header), "file_size_bytes": F.lit(None).cast(LONG)}
-        return cls(raw, raw.select(*SERIES).distinct().withColumns(facts), F.lit(path))
-
-    @classmethod
-    def processed_table(cls, processed: DataFrame, path: str) -> "Source":
-        """A stored table of processed bars. Only their ``clock`` is audited."""
-        clocks = processed.selectExpr(*SERIES, "datetime_market AS clock")
-        return replace(cls.raw_table(processed, path), rows=clocks)
+        return cls(rows, rows.select(*SERIES).distinct().withColumns(facts), F.lit(path))
 
     @classmethod
     def raw_files(cls, files: BarFiles) -> "Source":
@@ -53,10 +47,9 @@ class Source:
 
     @classmethod
     def processed_files(cls, files: BarFiles) -> "Source":
-        """Processed CSV files. Each file's own header decides which column is its ``clock``."""
-        chosen = F.transform("header", lambda name: F.when(name == _clock_column(), "clock"))
-        by_clock = replace(files, manifest=files.manifest.withColumn("header", chosen))
-        return cls(by_clock.cells(["clock"]), files.bar_manifest(), PROCESSED_FILES.file_name())
+        """Processed CSV files, of which only the text of the market clock is audited."""
+        clocks = files.with_market_clock().cells(["datetime_market"])
+        return cls(clocks, files.bar_manifest(), PROCESSED_FILES.file_name())
 
 
 def raw_summary(raw: Source) -> DataFrame:
@@ -125,9 +118,9 @@ def processed_profile(processed: Source) -> DataFrame:
     Repeats are counted on the clock as stored; everything else on the clocks that parse.
     """
     per_clock = (
-        processed.rows.groupBy(*SERIES, "clock")
+        processed.rows.groupBy(*SERIES, "datetime_market")
         .agg(F.count("*").alias("copies"))
-        .withColumn("clock", F.col("clock").try_cast(WALL_CLOCK))
+        .withColumn("clock", F.col("datetime_market").try_cast(WALL_CLOCK))
         .withColumn("time", epoch_seconds("clock"))
     )
     parsed = sum_where(F.isnotnull("clock"), "copies")
@@ -141,14 +134,14 @@ def processed_profile(processed: Source) -> DataFrame:
         ],
         F.sum(F.col("copies") - 1).alias("repeats"),
     )
-    has_clock = F.array_contains("header", _clock_column())
+    has_clock = F.array_contains("header", clock_column())
     has_hours = has_clock & (F.col("timeframe") != "D1")
     return processed.listing.join(measures, list(SERIES), "left").select(
         *SERIES,
         F.coalesce("processed_rows", F.lit(0)).alias("processed_rows"),
         F.array_size("header").alias("processed_columns"),
         missing_columns(PROCESSED_COLUMNS).alias("missing_processed_columns"),
-        _clock_column().alias("processed_datetime_column"),
+        clock_column().alias("processed_datetime_column"),
         "first_processed_datetime",
         "last_processed_datetime",
         F.when(has_hours, F.col("official")).alias("processed_official_pct"),
@@ -181,8 +174,3 @@ def comparison(raw_counts: DataFrame, profiled: DataFrame, location: Column) ->
         "processed_decision_pct",
         "duplicate_datetime_rows",
     )
-
-
-def _clock_column() -> Column:
-    """Older layouts have only the ``datetime`` alias of the market clock."""
-    return F.expr("if(array_contains(header, 'datetime_market'), 'datetime_market', 'datetime')")

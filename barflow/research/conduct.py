@@ -7,9 +7,10 @@ from barflow import market
 from barflow.functions import clocks
 from barflow.functions.columns import rows_of
 from barflow.operators.bars import sound_bars
-from barflow.operators.joins import salted_join
+from barflow.operators.joins import lookup, salted_join
 from barflow.operators.timeline import MAX, Timeline, before
 from barflow.research.trades import unique_trades
+from barflow.sources.storage import materialize
 
 HALT_REASONS = ("daily_stop", "kill_switch")
 # Failing to get out of the market is an operating failure rather than a bad trade.
@@ -19,8 +20,8 @@ CRITICAL_RULES = ("past_flat_deadline", "overnight", "never_closed", "forced_clo
 def rule_violations(trade_log: DataFrame) -> DataFrame:
     """One row per trade and rule that it breaks. A comparison with null breaks nothing."""
     trades = unique_trades(trade_log).withColumn("date", F.col("entry_time").cast("date"))
-    halts = _halts(trade_log)
-    checked = salted_join(_with_earlier_exits(trades), halts, ["run_id", "date"], "left")
+    halts = materialize(_halts(trade_log))
+    checked = lookup(_with_earlier_exits(trades), halts, ["run_id", "date"], "left")
     rules = {
         "entry_too_early": F.col("entry_time") < _on_entry_date(market.DECISION_WINDOW.start),
         "entry_too_late": F.col("entry_time") > _on_entry_date(market.STOP_NEW_ENTRIES.start),

@@ -181,16 +181,21 @@ def exhaustion_study(raw: DataFrame) -> DataFrame:
 
 def time_of_day_risk(raw: DataFrame) -> DataFrame:
     """The size of the next hour's move by time of day, on expiry days and on others."""
-    closes = decision_bars(raw).select("symbol", "time", "close")
-    # An hour may cross midnight here, so the later bar is joined rather than sought in the day.
-    hour_later = closes.selectExpr("symbol", f"time - {sessions.HORIZON} AS time", "close AS later")
+    # An hour may cross midnight here, so each close is sent back in time, not sought in its day.
+    now_and_earlier = rows_of(
+        {"time": F.col("time") - shift, "is_later": shift > 0} for shift in (0, sessions.HORIZON)
+    )
     counts = (
-        closes.join(hour_later, ["symbol", "time"])
+        decision_bars(raw)
+        .select("symbol", "close", now_and_earlier)
+        .groupBy("symbol", "time")
+        .agg(F.expr("abs(sum(if(is_later, close, -close))) AS move"), F.count("*").alias("closes"))
+        .where("closes = 2")
         .groupBy(
             "symbol",
             clocks.minute_of_day(sessions.close_time()).alias("minute_of_day"),
             is_expiry(clocks.market_date(sessions.close_time())).alias("expiry_day"),
-            F.expr("abs(later - close)").alias("move"),
+            "move",
         )
         .agg(F.count("*").alias("rows"))
     )

@@ -6,14 +6,22 @@ however many layouts there are. Cells are never quoted.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
-from barflow.functions.numbers import parse_double, parse_long
+from barflow.functions.numbers import number_text, to_double, to_long
 from barflow.operators.joins import lookup
-from barflow.schemas import PRICES, RAW_COLUMNS, SERIES
+from barflow.schemas import (
+    DOUBLE,
+    PROCESSED_BARS,
+    PROCESSED_FIELDS,
+    RAW_COLUMNS,
+    RAW_FIELDS,
+    SERIES,
+)
 from barflow.sources.file_names import RAW_FILES, FileNaming
 from barflow.sources.storage import materialize
 from barflow.sources.text_folder import read_lines
@@ -49,6 +57,11 @@ def extra_columns(required: Sequence[str]) -> Column:
     return F.array_join(F.filter("header", lambda name: ~name.isin(*required)), ";")
 
 
+def clock_column() -> Column:
+    """Where a processed file's ``header`` has the market clock; older ones have only its alias."""
+    return F.expr("if(array_contains(header, 'datetime_market'), 'datetime_market', 'datetime')")
+
+
 @dataclass(frozen=True)
 class BarFiles:
     """The lines of a set of files together with their ``file_manifest``."""
@@ -77,13 +90,14 @@ class BarFiles:
 
         A name binds to its first exact match in the header. Absent columns and cells are null.
         """
-        places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
+        names = F.lit(list(columns))
+        places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
         layouts = self.bar_manifest().select(
-            "file_name", *SERIES, "header_line", places.cast("array<int>").alias("places")
+            "file_name", *SERIES, "header_line", places.alias("places")
         )
-        data_lines = lookup(self.lines.where("line != ''"), layouts, ["file_name"])
         return (
-            data_lines.where("line_no > header_line")
+            lookup(self.lines.where("line != ''"), layouts, ["file_name"])
+            .where("line_no > header_line")
             .withColumn("cells", F.split("line", ","))
             .selectExpr(
                 "file_name",
@@ -95,12 +109,34 @@ class BarFiles:
 
     def bars(self) -> DataFrame:
         """The typed raw rows, read leniently: whatever is not a number becomes null."""
-        values = [
-            (parse_double(name) if name in PRICES else parse_long(name)).alias(name)
-            for name in RAW_COLUMNS
-        ]
-        return self.cells(RAW_COLUMNS).select(*SERIES, "line_no", *values)
+        return _typed(self.cells(RAW_COLUMNS), RAW_FIELDS).drop("file_name")
+
+    def processed_bars(self) -> DataFrame:
+        """The typed rows of processed files, read leniently and ``with_market_clock``."""
+        stored = StructType([field for field in PROCESSED_FIELDS if field.name not in SERIES])
+        cells = self.with_market_clock().cells(stored.names)
+        aliased = cells.withColumn("datetime", F.coalesce("datetime", "datetime_market"))
+        return _typed(aliased, stored).select(*PROCESSED_BARS.names)
+
+    def with_market_clock(self) -> "BarFiles":
+        """The same files, in which older layouts' ``datetime`` answers to ``datetime_market``."""
+        renamed = F.transform(
+            "header", lambda name: F.when(name == clock_column(), "datetime_market").otherwise(name)
+        )
+        return replace(self, manifest=self.manifest.withColumn("header", renamed))
 
     def raw_rows(self) -> DataFrame:
         """``bars`` in the shape of the raw store: a later line counts as loaded later."""
         return self.bars().withColumnRenamed("line_no", "ingest_seq")
+
+
+def _typed(cells: DataFrame, fields: StructType) -> DataFrame:
+    """Checking and converting in two steps keeps the generated code small enough to compile."""
+    checked, converted = {}, {}
+    for field in fields:
+        value = F.col(field.name)
+        if isinstance(field.dataType, NumericType):
+            checked[field.name] = number_text(value)
+            value = to_double(value) if field.dataType == DOUBLE else to_long(value)
+        converted[field.name] = value.try_cast(field.dataType)
+    return cells.withColumns(checked).withColumns(converted)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import feed
-from barflow.schemas import LONG, RAW_BARS, schema_of
+from barflow.schemas import BAR_KEY, LONG, RAW_BARS, schema_of
 from barflow.sources.versioned import VersionedTable
 
 
@@ -26,5 +26,7 @@ class RawStore(VersionedTable):
         delivered = feed.first_delivered(batches)
         unseen = feed.unseen_bars(delivered, self.read_near(delivered))
         highest = self.read().agg(F.max("ingest_seq")).first()[0] or 0
+        # Sorted first, so that a retried task gives each bar the same number again.
+        in_order = unseen.sortWithinPartitions(*BAR_KEY)
         sequence = F.monotonically_increasing_id() + (highest + 1)
-        return self.commit(version, unseen.withColumn("ingest_seq", sequence))
+        return self.commit(version, in_order.withColumn("ingest_seq", sequence))

@@ -92,8 +92,8 @@ def test_cells_become_numbers_or_null(spark):
         "1e30": (1e30, None),
         **dict.fromkeys(["1e999", "abc", "NaN", "1d", "", "inf", "5\t", "٣", None], (None, None)),
     }
-    doubles = evaluate(spark, STRING, cells, numbers.parse_double("x"))
-    integers = evaluate(spark, STRING, cells, numbers.parse_long("x"))
+    doubles = evaluate(spark, STRING, cells, numbers.to_double(numbers.number_text("x")))
+    integers = evaluate(spark, STRING, cells, numbers.to_long(numbers.number_text("x")))
     assert dict(zip(cells, zip(doubles, integers))) == cells
 
 
