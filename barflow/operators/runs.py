@@ -2,30 +2,58 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import any_of, differs
-from barflow.operators.timeline import Timeline
+from barflow.functions.columns import differs
+from barflow.operators.timeline import so_far, time_block
 
 
-def equal_runs(bars: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per maximal run: its ``values``, ``first_time``, ``last_time`` and ``bars``.
+def equal_runs(
+    bars: DataFrame, keys: Sequence[str], values: Sequence[str], min_bars: int = 1
+) -> DataFrame:
+    """Each maximal run with its ``values``, ``first_time``, ``last_time`` and number of ``bars``.
 
     Times must be unique per key; nulls equal each other and holes do not end a run. Runs are
-    condensed within their blocks first, and only those pieces are then chained across blocks.
+    found per block. Only those at the edge of a block, at most two each, then meet in one group
+    per series to be joined up. The others are complete and stay with their block.
     """
-    timeline = Timeline(keys)
-    starts_run = F.isnull("prev_time") | any_of(differs(name, f"prev_{name}") for name in values)
-    run_start = F.max(F.when(starts_run, F.col("time"))).over(timeline.block_so_far())
-    pieces = (
-        timeline.with_previous(bars.select(*keys, "time", *values), "time", *values)
-        .withColumn("first_time", run_start)
-        .groupBy(*keys, "block", "first_time", *values)
-        .agg(F.max("time").alias("time"), F.count("*").alias("bars"))
+    group, long_enough = (*keys, "block"), F.col("bars") >= min_bars
+    single_bars = bars.withColumn("block", time_block("time")).selectExpr(
+        *group, *values, "time AS first_time", "time AS last_time", "1 AS bars"
     )
+    in_blocks = (
+        _join_up(single_bars, group, values, origin=F.col("first_time"))
+        .where(F.col("at_edge") | long_enough)
+        .withColumn("block", F.when(~F.col("at_edge"), F.col("block")))
+    )
+    runs = _join_up(in_blocks, group, values, origin=time_block("first_time"))
+    return runs.where(long_enough).drop("block", "at_edge")
+
+
+def _join_up(
+    pieces: DataFrame, group: Sequence[str], values: Sequence[str], origin: Column
+) -> DataFrame:
+    """Merge successive pieces of equal values; ``at_edge`` marks a group's first and last run.
+
+    Pieces of the same ``origin`` are known to be separate runs, even if nothing is left between.
+    """
+    in_order = Window.partitionBy(*group).orderBy("first_time")
+    content = F.struct(*values)
+    previous, following = F.lag(content).over(in_order), F.lead("first_time").over(in_order)
+    starts_run = differs(content, previous) | (origin == F.lag(origin).over(in_order))
     return (
-        timeline.fill_forward(pieces, "first_time")
-        .groupBy(*keys, "first_time", *values)
-        .agg(F.max("time").alias("last_time"), F.sum("bars").alias("bars"))
+        pieces.withColumns(
+            {
+                "run": F.when(starts_run, F.col("first_time")),
+                "at_edge": F.isnull(previous) | F.isnull(following),
+            }
+        )
+        .withColumn("run", F.max("run").over(so_far(in_order)))
+        .groupBy(*group, *values, F.col("run").alias("first_time"))
+        .agg(
+            F.max("last_time").alias("last_time"),
+            F.sum("bars").alias("bars"),
+            F.bool_or("at_edge").alias("at_edge"),
+        )
     )

@@ -77,10 +77,6 @@ class Timeline:
         ascending = [F.asc_nulls_last(name) for name in order]
         self._in_block = Window.partitionBy(*keys, "block").orderBy(*ascending)
 
-    def block_so_far(self) -> WindowSpec:
-        """The running frame within one block, for rows that have the ``block`` column."""
-        return so_far(self._in_block)
-
     def scan(
         self, rows: DataFrame, compute: WindowColumns, carry: Mapping[str, Carry] | None = None
     ) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import feed
 from barflow.operators.gaps import preprocess
-from barflow.quality import gate, profile, summaries, windows
+from barflow.quality import gate, markdown, profile, summaries, windows
 from barflow.quality.report import write_report
 from barflow.quality.summaries import Source
 from barflow.schemas import BAR_KEY, SERIES
 from barflow.sources.outputs import write_table
-from barflow.sources.storage import output_folder
+from barflow.sources.storage import materialize, output_folder
 from barflow.sources.tables import Tables
+from barflow.sources.text_folder import write_lines
 
 
 def audit_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,16 +20,19 @@ def audit_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     Writes the processed table as ``processed_for_audit``, audits it as read back, and writes all
     quality tables under ``report``.
     """
-    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "audit")
-    raw = tables.raw_bars()
-    report = write_report(
-        Source.table(raw, tables.path("raw_bars")),
-        _written_processed(raw, out_dir),
-        f"{out_dir}/report",
-    )
+    report = _audit(Tables(spark, data_dir), output_folder(spark, out_dir, "audit"))
     return report["verdicts"].select("symbol", "blockers", "warnings", "verdict")
 
 
+def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the audit and render it for people: a Markdown page per symbol, in ``report_pages``."""
+    out_dir = output_folder(spark, out_dir, "audit")
+    pages = materialize(markdown.render(_audit(Tables(spark, data_dir), out_dir)))
+    files = pages.selectExpr("symbol || '.md' AS file_name", "1L AS line_no", "markdown AS line")
+    write_lines(files, f"{out_dir}/report_pages")
+    return pages
+
+
 def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the blocker and warning rules that each symbol breaks, and on which timeframes."""
     return gate.findings(gate.store_metrics(Tables(spark, data_dir).raw_bars()))
@@ -131,6 +135,11 @@ def tag_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.tag_windows(Tables(spark, data_dir).raw_bars())
 
 
+def _audit(tables: Tables, out_dir: str) -> dict[str, DataFrame]:
+    raw = Source.table(tables.raw_bars(), tables.path("raw_bars"))
+    return write_report(raw, _written_processed(raw.rows, out_dir), f"{out_dir}/report")
+
+
 def _written_processed(raw: DataFrame, out_dir: str) -> Source:
     """The audit reads this table only as a whole, so it is not split into series."""
     path = f"{out_dir}/processed_for_audit"

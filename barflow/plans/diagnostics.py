@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.quality import calendar_checks, clock_checks, estimates, faults, profile, reliability
+from barflow.quality import (
+    calendar_checks,
+    clock_checks,
+    estimates,
+    faults,
+    price_checks,
+    profile,
+    reliability,
+)
 from barflow.research import rolls
 from barflow.schemas import BAR_KEY, VALUES
 from barflow.sources.outputs import write_table
@@ -33,6 +41,26 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.duplicate_conflicts(Tables(spark, data_dir).raw_bars())
 
 
+def frozen_price_runs(
+    spark: SparkSession, data_dir: str, *, min_bars: int = price_checks.MIN_FROZEN_BARS
+) -> DataFrame:
+    """Find stretches in which a stuck feed repeated the same four prices, bar after bar."""
+    return price_checks.frozen_runs(Tables(spark, data_dir).raw_bars(), min_bars)
+
+
+def price_spikes(
+    spark: SparkSession, data_dir: str, *, max_wick_pct: float = price_checks.MAX_WICK_PCT
+) -> DataFrame:
+    """Find misprinted highs and lows, which pass the gate yet distort ranges and labels."""
+    return price_checks.spikes(Tables(spark, data_dir).raw_bars(), max_wick_pct)
+
+
+def tick_bar_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check stored five-minute bars against the trades that were captured independently."""
+    tables = Tables(spark, data_dir)
+    return price_checks.tick_agreement(tables.raw_bars(), tables.ticks())
+
+
 def clock_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the UTC reading lies from the market clock, and how often it changes date."""
     return clock_checks.clock_offsets(Tables(spark, data_dir).raw_bars())

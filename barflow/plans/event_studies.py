@@ -16,6 +16,11 @@ def breakout_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.breakout_events(Tables(spark, data_dir).raw_bars())
 
 
+def level_break_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether breaks of the day's high, low and VWAP, and of the last close, hold."""
+    return studies.level_breaks(Tables(spark, data_dir).raw_bars())
+
+
 def pullback_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether controlled pullbacks against the last hourly bar go on in its direction."""
     return studies.pullback_study(Tables(spark, data_dir).raw_bars())

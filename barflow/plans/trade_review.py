@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.research import conduct, trades
+from barflow.research import conduct, risk, trades
 from barflow.sources.tables import Tables
 
 
@@ -32,6 +32,21 @@ def missed_exit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return conduct.missed_exits(tables.trade_log(), tables.raw_bars())
 
 
+def daily_limit_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what candidate daily stops and caps on trades would have done to each strategy."""
+    return risk.daily_limits(_closed_trades(spark, data_dir))
+
+
+def run_promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide which runs may move on: those without an operating failure that made money."""
+    return risk.promotion(
+        Tables(spark, data_dir).trade_log(),
+        _closed_trades(spark, data_dir),
+        trade_rule_violations(spark, data_dir),
+        missed_exit_audit(spark, data_dir),
+    )
+
+
 def _closed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return trades.closed_trades(tables.trade_log(), tables.instruments())

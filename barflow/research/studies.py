@@ -115,6 +115,39 @@ def breakout_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def level_breaks(raw: DataFrame) -> DataFrame:
+    """Per symbol, level and side: how often a close through the level still held an hour later.
+
+    The levels are the day's high, low and VWAP as they stood before the bar, and the previous
+    session's close. A decision breaks one if the day's previous close was not yet beyond it.
+    """
+    today = sessions.session()
+    levels = {
+        "day_high": F.lag("high_so_far").over(today),
+        "day_low": F.lag("low_so_far").over(today),
+        # Rounded, so that a close exactly at the average is not put beyond it by float noise.
+        "vwap": F.round(F.lag("vwap").over(today), 4),
+        "previous_close": F.first("prev_close").over(today),
+    }
+    bars = Timeline(["symbol"]).with_previous(decision_bars(raw), "close")
+    outcomes = {"last_close": F.lag("close").over(today), "later_close": sessions.later("close")}
+    each_level = rows_of({"level_name": name, "level": F.col(name)} for name in levels)
+    return (
+        sessions.with_session_levels(bars)
+        .withColumns(levels | outcomes)
+        .where(sessions.is_decision() & F.isnotnull("later_close"))
+        .select("symbol", "close", *outcomes, each_level)
+        .withColumn("side", sign(F.expr("close - level")))
+        .where("side != 0 AND side * (last_close - level) <= 0")
+        .groupBy("symbol", "level_name", "side")
+        .agg(
+            F.count("*").alias("events"),
+            F.expr("count_if(side * (later_close - level) > 0) AS accepted"),
+            F.avg(move_towards("side")).alias("mean_move"),
+        )
+    )
+
+
 def bars_with_pullbacks(raw: DataFrame) -> DataFrame:
     """The sound M15 bars with the day's last H1 bar that had closed when they started.
 

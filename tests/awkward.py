@@ -102,6 +102,8 @@ class _Market(random.Random):
             ]
         rows += [{"symbol": "UNTIMED", "timeframe": "M15", **self.rate(None)} for _ in range(2)]
         rows += [{"symbol": "TWICE", "timeframe": "M5", **self.rate(at(10))} for _ in range(2)]
+        stuck = {"symbol": "STUCK", "timeframe": "D1", **self.rate(0, faults=0)}
+        rows += [{**stuck, "time": 20 * DAY * step} for step in range(6)]
         rows += [{"symbol": "MINUTES", "timeframe": "M1", **self.rate(at(10))}]
         return loaded(*self.repeated(rows))
 

@@ -7,7 +7,6 @@ from barflow.market import TIMEFRAMES
 from barflow.plans import files
 from barflow.plans.ingestion import ingest_bars
 from barflow.sources import text_folder
-from barflow.sources.bar_files import BarFiles
 from tests.builders import (
     HEADER,
     batch,
@@ -73,7 +72,7 @@ def test_cells_bind_by_name_whatever_the_layout_or_line_ending(spark, tmp_path):
             "A_B_M1.csv": [HEADER, LINE],
         },
     )
-    bars = BarFiles.from_folder(spark, folder).bars()
+    bars = files.read_raw_folder(spark, folder)
     assert values(bars, *schemas.BAR_KEY, "close", "real_volume") == [
         ("A_B", "H1", NOON, 105, 20),
         ("A_B", "M5", NOON, 105, 20),
@@ -141,6 +140,20 @@ def test_processed_files_fall_back_between_clock_columns(spark, tmp_path):
     ]
 
 
+def test_processed_files_read_back_as_they_were_written(spark, awkward_data, tmp_path):
+    written = files.preprocess_bar_files(spark, awkward_data, tmp_path)
+    assert_same_rows(files.read_processed_folder(spark, f"{tmp_path}/processed_files"), written)
+
+
+def test_an_older_layout_is_read_through_its_alias(spark, tmp_path):
+    texts = {"A_H1_processed.csv": ["datetime,has_time_gap", "2024-03-10 02:30:00,True", "?,?"]}
+    bars = files.read_processed_folder(spark, write_files(tmp_path, texts))
+    assert values(bars, "datetime", "datetime_market", "has_time_gap") == [
+        (None, None, None),
+        (clock("2024-03-10 02:30"), clock("2024-03-10 02:30"), True),
+    ]
+
+
 def test_audit_treats_absence_and_nonsense_as_findings(spark, tmp_path):
     texts = {"AAA_M5.csv": ["open", "abc", "abc"], "AAA_H1.csv": ["time", f"{NOON}000", "-9e18", "9e18"]}
     raw_dir = write_files(tmp_path / "raw", texts)
