@@ -24,8 +24,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_arguments(command, job)
+        summary = description.splitlines()[0]
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 

@@ -13,6 +13,7 @@ from barflow.session import run_together
 from barflow.sources.storage import materialize
 
 DECISION_KEY = ["symbol", "decision_time"]
+SIGNAL_KEY = [*DECISION_KEY, "side"]
 EVEN_ODDS = 0.5
 
 
@@ -30,9 +31,14 @@ def decide(
     a model has no history the close stops there with ``no_model``.
     """
     bars = materialize(state.market_state(studies.bars_with_pullbacks(raw)))
-    breakouts, pullbacks = tasks.breakout_events(bars), tasks.pullback_events(bars)
+    breakouts, pullbacks = run_together(
+        raw.sparkSession,
+        lambda: materialize(tasks.breakout_events(bars)),
+        lambda: materialize(tasks.pullback_events(bars)),
+    )
     logged = tasks.trade_events(closed_trades(trade_log, instruments), bars)
-    fresh = _fresh_signals(bars, [breakouts, pullbacks], instruments)
+    signals = breakouts.select(*SIGNAL_KEY).union(pullbacks.select(*SIGNAL_KEY))
+    fresh = _fresh_signals(bars, signals, instruments)
     meta_events = logged.unionByName(fresh, allowMissingColumns=True)
     gate, breakout, pullback, meta = run_together(
         raw.sparkSession,
@@ -49,7 +55,7 @@ def decide(
         lookup(decisions.decision_events(raw, calendar), catalogue, ["symbol"], "left")
         .join(_probabilities(gate, "quiet"), DECISION_KEY, "left")
         .join(keep_last(setups, DECISION_KEY, "setup_probability", "setup"), DECISION_KEY, "left")
-        .join(_probabilities(meta, "meta", "side"), [*DECISION_KEY, "side"], "left")
+        .join(_probabilities(meta, "meta", "side"), SIGNAL_KEY, "left")
     )
     return chained.withColumn("stop", _first_stop()).selectExpr(
         *DECISION_KEY,
@@ -64,15 +70,12 @@ def decide(
     )
 
 
-def _fresh_signals(bars: DataFrame, setups: list[DataFrame], instruments: DataFrame) -> DataFrame:
-    """The setups as unlabelled events, to be scored by the model of logged trades."""
-    key = [*DECISION_KEY, "side"]
-    first, second = (events.select(*key) for events in setups)
-    in_market = first.union(second).distinct().join(
-        bars.select("*", sessions.decision_time()), DECISION_KEY
-    )
+def _fresh_signals(bars: DataFrame, signals: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The signals as unlabelled events, to be scored by the model of logged trades."""
+    in_market = signals.distinct().join(bars.select("*", sessions.decision_time()), DECISION_KEY)
     priced = lookup(in_market, instruments.select("symbol", "point_value"), ["symbol"])
-    return tasks.with_signal_features(priced).select(*key, "year", *tasks.SIGNAL_META_LABEL.features)
+    features = tasks.SIGNAL_META_LABEL.features
+    return tasks.with_signal_features(priced).select(*SIGNAL_KEY, "year", *features)
 
 
 def _setups(name: str, events: DataFrame, predictions: DataFrame) -> DataFrame:

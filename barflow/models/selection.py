@@ -5,9 +5,9 @@ fitted on the first, the one with the least log loss on the second wins, and the
 its probabilities. The model trades only where its expected gain exceeds the approval cost.
 """
 
-import math
+from bisect import bisect_right
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -54,8 +54,9 @@ class Candidate:
         )
         selector = UnivariateFeatureSelector(featuresCol="offered", outputCol="features")
         selector.setFeatureType("continuous").setLabelType("categorical")
+        selector.setSelectionThreshold(self.features)
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="offered")
-        return Pipeline(stages=[assembler, selector.setSelectionThreshold(self.features), classifier])
+        return Pipeline(stages=[assembler, selector, classifier])
 
 
 CANDIDATES = (
@@ -88,7 +89,7 @@ def select_and_compare(events: DataFrame, out_dir: str) -> DataFrame:
     A year whose training window is too short to slice has no model and is left out. Writes
     ``models``, the ``choices`` with their training periods, ``predictions`` and ``comparison``.
     """
-    spark, events = events.sparkSession, materialize(events)
+    spark, events = events.sparkSession, materialize(events, "year")
     folds = wf.plan_folds(events, LABEL)
     attempts = wf.for_each_fold(spark, folds, lambda fold: _choose(events, fold, out_dir))
     made = [choice for choice in attempts if choice]
@@ -109,10 +110,10 @@ def _choose(events: DataFrame, fold: wf.Fold, out_dir: str) -> _Choice | None:
         fitted = {candidate: candidate.pipeline().fit(fitting) for candidate in CANDIDATES}
         losses = {candidate: _mean_loss(model, tuning) for candidate, model in fitted.items()}
         winner = min(losses, key=losses.get)
-        calibrator = LogisticRegression(featuresCol="score", regParam=wf.PRIOR_ROWS / fold.train_rows)
+        calibrator = LogisticRegression(featuresCol="score", regParam=fold.ridge)
         model = Pipeline(stages=[*fitted[winner].stages, calibrator]).fit(calibrating)
         move_size = training.agg(F.avg(F.abs(state.in_ranges(F.col("move"))))).first()[0]
-    model.write().overwrite().save(f"{out_dir}/models/{fold.year}")
+    fold.save(model, out_dir)
     record = {
         **vars(fold),
         "candidate": winner.name,
@@ -128,8 +129,8 @@ def _slices(training: DataFrame) -> list[DataFrame] | None:
     per_day = training.groupBy("day").agg(F.count("*").alias("rows"), F.count_if(LABEL).alias("up"))
     days = sorted(per_day.collect())
     through = list(accumulate(day.rows for day in days))
-    cuts = [sum(rows <= math.ceil(share * through[-1]) for rows in through) for share in SLICE_STARTS]
-    parts = [days[start:end] for start, end in zip([0, *cuts], [*cuts, None])]
+    cuts = [bisect_right(through, share * through[-1]) for share in SLICE_STARTS]
+    parts = [days[start:end] for start, end in pairwise([0, *cuts, len(days)])]
     if not all(0 < sum(day.up for day in part) < sum(day.rows for day in part) for part in parts):
         return None
     return [training.where(F.col("day").between(part[0].day, part[-1].day)) for part in parts]
@@ -156,5 +157,6 @@ def _comparison(predictions: DataFrame, choices: DataFrame) -> DataFrame:
         yearly_metrics(predictions, LABEL)
         .join(choices, "year")
         .select("year", "train_rows", "candidate", "features", "auc", "brier", "baseline_brier")
+        .withColumn("approach", F.lit("model"))
     )
-    return results.join(of_models.withColumn("approach", F.lit("model")), ["year", "approach"], "left")
+    return results.join(of_models, ["year", "approach"], "left")

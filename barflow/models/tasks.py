@@ -77,7 +77,7 @@ def trade_events(trades: DataFrame, bars: DataFrame) -> DataFrame:
         sessions.close_time().alias("instant"),
         F.struct("range_unit", *state.DIRECTION_FEATURES).alias("market"),
     )
-    at_entry = asof_join(entries, known, ["symbol"], "instant", market.DAY).select("*", "market.*")
+    at_entry = asof_join(entries, known, ["symbol"], "instant", market.HOUR).select("*", "market.*")
     distances = {
         f"{level}_distance": F.asinh(state.in_ranges(F.col(f"{level}_points")))
         for level in ("stop", "target")

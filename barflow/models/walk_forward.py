@@ -4,7 +4,6 @@ Events carry the ``year`` in which they are scored and the ``outcome_year`` in w
 became known. Events with a null label are scored but never trained on.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,9 +25,9 @@ from barflow.sources.storage import constant_table, materialize
 
 Result = TypeVar("Result")
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 50_000
+MAX_TASKS = 4096
 CATEGORY_BUCKETS = 256
-# The ridge penalty is worth this many rows, so it steadies short histories and fades on long ones.
 PRIOR_ROWS = 10
 FOLDS = schema_of(
     year=INT, first_train_year=INT, last_train_year=INT, train_rows=LONG, base_rate=DOUBLE
@@ -55,14 +54,26 @@ class Fold:
     train_rows: int
     base_rate: float
 
+    @property
+    def ridge(self) -> float:
+        """A penalty worth ``PRIOR_ROWS``: it steadies a short history and fades on a long one."""
+        return PRIOR_ROWS / self.train_rows
+
     def training(self, events: DataFrame, label: str) -> DataFrame:
         """The labelled events whose outcome was known before the fold's year."""
-        return events.where(F.isnotnull(label) & (F.col("outcome_year") < self.year))
+        earlier = events.where(F.col("year") < self.year)
+        return earlier.where(F.isnotnull(label) & (F.col("outcome_year") < self.year))
 
     def scored(self, events: DataFrame) -> DataFrame:
         """The events of the fold's year, with ``train_rows`` and ``base_rate``."""
-        facts = {"train_rows": F.lit(self.train_rows).cast(LONG), "base_rate": F.lit(self.base_rate)}
-        return events.where(F.col("year") == self.year).withColumns(facts)
+        return events.where(F.col("year") == self.year).withColumns(
+            {"train_rows": F.lit(self.train_rows).cast(LONG), "base_rate": F.lit(self.base_rate)}
+        )
+
+    def save(self, model: PipelineModel, out_dir: str) -> None:
+        """Save the fold's model under ``models``, named for its year and its training period."""
+        name = f"{self.year}-trained-{self.first_train_year}-to-{self.last_train_year}"
+        model.write().overwrite().save(f"{out_dir}/models/{name}")
 
 
 def walk_forward(events: DataFrame, task: Task, out_dir: str) -> DataFrame:
@@ -72,13 +83,13 @@ def walk_forward(events: DataFrame, task: Task, out_dir: str) -> DataFrame:
     training periods, the ``predictions``, and yearly ``metrics`` beside the base rate's.
     """
     spark, out_dir = events.sparkSession, f"{out_dir}/{task.name}"
-    events = materialize(events.fillna(0.0, list(task.features)))
+    events = materialize(events.fillna(0.0, list(task.features)), "year")
     folds = plan_folds(events, task.label)
 
     def fit_and_score(fold: Fold) -> DataFrame:
         training = fold.training(events, task.label).coalesce(tasks_for(fold.train_rows))
         model = _pipeline(task, fold).fit(with_numeric_label(training, task.label))
-        model.write().overwrite().save(f"{out_dir}/models/{fold.year}")
+        fold.save(model, out_dir)
         return predict(model, fold.scored(events))
 
     scored = union_of_folds(events, for_each_fold(spark, folds, fit_and_score))
@@ -137,7 +148,7 @@ def with_numeric_label(rows: DataFrame, label: str) -> DataFrame:
 
 def tasks_for(rows: int) -> int:
     """Fitting passes over its rows many times, so each task should get a worthwhile share."""
-    return max(math.ceil(rows / ROWS_PER_TASK), 1)
+    return min(1 + rows // ROWS_PER_TASK, MAX_TASKS)
 
 
 @contextmanager
@@ -162,6 +173,6 @@ def _pipeline(task: Task, fold: Fold) -> Pipeline:
             *hashers,
             VectorAssembler(inputCols=inputs, outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features"),
-            LogisticRegression(family="binomial", regParam=PRIOR_ROWS / fold.train_rows),
+            LogisticRegression(family="binomial", regParam=fold.ridge),
         ]
     )

@@ -33,6 +33,9 @@ COMPARED_FEATURES = (
     "gap_points",
     "gap_pct",
 )
+# Carried as numbers until they are written: a text column would make Spark sort to aggregate.
+CHANGES = ("inserted", "revised", "repeated", "neighbour")
+_INSERTED, _REVISED, _REPEATED, _NEIGHBOUR = range(len(CHANGES))
 
 
 class ProcessedTable:
@@ -107,9 +110,9 @@ def _changed_rows(bars: DataFrame, stored: DataFrame) -> DataFrame:
     overlaid = with_previous_bar(_overlay(bars, stored), "close", "change")
     featured = overlaid.withColumns(gap_columns())
     moved = any_of(differs(name, f"was_{name}") for name in COMPARED_FEATURES)
-    change = F.coalesce("change", F.when(F.isnotnull("prev_change") & moved, "neighbour"))
+    change = F.coalesce("change", F.when(F.isnotnull("prev_change") & moved, _NEIGHBOUR))
     changed = featured.withColumn("change", change).where("change IS NOT NULL")
-    return changed.withColumns(clock_columns())
+    return changed.withColumns({**clock_columns(), "change": F.get(F.lit(list(CHANGES)), "change")})
 
 
 def _overlay(bars: DataFrame, stored: DataFrame) -> DataFrame:
@@ -117,10 +120,10 @@ def _overlay(bars: DataFrame, stored: DataFrame) -> DataFrame:
     new = bars.select(*BAR_KEY, F.struct(*own).alias("new"))
     old = stored.select(*BAR_KEY, F.struct(*own, *COMPARED_FEATURES).alias("old"))
     change = (
-        F.when(F.isnull("old"), "inserted")
+        F.when(F.isnull("old"), _INSERTED)
         .when(F.expr("new IS NULL OR new.ingest_seq <= old.ingest_seq"), None)
-        .when(any_of(differs(f"new.{name}", f"old.{name}") for name in VALUES), "revised")
-        .when(F.isnotnull("new.ingest_seq"), "repeated")
+        .when(any_of(differs(f"new.{name}", f"old.{name}") for name in VALUES), _REVISED)
+        .when(F.isnotnull("new.ingest_seq"), _REPEATED)
     )
     return (
         new.join(old, list(BAR_KEY), "full")

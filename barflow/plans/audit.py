@@ -8,7 +8,7 @@ from barflow.quality import gate, markdown, profile, summaries, windows
 from barflow.quality.report import write_report
 from barflow.quality.summaries import Source
 from barflow.schemas import BAR_KEY, SERIES
-from barflow.sources.outputs import write_table
+from barflow.sources.outputs import report_csv, write_table
 from barflow.sources.storage import materialize, output_folder
 from barflow.sources.tables import Tables
 from barflow.sources.text_folder import write_lines
@@ -126,7 +126,7 @@ def operational_windows(
 ) -> DataFrame:
     """Publish the named trading windows, and return each intraday series' share in them."""
     out_dir = output_folder(spark, out_dir, "windows")
-    write_table(windows.window_table(spark), f"{out_dir}/operational_windows", "csv")
+    report_csv(windows.window_table(spark), f"{out_dir}/operational_windows")
     return windows.window_shares(Tables(spark, data_dir).raw_bars())
 
 

@@ -31,9 +31,9 @@ def preprocess_folder(
 ) -> DataFrame:
     """Preprocess a folder of raw CSV files into a folder of processed CSV files.
 
-    A file that lacks a raw column or has text in ``time`` is refused whole: it is listed in the
-    folder ``<processed_dir>_rejected``, or fails the run if ``strict``. An absent ``raw_dir`` gives
-    no rows. Returns the processed bars as read back.
+    A file that lacks a raw column or has text in ``time`` is refused whole: it is listed in
+    ``<processed_dir>/_rejected``, or fails the run if ``strict``. An absent ``raw_dir`` gives no
+    rows. Returns the processed bars as read back.
     """
     return _preprocess(BarFiles.from_folder(spark, raw_dir), processed_dir, strict)
 
@@ -135,8 +135,8 @@ def _validated(files: BarFiles, strict: bool) -> DataFrame:
 
 
 def _preprocess(files: BarFiles, processed_dir: str, strict: bool = False) -> DataFrame:
-    refused = file_checks.rejected(_validated(files, strict))
-    refused = outputs.write_table(refused, f"{processed_dir.rstrip('/')}_rejected", "csv")
+    refused = materialize(file_checks.rejected(_validated(files, strict)))
+    outputs.report_csv(refused, f"{processed_dir}/_rejected")
     accepted = replace(files, manifest=files.manifest.join(refused, "file_name", "left_anti"))
     bars = preprocess(accepted.raw_rows())
     return outputs.write_series_csv(bars, processed_dir, PROCESSED_FILES, PROCESSED_FIELDS)

@@ -49,8 +49,8 @@ def ingest_bars(
     landed, *_ = run_together(
         spark,
         lambda: outputs.write_series_csv(bars, f"{out_dir}/raw", RAW_FILES, RAW_FIELDS),
-        lambda: outputs.write_row_counts(bars, f"{out_dir}/rows_saved"),
-        lambda: outputs.write_table(rejected, f"{out_dir}/rejected_symbols", "csv"),
+        lambda: outputs.report_row_counts(bars, f"{out_dir}/rows_saved"),
+        lambda: outputs.report_csv(rejected, f"{out_dir}/rejected_symbols"),
     )
     return landed
 

@@ -10,7 +10,7 @@ from barflow.operators.gaps import preprocess
 from barflow.operators.incremental import COMPARED_FEATURES, ProcessedTable
 from barflow.schemas import BAR_KEY
 from barflow.session import run_together
-from barflow.sources.outputs import write_row_counts, write_series
+from barflow.sources.outputs import report_row_counts, write_series
 from barflow.sources.storage import output_folder
 from barflow.sources.tables import Tables
 
@@ -55,7 +55,7 @@ def write_processed(raw: DataFrame, out_dir: str) -> DataFrame:
     processed, *_ = run_together(
         raw.sparkSession,
         lambda: write_series(preprocess(raw), f"{out_dir}/processed"),
-        lambda: write_row_counts(kept, f"{out_dir}/rows_written"),
-        lambda: write_row_counts(unknown, f"{out_dir}/rejected_rows"),
+        lambda: report_row_counts(kept, f"{out_dir}/rows_written"),
+        lambda: report_row_counts(unknown, f"{out_dir}/rejected_rows"),
     )
     return processed

@@ -14,8 +14,9 @@ TICK_TOLERANCE = 0.001
 
 
 def with_fault_reasons(raw: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Every raw row with ``reasons``: all its faults joined by ``;``, or empty text."""
-    rows = lookup(without_nan(raw), instruments.select("symbol", "tick_size"), ["symbol"], "left")
+    """Every raw row, unchanged, with ``reasons``: all its faults joined by ``;``, or empty text."""
+    comparable = without_nan(raw.withColumn("original", F.struct(*raw.columns)))
+    rows = lookup(comparable, instruments.select("symbol", "tick_size"), ["symbol"], "left")
     width = width_seconds()
     faults = {
         "unknown_symbol": F.isnull("tick_size"),
@@ -31,7 +32,7 @@ def with_fault_reasons(raw: DataFrame, instruments: DataFrame) -> DataFrame:
         "negative_spread": F.expr("spread < 0"),
         "negative_volume": F.expr("least(tick_volume, real_volume) < 0"),
     }
-    return rows.select(*raw.columns, names_where(faults).alias("reasons"))
+    return rows.select("original.*", names_where(faults).alias("reasons"))
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The audit as a page that a person can read: one Markdown document per symbol."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +40,12 @@ _ROW_ORDER = (*TIMEFRAMES, *[rule.name for rule in RULES])
 
 def render(report: Mapping[str, DataFrame]) -> DataFrame:
     """Each symbol's ``verdict`` and ``markdown``, from the tables of ``write_report``."""
-    sections = [_section(report[name], name, *layout) for name, layout in SECTIONS.items()]
-    pages = reduce(lambda left, right: left.join(right, "symbol", "left"), sections, report["verdicts"])
+    pages = report["verdicts"]
+    for name, (heading, columns) in SECTIONS.items():
+        pages = pages.join(_section(report[name], name, heading, columns), "symbol", "left")
     title = F.format_string("# Data quality of `%s`\n\nVerdict: **%s**", "symbol", "verdict")
-    return pages.select("symbol", "verdict", F.concat_ws("\n\n", title, *SECTIONS).alias("markdown"))
+    page = F.concat_ws("\n\n", title, *SECTIONS)
+    return pages.select("symbol", "verdict", page.alias("markdown"))
 
 
 def _section(table: DataFrame, name: str, heading: str, columns: Sequence[str]) -> DataFrame:

@@ -73,10 +73,9 @@ def volume_reliability(raw: DataFrame) -> DataFrame:
 
 def spread_reliability(raw: DataFrame) -> DataFrame:
     """Per series, how varied the reported spread is and how long it stays unchanged."""
-    per_spread = (
-        equal_runs(latest_bars(raw).where("spread IS NOT NULL"), SERIES, ["spread"])
-        .groupBy(*SERIES, "spread")
-        .agg(F.sum("bars").alias("bars"), F.count("*").alias("runs"), F.max("bars").alias("longest"))
+    runs = equal_runs(latest_bars(raw).where("spread IS NOT NULL"), SERIES, ["spread"])
+    per_spread = runs.groupBy(*SERIES, "spread").agg(
+        F.sum("bars").alias("bars"), F.count("*").alias("runs"), F.max("bars").alias("longest")
     )
     return per_spread.groupBy(*SERIES).agg(
         F.sum("bars").alias("bars"),

@@ -8,8 +8,8 @@ from barflow.functions import clocks
 from barflow.functions.columns import rows_of
 from barflow.operators.bars import sound_bars
 from barflow.operators.joins import lookup, salted_join
-from barflow.operators.timeline import MAX, Timeline, before
-from barflow.research.trades import unique_trades
+from barflow.operators.timeline import MAX, before
+from barflow.research.trades import trade_timeline, unique_trades
 from barflow.sources.storage import materialize
 
 HALT_REASONS = ("daily_stop", "kill_switch")
@@ -79,8 +79,7 @@ def _on_entry_date(time_of_day: int) -> Column:
 
 def _with_earlier_exits(trades: DataFrame) -> DataFrame:
     """Add the latest exit among the run's earlier trades in the same symbol."""
-    by_entry = Timeline(("run_id", "symbol"), ("entry_time", "trade_id"), F.unix_date("date"))
-    return by_entry.scan(
+    return trade_timeline(("run_id", "symbol"), "entry_time").scan(
         trades,
         lambda window: {"latest_earlier_exit": F.max("exit_time").over(before(window))},
         {"exit_time": MAX},

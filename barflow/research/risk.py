@@ -1,17 +1,16 @@
 """Risk controls judged on logged trades: candidate daily limits, and promotion of a run."""
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import rows_of, sum_where
-from barflow.operators.timeline import so_far
-from barflow.research.trades import drawdowns, net_result
+from barflow.functions.columns import named, rows_of, sum_where
+from barflow.operators.joins import lookup
+from barflow.research.trades import drawdowns, net_result, trade_timeline, with_realised
 from barflow.schemas import MONEY
+from barflow.sources.storage import materialize
 
 # Candidate limits: the money that a run may lose in a day, and the trades that it may open.
-DAILY_STOPS = (Decimal(100), Decimal(200), Decimal(400))
+DAILY_STOPS = (100, 200, 400)
 TRADE_CAPS = (1, 2, 4)
 
 
@@ -21,26 +20,24 @@ def daily_limits(trades: DataFrame) -> DataFrame:
     A daily stop bars the entries made after the exit that took the day's realised net to minus the
     stop. A cap keeps a day's first entries. Days are entry dates, and costs are approval costs.
     """
-    day = Window.partitionBy("run_id", "date")
-    realised = F.sum("net").over(so_far(day.orderBy("exit_time", "trade_id")))
-    turn = F.row_number().over(day.orderBy("entry_time", "trade_id"))
-
-    def before_stop(stop: Decimal) -> Column:
-        stopped_at = F.min(F.when(F.col("realised") <= -stop, F.col("exit_time"))).over(day)
-        return F.coalesce(F.col("entry_time") <= stopped_at, F.lit(True))
-
+    run_day = ("run_id", "date")
+    stopped_at = {
+        f"daily_stop_{stop}": F.min(F.when(F.col("realised") <= -stop, F.col("exit_time")))
+        for stop in DAILY_STOPS
+    }
+    losing = with_realised(trades, "entry_time").where(F.col("realised") <= -min(DAILY_STOPS))
+    stops = materialize(losing.groupBy(*run_day).agg(*named(stopped_at)))
     limits = {
         "none": F.lit(True),
-        **{f"daily_stop_{stop}": before_stop(stop) for stop in DAILY_STOPS},
-        **{f"max_trades_{cap}": turn <= cap for cap in TRADE_CAPS},
+        **{name: F.expr(f"(entry_time > {name}) IS NOT TRUE") for name in stopped_at},
+        **{f"max_trades_{cap}": F.col("position") <= cap for cap in TRADE_CAPS},
     }
-    each_limit = rows_of({"daily_limit": name, "taken": F.col(name)} for name in limits)
+    each_limit = rows_of({"daily_limit": name, "taken": taken} for name, taken in limits.items())
+    dated = trades.withColumns({"date": F.col("entry_time").cast("date"), "net": net_result()})
     days = (
-        trades.withColumns({"date": F.col("entry_time").cast("date"), "net": net_result()})
-        .withColumn("realised", realised)
-        .withColumns(limits)
-        .select("strategy", "run_id", "date", "net", each_limit)
-        .groupBy("strategy", "daily_limit", "run_id", "date")
+        lookup(trade_timeline(run_day, "entry_time").numbered(dated), stops, run_day, "left")
+        .select("strategy", *run_day, "net", each_limit)
+        .groupBy("strategy", "daily_limit", *run_day)
         .agg(
             F.count_if("taken").alias("taken"),
             F.count_if(~F.col("taken")).alias("skipped"),

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from barflow.functions.clocks import market_date
 from barflow.functions.expiries import latest_expiry
-from barflow.market import DAY
+from barflow.market import DAY, TIMEFRAMES
 from barflow.operators.bars import sound_bars
 from barflow.operators.gaps import with_previous_bar
 from barflow.operators.joins import lookup
 from barflow.operators.quantiles import Histogram
 from barflow.operators.timeline import Timeline
-from barflow.schemas import BAR_KEY, PRICES
+from barflow.schemas import BAR_KEY, PRICES, SERIES
 from barflow.sources.storage import materialize
 
 ABNORMAL_JUMP_FACTOR = 5
@@ -64,13 +64,14 @@ def back_adjust(raw: DataFrame) -> DataFrame:
     its turn after the bars of its own date.
     """
     rolls = materialize(daily_jumps(raw).where("is_roll"))
+    in_each_series = rolls.withColumn("timeframe", F.explode(F.lit(list(TIMEFRAMES))))
     bars = sound_bars(raw).selectExpr(*BAR_KEY, *PRICES, f"-day * {DAY} AS turn", "0D AS jump")
     merged = bars.unionByName(
-        rolls.selectExpr("symbol", f"-day * {DAY} + 1 AS turn", "gap_points AS jump"),
+        in_each_series.selectExpr(*SERIES, f"-day * {DAY} + 1 AS turn", "gap_points AS jump"),
         allowMissingColumns=True,
     )
     return (
-        Timeline(["symbol"], ["turn"])
+        Timeline(SERIES, ["turn"])
         .running_totals(merged, adjustment="jump")
         .where("time IS NOT NULL")
         .selectExpr(*BAR_KEY, "adjustment", *[f"{name} + adjustment AS {name}" for name in PRICES])

@@ -1,16 +1,20 @@
 """Costs, results and drawdowns of logged trades. Money is exact decimal, never rounded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow import market
+from barflow.functions.clocks import epoch_seconds
 from barflow.functions.columns import rows_of
 from barflow.operators.joins import lookup
-from barflow.operators.timeline import so_far
+from barflow.operators.timeline import Timeline, so_far, time_block
 from barflow.schemas import MONEY
 
 # Break-even distances are rounded up to this many points, the usual tick.
 BREAKEVEN_STEP = 5
+TRADE_BLOCK_SECONDS = 5 * market.MINUTE
 
 
 def unique_trades(trade_log: DataFrame) -> DataFrame:
@@ -32,6 +36,22 @@ def net_result(scenario: market.CostScenario = market.APPROVAL) -> Column:
     return (per_contract * F.col("contracts")).cast(MONEY)
 
 
+def trade_timeline(keys: Sequence[str], clock: str) -> Timeline:
+    """Trades in order of ``clock``, then id.
+
+    Unlike bars, any number of trades may share a day, so the blocks last only minutes.
+    """
+    block = time_block(epoch_seconds(clock), TRADE_BLOCK_SECONDS)
+    return Timeline(keys, (clock, "trade_id"), block)
+
+
+def with_realised(trades: DataFrame, dated_by: str) -> DataFrame:
+    """Add a trade's ``date``, its ``net``, and its run's ``realised`` total that date by exit."""
+    dated = trades.withColumns({"date": F.col(dated_by).cast("date"), "net": net_result()})
+    by_exit = trade_timeline(("run_id", "date"), "exit_time")
+    return by_exit.running_totals(dated, realised="net").drop("block")
+
+
 def net_results(trades: DataFrame) -> DataFrame:
     """Each closed trade priced under every cost scenario, whatever its exit reason."""
     scenarios = rows_of(
@@ -76,15 +96,13 @@ def cost_approval(trades: DataFrame) -> DataFrame:
 
 def drawdowns(trades: DataFrame) -> DataFrame:
     """Per run and exit date: net result, worst intraday total, equity and drawdown."""
-    in_day = Window.partitionBy("run_id", "date").orderBy("exit_time", "trade_id")
     days = (
-        trades.withColumns({"date": F.col("exit_time").cast("date"), "net": net_result()})
-        .withColumn("running", F.sum("net").over(so_far(in_day)))
+        with_realised(trades, "exit_time")
         .groupBy("run_id", "date")
         .agg(
             F.count("*").alias("trades"),
             F.sum("net").cast(MONEY).alias("net_pnl"),
-            F.least(F.min("running"), F.lit(0)).cast(MONEY).alias("intraday_low"),
+            F.least(F.min("realised"), F.lit(0)).cast(MONEY).alias("intraday_low"),
         )
     )
     to_date = so_far(Window.partitionBy("run_id").orderBy("date"))

@@ -1,4 +1,4 @@
-"""Output tables. Every writer returns the table as read back, which also cuts its lineage."""
+"""Output tables. The ``write_*`` functions return them as read back, which cuts the lineage."""
 
 from collections.abc import Sequence
 
@@ -42,6 +42,11 @@ def write_table(
     return read_table(rows.sparkSession, path, rows.schema, file_format)
 
 
+def report_csv(rows: DataFrame, path: str) -> None:
+    """Replace a headered CSV table that is meant for people and is not read back."""
+    _writer(rows, "csv").save(path)
+
+
 def read_series(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table written by ``write_series``."""
     # A folder name cannot tell empty text from null, and symbols are never null.
@@ -66,24 +71,25 @@ def write_series_csv(
     naming: FileNaming,
     fields: StructType,
     *,
+    order: Sequence[str] = ("time",),
     keep_others: bool = True,
 ) -> DataFrame:
-    """Write each series as headered CSV with exactly ``fields``, sorted by time.
+    """Write each series as headered CSV with exactly ``fields``, sorted by ``order``.
 
     A series becomes a ``file_name=<name>`` folder of parts, so a long one is written in parallel.
     Series without rows keep their earlier output unless ``keep_others`` is false.
     """
     by_file = rows.select(naming.file_name().alias("file_name"), *fields.names)
-    writer = _writer(sorted_for_writing(by_file, "file_name", "time"), "csv", keep_others)
+    writer = _writer(sorted_for_writing(by_file, "file_name", *order), "csv", keep_others)
     writer.partitionBy("file_name").save(folder)
     written = read_table(rows.sparkSession, folder, schema_of(fields, file_name=STRING), "csv")
     series = {name: part for name, part in naming.series().items() if name not in fields.names}
     return written.withColumns(series).select(*series, *fields.names)
 
 
-def write_row_counts(rows: DataFrame, path: str) -> DataFrame:
+def report_row_counts(rows: DataFrame, path: str) -> None:
     """Report the number of rows per series as CSV."""
-    return write_table(rows.groupBy(*SERIES).agg(F.count("*").alias("rows")), path, "csv")
+    report_csv(rows.groupBy(*SERIES).agg(F.count("*").alias("rows")), path)
 
 
 def sorted_for_writing(rows: DataFrame, *order: str) -> DataFrame:

@@ -15,6 +15,7 @@ from barflow.functions.columns import rows_of
 log = logging.getLogger(__name__)
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 16
 _listing_lock = threading.Lock()
 
 
@@ -70,17 +71,18 @@ def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *folders: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that survives lost executors.
 
-    The table is made here, under a fresh name, and is removed when the application ends.
+    Filters on the columns in ``folders`` then read only their part. The table is made here, under
+    a fresh name, and is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*folders).parquet(path)
     file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def load(spark: SparkSession, reader: DataFrameReader, *paths: str) -> DataFrame:
@@ -90,7 +92,8 @@ def load(spark: SparkSession, reader: DataFrameReader, *paths: str) -> DataFrame
     """
     with _listing_lock:
         configured = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, min(int(configured), spark.sparkContext.defaultParallelism))
+        tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(configured), tasks))
         try:
             return reader.load(list(paths))
         finally:

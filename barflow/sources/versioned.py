@@ -85,7 +85,8 @@ class VersionedTable:
         Nothing is deleted. Older data folders are no longer read and may be expired.
         """
         if versions := self.versions():
-            self._write(_SNAPSHOTS, versions[-1], self.read())
+            filed = self.read().withColumn("period", self._period)
+            self._write(_SNAPSHOTS, versions[-1], filed.hint("rebalance", "period"))
 
     def _current(self, wanted: Column | None) -> DataFrame:
         versions = self.versions()
@@ -112,7 +113,7 @@ class VersionedTable:
         if storage.exists(self._spark, marker):
             return
         filed = rows.select(*self._schema.names, self._period.alias("period"))
-        writer = filed.hint("rebalance", "period").write.partitionBy("period").mode("overwrite")
+        writer = filed.write.partitionBy("period").mode("overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(kind, version))
         storage.mark(self._spark, marker)
 

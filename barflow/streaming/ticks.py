@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barflow import market, schemas
 from barflow.functions import clocks
 from barflow.operators import resample
+from barflow.operators.joins import lookup
 from barflow.operators.timeline import MAX, Timeline, before, time_block
 from barflow.schemas import BAR_KEY, BOOLEAN, LONG, STRING, WALL_CLOCK, schema_of
 from barflow.sources.storage import materialize
@@ -48,7 +49,7 @@ class LiveBars(TickJob):
         interval = clocks.interval_number(clocks.epoch_seconds("ts"), market.DECISION_BAR)
         touched = added.select("symbol", interval.alias("interval")).distinct()
         nearby = self.ticks.read_near(added).withColumn("interval", interval)
-        ticks = nearby.join(touched, touched.columns, "left_semi")
+        ticks = lookup(nearby, touched, touched.columns, "left_semi")
         self.bars.commit(version, resample.bars_from_ticks(ticks, market.TRADING_TIMEFRAMES))
 
     def result(self) -> DataFrame:

@@ -30,7 +30,8 @@ DAYS = (
     "2099-12-30",
 )
 EDGES = (0, at(9), at(9, 45), at(10), at(15, 45), at(16, 15), at(16, 30), at(17), at(18, 25))
-ODD_CELLS = ("", " ", "NaN", "nan", "abc", "1d", "inf", "0x10", "1e999", "1e30", "1.2.3", "٣", '"5"')
+BAD_CELLS = ("nan", "abc", "1d", "inf", "0x10", "1e999", "1e30", "1.2.3", "٣", '"5"')
+ODD_CELLS = ("", " ", "NaN", *BAD_CELLS)
 ODD_NUMBERS = (" 5 ", "+5", "5e0", "5.", ".5", "0.5", "12.9", "1E2")
 
 
@@ -164,6 +165,7 @@ class _Market(random.Random):
         entered += self.choice([0, 0, 0, 0.25])
         held = self.sometimes(300 * self.randrange(12), -900, DAY, 40 * DAY, 599.5, share=0.15)
         side, price = self.choice([1, -1]), Decimal(5000)
+        gain = Decimal("12.5") * self.randint(-8, 16)
         return {
             "trade_id": number,
             "run_id": self.randrange(12),
@@ -175,7 +177,7 @@ class _Market(random.Random):
             "entry_time": _clock(entered),
             "exit_time": self.sometimes(_clock(entered + held), None),
             "entry_price": price,
-            "exit_price": self.sometimes(price + side * Decimal("12.5") * self.randint(-8, 16), None),
+            "exit_price": self.sometimes(price + side * gain, None),
             "stop_price": self.sometimes(price - side * 250, None, share=0.2),
             "target_price": self.sometimes(price + side * 300, None, share=0.2),
             "exit_reason": self.sometimes("time", None, "forced", "daily_stop", share=0.3),
@@ -196,7 +198,8 @@ class _Market(random.Random):
     def calendar(self) -> list:
         odd_days = [("holiday", None, None), ("late_open", 787, 1105), ("regular", 540, None)]
         odd_days += [("early_close", 540, 540), ("early_close", 540, 720)]
-        around = {date.fromisoformat(day) + timedelta(n) for day in DAYS[1:-1] for n in range(-3, 4)}
+        listed = map(date.fromisoformat, DAYS[1:-1])
+        around = {day + timedelta(shift) for day in listed for shift in range(-3, 4)}
         columns = ("market_date", "day_kind", "open_minute", "close_minute")
         return [
             dict(zip(columns, (day, *self.sometimes(("regular", 540, 1105), *odd_days, share=0.3))))

@@ -114,7 +114,8 @@ def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
     """Write the given input tables into a folder, replacing those of the same name."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(arrow_table(getattr(schemas, name.upper()), rows), folder / f"{name}.parquet")
+        schema = getattr(schemas, name.upper())
+        pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -12,7 +12,8 @@ from tests.builders import bar, clean_symbol, clock, data_files, loaded, values,
 def test_options_are_parsed_to_the_types_of_the_job():
     words = "ingest_bars data --symbols A B --years 2 --as-of 2024-02-29T12:00".split()
     parsed = cli.build_parser().parse_args(words)
-    assert (parsed.symbols, parsed.years, parsed.as_of) == (["A", "B"], 2, clock("2024-02-29 12:00"))
+    assert (parsed.symbols, parsed.years) == (["A", "B"], 2)
+    assert parsed.as_of == clock("2024-02-29 12:00")
 
 
 def test_a_job_runs_and_saves_its_result(spark, tmp_path):
@@ -32,7 +33,8 @@ def test_a_refusal_is_one_line_and_a_failing_status(tmp_path, capsys):
 def test_report_pages_state_the_verdict_and_its_reasons(tmp_path):
     data = write_tables(tmp_path, raw_bars=loaded(*clean_symbol("AAA"), *clean_symbol("BBB")[1:]))
     cli.main(["quality_report", data, "--out-dir", str(tmp_path)])
-    clean, gappy = (text.decode() for _, text in sorted(data_files(tmp_path / "report_pages").items()))
+    pages = data_files(tmp_path / "report_pages")
+    clean, gappy = (pages[path].decode() for path in sorted(pages))
     assert "Verdict: **approved**" in clean and "## Findings" not in clean
     assert "Verdict: **blocked**" in gappy and "| missing_raw | blocker | D1 |" in gappy
 

@@ -33,7 +33,7 @@ def write_files(folder, texts):
 
 
 def written_lines(folder):
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 @pytest.fixture
@@ -101,7 +101,7 @@ def test_preprocessing_writes_plain_csv_and_reports_refused_files(spark, tmp_pat
         f"{NOON + 600},2024-03-04 12:10:00,2024-03-04 12:10:00,2024-03-04 09:10:00,M5,"
         f"110.0,,90.0,100.0,1,5,2,10.0,5,true,false,5.0,{5 / 105},5.0,1",
     ]
-    refused = spark.read.csv(str(tmp_path / "out_rejected"), header=True)
+    refused = spark.read.csv(str(tmp_path / "out/_rejected"), header=True)
     assert values(refused, "file_name", "missing_columns", "first_bad_line") == [
         ("AAA_D1.csv", None, "3"),
         ("AAA_H1.csv", "spread;real_volume", None),
@@ -155,7 +155,10 @@ def test_an_older_layout_is_read_through_its_alias(spark, tmp_path):
 
 
 def test_audit_treats_absence_and_nonsense_as_findings(spark, tmp_path):
-    texts = {"AAA_M5.csv": ["open", "abc", "abc"], "AAA_H1.csv": ["time", f"{NOON}000", "-9e18", "9e18"]}
+    texts = {
+        "AAA_M5.csv": ["open", "abc", "abc"],
+        "AAA_H1.csv": ["time", f"{NOON}000", "-9e18", "9e18"],
+    }
     raw_dir = write_files(tmp_path / "raw", texts)
     verdicts = files.audit_folders(spark, raw_dir, str(tmp_path / "none"), str(tmp_path / "report"))
     assert values(verdicts, "blocker_rules", "warning_rules") == [

@@ -61,8 +61,9 @@ def test_unique_times_per_year_and_overall(spark, awkward_data):
 
 
 def test_sketches_of_overlapping_loads_combine(spark):
-    loads = [estimates.yearly_time_sketches(long_series(spark, n, n + 200_000)) for n in (0, 100_000)]
-    counts = estimates.estimate_timestamp_counts(loads[0].union(loads[1]))
+    first = estimates.yearly_time_sketches(long_series(spark, 0, 200_000))
+    second = estimates.yearly_time_sketches(long_series(spark, 100_000, 300_000))
+    counts = estimates.estimate_timestamp_counts(first.union(second))
     overall = counts.where("year IS NULL").first()
     assert overall.rows == 400_000
     assert abs(overall.unique_times - 300_000) <= 0.05 * 300_000

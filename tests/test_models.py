@@ -96,7 +96,7 @@ def test_each_fold_is_saved_and_fitted_on_known_outcomes_only(spark, tmp_path):
     assert values(scored, "year", "train_rows", "base_rate") == [(2021, 2, 0), (2023, 3, 1 / 3)]
     folds = spark.read.parquet(str(tmp_path / "toy/folds"))
     assert values(folds, "year", "last_train_year") == [(2021, 2020), (2023, 2021)]
-    scaler = PipelineModel.load(str(tmp_path / "toy/models/2021")).stages[1]
+    scaler = PipelineModel.load(str(tmp_path / "toy/models/2021-trained-2020-to-2020")).stages[1]
     assert scaler.std[0] == pytest.approx(np.std([1, 3], ddof=1))
     metrics = spark.read.parquet(str(tmp_path / "toy/metrics"))
     assert values(metrics, "year", "baseline_brier") == [(2023, pytest.approx(4 / 9))]

@@ -19,6 +19,7 @@ from tests.builders import frame, values
 from tests.compare import assert_same_rows
 
 POINTS = schema_of(key=STRING, time=LONG, value=DOUBLE)
+STEPS = (1, 1, 1, 1, 2, BLOCK_SECONDS // 3, BLOCK_SECONDS, 5 * BLOCK_SECONDS)
 
 
 def scattered_points(seed):
@@ -27,7 +28,7 @@ def scattered_points(seed):
     for key, length in {"long": 300, "short": 5, "single": 1}.items():
         time = -BLOCK_SECONDS
         for _ in range(length):
-            time += rng.choice([1, 1, 1, 1, 2, BLOCK_SECONDS // 3, BLOCK_SECONDS, 5 * BLOCK_SECONDS])
+            time += rng.choice(STEPS)
             points.append({"key": key, "time": time, "value": rng.choice([None, 1.0, 2.0, -7.0])})
     return points
 

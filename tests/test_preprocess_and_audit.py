@@ -97,7 +97,8 @@ def test_hourly_profile(raw):
 
 
 def test_null_times_repeat_each_other_and_survive_as_one_last_row(spark):
-    raw = raw_frame(spark, *[bar(time, 100 + n) for n, time in enumerate([1, 1, 2, 10, None, None])])
+    times = [1, 1, 2, 10, None, None]
+    raw = raw_frame(spark, *[bar(time, 100 + n) for n, time in enumerate(times)])
     assert tuple(profile.timestamp_counts(raw).first())[2:] == (6, 4, 2, 3)
     untimed = preprocess(raw).where("time IS NULL")
     assert values(untimed, "open", "gap_points", "is_session_start") == [(105, 2, True)]
@@ -150,9 +151,9 @@ def test_preprocessing_writes_series_in_time_order_and_reports_rows(spark, tmp_p
 def twenty_bars(symbol, after_hours=0, silent=0):
     """A clean symbol whose M5 series has twenty bars, some of them faulty."""
     noon, night = seconds("2024-03-05 12:00"), seconds("2024-03-05 20:00")
+    times = [(night if n < after_hours else noon) + 300 * n for n in range(19)]
     return clean_symbol(symbol) + [
-        bar((night if n < after_hours else noon) + 300 * n, symbol=symbol, real_volume=+(n >= silent))
-        for n in range(19)
+        bar(time, symbol=symbol, real_volume=0 if n < silent else 1) for n, time in enumerate(times)
     ]
 
 

@@ -14,6 +14,7 @@ from barflow.plans.ingestion import extract_bar_range
 from barflow.research import features
 from barflow.sources import storage
 from barflow.sources.outputs import write_series
+from tests.builders import values
 
 JOBS_WITHOUT_OUTPUT = [
     name
@@ -47,7 +48,7 @@ def one_long_series(spark):
 
 
 def largest_share(rows, group):
-    sizes = [size for _, size in rows.select(group.alias("group")).groupBy("group").count().collect()]
+    sizes = values(rows.select(group.alias("group")).groupBy("group").count(), "count")
     return max(sizes) / sum(sizes)
 
 
