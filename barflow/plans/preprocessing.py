@@ -7,10 +7,10 @@ from barflow.market import TIMEFRAMES
 from barflow.operators import feed
 from barflow.operators.bars import latest_bars, series_rows
 from barflow.operators.gaps import preprocess
-from barflow.operators.incremental import COMPARED_FEATURES, ProcessedTable
 from barflow.schemas import BAR_KEY
 from barflow.session import run_together
 from barflow.sources.outputs import report_row_counts, write_series
+from barflow.sources.processed_table import COMPARED_FEATURES, ProcessedTable
 from barflow.sources.storage import output_folder
 from barflow.sources.tables import Tables
 

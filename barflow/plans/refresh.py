@@ -36,7 +36,7 @@ def refresh_market_data(
         raise ValueError(f"stage must be one of {', '.join(STAGES)}")
     out_dir = storage.output_folder(spark, out_dir, "refresh")
     refresh = _Refresh(Tables(spark, data_dir), out_dir, run)
-    if run < max([1, *refresh.store.versions()]):
+    if run < max(1, refresh.store.next_version() - 1):
         raise ValueError("run must be at least 1 and not below the store's latest run")
     steps = {
         "ingest": (refresh.ingest, refresh.added_bars),

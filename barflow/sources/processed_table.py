@@ -44,8 +44,9 @@ class ProcessedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = schema_of(PROCESSED_BARS, ingest_seq=LONG, change=STRING)
         self._bars = VersionedTable(spark, f"{path}/bars", schema, key=BAR_KEY)
+        index = schema_of(SERIES_FIELDS, block_start=LONG)
         self._blocks = VersionedTable(
-            spark, f"{path}/blocks", schema_of(SERIES_FIELDS, block_start=LONG), period=F.lit(0)
+            spark, f"{path}/blocks", index, key=index.names, period=F.lit(0)
         )
 
     def read(self) -> DataFrame:
@@ -67,24 +68,19 @@ class ProcessedTable:
             bars = bars.withColumn("ingest_seq", F.lit(None).cast(LONG))
         return self._bars.commit(version, _changed_rows(bars, self._neighbourhood(bars)))
 
-    def compact(self) -> None:
-        """Fold all merges into one snapshot."""
-        self._index_blocks()
-        self._bars.compact()
-        self._blocks.compact()
-
-    def _index_blocks(self) -> None:
-        for version in sorted(set(self._bars.versions()) - set(self._blocks.versions())):
-            self._blocks.commit(version, _blocks_of(self._bars.changes(version)).distinct())
+    def _occupied_blocks(self) -> DataFrame:
+        """The index, first brought up to the latest merge, the only one that it can lack."""
+        latest = self.next_version() - 1
+        self._blocks.commit(latest, _blocks_of(self._bars.changes(latest)).distinct())
+        return self._blocks.read()
 
     def _neighbourhood(self, bars: DataFrame) -> DataFrame:
         """The stored bars in the blocks of ``bars`` and in the occupied blocks next to those."""
-        if not self._bars.versions():
+        if self.next_version() == 0:
             return self._bars.read()
-        self._index_blocks()
         touched = _blocks_of(bars).withColumn("touched", F.lit(True))
         blocks = (
-            touched.unionByName(self._blocks.read(), allowMissingColumns=True)
+            touched.unionByName(self._occupied_blocks(), allowMissingColumns=True)
             .groupBy(*SERIES, "block_start")
             .agg(F.bool_or("touched").alias("touched"))
         )

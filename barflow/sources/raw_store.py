@@ -16,7 +16,8 @@ class RawStore(VersionedTable):
 
     def seed(self, raw: DataFrame) -> None:
         """Start the store as a copy of ``raw``, unless it has been started."""
-        self.commit(0, raw.withColumn("batch_id", F.lit(None).cast(LONG)))
+        if self.next_version() == 0:
+            self.commit(0, raw.withColumn("batch_id", F.lit(None).cast(LONG)))
 
     def top_up(self, version: int, batches: DataFrame) -> DataFrame:
         """Append the first delivery of each bar that is not stored, and return the new rows.

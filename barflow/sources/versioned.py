@@ -1,12 +1,13 @@
 """Parquet tables that are topped up or corrected without rewriting what they hold.
 
-Each load writes only its own rows, into ``changes/version=N``, and counts once its marker file
-exists. A load that stops halfway is therefore invisible and loses nothing, and repeating a version
-does nothing. Within a version rows are filed by period of time, so a load reads only the periods
-that it touches.
+Each load writes only its own rows, into a folder of its own, and counts once its marker file
+exists. A load that stops halfway is therefore invisible and loses nothing, and repeating it does
+nothing. Within a folder rows are filed by period of time, so a load reads only the periods that
+it touches. Small folders are folded together as they pile up, which keeps reads quick.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,21 @@ from barflow.schemas import LONG, schema_of
 from barflow.sources import storage
 
 BAR_PERIOD_SECONDS = 4 * BLOCK_SECONDS
+FOLDERS_PER_FOLD = 16
 
-_CHANGES = "changes"
-_SNAPSHOTS = "snapshots"
+
+class _Span(NamedTuple):
+    """The versions whose rows one folder holds."""
+
+    first: int
+    last: int
 
 
 class VersionedTable:
-    """A table made of numbered loads.
+    """A table made of loads with rising version numbers, written by one job at a time.
 
     With a ``key``, a row replaces earlier rows of that key; without one, loads only add rows.
     ``period`` must be the same for all rows of a key. By default it is cut from ``time``.
-    One job writes a table at a time.
     """
 
     def __init__(
@@ -46,85 +51,104 @@ class VersionedTable:
         self._key = list(key)
         self._period = time_block("time", BAR_PERIOD_SECONDS) if period is None else period
 
-    def versions(self) -> list[int]:
-        """The finished loads, oldest first."""
-        return self._finished(_CHANGES)
-
     def next_version(self) -> int:
-        """The number that a new load should take."""
-        return max(self.versions(), default=-1) + 1
+        """The number that a new load should take; 0 until there has been one."""
+        return max((span.last for span in self._finished()), default=-1) + 1
 
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as a version unless it is finished already; return what it holds."""
-        self._write(_CHANGES, version, rows)
+        """Store ``rows`` as a version, and return what that version holds.
+
+        Repeating the latest version does nothing. An older one is refused, since it means that the
+        caller has lost track, as a stream does whose record of progress was removed.
+        """
+        latest = self.next_version() - 1
+        if version < latest:
+            raise ValueError(f"{self._path} is at version {latest} and cannot take {version}")
+        if version > latest:
+            self._write(_Span(version, version), rows)
+            self._fold_small_folders()
         return self.changes(version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one load wrote."""
-        return self._scan(_CHANGES, [version], None).drop("version")
+        return self._scan([_Span(version, version)]).select(*self._schema.names)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(None)
+        return self._combine(self._live())
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of just those periods in which ``rows`` lie."""
-        if not self.versions():
+        if not (spans := self._live()):
             return self.read()
         # A list of periods is bounded by the calendar, whatever the number of rows.
         periods = [row[0] for row in rows.select(self._period).distinct().collect()]
-        return self._current(F.col("period").isin(periods))
+        return self._combine(spans, F.col("period").isin(periods))
 
     def read_from(self, first_period: int) -> DataFrame:
         """The current rows of a period and of all later ones."""
-        return self._current(F.col("period") >= first_period)
+        return self._combine(self._live(), F.col("period") >= first_period)
 
-    def compact(self) -> None:
-        """Fold all loads into one snapshot, from which reads then start.
+    def expired_paths(self) -> list[str]:
+        """The folders and markers that folding has made redundant. They are never deleted here."""
+        latest = self.next_version() - 1
+        expired = sorted(set(self._finished()) - {*self._live(), _Span(latest, latest)})
+        return [path for span in expired for path in (self._marker(span), self._folder(span))]
 
-        Nothing is deleted. Older data folders are no longer read and may be expired.
-        """
-        if versions := self.versions():
-            filed = self.read().withColumn("period", self._period)
-            self._write(_SNAPSHOTS, versions[-1], filed.hint("rebalance", "period"))
+    def _fold_small_folders(self) -> None:
+        """Fold the latest folders once that at least doubles the largest, never the first load.
 
-    def _current(self, wanted: Column | None) -> DataFrame:
-        versions = self.versions()
-        if not versions:
-            return storage.empty_table(self._spark, self._schema)
-        snapshots = self._finished(_SNAPSHOTS)
-        kind, start = (_SNAPSHOTS, snapshots[-1]) if snapshots else (_CHANGES, versions[0])
-        rows = self._scan(kind, [start], wanted)
-        if later := [version for version in versions if version > start]:
-            newer = self._scan(_CHANGES, later, wanted)
-            if self._key:
-                same_key = [rows[name].eqNullSafe(newer[name]) for name in self._key]
-                rows = rows.join(newer, same_key, "left_anti")
-                newer = keep_last(newer, self._key, "version") if len(later) > 1 else newer
-            rows = rows.unionByName(newer)
-        return rows.select(*self._schema.names)
-
-    def _finished(self, kind: str) -> list[int]:
-        names = storage.child_names(self._spark, f"{self._path}/finished/{kind}")
-        return sorted(int(name) for name in names if name.isdigit())
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        marker = f"{self._path}/finished/{kind}/{version}"
-        if storage.exists(self._spark, marker):
+        A row is then rewritten, and the folders to read grow, only with the logarithm of the loads.
+        """
+        spans = self._live()[1:][-FOLDERS_PER_FOLD:]
+        if len(spans) < FOLDERS_PER_FOLD:
             return
+        oldest, whole = spans[0], _Span(spans[0].first, spans[-1].last)
+        if whole.last - oldest.last > oldest.last - oldest.first:
+            rows = self._combine(spans).withColumn("period", self._period)
+            self._write(whole, rows.hint("rebalance", "period"))
+
+    def _combine(self, spans: Sequence[_Span], periods: Column | None = None) -> DataFrame:
+        """The oldest folder is the large one, so it is only filtered by the newer ones' keys."""
+        if not spans:
+            return storage.empty_table(self._spark, self._schema)
+        if not self._key or len(spans) == 1:
+            return self._scan(spans, periods).select(*self._schema.names)
+        oldest, newer = self._scan(spans[:1], periods), self._scan(spans[1:], periods)
+        same_key = [oldest[name].eqNullSafe(newer[name]) for name in self._key]
+        replacing = keep_last(newer, self._key, "version") if len(spans) > 2 else newer
+        kept = oldest.join(newer, same_key, "left_anti")
+        return kept.unionByName(replacing).select(*self._schema.names)
+
+    def _finished(self) -> list[_Span]:
+        names = storage.child_names(self._spark, f"{self._path}/finished")
+        return [_Span(*map(int, name.split("-"))) for name in names if name[0].isdigit()]
+
+    def _live(self) -> list[_Span]:
+        """The spans that no other one contains, oldest first."""
+        live: list[_Span] = []
+        for span in sorted(self._finished(), key=lambda span: (span.first, -span.last)):
+            if not live or span.first > live[-1].last:
+                live.append(span)
+        return live
+
+    def _write(self, span: _Span, rows: DataFrame) -> None:
         filed = rows.select(*self._schema.names, self._period.alias("period"))
         writer = filed.write.partitionBy("period").mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(kind, version))
-        storage.mark(self._spark, marker)
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(span))
+        storage.mark(self._spark, self._marker(span))
 
-    def _scan(self, kind: str, versions: Sequence[int], wanted: Column | None) -> DataFrame:
+    def _scan(self, spans: Sequence[_Span], periods: Column | None = None) -> DataFrame:
         reader = (
             self._spark.read.format("parquet")
-            .schema(schema_of(self._schema, version=LONG, period=LONG))
-            .option("basePath", f"{self._path}/{kind}")
+            .schema(schema_of(self._schema, since=LONG, version=LONG, period=LONG))
+            .option("basePath", f"{self._path}/data")
         )
-        rows = storage.load(self._spark, reader, *[self._folder(kind, v) for v in versions])
-        return (rows if wanted is None else rows.where(wanted)).drop("period")
+        rows = storage.load(self._spark, reader, *map(self._folder, spans))
+        return (rows if periods is None else rows.where(periods)).drop("since", "period")
+
+    def _folder(self, span: _Span) -> str:
+        return f"{self._path}/data/since={span.first}/version={span.last}"
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self._path}/{kind}/version={version}"
+    def _marker(self, span: _Span) -> str:
+        return f"{self._path}/finished/{span.first}-{span.last}"

@@ -7,10 +7,10 @@ from barflow import market, schemas
 from barflow.functions import clocks, prices
 from barflow.operators import feed
 from barflow.operators.bars import latest_bars, series_rows
-from barflow.operators.incremental import COMPARED_FEATURES, ProcessedTable
 from barflow.operators.timeline import time_block
 from barflow.research.sessions import close_time, decision_time, is_decision
 from barflow.schemas import BAR_KEY, DATE, DOUBLE, LONG, SERIES, STRING, WALL_CLOCK, schema_of
+from barflow.sources.processed_table import COMPARED_FEATURES, ProcessedTable
 from barflow.sources.versioned import BAR_PERIOD_SECONDS, VersionedTable
 from barflow.streaming.job import StreamJob
 
@@ -138,11 +138,10 @@ class QualityMonitor(StreamJob):
         return counters.withColumn("alert", alert)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        if version in self.counters.versions():
+        if version < self.counters.next_version():
             # Spark saves its counters only as it computes a batch, so a repeat must still run.
             batch.write.format("noop").mode("overwrite").save()
-        else:
-            self.counters.commit(version, batch)
+        self.counters.commit(version, batch)
 
     def result(self) -> DataFrame:
         return self.counters.read()

@@ -4,11 +4,11 @@ import pytest
 
 from barflow import schemas
 from barflow.operators.gaps import preprocess
-from barflow.operators.incremental import ProcessedTable
 from barflow.plans import diagnostics, ingestion, preprocessing, refresh, releases
 from barflow.plans.definitions import definition, with_shared_subqueries
 from barflow.quality import release
-from barflow.sources import storage
+from barflow.sources import storage, versioned
+from barflow.sources.processed_table import ProcessedTable
 from barflow.sources.raw_store import RawStore
 from barflow.sources.tables import Tables
 from barflow.sources.versioned import VersionedTable
@@ -29,7 +29,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.failures import Stopped, stopping_before_marker
 
 
-def test_versions_replace_by_key_and_survive_compaction(spark, tmp_path):
+def test_versions_replace_by_key_and_only_the_latest_may_repeat(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), schemas.BARS, key=schemas.BAR_KEY)
 
     def commit(version, *bars):
@@ -38,15 +38,29 @@ def test_versions_replace_by_key_and_survive_compaction(spark, tmp_path):
     commit(0, bar(0, 1.0), bar("2020-01-01", 1.0), bar("2024-01-01", 1.0))
     commit(1, bar(0, 2.0))
     commit(2)
-    commit(3, bar(0, 3.0))
-    commit(3, bar(0, 99.0))
-    table.compact()
+    commit(5, bar(0, 3.0))
+    commit(5, bar(0, 99.0))
+    with pytest.raises(ValueError, match="is at version 5"):
+        commit(4, bar(0, 99.0))
     commit(table.next_version(), bar("2020-01-01", 4.0))
     assert [price for _, price in values(table.read(), "time", "open")] == [3, 4, 1]
     near = table.read_near(frame(spark, schemas.BARS, [bar("2020-01-01 10:00")]))
     assert values(near, "open") == [4]
 
 
+@pytest.mark.parametrize("key", [(), schemas.BAR_KEY])
+def test_many_loads_are_folded_without_changing_the_rows(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_FOLD", 3)
+    table = VersionedTable(spark, str(tmp_path), schemas.BARS, key=key)
+    loads = [(version * version % 11, float(version)) for version in range(20)]
+    for version, (time, price) in enumerate(loads):
+        table.commit(version, frame(spark, schemas.BARS, [bar(time, price)]))
+    assert values(table.read(), "time", "open") == sorted(dict(loads).items() if key else loads)
+    files = table.read().inputFiles()
+    assert len(files) <= 6
+    assert not any(f"{path}/" in file for path in table.expired_paths() for file in files)
+
+
 def test_append_leaves_stored_rows_alone_and_admits_each_bar_once(spark, awkward_data, tmp_path):
     admitted = ingestion.append_new_bars(spark, awkward_data, tmp_path).count()
     assert ingestion.append_new_bars(spark, awkward_data, tmp_path).count() == 0
@@ -57,9 +71,9 @@ def test_append_leaves_stored_rows_alone_and_admits_each_bar_once(spark, awkward
 
 
 def test_merge_touches_no_stored_file_and_survives_a_stop(spark, awkward_data, tmp_path):
-    with stopping_before_marker("changes/1"), pytest.raises(Stopped):
+    with stopping_before_marker("finished/1-1"), pytest.raises(Stopped):
         ingestion.upsert_revised_bars(spark, awkward_data, tmp_path)
-    stored = data_files(tmp_path / "current_bars/changes/version=0")
+    stored = data_files(tmp_path / "current_bars/data/since=0")
     merged = ingestion.upsert_revised_bars(spark, awkward_data, tmp_path)
     assert_same_rows(merged, run_sql(definition("upsert_revised_bars"), awkward_data))
     again = ingestion.upsert_revised_bars(spark, awkward_data, tmp_path)
@@ -81,7 +95,6 @@ def test_late_bar_corrects_a_neighbour_years_away(spark, tmp_path):
     table = ProcessedTable(spark, str(tmp_path))
     years = [bar(f"{year}-01-01") for year in (2010, 2012, 2020, 2024)]
     table.merge(0, frame(spark, schemas.BARS, years))
-    table.compact()
     changed = table.merge(1, frame(spark, schemas.BARS, [bar("2016-01-01", 130.0), years[0]]))
     assert values(changed, "time", "change", "gap_points") == [
         (seconds("2016-01-01"), "inserted", 30),
@@ -91,7 +104,7 @@ def test_late_bar_corrects_a_neighbour_years_away(spark, tmp_path):
 
 def test_refresh_resumes_after_a_stop_in_every_stage(spark, sample_data, tmp_path):
     data = sample_data["small"]
-    for marker in ("changes/0", "changes/1", "ingest", "preprocess", "audit"):
+    for marker in ("finished/0-0", "finished/1-1", "ingest", "preprocess", "audit"):
         with stopping_before_marker(marker), pytest.raises(Stopped):
             refresh.refresh_market_data(spark, data, tmp_path)
     processed = data_files(tmp_path / "processed")

@@ -44,7 +44,7 @@ def stopping_after_storing(job_type):
 
 def test_ingest_keeps_first_deliveries_and_backfills_across_stops(deliver):
     deliver(BarIngest, batch(1, [rate("2025-01-02", 1.0)]))
-    with stopping_before_marker("changes/1"), pytest.raises(StreamingQueryException):
+    with stopping_before_marker("finished/1-1"), pytest.raises(StreamingQueryException):
         deliver(BarIngest, batch(2, [rate("2025-01-02", 2.0), rate("1999-01-01", 2.0)]))
     with pytest.raises(StreamingQueryException):
         deliver(stopping_after_storing(BarIngest))
@@ -81,7 +81,7 @@ def test_monitor_counts_a_repeated_batch_once(deliver):
 def test_late_tick_corrects_a_bar_and_a_repeat_counts_once(deliver):
     first = tick(1, "2024-03-04 10:01", 10.0)
     deliver(LiveBars, first, tick(2, "2024-03-05 10:00", 50.0))
-    with stopping_before_marker("bars/finished/changes/1"), pytest.raises(StreamingQueryException):
+    with stopping_before_marker("bars/finished/1-1"), pytest.raises(StreamingQueryException):
         deliver(LiveBars, first, tick(3, "2024-03-04 10:00", 20.0))
     bars = deliver(LiveBars).where("timeframe = 'M5'")
     assert values(bars, "open", "close", "tick_volume") == [(20, 10, 2), (50, 50, 1)]
