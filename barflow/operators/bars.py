@@ -11,7 +11,7 @@ from barflow.functions.prices import is_sound
 from barflow.market import TIMEFRAMES
 from barflow.operators.dedup import keep_first, keep_last
 from barflow.operators.timeline import time_block
-from barflow.schemas import BAR_KEY, PRICES, VALUES
+from barflow.schemas import BAR_KEY, PRICES, SERIES, VALUES
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
@@ -48,6 +48,11 @@ def sound_bars(raw: DataFrame, timeframes: Sequence[str] = TIMEFRAMES) -> DataFr
     return bars.withColumns({"day": day_number("time"), "block": time_block("time")})
 
 
+def rows_per_series(rows: DataFrame) -> DataFrame:
+    """The number of ``rows`` of each symbol and timeframe, known or not."""
+    return rows.groupBy(*SERIES).agg(F.count("*").alias("rows"))
+
+
 def with_market_clock(bars: DataFrame) -> DataFrame:
     """A bar's key, its ``datetime_market`` and its seven values."""
     return bars.select(*BAR_KEY, market_clock("time").alias("datetime_market"), *VALUES)

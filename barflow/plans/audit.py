@@ -9,9 +9,8 @@ from barflow.quality.report import write_report
 from barflow.quality.summaries import Source
 from barflow.schemas import BAR_KEY, SERIES
 from barflow.sources.outputs import report_csv, write_table
-from barflow.sources.storage import materialize, output_folder
+from barflow.sources.storage import output_folder
 from barflow.sources.tables import Tables
-from barflow.sources.text_folder import write_lines
 
 
 def audit_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,12 +24,9 @@ def audit_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the audit and render it for people: a Markdown page per symbol, in ``report_pages``."""
+    """Run the audit and render it for people: a Markdown page per symbol, in ``report/pages``."""
     out_dir = output_folder(spark, out_dir, "audit")
-    pages = materialize(markdown.render(_audit(Tables(spark, data_dir), out_dir)))
-    files = pages.selectExpr("symbol || '.md' AS file_name", "1L AS line_no", "markdown AS line")
-    write_lines(files, f"{out_dir}/report_pages")
-    return pages
+    return markdown.write_pages(_audit(Tables(spark, data_dir), out_dir), f"{out_dir}/report/pages")
 
 
 def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:

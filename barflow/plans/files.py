@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators.gaps import preprocess
-from barflow.quality import file_checks, summaries
+from barflow.quality import file_checks, markdown, summaries
 from barflow.quality.report import write_report
 from barflow.quality.summaries import Source
 from barflow.schemas import PROCESSED_FIELDS
@@ -20,6 +20,8 @@ from barflow.sources.file_names import PROCESSED_FILES
 from barflow.sources.storage import materialize, output_folder
 from barflow.sources.tables import Tables
 
+_VERDICT_COLUMNS = ("symbol", "blocker_rules", "warning_rules", "verdict")
+
 
 def validate_folder(spark: SparkSession, raw_dir: str, *, strict: bool = False) -> DataFrame:
     """Say for each file in a folder whether preprocessing accepts it; if ``strict``, insist."""
@@ -43,10 +45,12 @@ def audit_folders(
 ) -> DataFrame:
     """Audit folders of raw and processed CSV files, replace the CSV report and return verdicts.
 
-    Absent files, absent columns and bad cells are findings; they never stop the run.
+    Absent files, absent columns and bad cells are findings; they never stop the run. The report
+    includes ``pages``, a Markdown summary per symbol.
     """
-    raw = Source.raw_files(BarFiles.from_folder(spark, raw_dir))
-    return _audit(raw, processed_dir, report_dir)
+    report = _audit(BarFiles.from_folder(spark, raw_dir), processed_dir, report_dir)
+    markdown.write_pages(report, f"{report_dir}/pages")
+    return report["verdicts"].select(*_VERDICT_COLUMNS)
 
 
 def read_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -88,7 +92,8 @@ def audit_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = output_folder(spark, out_dir, "audit-files")
     files = BarFiles.from_lines(_restore(Tables(spark, data_dir).bar_file_lines(), out_dir))
     _preprocess(files, f"{out_dir}/processed_files")
-    return _audit(Source.raw_files(files), f"{out_dir}/processed_files", f"{out_dir}/file_report")
+    report = _audit(files, f"{out_dir}/processed_files", f"{out_dir}/file_report")
+    return report["verdicts"].select(*_VERDICT_COLUMNS)
 
 
 def source_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +113,7 @@ def bad_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Produce the full quality profile of every expected raw file, written as CSV."""
-    summary = summaries.raw_summary(_parsed_once(Source.raw_files(_archived(spark, data_dir))))
+    summary = summaries.raw_summary(_parsed_once(_archived(spark, data_dir)))
     out_dir = output_folder(spark, out_dir, "summary")
     return outputs.write_table(summary, f"{out_dir}/raw_summary", "csv")
 
@@ -122,7 +127,8 @@ def _restore(archive: DataFrame, out_dir: str) -> DataFrame:
     return text_folder.read_lines(archive.sparkSession, f"{out_dir}/restored")
 
 
-def _parsed_once(raw: Source) -> Source:
+def _parsed_once(files: BarFiles) -> Source:
+    raw = Source.raw_files(files)
     return replace(raw, rows=materialize(raw.rows))
 
 
@@ -142,12 +148,11 @@ def _preprocess(files: BarFiles, processed_dir: str, strict: bool = False) -> Da
     return outputs.write_series_csv(bars, processed_dir, PROCESSED_FILES, PROCESSED_FIELDS)
 
 
-def _audit(raw: Source, processed_dir: str, report_dir: str) -> DataFrame:
-    spark = raw.rows.sparkSession
+def _audit(raw: BarFiles, processed_dir: str, report_dir: str) -> dict[str, DataFrame]:
+    spark = raw.lines.sparkSession
     parsed, processed = run_together(
         spark,
         lambda: _parsed_once(raw),
         lambda: Source.processed_files(BarFiles.from_folder(spark, processed_dir, PROCESSED_FILES)),
     )
-    report = write_report(parsed, processed, report_dir, "csv")
-    return report["verdicts"].select("symbol", "blocker_rules", "warning_rules", "verdict")
+    return write_report(parsed, processed, report_dir, "csv")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barflow.functions.clocks import lookback_range
 from barflow.market import EXECUTION_TIMEFRAME
 from barflow.operators import feed, resample
-from barflow.operators.bars import bar_range, latest_bars
+from barflow.operators.bars import bar_range, latest_bars, rows_per_series
 from barflow.schemas import BAR_KEY, BARS, RAW_FIELDS, STRING, schema_of
 from barflow.session import run_together
 from barflow.sources import outputs
@@ -49,7 +49,7 @@ def ingest_bars(
     landed, *_ = run_together(
         spark,
         lambda: outputs.write_series_csv(bars, f"{out_dir}/raw", RAW_FILES, RAW_FIELDS),
-        lambda: outputs.report_row_counts(bars, f"{out_dir}/rows_saved"),
+        lambda: outputs.report_csv(rows_per_series(bars), f"{out_dir}/rows_saved"),
         lambda: outputs.report_csv(rejected, f"{out_dir}/rejected_symbols"),
     )
     return landed

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from barflow.market import TIMEFRAMES
 from barflow.operators import feed
-from barflow.operators.bars import latest_bars, series_rows
+from barflow.operators.bars import latest_bars, rows_per_series
 from barflow.operators.gaps import preprocess
-from barflow.schemas import BAR_KEY
+from barflow.schemas import BAR_KEY, SERIES
 from barflow.session import run_together
-from barflow.sources.outputs import report_row_counts, write_series
+from barflow.sources.outputs import report_csv, write_series
 from barflow.sources.processed_table import COMPARED_FEATURES, ProcessedTable
-from barflow.sources.storage import output_folder
+from barflow.sources.storage import materialize, output_folder
 from barflow.sources.tables import Tables
 
 
@@ -50,12 +50,12 @@ def time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_processed(raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the processed table and its two row reports, and return the table as read back."""
-    kept = series_rows(raw).select(*BAR_KEY).distinct()
-    unknown = raw.where(~F.col("timeframe").isin(*TIMEFRAMES))
-    processed, *_ = run_together(
+    processed, raw_counts = run_together(
         raw.sparkSession,
         lambda: write_series(preprocess(raw), f"{out_dir}/processed"),
-        lambda: report_row_counts(kept, f"{out_dir}/rows_written"),
-        lambda: report_row_counts(unknown, f"{out_dir}/rejected_rows"),
+        lambda: materialize(rows_per_series(raw)),
     )
+    written = rows_per_series(processed).join(raw_counts, list(SERIES), "left_semi")
+    report_csv(written, f"{out_dir}/rows_written")
+    report_csv(raw_counts.where(~F.col("timeframe").isin(*TIMEFRAMES)), f"{out_dir}/rejected_rows")
     return processed

@@ -87,11 +87,6 @@ def write_series_csv(
     return written.withColumns(series).select(*series, *fields.names)
 
 
-def report_row_counts(rows: DataFrame, path: str) -> None:
-    """Report the number of rows per series as CSV."""
-    report_csv(rows.groupBy(*SERIES).agg(F.count("*").alias("rows")), path)
-
-
 def sorted_for_writing(rows: DataFrame, *order: str) -> DataFrame:
     """Sort into equally large ranges, nulls last, so that a folder's parts follow each other.
 

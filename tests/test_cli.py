@@ -33,7 +33,7 @@ def test_a_refusal_is_one_line_and_a_failing_status(tmp_path, capsys):
 def test_report_pages_state_the_verdict_and_its_reasons(tmp_path):
     data = write_tables(tmp_path, raw_bars=loaded(*clean_symbol("AAA"), *clean_symbol("BBB")[1:]))
     cli.main(["quality_report", data, "--out-dir", str(tmp_path)])
-    pages = data_files(tmp_path / "report_pages")
+    pages = data_files(tmp_path / "report/pages")
     clean, gappy = (pages[path].decode() for path in sorted(pages))
     assert "Verdict: **approved**" in clean and "## Findings" not in clean
     assert "Verdict: **blocked**" in gappy and "| missing_raw | blocker | D1 |" in gappy
