@@ -29,6 +29,11 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return markdown.write_pages(_audit(Tables(spark, data_dir), out_dir), f"{out_dir}/report/pages")
 
 
+def quality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each symbol the audit's verdict and the rules behind it, quickly and writing nothing."""
+    return gate.verdicts(gate.store_metrics(Tables(spark, data_dir).raw_bars()))
+
+
 def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the blocker and warning rules that each symbol breaks, and on which timeframes."""
     return gate.findings(gate.store_metrics(Tables(spark, data_dir).raw_bars()))

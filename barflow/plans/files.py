@@ -123,7 +123,7 @@ def _archived(spark: SparkSession, data_dir: str) -> BarFiles:
 
 
 def _restore(archive: DataFrame, out_dir: str) -> DataFrame:
-    text_folder.write_lines(archive, f"{out_dir}/restored")
+    outputs.save_lines(archive, f"{out_dir}/restored")
     return text_folder.read_lines(archive.sparkSession, f"{out_dir}/restored")
 
 
@@ -142,10 +142,11 @@ def _validated(files: BarFiles, strict: bool) -> DataFrame:
 
 def _preprocess(files: BarFiles, processed_dir: str, strict: bool = False) -> DataFrame:
     refused = materialize(file_checks.rejected(_validated(files, strict)))
-    outputs.report_csv(refused, f"{processed_dir}/_rejected")
     accepted = replace(files, manifest=files.manifest.join(refused, "file_name", "left_anti"))
     bars = preprocess(accepted.raw_rows())
-    return outputs.write_series_csv(bars, processed_dir, PROCESSED_FILES, PROCESSED_FIELDS)
+    written = outputs.write_series_csv(bars, processed_dir, PROCESSED_FILES, PROCESSED_FIELDS)
+    outputs.report_csv(refused, f"{processed_dir}/_rejected")
+    return written
 
 
 def _audit(raw: BarFiles, processed_dir: str, report_dir: str) -> dict[str, DataFrame]:

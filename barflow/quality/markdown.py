@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barflow.market import TIMEFRAMES
 from barflow.quality.gate import RULES
+from barflow.sources.outputs import save_lines
 from barflow.sources.storage import materialize
-from barflow.sources.text_folder import write_lines
 
 # Report table: its heading and the columns shown. A symbol has at most eight rows in each.
 SECTIONS = {
@@ -44,7 +44,7 @@ def write_pages(report: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Replace the folder's pages, ``<symbol>.md``, and return them as a table."""
     pages = materialize(render(report))
     files = pages.selectExpr("symbol || '.md' AS file_name", "1L AS line_no", "markdown AS line")
-    write_lines(files, folder)
+    save_lines(files, folder)
     return pages
 
 

@@ -108,7 +108,10 @@ def daily_counts(raw: DataFrame) -> DataFrame:
 
 
 def daily_counts_summary(per_day: DataFrame) -> DataFrame:
-    """From ``daily_counts``: the number of days and the least, median and most rows per day."""
+    """From ``daily_counts``: the number of days and the least, median and most rows per day.
+
+    The exact median holds one number per day of a series, so the calendar bounds it.
+    """
     return per_day.groupBy(*SERIES).agg(
         F.count("*").alias("days"),
         F.min("rows").alias("min_rows_per_day"),

@@ -49,7 +49,10 @@ def timeframe_consistency(raw: DataFrame) -> DataFrame:
 
 
 def volume_reliability(raw: DataFrame) -> DataFrame:
-    """Per series and month, how traded volume relates to the number of ticks."""
+    """Per series and month, how traded volume relates to the number of ticks.
+
+    The exact median holds one month of a series' unique bars, so the calendar bounds it.
+    """
     usable = F.expr("tick_volume > 0 AND real_volume > 0")
     ticks, traded = (F.when(usable, F.col(name)) for name in VOLUMES)
     both_vary = (F.min(ticks) < F.max(ticks)) & (F.min(traded) < F.max(traded))

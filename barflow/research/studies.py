@@ -245,7 +245,10 @@ def time_of_day_risk(raw: DataFrame) -> DataFrame:
 
 
 def opening_gap_study(raw: DataFrame) -> DataFrame:
-    """Per symbol and direction, how often and how soon the session closed its overnight gap."""
+    """Per symbol and direction, how often and how soon the session closed its overnight gap.
+
+    The exact median holds one number per day of a symbol, so the calendar bounds it.
+    """
     bars = sound_bars(raw, [market.EXECUTION_TIMEFRAME])
     from_open = sessions.session()
     gapped = (

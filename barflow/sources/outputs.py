@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,15 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
+# On a local disk Hadoop hides a checksum beside each file, and then refuses one edited by hand.
+_EDITABLE = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT | _EDITABLE, "text": _EDITABLE}
 # With a null marker that never occurs, an empty cell reads as null and a quoted one as "".
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "nullValue": "\0"}}
+_BY_FILE = ("file_name",)
 
 
 def read_table(
@@ -38,13 +44,19 @@ def write_table(
     rows: DataFrame, path: str, file_format: str = "parquet", *, folders: Sequence[str] = ()
 ) -> DataFrame:
     """Replace a table, with a subfolder for each value of the columns in ``folders``."""
-    _writer(rows, file_format).partitionBy(*folders).save(path)
+    _save(rows, path, file_format, folders)
     return read_table(rows.sparkSession, path, rows.schema, file_format)
 
 
 def report_csv(rows: DataFrame, path: str) -> None:
     """Replace a headered CSV table that is meant for people and is not read back."""
-    _writer(rows, "csv").save(path)
+    _save(rows, path, "csv")
+
+
+def save_lines(lines: DataFrame, folder: str) -> None:
+    """Replace a folder by the text files in a table of ``file_name``, ``line_no`` and ``line``."""
+    ordered = sorted_for_writing(lines, "file_name", "line_no")
+    _save(ordered.select("file_name", "line"), folder, "text", _BY_FILE)
 
 
 def read_series(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -60,8 +72,7 @@ def write_series(
 
     Series without rows keep their earlier output unless ``keep_others`` is false.
     """
-    writer = _writer(sorted_for_writing(rows, *SERIES, *order), "parquet", keep_others)
-    writer.partitionBy(*SERIES).save(path)
+    _save(sorted_for_writing(rows, *SERIES, *order), path, "parquet", SERIES, keep_others)
     return read_series(rows.sparkSession, path, rows.schema)
 
 
@@ -80,8 +91,7 @@ def write_series_csv(
     Series without rows keep their earlier output unless ``keep_others`` is false.
     """
     by_file = rows.select(naming.file_name().alias("file_name"), *fields.names)
-    writer = _writer(sorted_for_writing(by_file, "file_name", *order), "csv", keep_others)
-    writer.partitionBy("file_name").save(folder)
+    _save(sorted_for_writing(by_file, "file_name", *order), folder, "csv", _BY_FILE, keep_others)
     written = read_table(rows.sparkSession, folder, schema_of(fields, file_name=STRING), "csv")
     series = {name: part for name, part in naming.series().items() if name not in fields.names}
     return written.withColumns(series).select(*series, *fields.names)
@@ -98,10 +108,20 @@ def sorted_for_writing(rows: DataFrame, *order: str) -> DataFrame:
     return ranges.sortWithinPartitions(*order[:-1], ascending[-1])
 
 
-def _writer(rows: DataFrame, file_format: str, keep_others: bool = False) -> DataFrameWriter:
-    return (
+def _save(
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    folders: Sequence[str] = (),
+    keep_others: bool = False,
+) -> None:
+    # A dynamic overwrite moves its folders one by one, which a first write can do without.
+    by_folder = keep_others and storage.exists(rows.sparkSession, path)
+    (
         rows.write.format(file_format)
         .mode("overwrite")
         .options(**_WRITE_OPTIONS[file_format])
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .option("partitionOverwriteMode", "dynamic" if by_folder else "static")
+        .partitionBy(*folders)
+        .save(path)
     )

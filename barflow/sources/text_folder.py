@@ -1,8 +1,8 @@
-"""A folder of text files as a table of ``file_name``, ``line_no`` and ``line``, and back.
+"""A folder of text files as a table of ``file_name``, ``line_no`` and ``line``.
 
 A file is either a plain file or a ``file_name=<name>`` folder of parts, as Spark writes them.
 Parts are read in name order. Those that Spark wrote as CSV each repeat the header, which is kept
-once. Large files are read and written by many tasks at a time.
+once. Large files are read by many tasks at a time.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,19 +12,11 @@ from barflow.operators.joins import lookup
 from barflow.operators.timeline import Timeline, so_far
 from barflow.schemas import BAR_FILE_LINES
 from barflow.sources import storage
-from barflow.sources.outputs import sorted_for_writing
 
 _SPLIT = ("path", "split_start")
 _PART_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Restore archived lines as a folder of files."""
-    ordered = sorted_for_writing(lines, "file_name", "line_no").select("file_name", "line")
-    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("file_name").text(folder)
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line under a folder, numbered from 1 in its file. An absent folder gives no rows."""
     if not storage.exists(spark, folder):

@@ -6,7 +6,7 @@ from barflow import schemas
 from barflow.market import TIMEFRAMES
 from barflow.plans import files
 from barflow.plans.ingestion import ingest_bars
-from barflow.sources import text_folder
+from barflow.sources import outputs, text_folder
 from tests.builders import (
     HEADER,
     batch,
@@ -58,11 +58,19 @@ def test_restored_files_are_written_in_parts_and_read_back_exactly(spark, tmp_pa
         for number, line in enumerate(lines, 1)
     ]
     archive = frame(spark, schemas.BAR_FILE_LINES, rows[::-1])
-    text_folder.write_lines(archive, str(tmp_path))
+    outputs.save_lines(archive, str(tmp_path))
     assert len(data_files(tmp_path)) > 4
     assert_same_rows(text_folder.read_lines(spark, str(tmp_path)), archive)
 
 
+def test_a_written_file_can_be_mended_by_hand_and_read_again(spark, tmp_path):
+    line = {"file_name": "AAA_M5.csv", "line_no": 1, "line": HEADER.title()}
+    outputs.save_lines(frame(spark, schemas.BAR_FILE_LINES, [line]), str(tmp_path))
+    (part,) = data_files(tmp_path)
+    part.write_text(HEADER)
+    assert values(files.validate_folder(spark, str(tmp_path)), "status") == ["accepted"]
+
+
 def test_cells_bind_by_name_whatever_the_layout_or_line_ending(spark, tmp_path):
     folder = write_files(
         tmp_path,
