@@ -71,5 +71,8 @@ class StreamJob(ABC):
                 delivery = history.where(arrival.between(start, end - 1))
                 delivery.write.mode("overwrite").parquet(folder)
                 storage.mark(self.spark, f"{folder}/_LANDED")
+            elif number + 1 < deliveries:
+                # The next delivery may lie there half written, and must not be read as it is.
+                continue
             self.catch_up()
         return self.result()

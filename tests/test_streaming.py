@@ -103,6 +103,14 @@ def test_late_tick_joins_two_spells_across_midnight(deliver):
     assert joined == [(clock(evening), 3, None), (clock(later), 1, 300.5)]
 
 
+@pytest.mark.parametrize("marker", ["delivery-00001/_LANDED", "finished/2-2"])
+def test_an_interrupted_replay_counts_every_row_once(spark, awkward_data, tmp_path, marker):
+    with stopping_before_marker(marker), pytest.raises((Stopped, StreamingQueryException)):
+        streams.stream_quality_monitor(spark, awkward_data, tmp_path)
+    resumed = streams.stream_quality_monitor(spark, awkward_data, tmp_path)
+    assert_same_rows(resumed, run_sql(definition("stream_quality_monitor"), awkward_data))
+
+
 @pytest.mark.parametrize(
     ("job", "deliveries"),
     [
