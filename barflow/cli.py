@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
+
 from barflow.plans.catalog import Job, jobs
 from barflow.session import build_session
 
@@ -38,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("barflow").setLevel(logging.INFO)
     try:
         result = job(build_session(), **arguments)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         parser.exit(1, f"barflow: {refusal}\n")
     if save:
         result.write.parquet(save)

@@ -82,7 +82,7 @@ def session_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the time gaps of each raw series and find its longest step."""
-    return profile.gap_stats(Tables(spark, data_dir).raw_bars())
+    return profile.gap_stats(profile.time_steps(Tables(spark, data_dir).raw_bars()))
 
 
 def zero_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +112,14 @@ def daily_counts_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile bar count, spread and volume by hour of day, under both clock readings."""
-    return profile.hourly_profile(Tables(spark, data_dir).raw_bars())
+    return profile.hourly_profile(profile.value_counts(Tables(spark, data_dir).raw_bars()))
 
 
 def gap_extremes(
     spark: SparkSession, data_dir: str, *, limit: int = profile.LONGEST_GAPS
 ) -> DataFrame:
     """Find the longest trading interruptions of each series and the price jump across each."""
-    return profile.gap_extremes(Tables(spark, data_dir).raw_bars(), limit)
+    return profile.gap_extremes(profile.time_steps(Tables(spark, data_dir).raw_bars()), limit)
 
 
 def operational_windows(

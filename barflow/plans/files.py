@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators.gaps import preprocess
-from barflow.quality import file_checks, markdown, summaries
+from barflow.quality import file_checks, markdown, profile, summaries
 from barflow.quality.report import write_report
 from barflow.quality.summaries import Source
 from barflow.schemas import PROCESSED_FIELDS
@@ -113,7 +113,9 @@ def bad_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Produce the full quality profile of every expected raw file, written as CSV."""
-    summary = summaries.raw_summary(_parsed_once(_archived(spark, data_dir)))
+    raw = _parsed_once(_archived(spark, data_dir))
+    profiled = profile.series_profile(profile.time_steps(raw.rows), profile.value_counts(raw.rows))
+    summary = summaries.raw_summary(raw, profiled)
     out_dir = output_folder(spark, out_dir, "summary")
     return outputs.write_table(summary, f"{out_dir}/raw_summary", "csv")
 

@@ -1,7 +1,8 @@
 """Quality measures of raw series.
 
-Every function takes raw rows, ignores unknown timeframes and counts repeats, unless it says
-otherwise. The groups of measures are shared between the single reports and ``series_profile``.
+Unknown timeframes are ignored and repeats count. The measures rest on two reductions of the raw
+rows, ``time_steps`` and ``value_counts``. A single report leaves them lazy, and Spark prunes what
+it does not use; the full audit computes each once for all of its tables.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,38 @@ FIT_WINDOWS = {"official": market.OFFICIAL_SESSION, "decision": market.DECISION_
 LONGEST_GAPS = 25
 
 
+def time_steps(raw: DataFrame) -> DataFrame:
+    """One row per series and time, with its ``copies`` and the previous time.
+
+    After a time gap it also has the latest ``open`` and the previous bar's latest close.
+    """
+    latest = [F.max_by(name, "ingest_seq").alias(name) for name in ("open", "close")]
+    return with_previous_bar(_copies_per_time(raw, *latest), "close").select(
+        *BAR_KEY,
+        "copies",
+        "prev_time",
+        *[F.when(has_time_gap(), F.col(name)).alias(name) for name in ("open", "prev_close")],
+    )
+
+
+def value_counts(raw: DataFrame) -> DataFrame:
+    """Additive counts and sums per series, hour on each clock, and spread."""
+    hours = {
+        "raw_clock": clocks.hour_of_day("time"),
+        "utc_to_market": clocks.hour_of_day(clocks.audit_time("time")),
+    }
+    return (
+        series_rows(raw)
+        .groupBy(*SERIES, *named(hours), "spread")
+        .agg(
+            _rows(),
+            F.sum(F.col("tick_volume").cast("double")).alias("ticks"),
+            F.count("tick_volume").alias("rows_with_ticks"),
+            *named(_zero_volume_counts() | _anomaly_counts()),
+        )
+    )
+
+
 def timestamp_counts(raw: DataFrame) -> DataFrame:
     """Rows, timed rows, surplus rows (null times being equal) and distinct times per series."""
     return _copies_per_time(raw).groupBy(*SERIES).agg(*_timestamp_measures())
@@ -52,15 +85,15 @@ def clock_interpretation() -> Column:
     )
 
 
-def gap_stats(raw: DataFrame) -> DataFrame:
-    """Steps longer than the bar width, their share of timed rows, and the longest step."""
-    return with_previous_bar(_copies_per_time(raw)).groupBy(*SERIES).agg(*_gap_measures())
+def gap_stats(steps: DataFrame) -> DataFrame:
+    """The ``time_steps`` longer than the bar width, their share of timed rows, and the longest."""
+    return steps.groupBy(*SERIES).agg(*_gap_measures())
 
 
 def zero_volume_share(raw: DataFrame) -> DataFrame:
     """Percent of all rows whose traded volume, or tick volume, is zero or null."""
     zeros = _zero_volume_counts()
-    shares = {name: percent(count, F.count("*")) for name, count in zeros.items()}
+    shares = {f"{name}_pct": percent(count, F.count("*")) for name, count in zeros.items()}
     return series_rows(raw).groupBy(*SERIES).agg(_rows(), *named(shares))
 
 
@@ -76,11 +109,11 @@ def ohlc_anomalies(raw: DataFrame) -> DataFrame:
     return series_rows(raw).groupBy(*SERIES).agg(*named(_anomaly_counts()))
 
 
-def series_profile(raw: DataFrame) -> DataFrame:
-    """All of the measures above at once: one pass over the times and one over the values."""
+def series_profile(steps: DataFrame, counts: DataFrame) -> DataFrame:
+    """All of the measures above at once, from ``time_steps`` and ``value_counts``."""
     new_day = ~F.equal_null(clocks.day_number("time"), clocks.day_number("prev_time"))
     of_times = (
-        _with_audit_time(with_previous_bar(_copies_per_time(raw)))
+        _with_audit_time(steps)
         .groupBy(*SERIES)
         .agg(
             *_timestamp_measures(),
@@ -90,20 +123,20 @@ def series_profile(raw: DataFrame) -> DataFrame:
             *_gap_measures(),
         )
     )
-    zeros, anomalies = _zero_volume_counts(), _anomaly_counts()
     spreads = Histogram(SERIES, "spread")
     of_values = spreads.summarize(
-        series_rows(raw).groupBy(*SERIES, "spread").agg(_rows(), *named(zeros | anomalies)),
-        *[percent(F.sum(name), F.sum("rows")).alias(name) for name in zeros],
+        counts,
+        *[_share_of_rows(name) for name in _zero_volume_counts()],
         *_spread_measures(spreads),
-        *[F.sum(name).alias(name) for name in anomalies],
+        *[F.sum(name).alias(name) for name in _anomaly_counts()],
     )
     return of_times.join(of_values, list(SERIES))
 
 
-def daily_counts(raw: DataFrame) -> DataFrame:
-    """Timed rows per series and market date. Days without rows are not listed."""
-    per_day = timed_rows(raw).groupBy(*SERIES, clocks.day_number("time").alias("day")).agg(_rows())
+def daily_counts(rows: DataFrame) -> DataFrame:
+    """Timed rows per series and market date that has any, from raw rows or ``time_steps``."""
+    total = F.sum("copies").alias("rows") if "copies" in rows.columns else _rows()
+    per_day = timed_rows(rows).groupBy(*SERIES, clocks.day_number("time").alias("day")).agg(total)
     return per_day.select(*SERIES, clocks.date_of_day("day").alias("date"), "rows")
 
 
@@ -120,44 +153,29 @@ def daily_counts_summary(per_day: DataFrame) -> DataFrame:
     )
 
 
-def hourly_profile(raw: DataFrame) -> DataFrame:
-    """Rows, spread and volume by hour of day, once under each clock.
-
-    Rows are counted once for both clocks; only the counts are then doubled.
-    """
-    hours = {
-        "raw_clock": clocks.hour_of_day("time"),
-        "utc_to_market": clocks.hour_of_day(clocks.audit_time("time")),
-    }
-    counts = (
-        timed_rows(raw)
-        .groupBy(*SERIES, *named(hours), "spread")
-        .agg(
-            _rows(),
-            F.sum(F.col("tick_volume").cast("double")).alias("ticks"),
-            F.count("tick_volume").alias("rows_with_ticks"),
-            F.count_if(prices.is_zero_or_null("real_volume")).alias("rows_without_volume"),
-        )
+def hourly_profile(counts: DataFrame) -> DataFrame:
+    """From ``value_counts``: rows, spread and volume by hour of day, once under each clock."""
+    both_clocks = rows_of(
+        {"interpretation": name, "hour": F.col(name)} for name in ("raw_clock", "utc_to_market")
     )
-    both_clocks = rows_of({"interpretation": name, "hour": F.col(name)} for name in hours)
     spreads = Histogram((*SERIES, "interpretation", "hour"), "spread")
     tick_mean = F.try_divide(F.sum("ticks"), F.sum("rows_with_ticks"))
     return spreads.summarize(
-        counts.select("*", both_clocks),
+        counts.select("*", both_clocks).where("hour IS NOT NULL"),
         F.sum("rows").alias("rows"),
         round_metric(spreads.mean()).alias("spread_mean"),
         round_metric(spreads.quantile(0.95)).alias("spread_p95"),
         round_metric(tick_mean).alias("tick_volume_mean"),
-        percent(F.sum("rows_without_volume"), F.sum("rows")).alias("real_volume_zero_pct"),
+        _share_of_rows("real_volume_zero"),
     )
 
 
-def gap_extremes(raw: DataFrame, limit: int = LONGEST_GAPS) -> DataFrame:
-    """The ``limit`` longest time gaps between a series' latest bars; ties go to the earlier."""
-    gaps = with_previous_bar(latest_bars(raw), "close").where(has_time_gap())
+def gap_extremes(steps: DataFrame, limit: int = LONGEST_GAPS) -> DataFrame:
+    """The ``limit`` longest gaps among a series' ``time_steps``; ties go to the earlier one."""
     longest_first = Window.partitionBy(*SERIES).orderBy(F.desc("minutes_since_prev"), "time")
     return (
-        gaps.withColumn("minutes_since_prev", minutes_since_prev())
+        steps.where(has_time_gap())
+        .withColumn("minutes_since_prev", minutes_since_prev())
         .withColumn("place", F.row_number().over(longest_first))
         .where(F.col("place") <= limit)
         .select(
@@ -195,8 +213,12 @@ def _rows() -> Column:
     return F.count("*").alias("rows")
 
 
-def _copies_per_time(raw: DataFrame) -> DataFrame:
-    return series_rows(raw).groupBy(*BAR_KEY).agg(F.count("*").alias("copies"))
+def _share_of_rows(count: str) -> Column:
+    return percent(F.sum(count), F.sum("rows")).alias(f"{count}_pct")
+
+
+def _copies_per_time(raw: DataFrame, *measures: Column) -> DataFrame:
+    return series_rows(raw).groupBy(*BAR_KEY).agg(F.count("*").alias("copies"), *measures)
 
 
 def _with_audit_time(rows: DataFrame) -> DataFrame:
@@ -244,9 +266,8 @@ def _gap_measures() -> list[Column]:
 
 
 def _zero_volume_counts() -> dict[str, Column]:
-    """Counts of rows without volume, keyed by the percentage that each one becomes."""
     return {
-        f"{volume}_zero_pct": F.count_if(prices.is_zero_or_null(volume))
+        f"{volume}_zero": F.count_if(prices.is_zero_or_null(volume))
         for volume in ("real_volume", "tick_volume")
     }
 

@@ -1,5 +1,7 @@
 """The audit report: seven quality tables, the findings and a verdict per symbol."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ def write_report(
 ) -> dict[str, DataFrame]:
     """Replace the report's tables, one folder each, and return them by name as read back.
 
-    A blocked symbol is a result, not an error, so the run ends normally.
+    The raw rows are reduced once, and all tables are drawn from that. A blocked symbol is a
+    result, not an error, so the run ends normally.
     """
     spark = raw.rows.sparkSession
     tables: dict[str, DataFrame] = {}
@@ -26,12 +29,17 @@ def write_report(
         tables[name] = write_table(rows, f"{report_dir}/{name}", file_format)
         return tables[name]
 
+    steps, counts, listing, profiled = run_together(
+        spark,
+        lambda: materialize(profile.time_steps(raw.rows)),
+        lambda: materialize(profile.value_counts(raw.rows)),
+        lambda: materialize(raw.listing),
+        lambda: materialize(summaries.processed_profile(processed)),
+    )
+
     def write_verdicts() -> None:
-        summary, profiled = run_together(
-            spark,
-            lambda: write("raw_summary", summaries.raw_summary(raw)),
-            lambda: materialize(summaries.processed_profile(processed)),
-        )
+        listed, measures = replace(raw, listing=listing), profile.series_profile(steps, counts)
+        summary = write("raw_summary", summaries.raw_summary(listed, measures))
         compared = summaries.comparison(_comparable(summary), profiled, processed.location)
         metrics = summary.join(compared, list(SERIES))
         run_together(
@@ -42,15 +50,15 @@ def write_report(
         )
 
     def write_daily_counts() -> None:
-        per_day = write("daily_counts", profile.daily_counts(raw.rows))
+        per_day = write("daily_counts", profile.daily_counts(steps))
         write("daily_counts_summary", profile.daily_counts_summary(per_day))
 
     run_together(
         spark,
         write_verdicts,
         write_daily_counts,
-        lambda: write("hourly_profile", profile.hourly_profile(raw.rows)),
-        lambda: write("gap_extremes", profile.gap_extremes(raw.rows)),
+        lambda: write("hourly_profile", profile.hourly_profile(counts)),
+        lambda: write("gap_extremes", profile.gap_extremes(steps)),
         lambda: write("operational_windows", window_table(spark)),
     )
     return tables

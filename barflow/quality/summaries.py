@@ -52,8 +52,8 @@ class Source:
         return cls(clocks, files.bar_manifest(), PROCESSED_FILES.file_name())
 
 
-def raw_summary(raw: Source) -> DataFrame:
-    """The full quality profile of every expected raw series.
+def raw_summary(raw: Source, profiled: DataFrame) -> DataFrame:
+    """Every expected raw series with its ``series_profile``.
 
     A series that exists without rows has counts and percentages of 0; an absent one has nulls.
     """
@@ -69,7 +69,7 @@ def raw_summary(raw: Source) -> DataFrame:
     summary = (
         expected_series(raw.listing)
         .join(raw.listing.select(*SERIES, "header", "file_size_bytes"), list(SERIES), "left")
-        .join(profile.series_profile(raw.rows), list(SERIES), "left")
+        .join(profiled, list(SERIES), "left")
     )
     return summary.select(
         *SERIES,

@@ -28,7 +28,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
-            F.rtrim("value", F.lit("\r")).alias("line"),
+            F.expr(r"trim(TRAILING '\r' FROM value) AS line"),
         )
     )
     return (

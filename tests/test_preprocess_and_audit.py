@@ -54,7 +54,8 @@ def test_gap_features(raw):
 
 
 def test_series_profile(raw):
-    assert profile.series_profile(raw).first().asDict() == {
+    measures = profile.series_profile(profile.time_steps(raw), profile.value_counts(raw))
+    assert measures.first().asDict() == {
         "symbol": "AAA",
         "timeframe": "M5",
         "rows": 7,
@@ -87,7 +88,7 @@ def test_series_profile(raw):
 
 
 def test_hourly_profile(raw):
-    hours = profile.hourly_profile(raw).drop(*schemas.SERIES)
+    hours = profile.hourly_profile(profile.value_counts(raw)).drop(*schemas.SERIES)
     assert values(hours, *hours.columns) == [
         ("raw_clock", 13, 2, 7.5, 9.75, 250, 50),
         ("raw_clock", 18, 5, 2.0, 5.0, 68, 20),
@@ -106,7 +107,7 @@ def test_null_times_repeat_each_other_and_survive_as_one_last_row(spark):
 
 def test_equally_long_gaps_go_to_the_earlier_time(spark):
     raw = raw_frame(spark, *[bar(time) for time in (0, 600, 1200, 2400, 3000)])
-    kept = values(profile.gap_extremes(raw, limit=2), "datetime_raw_clock")
+    kept = values(profile.gap_extremes(profile.time_steps(raw), limit=2), "datetime_raw_clock")
     assert kept == [clock("1970-01-01 00:10"), clock("1970-01-01 00:40")]
 
 
