@@ -41,6 +41,11 @@ TRADE_EVENTS = """-- uses: closed_trades
         year(greatest(entry_time, exit_time)) AS known
     FROM closed_trades
 """
+OPENING_POINTS = """-- uses: m5_bars
+    SELECT symbol, date, least((max(high) - min(low)) / arg_min(open, time) * 100, 3) AS range_pct,
+        greatest(least((arg_max(close, time) / arg_min(open, time) - 1) * 100, 3), -3) AS move_pct
+    FROM m5_bars WHERE hour(clock) = 9 GROUP BY ALL
+"""
 MODELS = {
     "gate": (learning.no_trade_gate_model, GATE_EVENTS, "quiet", 0.78),
     "breakout": (learning.breakout_acceptance_model, BREAKOUT_EVENTS, "accepted", 0.56),
@@ -197,8 +202,11 @@ def test_selection_compares_like_with_like_and_ignores_the_judged_year(
     assert_same_rows(*choices)
 
 
-def test_regimes_are_a_settled_k_means_split_that_repeats(spark, sample_data, tmp_path):
-    found = learning.session_regime_clusters(spark, sample_data["large"], tmp_path)
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_regimes_are_a_settled_k_means_split_that_repeats(spark, sample_data, tmp_path, size):
+    found = learning.session_regime_clusters(spark, sample_data[size], tmp_path)
+    expected = run_sql(with_shared_subqueries(OPENING_POINTS), sample_data[size])
+    assert_same_rows(found.select(expected.column_names), expected)
     days = found.toPandas()
     points = days[list(regimes.COORDINATES)]
     centres = points.groupby(days.regime).mean().to_numpy()
