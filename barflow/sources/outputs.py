@@ -123,5 +123,5 @@ def _save(
         .options(**_WRITE_OPTIONS[file_format])
         .option("partitionOverwriteMode", "dynamic" if by_folder else "static")
         .partitionBy(*folders)
-        .save(path)
+        .save(str(path))
     )

@@ -21,7 +21,7 @@ _listing_lock = threading.Lock()
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is absent."""
     file_system, location = _resolve(spark, folder)
@@ -96,7 +102,7 @@ def load(spark: SparkSession, reader: DataFrameReader, *paths: str) -> DataFrame
         tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
         spark.conf.set(_LISTING_TASKS, min(int(configured), tasks))
         try:
-            return reader.load(list(paths))
+            return reader.load([str(path) for path in paths])
         finally:
             spark.conf.set(_LISTING_TASKS, configured)
 

@@ -1,8 +1,8 @@
 """A folder of text files as a table of ``file_name``, ``line_no`` and ``line``.
 
-A file is either a plain file or a ``file_name=<name>`` folder of parts, as Spark writes them.
-Parts are read in name order. Those that Spark wrote as CSV each repeat the header, which is kept
-once. Large files are read by many tasks at a time.
+A file is a plain file directly in the folder or, superseding it, a ``file_name=<name>`` folder of
+parts as Spark writes them. Parts are read in name order. Those that Spark wrote as CSV each repeat
+the header, which is kept once. Large files are read by many tasks at a time.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,8 +31,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.expr(r"trim(TRAILING '\r' FROM value) AS line"),
         )
     )
+    splits = _number_splits(_splits_of_files(scanned, storage.absolute(spark, folder)))
     return (
-        lookup(scanned, storage.materialize(_number_splits(scanned)), _SPLIT)
+        lookup(scanned, storage.materialize(splits), _SPLIT)
         .where("row_id >= first_id")
         .selectExpr("file_name", "row_id + shift AS line_no", "line")
     )
@@ -55,29 +56,35 @@ def renumber_like(lines: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def _number_splits(scanned: DataFrame) -> DataFrame:
-    """Per split, its file, its first useful row and the shift from row id to line number."""
+def _splits_of_files(scanned: DataFrame, folder: str) -> DataFrame:
+    """The splits that belong to one of the folder's files, with its name and their row ids."""
     splits = scanned.groupBy(*_SPLIT).agg(
         F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id")
     )
+    path = _unescape(F.col("path"))
+    own_name, is_part = F.substring_index(path, "/", -1), path.rlike(_PART_FOLDER)
+    is_plain = path.endswith(F.concat(F.lit(f"{folder.rstrip('/')}/"), own_name))
+    name_of_parts = _unescape(F.regexp_extract(path, _PART_FOLDER, 1))
+    has_parts = F.bool_or(is_part).over(Window.partitionBy("file_name"))
+    return (
+        splits.where(is_part | is_plain)
+        .withColumn("file_name", F.when(is_part, name_of_parts).otherwise(own_name))
+        .withColumn("superseded", has_parts & ~is_part)
+        .where("NOT superseded")
+    )
+
+
+def _number_splits(splits: DataFrame) -> DataFrame:
+    """Per split, its first useful row and the shift from row id to line number."""
     in_file = Window.partitionBy("file_name").orderBy(*_SPLIT)
     repeats_header = (
         F.col("path").endswith(".csv")
         & (F.col("split_start") == 0)
         & (F.row_number().over(in_file) > 1)
     )
-    lines_through = F.sum(F.expr("last_id - first_id + 1")).over(so_far(in_file))
-    return (
-        splits.withColumn("file_name", _file_name(F.col("path")))
-        .withColumn("first_id", F.col("first_id") + repeats_header.cast("long"))
-        .select(*_SPLIT, "file_name", "first_id", (lines_through - F.col("last_id")).alias("shift"))
-    )
-
-
-def _file_name(url: Column) -> Column:
-    path = _unescape(url)
-    of_parts = _unescape(F.regexp_extract(path, _PART_FOLDER, 1))
-    return F.when(path.rlike(_PART_FOLDER), of_parts).otherwise(F.substring_index(path, "/", -1))
+    useful = splits.withColumn("first_id", F.col("first_id") + repeats_header.cast("long"))
+    shift = F.sum(F.expr("last_id - first_id + 1")).over(so_far(in_file)) - F.col("last_id")
+    return useful.select(*_SPLIT, "file_name", "first_id", shift.alias("shift"))
 
 
 def _unescape(text: Column) -> Column:

@@ -71,6 +71,19 @@ def test_a_written_file_can_be_mended_by_hand_and_read_again(spark, tmp_path):
     assert values(files.validate_folder(spark, str(tmp_path)), "status") == ["accepted"]
 
 
+def test_backups_in_subfolders_and_superseded_files_are_left_out(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": ["plain"], "b.csv": ["old"]})
+    write_files(tmp_path / "backup", {"a.csv": ["copy"], "c.csv": ["copy"]})
+    write_files(tmp_path / "file_name=b.csv", {"1.csv": ["head", "x"], "2.csv": ["head", "y"]})
+    found = text_folder.read_lines(spark, tmp_path)
+    assert values(found, *found.columns) == [
+        ("a.csv", 1, "plain"),
+        ("b.csv", 1, "head"),
+        ("b.csv", 2, "x"),
+        ("b.csv", 3, "y"),
+    ]
+
+
 def test_cells_bind_by_name_whatever_the_layout_or_line_ending(spark, tmp_path):
     folder = write_files(
         tmp_path,
