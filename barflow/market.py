@@ -44,6 +44,7 @@ class TradingWindow:
     end: int | None = None
 
 
+# The exchange's hours and the desk's operating windows, on the market clock.
 OFFICIAL_SESSION = TradingWindow("official_session", "Regular trading hours", at(9), at(18, 25))
 OPENING_BLOCK = TradingWindow("opening_block", "First hour, watched but not traded", at(9), at(10))
 DECISION_WINDOW = TradingWindow("decision_window", "Signals may be acted on", at(10), at(16, 30))
@@ -74,9 +75,9 @@ class CostScenario:
     slippage: int
 
 
+# Extra money per contract under stress, and the three scenarios that results are judged by.
 PLATFORM_FEE = Decimal("1.50")
 FORCED_CLOSE_FEE = Decimal("16.00")
-
 OPTIMISTIC = CostScenario("optimistic", Decimal("1.00"), 5)
 BASE = CostScenario("base", Decimal("1.00"), 10)
 APPROVAL = CostScenario("approval", Decimal("2.00"), 20)

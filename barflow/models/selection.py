@@ -127,6 +127,7 @@ def _choose(events: DataFrame, fold: wf.Fold, out_dir: str) -> _Choice | None:
 def _slices(training: DataFrame) -> list[DataFrame] | None:
     """Cut at whole days, which no outcome spans. None unless each slice has both outcomes."""
     per_day = training.groupBy("day").agg(F.count("*").alias("rows"), F.count_if(LABEL).alias("up"))
+    # One row per day, so the list is bounded by the calendar.
     days = sorted(per_day.collect())
     through = list(accumulate(day.rows for day in days))
     cuts = [bisect_right(through, share * through[-1]) for share in SLICE_STARTS]

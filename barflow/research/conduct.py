@@ -44,11 +44,11 @@ def rule_violations(trade_log: DataFrame) -> DataFrame:
 def missed_exits(trade_log: DataFrame, raw: DataFrame) -> DataFrame:
     """Trades that stayed open through a whole M5 bar that reached their stop or target.
 
-    A trade meets one array of bars for each day that it was open, never single bars.
+    A trade meets one array of bars for each hour that it was open, never single bars.
     """
-    days = (
+    hours = (
         sound_bars(raw, [market.EXECUTION_TIMEFRAME])
-        .groupBy("symbol", "day")
+        .groupBy("symbol", _hour_number("time").alias("hour"))
         .agg(F.collect_list(F.struct("time", "high", "low")).alias("bars"))
     )
     reached = F.expr(
@@ -57,7 +57,7 @@ def missed_exits(trade_log: DataFrame, raw: DataFrame) -> DataFrame:
     )
     stopped = F.expr("if(side = 1, bar.low <= lower, bar.high >= upper)")
     triggers = (
-        salted_join(_open_days(trade_log), days, ["symbol", "day"])
+        salted_join(_open_hours(trade_log), hours, ["symbol", "hour"])
         .withColumn("bar", F.array_min(reached))
         .groupBy("trade_id", "run_id", "exit_time")
         .agg(F.min("bar.time").alias("time"), F.min_by(stopped, "bar.time").alias("stopped"))
@@ -104,8 +104,12 @@ def _halts(trade_log: DataFrame) -> DataFrame:
     )
 
 
-def _open_days(trade_log: DataFrame) -> DataFrame:
-    """One row per trade and day, with its price levels and the bar starts that it spans."""
+def _hour_number(time: str) -> Column:
+    return clocks.interval_number(time, market.HOUR)
+
+
+def _open_hours(trade_log: DataFrame) -> DataFrame:
+    """One row per trade and hour, with its price levels and the bar starts that it spans."""
     entered = clocks.epoch_seconds("entry_time")
     mid_second = clocks.market_clock(entered) < F.col("entry_time")
     spans = trade_log.select(
@@ -119,5 +123,5 @@ def _open_days(trade_log: DataFrame) -> DataFrame:
         F.expr("double(if(side = 1, stop_price, target_price)) AS lower"),
         F.expr("double(if(side = 1, target_price, stop_price)) AS upper"),
     )
-    days = F.sequence(clocks.day_number("first_start"), clocks.day_number("last_start"))
-    return spans.where("first_start <= last_start").distinct().withColumn("day", F.explode(days))
+    hours = F.sequence(_hour_number("first_start"), _hour_number("last_start"))
+    return spans.where("first_start <= last_start").distinct().withColumn("hour", F.explode(hours))
