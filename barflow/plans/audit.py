@@ -31,12 +31,12 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def quality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each symbol the audit's verdict and the rules behind it, quickly and writing nothing."""
-    return gate.verdicts(gate.store_metrics(Tables(spark, data_dir).raw_bars()))
+    return gate.verdicts(gate.store_metrics(Tables(spark, data_dir).raw_bars(strict=True)))
 
 
 def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the blocker and warning rules that each symbol breaks, and on which timeframes."""
-    return gate.findings(gate.store_metrics(Tables(spark, data_dir).raw_bars()))
+    return gate.findings(gate.store_metrics(Tables(spark, data_dir).raw_bars(strict=True)))
 
 
 def reconcile_raw_processed(
@@ -137,7 +137,8 @@ def tag_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit(tables: Tables, out_dir: str) -> dict[str, DataFrame]:
-    raw = Source.table(tables.raw_bars(), tables.path("raw_bars"))
+    stored_columns = tables.as_stored("raw_bars").columns
+    raw = Source.table(tables.raw_bars(), tables.path("raw_bars"), stored_columns)
     return write_report(raw, _written_processed(raw.rows, out_dir), f"{out_dir}/report")
 
 

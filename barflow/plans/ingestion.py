@@ -84,7 +84,7 @@ def upsert_revised_bars(
         table.commit(0, latest_bars(tables.raw_bars()).withColumn("action", F.lit("inserted")))
     target = table.read()
     source = feed.last_delivered(feed.listed(tables.rate_batches(), tables.instruments()))
-    changed = table.commit(table.next_version(), feed.changed_bars(source, target))
+    changed = table.commit(table.next_version(), feed.changed_bars(source, table.read_near(source)))
     unchanged = target.join(changed, list(BAR_KEY), "left_anti")
     return changed.unionByName(unchanged.withColumn("action", F.lit("unchanged")))
 

@@ -50,7 +50,10 @@ def expected_series(rows: DataFrame) -> DataFrame:
 
 
 def store_metrics(raw: DataFrame) -> DataFrame:
-    """What the rules need, from raw rows alone: processing leaves one row per distinct time."""
+    """What the rules need, from raw rows that have all their columns.
+
+    No processed table is read, since processing leaves one row per distinct time.
+    """
     per_time = (
         series_rows(raw)
         .groupBy(*BAR_KEY)

@@ -3,6 +3,7 @@
 Both work on tables and on CSV files. An absent source or column is a finding, never an error.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,8 @@ from barflow.schemas import LONG, PROCESSED_COLUMNS, RAW_COLUMNS, SERIES, WALL_C
 from barflow.sources.bar_files import BarFiles, clock_column, missing_columns
 from barflow.sources.file_names import PROCESSED_FILES, RAW_FILES
 
-# Bookkeeping of the long table, which a per-series file does not have.
-_TABLE_ONLY_COLUMNS = ("symbol", "ingest_seq")
+# Columns of the long table that a per-series file does not have.
+_BOOKKEEPING = ("symbol", "ingest_seq")
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,9 @@ class Source:
     location: Column
 
     @classmethod
-    def table(cls, rows: DataFrame, path: str) -> "Source":
-        """A stored table of raw rows or of processed bars."""
-        header = [name for name in rows.columns if name not in _TABLE_ONLY_COLUMNS]
+    def table(cls, rows: DataFrame, path: str, stored_columns: Sequence[str] = ()) -> "Source":
+        """A table of raw rows or processed bars; ``stored_columns`` are those it really has."""
+        header = [name for name in stored_columns or rows.columns if name not in _BOOKKEEPING]
         facts = {"header": F.lit(header), "file_size_bytes": F.lit(None).cast(LONG)}
         return cls(rows, rows.select(*SERIES).distinct().withColumns(facts), F.lit(path))
 

@@ -6,6 +6,7 @@ from barflow import schemas
 from barflow.operators.gaps import preprocess
 from barflow.plans.audit import audit_bars
 from barflow.plans.preprocessing import preprocess_bars
+from barflow.plans.releases import publish_approved_bars
 from barflow.quality import gate, profile
 from barflow.schemas import DOUBLE, STRING, schema_of
 from barflow.sources.tables import Tables
@@ -137,6 +138,14 @@ def test_preprocessing_fails_before_writing_if_a_column_is_absent(spark, raw, tm
     assert not (tmp_path / "out").exists()
 
 
+def test_an_absent_column_blocks_the_audit_and_the_release(spark, tmp_path):
+    incomplete = raw_frame(spark, *clean_symbol("AAA")).drop("real_volume")
+    incomplete.write.parquet(Tables(spark, tmp_path).path("raw_bars"))
+    assert values(audit_bars(spark, tmp_path), "blockers", "warnings") == [(1, 0)]
+    with pytest.raises(ValueError, match="real_volume"):
+        publish_approved_bars(spark, tmp_path)
+
+
 def test_preprocessing_writes_series_in_time_order_and_reports_rows(spark, tmp_path):
     times = [None, *range(30_000, 0, -300)]
     rows = loaded(*map(bar, times), bar(300), bar(0, timeframe="M1"))
