@@ -24,7 +24,7 @@ from barflow.models.metrics import log_loss, yearly_metrics
 from barflow.research import studies
 from barflow.schemas import DOUBLE, STRING, schema_of
 from barflow.sources.outputs import write_table
-from barflow.sources.storage import constant_table, materialize
+from barflow.sources.storage import constant_table, materialize, scratch_scope
 
 LABEL = "rises"
 FEATURES = (*state.DIRECTION_FEATURES, *state.ACTIVITY_FEATURES)
@@ -83,6 +83,7 @@ def direction_events(raw: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def select_and_compare(events: DataFrame, out_dir: str) -> DataFrame:
     """Per year, the chosen model's trading result and metrics beside each rule's result.
 

@@ -21,7 +21,7 @@ from barflow.models.metrics import yearly_metrics
 from barflow.schemas import DOUBLE, INT, LONG, schema_of
 from barflow.session import run_together
 from barflow.sources.outputs import write_table
-from barflow.sources.storage import constant_table, materialize
+from barflow.sources.storage import constant_table, materialize, scratch_scope
 
 Result = TypeVar("Result")
 
@@ -76,6 +76,7 @@ class Fold:
         model.write().overwrite().save(f"{out_dir}/models/{name}")
 
 
+@scratch_scope()
 def walk_forward(events: DataFrame, task: Task, out_dir: str) -> DataFrame:
     """The events of every year that has a training period, with their ``probability``.
 

@@ -17,7 +17,7 @@ from barflow.session import run_together
 from barflow.sources import outputs, text_folder
 from barflow.sources.bar_files import BarFiles
 from barflow.sources.file_names import PROCESSED_FILES
-from barflow.sources.storage import materialize, output_folder
+from barflow.sources.storage import materialize, output_folder, scratch_scope
 from barflow.sources.tables import Tables
 
 _VERDICT_COLUMNS = ("symbol", "blocker_rules", "warning_rules", "verdict")
@@ -28,6 +28,7 @@ def validate_folder(spark: SparkSession, raw_dir: str, *, strict: bool = False)
     return _validated(BarFiles.from_folder(spark, raw_dir), strict)
 
 
+@scratch_scope()
 def preprocess_folder(
     spark: SparkSession, raw_dir: str, processed_dir: str, *, strict: bool = False
 ) -> DataFrame:
@@ -40,6 +41,7 @@ def preprocess_folder(
     return _preprocess(BarFiles.from_folder(spark, raw_dir), processed_dir, strict)
 
 
+@scratch_scope()
 def audit_folders(
     spark: SparkSession, raw_dir: str, processed_dir: str, report_dir: str
 ) -> DataFrame:
@@ -69,6 +71,7 @@ def profile_processed_folder(spark: SparkSession, processed_dir: str) -> DataFra
     return summaries.processed_profile(Source.processed_files(files))
 
 
+@scratch_scope()
 def read_raw_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw CSV files leniently into one table, ``typed_bars``, although headers differ."""
     out_dir = output_folder(spark, out_dir, "read")
@@ -78,6 +81,7 @@ def read_raw_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return outputs.write_series(bars, f"{out_dir}/typed_bars", order=["line_no"], keep_others=False)
 
 
+@scratch_scope()
 def preprocess_bar_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -87,6 +91,7 @@ def preprocess_bar_files(
     return _preprocess(files, f"{out_dir}/processed_files")
 
 
+@scratch_scope()
 def audit_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore and preprocess the archived CSV files, then audit both into ``file_report``."""
     out_dir = output_folder(spark, out_dir, "audit-files")
@@ -111,6 +116,7 @@ def bad_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.bad_cells(_archived(spark, data_dir))
 
 
+@scratch_scope()
 def raw_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Produce the full quality profile of every expected raw file, written as CSV."""
     raw = _parsed_once(_archived(spark, data_dir))

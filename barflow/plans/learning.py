@@ -13,7 +13,7 @@ from barflow.models.walk_forward import Task, walk_forward
 from barflow.research.studies import bars_with_pullbacks, decision_bars
 from barflow.research.trades import closed_trades
 from barflow.sources.outputs import write_table
-from barflow.sources.storage import output_folder
+from barflow.sources.storage import output_folder, scratch_scope
 from barflow.sources.tables import Tables
 
 
@@ -70,6 +70,7 @@ def walk_forward_model_selection(
     return selection.select_and_compare(events, f"{out_dir}/model_selection")
 
 
+@scratch_scope()
 def signal_decision_chain(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

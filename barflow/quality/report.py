@@ -11,9 +11,10 @@ from barflow.quality.windows import window_table
 from barflow.schemas import SERIES
 from barflow.session import run_together
 from barflow.sources.outputs import write_table
-from barflow.sources.storage import materialize
+from barflow.sources.storage import materialize, scratch_scope
 
 
+@scratch_scope()
 def write_report(
     raw: Source, processed: Source, report_dir: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:

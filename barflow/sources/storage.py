@@ -4,7 +4,9 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ log = logging.getLogger(__name__)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 16
 _listing_lock = threading.Lock()
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -78,17 +81,29 @@ def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that ``materialize`` makes in a block or function whose results are saved."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, *folders: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that survives lost executors.
 
     Filters on the columns in ``folders`` then read only their part. The table is made here, under
-    a fresh name, and is removed when the application ends.
+    a fresh name. It is removed at the end of the enclosing ``scratch_scope``, or else when the
+    application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.partitionBy(*folders).parquet(path)
     file_system, location = _resolve(spark, path)
-    file_system.deleteOnExit(location)
+    if (scope := _scratch_scope.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.callback(file_system.delete, location, True)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -47,7 +47,7 @@ class StreamJob(ABC):
             self.transform(files.parquet(self.inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.out_dir}/progress")
-            .foreachBatch(self.store)
+            .foreachBatch(storage.scratch_scope()(self.store))
             .trigger(**trigger)
             .start()
         )

@@ -7,6 +7,7 @@ from barflow.operators.gaps import preprocess
 from barflow.plans import diagnostics, ingestion, preprocessing, refresh, releases
 from barflow.plans.definitions import definition, with_shared_subqueries
 from barflow.quality import release
+from barflow.session import run_together
 from barflow.sources import storage, versioned
 from barflow.sources.processed_table import ProcessedTable
 from barflow.sources.raw_store import RawStore
@@ -195,3 +196,14 @@ def test_intermediate_tables_lie_in_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     written = storage.materialize(spark.range(3)).inputFiles()
     assert written and all(shared in path for path in written)
+
+
+def test_a_scope_frees_its_own_intermediate_tables_and_no_others(spark):
+    def make():
+        return storage.materialize(spark.range(3)).inputFiles()[0]
+
+    before = make()
+    with storage.scratch_scope():
+        inside = [make(), *run_together(spark, make)]
+    paths = [before, *inside, make()]
+    assert [storage.exists(spark, path) for path in paths] == [True, False, False, True]
