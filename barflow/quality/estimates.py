@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.clocks import hour_of_day, market_date
-from barflow.functions.columns import rows_of
+from barflow.functions.columns import named, rows_of
 from barflow.operators.bars import timed_rows
 from barflow.schemas import SERIES
 
 MEASURES = ("spread", "tick_volume", "real_volume")
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-# A rank error of at most 1/1000, a tenth of what is promised.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is within 0.15 percent of the true rank 99 times in 100.
+QUANTILE_SKETCH_SIZE = 2000
 # 2**14 registers give a standard error of 0.8 percent, so 5 percent is six of them away.
 SKETCH_BITS = 14
 
@@ -19,28 +19,25 @@ SKETCH_BITS = 14
 def hourly_quantiles(raw: DataFrame) -> DataFrame:
     """Quantiles of spread and volumes per market hour, within a rank error of one percent.
 
-    Rows with a null symbol cover all symbols.
+    Rows with a null symbol cover all symbols; they come from merging the symbols' sketches. The
+    sketches draw at random, so estimates for large groups vary a little from run to run.
     """
-    keys = (*SERIES, "hour")
-    estimates = [
-        F.struct(
-            F.count(name).alias("n"),
-            F.approx_percentile(name, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("at"),
-        ).alias(name)
-        for name in MEASURES
-    ]
-    groups = (
-        timed_rows(raw)
-        .withColumn("hour", hour_of_day("time"))
-        .groupingSets([keys, ("timeframe", "hour")], *keys)
-        .agg(*estimates)
-    )
-    per_measure = rows_of({"measure": name, "estimate": F.col(name)} for name in MEASURES)
-    quantiles = [f"estimate.at[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
+    keys, size = (*SERIES, "hour", "measure"), QUANTILE_SKETCH_SIZE
+    per_measure = rows_of({"measure": name, "sketch": F.col(name)} for name in MEASURES)
+    quantiles = {
+        name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction))
+        for name, fraction in QUANTILES.items()
+    }
     return (
-        groups.select(*keys, per_measure)
-        .where("estimate.n > 0")
-        .selectExpr(*keys, "measure", "estimate.n", *quantiles)
+        timed_rows(raw)
+        .groupBy(*SERIES, hour_of_day("time").alias("hour"))
+        .agg(*[F.kll_sketch_agg_bigint(name, size).alias(name) for name in MEASURES])
+        .select(*SERIES, "hour", per_measure)
+        .groupingSets([keys, [name for name in keys if name != "symbol"]], *keys)
+        .agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+        .withColumn("n", F.kll_sketch_get_n_bigint("sketch"))
+        .where("n > 0")
+        .select(*keys, "n", *named(quantiles))
     )
 
 
