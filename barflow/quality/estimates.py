@@ -10,8 +10,8 @@ from barflow.schemas import SERIES
 
 MEASURES = ("spread", "tick_volume", "real_volume")
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-# A KLL sketch of this size is within 0.15 percent of the true rank 99 times in 100.
-QUANTILE_SKETCH_SIZE = 2000
+# A KLL sketch of this size is within 0.35 percent of the true rank 99 times in 100.
+QUANTILE_SKETCH_SIZE = 800
 # 2**14 registers give a standard error of 0.8 percent, so 5 percent is six of them away.
 SKETCH_BITS = 14
 
