@@ -4,10 +4,23 @@ The jobs return counts and digests, which are small enough to keep with a datase
 between runs. Call the operators themselves for texts, spans and token ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import byte_bpe, packing, token_counts, token_files
+from barflow.functions.columns import any_of
+from barflow.llm import (
+    byte_bpe,
+    language_id,
+    nearest,
+    packing,
+    quality_rules,
+    secret_scan,
+    token_counts,
+    token_files,
+    url_filter,
+)
+from barflow.llm.jaccard_join import JaccardJoin
+from barflow.llm.url_filter import ALLOW, BLOCK, UrlRule
 from barflow.llm.vocabulary import id_count, vocabulary_path
 from barflow.sources import storage
 from barflow.sources.tables import Tables
@@ -17,6 +30,71 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 2
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+LANGUAGE_FOLDS = 5
+QUERY_EVERY = 20
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by the site rules or else by a learnt model.
+
+    The pages carry no labels, so the model learns from those whose host names give them away.
+    """
+    pages = Tables(spark, data_dir).as_stored("pages").select("page_id", "url")
+    model = url_filter.train(url_filter.label_by_host_words(pages))
+    judged = url_filter.judge(pages, model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's languages. A fifth is ``held_out`` of training, to score it on."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS
+    docs = _documents(spark, data_dir).withColumn("held_out", fold == 0)
+    model = language_id.train(docs.where(~F.col("held_out")))
+    labelled = language_id.identify(docs, model, keep=["doc_id", "held_out"])
+    spans = F.transform("spans", lambda s: F.concat_ws(":", s["lang"], s["start"], s["end"]))
+    return labelled.withColumn("spans", F.array_join(spans, ","))
+
+
+def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and say whether it fails the base rules and whether it is kept."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    base_failed = any_of(rule.rejects(F.col) for rule in quality_rules.BASE_RULES)
+    judged = quality_rules.assess(docs, report=REPORTED_MEASURES)
+    return judged.select("doc_id", *REPORTED_MEASURES, base_failed.alias("base_failed"), "kept")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credentials in every document, with counts and a digest of the base kinds."""
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
+
+    return secret_scan.scan(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(secret_scan.describe(of_kinds(*kinds)), 256).alias("base_sha256"),
+        secret_scan.describe(F.col("secrets")).alias("spans"),
+    )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for every document the least id among its copies and near copies."""
+    components = JaccardJoin(_documents(spark, data_dir)).components()
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    embeddings = Tables(spark, data_dir).as_stored("embeddings")
+    return nearest.search(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def encode_documents(

@@ -3,7 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import barflow
+from barflow.llm import buffers
 from barflow.sources import storage
 
 BATCH_BYTES = 4 << 20
@@ -50,10 +52,23 @@ def bounded(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Batc
     for batch in batches:
         sizes = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy()
         part = (np.cumsum(sizes) - sizes) // limit
-        for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]):
+        for start, end in pairwise(buffers.run_bounds(part)):
             yield batch.slice(start, end - start)
 
 
+def grouped(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Batches]]:
+    """Walk through sorted batches key by key, without holding the rows of a key all at once."""
+
+    def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+            for start, end in pairwise(buffers.run_bounds(*columns)):
+                yield tuple(column[start] for column in columns), batch.slice(start, end - start)
+
+    for key, parts in groupby(runs(), itemgetter(0)):
+        yield key, map(itemgetter(1), parts)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
