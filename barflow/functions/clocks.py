@@ -9,7 +9,8 @@ Dates and times of day come from integer arithmetic. Spark's timestamp casts, ``
 """
 
 import calendar
-from datetime import datetime
+from datetime import UTC, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import ColumnOrName, as_column
 from barflow.market import DAY, HOUR, MARKET_ZONE, MINUTE, TIMEFRAME_MINUTES, TradingWindow
 
+MICROS = 1_000_000
+
 # Stamps outside these years, such as milliseconds mistaken for seconds, have no clock reading.
 _EARLIEST = calendar.timegm((1600, 1, 1, 0, 0, 0))
 _LATEST = calendar.timegm((9999, 1, 1, 0, 0, 0))
@@ -26,9 +29,13 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def has_clock(time: ColumnOrName) -> Column:
+    """Whether epoch seconds can be shown as a timestamp."""
+    return as_column(time).between(_EARLIEST, _LATEST)
+
+
 def _readable(time: ColumnOrName) -> Column:
-    seconds = as_column(time)
-    return F.when(seconds.between(_EARLIEST, _LATEST), seconds)
+    return F.when(has_clock(time), as_column(time))
 
 
 def market_clock(time: ColumnOrName) -> Column:
@@ -51,6 +58,16 @@ def epoch_seconds(clock: ColumnOrName) -> Column:
     return (as_column(clock) - _epoch()).cast("long")
 
 
+def epoch_micros(clock: ColumnOrName) -> Column:
+    """A wall-clock timestamp as epoch microseconds."""
+    return ((as_column(clock) - _epoch()).cast("decimal(18,6)") * MICROS).cast("long")
+
+
+def next_whole_second(clock: ColumnOrName) -> Column:
+    """The first count of epoch seconds that is not before a wall-clock timestamp."""
+    return F.ceil((as_column(clock) - _epoch()).cast("decimal(18,6)")).cast("long")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional seconds from one wall-clock timestamp to another."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
@@ -105,8 +122,12 @@ def hour_of_day(time: ColumnOrName) -> Column:
 
 
 def in_window(time: ColumnOrName, window: TradingWindow) -> Column:
-    """Whether the time of day lies in the window, to the second and both ends inclusive."""
-    return second_of_day(time).between(window.start, DAY if window.end is None else window.end)
+    """Whether the time of day lies in the window, to the second and both ends inclusive.
+
+    A stamp without a clock reading lies in no window.
+    """
+    end = DAY if window.end is None else window.end
+    return has_clock(time) & second_of_day(time).between(window.start, end)
 
 
 def width_minutes(timeframe: ColumnOrName = "timeframe") -> Column:
@@ -126,11 +147,14 @@ def expected_minutes(timeframe: ColumnOrName = "timeframe") -> Column:
     return F.coalesce(width_minutes(timeframe), failure)
 
 
-def lookback_range(as_of: datetime, years: int) -> tuple[int, int]:
+def lookback_range(as_of: datetime | None, years: int) -> tuple[int, int]:
     """Epoch seconds from ``years`` calendar years before the wall time ``as_of`` up to it.
 
-    29 February falls back to the 28th in a year that lacks it.
+    Without ``as_of`` the range ends now, on the market's clock or in UTC, whichever is ahead, since
+    a feed may stamp its bars in either. 29 February falls back to the 28th in a year that lacks it.
     """
+    zones = (ZoneInfo(MARKET_ZONE), UTC)
+    as_of = as_of or max(datetime.now(zone).replace(tzinfo=None) for zone in zones)
     year = as_of.year - years
     day = min(as_of.day, calendar.monthrange(year, as_of.month)[1])
     start = as_of.replace(year=year, day=day)

@@ -1,13 +1,21 @@
-"""Facts about the market and the operating rules that every job shares."""
+"""Facts about the market and the operating rules that every job shares.
+
+The values that a desk may want to change come from ``barflow.config``.
+"""
 
 from dataclasses import dataclass
+from datetime import time
 from decimal import Decimal
 
+from barflow.config import MarketConfig
+
+CONFIG = MarketConfig.from_environment()
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-MARKET_ZONE = "America/Sao_Paulo"
+MARKET_ZONE = CONFIG.zone
 
 # Bar widths in minutes, coarsest first. Reports list timeframes in this order.
 TIMEFRAME_MINUTES = {"D1": 1440, "H4": 240, "H1": 60, "M30": 30, "M15": 15, "M5": 5}
@@ -29,6 +37,11 @@ def at(hour: int, minute: int = 0) -> int:
     return hour * HOUR + minute * MINUTE
 
 
+def seconds_of(moment: time) -> int:
+    """A ``datetime.time`` as seconds since midnight."""
+    return at(moment.hour, moment.minute) + moment.second
+
+
 def format_time_of_day(seconds: int | None) -> str:
     """``HH:MM``, or empty text for an open end."""
     return "" if seconds is None else f"{seconds // HOUR:02d}:{seconds % HOUR // MINUTE:02d}"
@@ -44,13 +57,27 @@ class TradingWindow:
     end: int | None = None
 
 
-# The exchange's hours and the desk's operating windows, on the market clock.
-OFFICIAL_SESSION = TradingWindow("official_session", "Regular trading hours", at(9), at(18, 25))
-OPENING_BLOCK = TradingWindow("opening_block", "First hour, watched but not traded", at(9), at(10))
-DECISION_WINDOW = TradingWindow("decision_window", "Signals may be acted on", at(10), at(16, 30))
-STOP_NEW_ENTRIES = TradingWindow("stop_new_entries", "No new positions", at(16, 30))
-FLAT_DEADLINE = TradingWindow("flat_deadline", "All positions must be closed", at(17))
-SETTLEMENT_WINDOW = TradingWindow("settlement_window", "Settlement is fixed", at(17), at(17, 15))
+def _window(name: str, description: str, *bounds: time) -> TradingWindow:
+    return TradingWindow(name, description, *map(seconds_of, bounds))
+
+
+OFFICIAL_SESSION = _window(
+    "official_session", "Regular trading hours", CONFIG.session_open, CONFIG.session_close
+)
+OPENING_BLOCK = _window(
+    "opening_block",
+    "First hour, watched but not traded",
+    CONFIG.session_open,
+    CONFIG.opening_block_end,
+)
+DECISION_WINDOW = _window(
+    "decision_window", "Signals may be acted on", CONFIG.first_decision, CONFIG.last_entry
+)
+STOP_NEW_ENTRIES = _window("stop_new_entries", "No new positions", CONFIG.last_entry)
+FLAT_DEADLINE = _window("flat_deadline", "All positions must be closed", CONFIG.flat_deadline)
+SETTLEMENT_WINDOW = _window(
+    "settlement_window", "Settlement is fixed", CONFIG.settlement_start, CONFIG.settlement_end
+)
 OPERATIONAL_WINDOWS = (
     OFFICIAL_SESSION,
     OPENING_BLOCK,
@@ -61,9 +88,9 @@ OPERATIONAL_WINDOWS = (
 )
 
 # Quality thresholds, in percent.
-MIN_SESSION_PCT = 95
-MIN_CLOCK_LEAD_PCT = 15
-MAX_ZERO_VOLUME_PCT = 20
+MIN_SESSION_PCT = CONFIG.min_session_pct
+MIN_CLOCK_LEAD_PCT = CONFIG.min_clock_lead_pct
+MAX_ZERO_VOLUME_PCT = CONFIG.max_zero_volume_pct
 
 
 @dataclass(frozen=True)
@@ -76,22 +103,21 @@ class CostScenario:
 
 
 # Extra money per contract under stress, and the three scenarios that results are judged by.
-PLATFORM_FEE = Decimal("1.50")
-FORCED_CLOSE_FEE = Decimal("16.00")
-OPTIMISTIC = CostScenario("optimistic", Decimal("1.00"), 5)
-BASE = CostScenario("base", Decimal("1.00"), 10)
-APPROVAL = CostScenario("approval", Decimal("2.00"), 20)
+PLATFORM_FEE = CONFIG.platform_fee
+FORCED_CLOSE_FEE = CONFIG.forced_close_fee
+STRESS_FEES = PLATFORM_FEE + FORCED_CLOSE_FEE
+OPTIMISTIC = CostScenario("optimistic", CONFIG.optimistic_fixed, CONFIG.optimistic_slippage)
+BASE = CostScenario("base", CONFIG.base_fixed, CONFIG.base_slippage)
+APPROVAL = CostScenario("approval", CONFIG.approval_fixed, CONFIG.approval_slippage)
 COST_SCENARIOS = (
     OPTIMISTIC,
     BASE,
     APPROVAL,
     CostScenario("platform", APPROVAL.fixed + PLATFORM_FEE, APPROVAL.slippage),
     CostScenario("forced_close", APPROVAL.fixed + FORCED_CLOSE_FEE, APPROVAL.slippage),
-    CostScenario(
-        "platform_forced_close", APPROVAL.fixed + PLATFORM_FEE + FORCED_CLOSE_FEE, APPROVAL.slippage
-    ),
+    CostScenario("platform_forced_close", APPROVAL.fixed + STRESS_FEES, APPROVAL.slippage),
 )
-# The approval scenario in points, at the usual 0.20 per point.
-APPROVAL_COST_POINTS = 50
-STARTING_CAPITAL = Decimal("10000.00")
-MAX_CONTRACTS = 1
+# The approval scenario in points, at the usual value of a point.
+APPROVAL_COST_POINTS = 2 * APPROVAL.slippage + float(APPROVAL.fixed / CONFIG.usual_point_value)
+STARTING_CAPITAL = CONFIG.starting_capital
+MAX_CONTRACTS = CONFIG.max_contracts
