@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, time
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 
@@ -15,7 +16,9 @@ _PARSING = {
     bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
-    datetime: {"type": datetime.fromisoformat},
+    Decimal: {"type": Decimal},
+    time: {"type": time.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
 }
 

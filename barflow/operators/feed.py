@@ -29,14 +29,18 @@ def delivered_rows(batches: DataFrame) -> DataFrame:
 
 def first_delivered(batches: DataFrame, timeframes: Sequence[str] = TIMEFRAMES) -> DataFrame:
     """Each bar as it was first delivered, with its ``batch_id``."""
-    rows = timed_rows(delivered_rows(batches), timeframes)
-    return keep_first(rows, BAR_KEY, *DELIVERY_ORDER).drop("position")
+    return keep_first(_in_turn(batches, timeframes), BAR_KEY, "turn").drop("turn")
 
 
 def last_delivered(batches: DataFrame) -> DataFrame:
     """Each bar as it was last delivered."""
-    rows = timed_rows(delivered_rows(batches))
-    return keep_last(rows, BAR_KEY, *DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    return keep_last(_in_turn(batches, TIMEFRAMES), BAR_KEY, "turn").drop("turn", "batch_id")
+
+
+def _in_turn(batches: DataFrame, timeframes: Sequence[str]) -> DataFrame:
+    """Timed rows with their delivery order as one number, so that Spark need not sort them."""
+    turn = F.expr(f"CAST(batch_id AS DECIMAL(19)) * {2**31} + position")
+    return timed_rows(delivered_rows(batches), timeframes).withColumn("turn", turn).drop("position")
 
 
 def unseen_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:

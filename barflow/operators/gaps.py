@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from barflow.functions import clocks
 from barflow.functions.numbers import sign
 from barflow.operators.bars import series_rows
-from barflow.operators.dedup import keep_last
 from barflow.operators.timeline import Timeline
-from barflow.schemas import BAR_KEY, PROCESSED_BARS, RAW_BARS, SERIES, require_columns
+from barflow.schemas import BAR_KEY, PROCESSED_BARS, RAW_BARS, SERIES, VALUES, require_columns
 
 
 def with_previous_bar(bars: DataFrame, *columns: str) -> DataFrame:
@@ -58,16 +57,21 @@ def gap_columns() -> dict[str, Column]:
     }
 
 
-def add_gap_features(bars: DataFrame) -> DataFrame:
+def add_gap_features(bars: DataFrame, *, in_ranges: bool = False) -> DataFrame:
     """Add the gap features to bars that are unique per series and time. Adds no rows."""
-    return with_previous_bar(bars, "close").withColumns(gap_columns())
+    timeline = Timeline(SERIES, in_ranges=in_ranges)
+    return timeline.with_previous(bars, "time", "close").withColumns(gap_columns())
 
 
-def preprocess(raw: DataFrame) -> DataFrame:
+def preprocess(raw: DataFrame, *details: str, in_ranges: bool = False) -> DataFrame:
     """Raw rows of the known timeframes as processed bars.
 
-    The highest ``ingest_seq`` wins a timestamp. A series' null times form one last row.
+    The highest ``ingest_seq`` wins a timestamp. A series' null times form one last row. ``details``
+    may ask for a bar's number of raw ``copies``, and for ``prev_time`` and ``prev_close``. With
+    ``in_ranges``, the partitions of the result follow each other by series and time.
     """
     require_columns(raw, RAW_BARS.names, "the raw input")
-    unique = keep_last(series_rows(raw.select(*RAW_BARS.names)), BAR_KEY, "ingest_seq")
-    return add_gap_features(unique).withColumns(clock_columns()).select(*PROCESSED_BARS.names)
+    latest = [F.max_by(name, "ingest_seq").alias(name) for name in VALUES]
+    unique = series_rows(raw).groupBy(*BAR_KEY).agg(*latest, F.count("*").alias("copies"))
+    featured = add_gap_features(unique, in_ranges=in_ranges).withColumns(clock_columns())
+    return featured.select(*PROCESSED_BARS.names, *details)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barflow.functions.clocks import interval_number
 from barflow.functions.columns import ColumnOrName
 from barflow.market import DAY
+from barflow.session import shuffle_width
 
 # About 2,500 five-minute bars per block, and 1,141 blocks per century.
 BLOCK_SECONDS = 32 * DAY
@@ -65,12 +66,19 @@ class Timeline:
 
     ``block`` must never decrease along the order. By default it cuts the first order column,
     taken as epoch seconds, into ``BLOCK_SECONDS``. Results keep it as a ``block`` column, so
-    later windows that also partition by it need no further shuffle.
+    later windows that also partition by it need no further shuffle. With ``in_ranges``, blocks are
+    dealt to tasks in their order, so that a result can be written sorted without one either.
     """
 
     def __init__(
-        self, keys: Sequence[str], order: Sequence[str] = ("time",), block: Column | None = None
+        self,
+        keys: Sequence[str],
+        order: Sequence[str] = ("time",),
+        block: Column | None = None,
+        *,
+        in_ranges: bool = False,
     ) -> None:
+        self._in_ranges = in_ranges
         self._keys = tuple(keys)
         self._order = F.col(order[0]) if len(order) == 1 else F.struct(*order)
         self._block = time_block(order[0]) if block is None else block
@@ -97,7 +105,7 @@ class Timeline:
         blocks = Window.partitionBy(*self._keys).orderBy("block")
         folded = {name: rule.across_blocks(name, blocks) for name, rule in carry.items()}
         lead_ins = summaries.withColumns({**folded, "block": F.lead("block").over(blocks)})
-        return _evaluate(blocked, lead_ins.where("block IS NOT NULL"), compute(self._in_block))
+        return self._evaluate(blocked, lead_ins.where("block IS NOT NULL"), compute(self._in_block))
 
     def trailing(self, rows: DataFrame, length: int, compute: WindowColumns) -> DataFrame:
         """Add columns over the frame of the last ``length`` rows, the current one included."""
@@ -109,7 +117,7 @@ class Timeline:
         ahead = Window.partitionBy(*self._keys).orderBy("block", self._order).rowsBetween(0, reach)
         reached = F.array_remove(F.collect_set("block").over(ahead), F.col("block"))
         lead_ins = tails.withColumn("block", reached).withColumn("block", F.explode("block"))
-        return _evaluate(blocked, lead_ins, compute(self._in_block.rowsBetween(-reach, 0)))
+        return self._evaluate(blocked, lead_ins, compute(self._in_block.rowsBetween(-reach, 0)))
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``prev_<name>``, the previous row's value, for each column."""
@@ -142,8 +150,11 @@ class Timeline:
             dict.fromkeys(columns, LAST_KNOWN),
         )
 
-
-def _evaluate(rows: DataFrame, lead_ins: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    own = rows.withColumn(_LEAD_IN, F.lit(False))
-    together = own.unionByName(lead_ins.withColumn(_LEAD_IN, F.lit(True)))
-    return together.withColumns(columns).where(f"NOT {_LEAD_IN}").drop(_LEAD_IN)
+    def _evaluate(
+        self, rows: DataFrame, lead_ins: DataFrame, columns: dict[str, Column]
+    ) -> DataFrame:
+        own = rows.withColumn(_LEAD_IN, F.lit(False))
+        both = own.unionByName(lead_ins.withColumn(_LEAD_IN, F.lit(True)))
+        if self._in_ranges:
+            both = both.repartitionByRange(shuffle_width(rows.sparkSession), *self._keys, "block")
+        return both.withColumns(columns).where(f"NOT {_LEAD_IN}").drop(_LEAD_IN)

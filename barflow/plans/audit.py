@@ -7,26 +7,40 @@ from barflow.operators.gaps import preprocess
 from barflow.quality import gate, markdown, profile, summaries, windows
 from barflow.quality.report import write_report
 from barflow.quality.summaries import Source
-from barflow.schemas import BAR_KEY, SERIES
-from barflow.sources.outputs import report_csv, write_table
+from barflow.schemas import BAR_KEY, PROCESSED_BARS, SERIES
+from barflow.sources.outputs import read_series, report_csv, write_table
 from barflow.sources.storage import output_folder
 from barflow.sources.tables import Tables
 
 
-def audit_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def audit_bars(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    processed_dir: str | None = None,
+) -> DataFrame:
     """Audit raw and processed bars, and give each symbol a verdict on its fitness for research.
 
-    Writes the processed table as ``processed_for_audit``, audits it as read back, and writes all
-    quality tables under ``report``.
+    The table in ``processed_dir`` is audited as found, so that a stale one shows. Without it, one
+    is written as ``processed_for_audit`` and audited as read back. The quality tables go under
+    ``report``.
     """
-    report = _audit(Tables(spark, data_dir), output_folder(spark, out_dir, "audit"))
+    report = _audit(Tables(spark, data_dir), output_folder(spark, out_dir, "audit"), processed_dir)
     return report["verdicts"].select("symbol", "blockers", "warnings", "verdict")
 
 
-def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quality_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    processed_dir: str | None = None,
+) -> DataFrame:
     """Run the audit and render it for people: a Markdown page per symbol, in ``report/pages``."""
     out_dir = output_folder(spark, out_dir, "audit")
-    return markdown.write_pages(_audit(Tables(spark, data_dir), out_dir), f"{out_dir}/report/pages")
+    report = _audit(Tables(spark, data_dir), out_dir, processed_dir)
+    return markdown.write_pages(report, f"{out_dir}/report/pages")
 
 
 def quality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,13 +150,17 @@ def tag_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.tag_windows(Tables(spark, data_dir).raw_bars())
 
 
-def _audit(tables: Tables, out_dir: str) -> dict[str, DataFrame]:
+def _audit(tables: Tables, out_dir: str, processed_dir: str | None) -> dict[str, DataFrame]:
     stored_columns = tables.as_stored("raw_bars").columns
     raw = Source.table(tables.raw_bars(), tables.path("raw_bars"), stored_columns)
-    return write_report(raw, _written_processed(raw.rows, out_dir), f"{out_dir}/report")
+    if processed_dir:
+        found = read_series(tables.spark, processed_dir, PROCESSED_BARS)
+        return write_report(raw, Source.table(found, str(processed_dir)), f"{out_dir}/report")
+    processed = _written_processed(raw.rows, out_dir, *profile.STEP_DETAILS)
+    return write_report(raw, processed, f"{out_dir}/report", known_steps=processed.rows)
 
 
-def _written_processed(raw: DataFrame, out_dir: str) -> Source:
+def _written_processed(raw: DataFrame, out_dir: str, *details: str) -> Source:
     """The audit reads this table only as a whole, so it is not split into series."""
     path = f"{out_dir}/processed_for_audit"
-    return Source.table(write_table(preprocess(raw), path), path)
+    return Source.table(write_table(preprocess(raw, *details), path), path, PROCESSED_BARS.names)

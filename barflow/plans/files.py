@@ -14,11 +14,12 @@ from barflow.quality.report import write_report
 from barflow.quality.summaries import Source
 from barflow.schemas import PROCESSED_FIELDS
 from barflow.session import run_together
-from barflow.sources import outputs, text_folder
+from barflow.sources import outputs
 from barflow.sources.bar_files import BarFiles
-from barflow.sources.file_names import PROCESSED_FILES
+from barflow.sources.file_names import PROCESSED_FILES, RAW_FILES
 from barflow.sources.storage import materialize, output_folder, scratch_scope
 from barflow.sources.tables import Tables
+from barflow.sources.text_folder import TextFiles, read_folder
 
 _VERDICT_COLUMNS = ("symbol", "blocker_rules", "warning_rules", "verdict")
 
@@ -36,7 +37,8 @@ def preprocess_folder(
 
     A file that lacks a raw column or has text in ``time`` is refused whole: it is listed in
     ``<processed_dir>/_rejected``, or fails the run if ``strict``. An absent ``raw_dir`` gives no
-    rows. Returns the processed bars as read back.
+    rows. An earlier run's file for a series that now yields nothing is cut back to its header.
+    Returns the processed bars as read back.
     """
     return _preprocess(BarFiles.from_folder(spark, raw_dir), processed_dir, strict)
 
@@ -76,9 +78,9 @@ def read_raw_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Load raw CSV files leniently into one table, ``typed_bars``, although headers differ."""
     out_dir = output_folder(spark, out_dir, "read")
     archive = Tables(spark, data_dir).bar_file_lines()
-    lines = text_folder.renumber_like(_restore(archive, out_dir), archive)
-    bars = materialize(BarFiles.from_lines(lines).bars())
-    return outputs.write_series(bars, f"{out_dir}/typed_bars", order=["line_no"], keep_others=False)
+    files = BarFiles.from_text(_restore(archive, out_dir).numbered_like(archive))
+    bars = materialize(files.bars())
+    return outputs.write_series(bars, f"{out_dir}/typed_bars", order=["line_no"])
 
 
 @scratch_scope()
@@ -87,7 +89,7 @@ def preprocess_bar_files(
 ) -> DataFrame:
     """Restore the archived CSV files and preprocess them into the folder ``processed_files``."""
     out_dir = output_folder(spark, out_dir, "preprocess-files")
-    files = BarFiles.from_lines(_restore(Tables(spark, data_dir).bar_file_lines(), out_dir))
+    files = BarFiles.from_text(_restore(Tables(spark, data_dir).bar_file_lines(), out_dir))
     return _preprocess(files, f"{out_dir}/processed_files")
 
 
@@ -95,7 +97,7 @@ def preprocess_bar_files(
 def audit_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore and preprocess the archived CSV files, then audit both into ``file_report``."""
     out_dir = output_folder(spark, out_dir, "audit-files")
-    files = BarFiles.from_lines(_restore(Tables(spark, data_dir).bar_file_lines(), out_dir))
+    files = BarFiles.from_text(_restore(Tables(spark, data_dir).bar_file_lines(), out_dir))
     _preprocess(files, f"{out_dir}/processed_files")
     report = _audit(files, f"{out_dir}/processed_files", f"{out_dir}/file_report")
     return report["verdicts"].select(*_VERDICT_COLUMNS)
@@ -120,19 +122,20 @@ def bad_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Produce the full quality profile of every expected raw file, written as CSV."""
     raw = _parsed_once(_archived(spark, data_dir))
-    profiled = profile.series_profile(profile.time_steps(raw.rows), profile.value_counts(raw.rows))
-    summary = summaries.raw_summary(raw, profiled)
+    summary = summaries.raw_summary(
+        raw, profile.time_steps(raw.rows), profile.value_counts(raw.rows)
+    )
     out_dir = output_folder(spark, out_dir, "summary")
     return outputs.write_table(summary, f"{out_dir}/raw_summary", "csv")
 
 
 def _archived(spark: SparkSession, data_dir: str) -> BarFiles:
-    return BarFiles.from_lines(Tables(spark, data_dir).bar_file_lines())
+    return BarFiles.from_text(TextFiles.from_lines(Tables(spark, data_dir).bar_file_lines()))
 
 
-def _restore(archive: DataFrame, out_dir: str) -> DataFrame:
+def _restore(archive: DataFrame, out_dir: str) -> TextFiles:
     outputs.save_lines(archive, f"{out_dir}/restored")
-    return text_folder.read_lines(archive.sparkSession, f"{out_dir}/restored")
+    return read_folder(archive.sparkSession, f"{out_dir}/restored", RAW_FILES.pattern)
 
 
 def _parsed_once(files: BarFiles) -> Source:

@@ -15,13 +15,14 @@ from barflow.session import run_together
 from barflow.sources import outputs
 from barflow.sources.file_names import RAW_FILES
 from barflow.sources.raw_store import RawStore
-from barflow.sources.storage import output_folder
+from barflow.sources.storage import materialize, output_folder, scratch_scope
 from barflow.sources.tables import Tables
 from barflow.sources.versioned import VersionedTable
 
 HISTORY_YEARS = 4
 
 
+@scratch_scope()
 def ingest_bars(
     spark: SparkSession,
     data_dir: str,
@@ -29,12 +30,13 @@ def ingest_bars(
     *,
     symbols: Sequence[str] = (),
     years: int = HISTORY_YEARS,
-    as_of: datetime = datetime(2025, 12, 15, 12),
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Land the feed's unique bars of the last years as raw CSV, one file per series.
 
-    Takes every symbol in the feed unless ``symbols`` names some. The first delivery of a bar wins,
-    and a series that yields nothing keeps its earlier file. Writes ``raw``, ``rows_saved`` and the
+    The period ends at ``as_of`` on the market clock, or else now. Takes every symbol in the feed
+    unless ``symbols`` names some. The first delivery of a bar wins, and a series that yields
+    nothing keeps its earlier file. Writes ``raw``, ``rows_saved``, ``rows_out_of_range`` and the
     ``rejected_symbols`` that the catalogue lacks. Returns the bars as read back.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "ingest")
@@ -44,12 +46,15 @@ def ingest_bars(
         batches = batches.where(F.col("symbol").isin(*symbols))
         requested = spark.range(1).select(F.explode(F.lit(list(symbols))).alias("symbol"))
     rejected = requested.distinct().join(instruments, "symbol", "left_anti")
-    delivered = feed.first_delivered(feed.listed(batches, instruments))
-    bars = delivered.where(F.col("time").between(*lookback_range(as_of, years)))
+    delivered = materialize(feed.first_delivered(feed.listed(batches, instruments)))
+    in_range = F.col("time").between(*lookback_range(as_of, years))
+    bars, others = delivered.where(in_range), delivered.where(~in_range)
+    raw_dir = f"{out_dir}/raw"
     landed, *_ = run_together(
         spark,
-        lambda: outputs.write_series_csv(bars, f"{out_dir}/raw", RAW_FILES, RAW_FIELDS),
+        lambda: outputs.write_series_csv(bars, raw_dir, RAW_FILES, RAW_FIELDS, keep_others=True),
         lambda: outputs.report_csv(rows_per_series(bars), f"{out_dir}/rows_saved"),
+        lambda: outputs.report_csv(rows_per_series(others), f"{out_dir}/rows_out_of_range"),
         lambda: outputs.report_csv(rejected, f"{out_dir}/rejected_symbols"),
     )
     return landed
@@ -97,13 +102,13 @@ def fetch_coverage_holes(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_bar_range(
     spark: SparkSession,
     data_dir: str,
+    symbol: str,
     *,
-    symbol: str = "ZIDX$N",
     timeframe: str = EXECUTION_TIMEFRAME,
     years: int = HISTORY_YEARS,
-    as_of: datetime = datetime(2025, 10, 20, 12),
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Pull one series' bars of a look-back period out of the store, each as it first arrived."""
+    """Pull one series' bars of the years up to ``as_of`` or now, each as it first arrived."""
     raw = Tables(spark, data_dir).raw_bars()
     return bar_range(raw, symbol, timeframe, *lookback_range(as_of, years))
 

@@ -7,20 +7,20 @@ from barflow.market import TIMEFRAMES
 from barflow.operators import feed
 from barflow.operators.bars import latest_bars, rows_per_series
 from barflow.operators.gaps import preprocess
-from barflow.schemas import BAR_KEY, SERIES
+from barflow.schemas import BAR_KEY
 from barflow.session import run_together
 from barflow.sources.outputs import report_csv, write_series
 from barflow.sources.processed_table import COMPARED_FEATURES, ProcessedTable
-from barflow.sources.storage import materialize, output_folder
+from barflow.sources.storage import output_folder
 from barflow.sources.tables import Tables
 
 
 def preprocess_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw bars into the processed table: two clocks, one row per time, eight gap features.
 
-    Fails before any work if a raw column is absent. Writes ``processed`` per series in time order,
-    ``rows_written``, and the ``rejected_rows`` of unknown timeframes. Returns the table as read
-    back.
+    Fails before any work if a raw column is absent. Replaces ``processed``, written per series in
+    time order, ``rows_written``, and the ``rejected_rows`` of unknown timeframes. Returns the table
+    as read back.
     """
     raw = Tables(spark, data_dir).raw_bars(strict=True)
     return write_processed(raw, output_folder(spark, out_dir, "preprocess"))
@@ -50,12 +50,12 @@ def time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_processed(raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the processed table and its two row reports, and return the table as read back."""
-    processed, raw_counts = run_together(
+    bars = preprocess(raw, in_ranges=True)
+    rejected = rows_per_series(raw.where(~F.col("timeframe").isin(*TIMEFRAMES)))
+    processed, _ = run_together(
         raw.sparkSession,
-        lambda: write_series(preprocess(raw), f"{out_dir}/processed"),
-        lambda: materialize(rows_per_series(raw)),
+        lambda: write_series(bars, f"{out_dir}/processed", in_ranges=True),
+        lambda: report_csv(rejected, f"{out_dir}/rejected_rows"),
     )
-    written = rows_per_series(processed).join(raw_counts, list(SERIES), "left_semi")
-    report_csv(written, f"{out_dir}/rows_written")
-    report_csv(raw_counts.where(~F.col("timeframe").isin(*TIMEFRAMES)), f"{out_dir}/rejected_rows")
+    report_csv(rows_per_series(processed), f"{out_dir}/rows_written")
     return processed

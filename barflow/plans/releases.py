@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators.bars import latest_bars
-from barflow.quality import gate, release
+from barflow.quality import release
 from barflow.schemas import BAR_KEY, BARS
 from barflow.session import run_together
 from barflow.sources import storage
@@ -26,10 +26,9 @@ def publish_approved_bars(
     """
     raw = Tables(spark, data_dir).raw_bars(strict=True)
     out_dir = storage.output_folder(spark, out_dir, "publish")
-    blocked = gate.verdicts(gate.store_metrics(raw)).where("blockers > 0")
-    withheld = write_table(blocked.select("symbol", "blocker_rules"), f"{out_dir}/withheld_symbols")
+    withheld = write_table(release.withheld_symbols(raw), f"{out_dir}/withheld_symbols")
     bars = release.releasable_bars(raw, withheld)
-    return write_series(bars, f"{out_dir}/released_bars", keep_others=False)
+    return write_series(bars, f"{out_dir}/released_bars")
 
 
 def freeze_dataset(

@@ -22,7 +22,7 @@ SELECT symbol,
         CASE WHEN bool_or(repeats AND 'time' IN header) THEN 'duplicate_times' END,
         CASE WHEN bool_or(silent_pct > 20 AND 'real_volume' IN header) THEN 'zero_real_volume' END,
         CASE WHEN bool_or(kept IS NULL) THEN 'missing_processed' END,
-        CASE WHEN bool_or(kept > times) THEN 'row_delta' END) AS warning_rules,
+        CASE WHEN bool_or(kept != times) THEN 'row_delta' END) AS warning_rules,
     CASE WHEN blocker_rules != '' THEN 'blocked'
         WHEN warning_rules != '' THEN 'approved_with_warnings' ELSE 'approved' END AS verdict
 FROM (SELECT DISTINCT symbol, known.* FROM bar_files, timeframes AS known)

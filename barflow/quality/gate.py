@@ -39,7 +39,7 @@ RULES = (
     Rule("duplicate_times", WARNING, "duplicate_time_rows > 0"),
     Rule("zero_real_volume", WARNING, f"real_volume_zero_pct > {market.MAX_ZERO_VOLUME_PCT}"),
     Rule("missing_processed", WARNING, "coalesce(processed_rows, 0) = 0"),
-    Rule("row_delta", WARNING, "row_delta_vs_raw_unique != 0"),
+    Rule("row_delta", WARNING, "processed_rows > 0 AND row_delta_vs_raw_unique != 0"),
 )
 
 

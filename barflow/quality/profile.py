@@ -12,13 +12,15 @@ from barflow import market
 from barflow.functions import clocks, prices
 from barflow.functions.columns import named, rows_of, sum_where
 from barflow.functions.numbers import percent, round_metric
-from barflow.operators.bars import latest_bars, series_rows, timed_rows
+from barflow.operators.bars import latest_bars, series_rows, timed_rows, without_nan
 from barflow.operators.gaps import has_time_gap, minutes_since_prev, with_previous_bar
 from barflow.operators.quantiles import Histogram
 from barflow.schemas import BAR_KEY, SERIES
 
 FIT_WINDOWS = {"official": market.OFFICIAL_SESSION, "decision": market.DECISION_WINDOW}
 LONGEST_GAPS = 25
+# Processed bars with these details can serve as ``time_steps``.
+STEP_DETAILS = ("copies", "prev_time", "prev_close")
 
 
 def time_steps(raw: DataFrame) -> DataFrame:
@@ -36,13 +38,16 @@ def time_steps(raw: DataFrame) -> DataFrame:
 
 
 def value_counts(raw: DataFrame) -> DataFrame:
-    """Additive counts and sums per series, hour on each clock, and spread."""
+    """Additive counts and sums per series, hour on each clock, and spread.
+
+    Unknown timeframes are counted too, so that this also tells which series exist.
+    """
     hours = {
         "raw_clock": clocks.hour_of_day("time"),
         "utc_to_market": clocks.hour_of_day(clocks.audit_time("time")),
     }
     return (
-        series_rows(raw)
+        without_nan(raw)
         .groupBy(*SERIES, *named(hours), "spread")
         .agg(
             _rows(),
@@ -161,7 +166,7 @@ def hourly_profile(counts: DataFrame) -> DataFrame:
     spreads = Histogram((*SERIES, "interpretation", "hour"), "spread")
     tick_mean = F.try_divide(F.sum("ticks"), F.sum("rows_with_ticks"))
     return spreads.summarize(
-        counts.select("*", both_clocks).where("hour IS NOT NULL"),
+        series_rows(counts).select("*", both_clocks).where("hour IS NOT NULL"),
         F.sum("rows").alias("rows"),
         round_metric(spreads.mean()).alias("spread_mean"),
         round_metric(spreads.quantile(0.95)).alias("spread_p95"),

@@ -7,6 +7,7 @@ from barflow.functions.clocks import day_number, market_clock
 from barflow.market import DECISION_BAR, DECISION_TIMEFRAME, EXECUTION_BAR, TRADING_TIMEFRAMES
 from barflow.operators.bars import latest_bars, timed_rows, with_market_clock
 from barflow.operators.joins import lookup
+from barflow.quality import gate
 from barflow.schemas import RAW_COLUMNS, SERIES, VALUES
 from barflow.sources.storage import materialize
 
@@ -63,10 +64,22 @@ def common_period(raw: DataFrame) -> DataFrame:
     )
 
 
+def withheld_symbols(raw: DataFrame) -> DataFrame:
+    """The symbols that the quality gate blocks, with their ``blocker_rules``."""
+    blocked = gate.verdicts(gate.store_metrics(raw)).where("blockers > 0")
+    return blocked.select("symbol", "blocker_rules")
+
+
+def released_periods(raw: DataFrame, withheld: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of the common period of each symbol that is not ``withheld``."""
+    spans = common_spans(series_spans(timed_rows(raw, TRADING_TIMEFRAMES)))
+    return spans.dropna().join(withheld, "symbol", "left_anti")
+
+
 def releasable_bars(raw: DataFrame, withheld: DataFrame) -> DataFrame:
-    """The latest M15 and M5 bars in their common period, except those of ``withheld`` symbols."""
+    """The latest M15 and M5 bars in the ``released_periods``."""
     rows = timed_rows(raw, TRADING_TIMEFRAMES)
-    periods = materialize(common_spans(series_spans(rows)).join(withheld, "symbol", "left_anti"))
+    periods = materialize(released_periods(raw, withheld))
     in_period = F.col("time").between(F.col("start"), F.col("end"))
     inside = lookup(rows, periods, ["symbol"]).where(in_period)
     return with_market_clock(latest_bars(inside, TRADING_TIMEFRAMES))

@@ -1,7 +1,5 @@
 """The audit report: seven quality tables, the findings and a verdict per symbol."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +14,16 @@ from barflow.sources.storage import materialize, scratch_scope
 
 @scratch_scope()
 def write_report(
-    raw: Source, processed: Source, report_dir: str, file_format: str = "parquet"
+    raw: Source,
+    processed: Source,
+    report_dir: str,
+    file_format: str = "parquet",
+    known_steps: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the report's tables, one folder each, and return them by name as read back.
 
-    The raw rows are reduced once, and all tables are drawn from that. A blocked symbol is a
-    result, not an error, so the run ends normally.
+    All tables are drawn from two reductions of the raw rows, of which the caller may already have
+    the ``time_steps``. A blocked symbol is a result, not an error, so the run ends normally.
     """
     spark = raw.rows.sparkSession
     tables: dict[str, DataFrame] = {}
@@ -30,17 +32,15 @@ def write_report(
         tables[name] = write_table(rows, f"{report_dir}/{name}", file_format)
         return tables[name]
 
-    steps, counts, listing, profiled = run_together(
+    steps, counts, profiled = run_together(
         spark,
-        lambda: materialize(profile.time_steps(raw.rows)),
+        lambda: materialize(profile.time_steps(raw.rows)) if known_steps is None else known_steps,
         lambda: materialize(profile.value_counts(raw.rows)),
-        lambda: materialize(raw.listing),
         lambda: materialize(summaries.processed_profile(processed)),
     )
 
     def write_verdicts() -> None:
-        listed, measures = replace(raw, listing=listing), profile.series_profile(steps, counts)
-        summary = write("raw_summary", summaries.raw_summary(listed, measures))
+        summary = write("raw_summary", summaries.raw_summary(raw, steps, counts))
         compared = summaries.comparison(_comparable(summary), profiled, processed.location)
         metrics = summary.join(compared, list(SERIES))
         run_together(

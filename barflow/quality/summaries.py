@@ -3,13 +3,13 @@
 Both work on tables and on CSV files. An absent source or column is a finding, never an error.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.clocks import epoch_seconds, in_window
+from barflow.functions.clocks import epoch_seconds, has_clock, in_window
 from barflow.functions.columns import sum_where
 from barflow.functions.numbers import percent
 from barflow.quality import profile
@@ -26,12 +26,13 @@ _BOOKKEEPING = ("symbol", "ingest_seq")
 class Source:
     """Data under audit.
 
-    ``listing`` has a row for each series that exists, even without data, with its ``header``
-    names and ``file_size_bytes``. ``location`` says where a series is expected to lie.
+    ``list_series`` gives a row for each series that exists, even without data, with its ``header``
+    names and ``file_size_bytes``. It is handed any summary of the rows by series, which saves a
+    table another scan. ``location`` says where a series is expected to lie.
     """
 
     rows: DataFrame
-    listing: DataFrame
+    list_series: Callable[[DataFrame], DataFrame]
     location: Column
 
     @classmethod
@@ -39,21 +40,24 @@ class Source:
         """A table of raw rows or processed bars; ``stored_columns`` are those it really has."""
         header = [name for name in stored_columns or rows.columns if name not in _BOOKKEEPING]
         facts = {"header": F.lit(header), "file_size_bytes": F.lit(None).cast(LONG)}
-        return cls(rows, rows.select(*SERIES).distinct().withColumns(facts), F.lit(path))
+        return cls(
+            rows, lambda seen: seen.select(*SERIES).distinct().withColumns(facts), F.lit(path)
+        )
 
     @classmethod
     def raw_files(cls, files: BarFiles) -> "Source":
         """Raw CSV files, read leniently."""
-        return cls(files.raw_rows(), files.bar_manifest(), RAW_FILES.file_name())
+        return cls(files.raw_rows(), lambda _: files.bar_manifest(), RAW_FILES.file_name())
 
     @classmethod
     def processed_files(cls, files: BarFiles) -> "Source":
-        """Processed CSV files, of which only the text of the market clock is audited."""
-        clocks = files.with_market_clock().cells(["datetime_market"])
-        return cls(clocks, files.bar_manifest(), PROCESSED_FILES.file_name())
+        """Processed CSV files, of which only the time and the market clock's text are audited."""
+        cells = files.with_market_clock().cells(["time", "datetime_market"])
+        clocks = cells.withColumn("time", F.col("time").try_cast(LONG))
+        return cls(clocks, lambda _: files.bar_manifest(), PROCESSED_FILES.file_name())
 
 
-def raw_summary(raw: Source, profiled: DataFrame) -> DataFrame:
+def raw_summary(raw: Source, steps: DataFrame, counts: DataFrame) -> DataFrame:
     """Every expected raw series with its ``series_profile``.
 
     A series that exists without rows has counts and percentages of 0; an absent one has nulls.
@@ -67,10 +71,11 @@ def raw_summary(raw: Source, profiled: DataFrame) -> DataFrame:
         measured = F.when(F.array_contains("header", column), F.col(name))
         return F.when(exists, F.coalesce(measured, F.lit(0))).alias(name)
 
+    listing = raw.list_series(counts).select(*SERIES, "header", "file_size_bytes")
     summary = (
-        expected_series(raw.listing)
-        .join(raw.listing.select(*SERIES, "header", "file_size_bytes"), list(SERIES), "left")
-        .join(profiled, list(SERIES), "left")
+        expected_series(listing)
+        .join(listing, list(SERIES), "left")
+        .join(profile.series_profile(steps, counts), list(SERIES), "left")
     )
     return summary.select(
         *SERIES,
@@ -116,28 +121,29 @@ def raw_summary(raw: Source, profiled: DataFrame) -> DataFrame:
 def processed_profile(processed: Source) -> DataFrame:
     """Size, columns, period, session fit and repeated clocks of each existing processed series.
 
-    Repeats are counted on the clock as stored; everything else on the clocks that parse.
+    Repeats are counted on the clock as stored; everything else on the clocks that parse. A time
+    too large or small for any clock, such as one in milliseconds, counts as out of hours.
     """
     per_clock = (
         processed.rows.groupBy(*SERIES, "datetime_market")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies"), F.count_if(~has_clock("time")).alias("clockless"))
         .withColumn("clock", F.col("datetime_market").try_cast(WALL_CLOCK))
         .withColumn("time", epoch_seconds("clock"))
     )
-    parsed = sum_where(F.isnotnull("clock"), "copies")
+    timed = F.expr("sum(if(clock IS NULL, clockless, copies))")
     measures = per_clock.groupBy(*SERIES).agg(
         F.sum("copies").alias("processed_rows"),
         F.min("clock").alias("first_processed_datetime"),
         F.max("clock").alias("last_processed_datetime"),
         *[
-            percent(sum_where(in_window("time", window), "copies"), parsed).alias(name)
+            percent(sum_where(in_window("time", window), "copies"), timed).alias(name)
             for name, window in profile.FIT_WINDOWS.items()
         ],
         F.sum(F.col("copies") - 1).alias("repeats"),
     )
-    has_clock = F.array_contains("header", clock_column())
-    has_hours = has_clock & (F.col("timeframe") != "D1")
-    return processed.listing.join(measures, list(SERIES), "left").select(
+    has_column = F.array_contains("header", clock_column())
+    has_hours = has_column & (F.col("timeframe") != "D1")
+    return processed.list_series(measures).join(measures, list(SERIES), "left").select(
         *SERIES,
         F.coalesce("processed_rows", F.lit(0)).alias("processed_rows"),
         F.array_size("header").alias("processed_columns"),
@@ -147,7 +153,7 @@ def processed_profile(processed: Source) -> DataFrame:
         "last_processed_datetime",
         F.when(has_hours, F.col("official")).alias("processed_official_pct"),
         F.when(has_hours, F.col("decision")).alias("processed_decision_pct"),
-        F.when(has_clock, F.coalesce("repeats", F.lit(0))).alias("duplicate_datetime_rows"),
+        F.when(has_column, F.coalesce("repeats", F.lit(0))).alias("duplicate_datetime_rows"),
     )
 
 

@@ -24,27 +24,21 @@ from barflow.schemas import (
 )
 from barflow.sources.file_names import RAW_FILES, FileNaming
 from barflow.sources.storage import materialize
-from barflow.sources.text_folder import read_lines
+from barflow.sources.text_folder import TextFiles, read_folder
 
 
-def file_manifest(lines: DataFrame, naming: FileNaming = RAW_FILES) -> DataFrame:
+def file_manifest(files: TextFiles, naming: FileNaming = RAW_FILES) -> DataFrame:
     """One row per file: its series, ``header`` names, size and number of data ``rows``.
 
     The series is null for a file that is not named like a bar file.
     """
-    files = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"),
-        F.min_by("line", "line_no").alias("header"),
-        F.sum(F.octet_length("line") + 1).alias("file_size_bytes"),
-        F.count_if(F.col("line") != "").alias("rows"),
-    )
-    return files.withColumns(
+    return files.listing.withColumns(
         {
             **naming.series(),
-            "rows": F.expr("rows - if(header = '', 0, 1)"),
+            "rows": F.expr("filled_lines - if(header = '', 0, 1)"),
             "header": F.split("header", ","),
         }
-    )
+    ).drop("filled_lines")
 
 
 def missing_columns(required: Sequence[str]) -> Column:
@@ -70,16 +64,16 @@ class BarFiles:
     manifest: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, naming: FileNaming = RAW_FILES) -> "BarFiles":
-        """The files in a table of lines."""
-        return cls(lines, materialize(file_manifest(lines, naming)))
+    def from_text(cls, files: TextFiles, naming: FileNaming = RAW_FILES) -> "BarFiles":
+        """Text files, taken as bar files where they are named like them."""
+        return cls(files.lines, materialize(file_manifest(files, naming)))
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str, naming: FileNaming = RAW_FILES
     ) -> "BarFiles":
         """The files under a folder, which may be absent."""
-        return cls.from_lines(read_lines(spark, folder), naming)
+        return cls.from_text(read_folder(spark, folder, naming.pattern), naming)
 
     def bar_manifest(self) -> DataFrame:
         """The manifest without stray files."""

@@ -15,16 +15,20 @@ class FileNaming:
 
     suffix: str
 
+    @property
+    def pattern(self) -> str:
+        """A regular expression for such names, which captures the symbol and the timeframe."""
+        return rf"(?s)\A(.+)_({'|'.join(TIMEFRAMES)}){re.escape(self.suffix)}(?!.)"
+
     def file_name(self) -> Column:
         """The name for the ``symbol`` and ``timeframe`` columns."""
         return F.concat("symbol", F.lit("_"), "timeframe", F.lit(self.suffix))
 
     def series(self) -> dict[str, Column]:
         """Symbol and timeframe of the ``file_name`` column; both null for any other file."""
-        pattern = rf"(?s)\A(.+)_({'|'.join(TIMEFRAMES)}){re.escape(self.suffix)}\z"
         return {
-            "symbol": F.nullif(F.regexp_extract("file_name", pattern, 1), F.lit("")),
-            "timeframe": F.nullif(F.regexp_extract("file_name", pattern, 2), F.lit("")),
+            "symbol": F.nullif(F.regexp_extract("file_name", self.pattern, 1), F.lit("")),
+            "timeframe": F.nullif(F.regexp_extract("file_name", self.pattern, 2), F.lit("")),
         }
 
 

@@ -1,14 +1,16 @@
 """Output tables. The ``write_*`` functions return them as read back, which cuts the lineage."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.market import TIMEFRAMES
 from barflow.schemas import SERIES, STRING, schema_of
 from barflow.session import shuffle_width
-from barflow.sources import storage
+from barflow.sources import storage, text_folder
 from barflow.sources.file_names import FileNaming
 
 _CSV_DIALECT = {
@@ -66,13 +68,14 @@ def read_series(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def write_series(
-    rows: DataFrame, path: str, *, order: Sequence[str] = ("time",), keep_others: bool = True
+    rows: DataFrame, path: str, *, order: Sequence[str] = ("time",), in_ranges: bool = False
 ) -> DataFrame:
-    """Write Parquet with one folder per symbol and timeframe, each sorted by ``order``.
+    """Replace a Parquet table that has one folder per symbol and timeframe, sorted by ``order``.
 
-    Series without rows keep their earlier output unless ``keep_others`` is false.
+    ``in_ranges`` says that the partitions of ``rows`` already follow each other in that order.
     """
-    _save(sorted_for_writing(rows, *SERIES, *order), path, "parquet", SERIES, keep_others)
+    arrange = _sort_each if in_ranges else sorted_for_writing
+    _save(arrange(rows, *SERIES, *order), path, "parquet", SERIES)
     return read_series(rows.sparkSession, path, rows.schema)
 
 
@@ -83,16 +86,33 @@ def write_series_csv(
     fields: StructType,
     *,
     order: Sequence[str] = ("time",),
-    keep_others: bool = True,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Write each series as headered CSV with exactly ``fields``, sorted by ``order``.
 
     A series becomes a ``file_name=<name>`` folder of parts, so a long one is written in parallel.
-    Series without rows keep their earlier output unless ``keep_others`` is false.
+    If it was written earlier but has no rows now, it is cut back to its header, or left as it is
+    with ``keep_others``. Nothing else in the folder is touched or read.
     """
+    spark = rows.sparkSession
     by_file = rows.select(naming.file_name().alias("file_name"), *fields.names)
-    _save(sorted_for_writing(by_file, "file_name", *order), folder, "csv", _BY_FILE, keep_others)
-    written = read_table(rows.sparkSession, folder, schema_of(fields, file_name=STRING), "csv")
+    if not keep_others and (earlier := _series_files(spark, folder, naming)):
+        emptied = storage.name_table(spark, earlier).subtract(
+            by_file.select("file_name").distinct()
+        )
+        headers = emptied.withColumn("line", F.lit(",".join(fields.names)))
+        _save(headers, folder, "text", _BY_FILE, keep_others=True)
+    _save(
+        sorted_for_writing(by_file, "file_name", *order), folder, "csv", _BY_FILE, keep_others=True
+    )
+
+    schema = schema_of(fields, file_name=STRING)
+    if _series_files(spark, folder, naming):
+        reader = spark.read.format("csv").schema(schema).options(**_READ_OPTIONS["csv"])
+        parts = f"{folder}/{text_folder.PARTS_PREFIX}*_{{{','.join(TIMEFRAMES)}}}{naming.suffix}"
+        written = storage.load(spark, reader.option("basePath", str(folder)), parts)
+    else:
+        written = storage.empty_table(spark, schema)
     series = {name: part for name, part in naming.series().items() if name not in fields.names}
     return written.withColumns(series).select(*series, *fields.names)
 
@@ -104,8 +124,16 @@ def sorted_for_writing(rows: DataFrame, *order: str) -> DataFrame:
     which is all that adaptive coalescing would look at.
     """
     ascending = [F.asc_nulls_last(name) for name in order]
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *ascending)
-    return ranges.sortWithinPartitions(*order[:-1], ascending[-1])
+    return _sort_each(rows.repartitionByRange(shuffle_width(rows.sparkSession), *ascending), *order)
+
+
+def _sort_each(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.sortWithinPartitions(*order[:-1], F.asc_nulls_last(order[-1]))
+
+
+def _series_files(spark: SparkSession, folder: str, naming: FileNaming) -> list[str]:
+    _, in_parts = text_folder.file_names(spark, folder)
+    return [name for name in in_parts if re.match(naming.pattern, name)]
 
 
 def _save(

@@ -51,7 +51,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Joined in the JVM, since fetching a long listing name by name takes a call for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -111,12 +114,26 @@ def materialize(rows: DataFrame, *folders: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.partitionBy(*folders).parquet(path)
-    file_system, location = _resolve(spark, path)
+    _free_later(spark, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def scratch_copies(spark: SparkSession, sources: Mapping[str, str]) -> str:
+    """Copy files, each to its key, inside a new folder that is freed like ``materialize``'s."""
+    folder = new_folder(spark, "scratch")
+    copy, settings = spark._jvm.org.apache.hadoop.fs.FileUtil.copy, spark._jsc.hadoopConfiguration()
+    for name, source in sources.items():
+        copy(*_resolve(spark, source), *_resolve(spark, f"{folder}/{name}"), False, settings)
+    _free_later(spark, folder)
+    return folder
+
+
+def _free_later(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _resolve(spark, own_folder)
     if (scope := _scratch_scope.get()) is None:
         file_system.deleteOnExit(location)
     else:
         scope.callback(file_system.delete, location, True)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def load(spark: SparkSession, reader: DataFrameReader, *paths: str) -> DataFrame:
@@ -140,6 +157,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """File names as the column ``file_name``, however many there are."""
+    each = F.explode(F.split(F.lit("/".join(names)), "/")).alias("file_name")
+    return spark.range(1, numPartitions=1).select(each).where("file_name != ''")
+
+
 def constant_table(
     spark: SparkSession, records: Iterable[Mapping[str, object]], schema: StructType
 ) -> DataFrame:

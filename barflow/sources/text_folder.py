@@ -2,9 +2,13 @@
 
 A file is a plain file directly in the folder or, superseding it, a ``file_name=<name>`` folder of
 parts as Spark writes them. Parts are read in name order. Those that Spark wrote as CSV each repeat
-the header, which is kept once. Large files are read by many tasks at a time.
+the header, which is kept once. Large files are read by many tasks at a time, where they lie.
 """
 
+import re
+from dataclasses import dataclass
+from urllib.parse import quote, unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,78 +17,137 @@ from barflow.operators.timeline import Timeline, so_far
 from barflow.schemas import BAR_FILE_LINES
 from barflow.sources import storage
 
+ANY_NAME = r"\A[^_.]"
+PARTS_PREFIX = "file_name="
+
 _SPLIT = ("path", "split_start")
-_PART_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line under a folder, numbered from 1 in its file. An absent folder gives no rows."""
-    if not storage.exists(spark, folder):
-        return storage.empty_table(spark, BAR_FILE_LINES)
-    reader = spark.read.format("text").options(recursiveFileLookup=True, lineSep="\n")
-    # Row ids rise by one within a split but may differ between scans, so the scan runs once.
-    scanned = storage.materialize(
-        storage.load(spark, reader, folder).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.expr(r"trim(TRAILING '\r' FROM value) AS line"),
+@dataclass(frozen=True)
+class TextFiles:
+    """The ``lines`` of some files, and a ``listing`` with one row per file.
+
+    That has the ``header``, its number ``header_line``, ``file_size_bytes`` and the number of
+    ``filled_lines``. A file without lines has an empty header.
+    """
+
+    lines: DataFrame
+    listing: DataFrame
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> "TextFiles":
+        """The files in a table of lines. The line with the lowest number is a file's header."""
+        measured = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), *_measures())
+        headers = lookup(lines, storage.materialize(measured), ["file_name", "line_no"])
+        return cls(lines, headers.withColumnsRenamed({"line_no": "header_line", "line": "header"}))
+
+    def numbered_like(self, archive: DataFrame) -> "TextFiles":
+        """Restored files with their numbers in the archive, where those are not just 1, 2, 3..."""
+        spans = archive.groupBy("file_name").agg(
+            F.expr("min(line_no) = 1 AND max(line_no) = count(*) AS regular")
         )
-    )
-    splits = _number_splits(_splits_of_files(scanned, storage.absolute(spark, folder)))
-    return (
-        lookup(scanned, storage.materialize(splits), _SPLIT)
+        irregular = spans.where("NOT regular")
+        if irregular.isEmpty():
+            return self
+        numbers = lookup(archive.drop("line"), irregular, ["file_name"], "left_semi")
+        positions = Timeline(["file_name"], ["line_no"]).numbered(numbers)
+        return self.from_lines(
+            self.lines.withColumnRenamed("line_no", "position")
+            .join(positions, ["file_name", "position"], "left")
+            .selectExpr("file_name", "coalesce(line_no, position) AS line_no", "line")
+        )
+
+
+def read_folder(spark: SparkSession, folder: str, wanted: str = ANY_NAME) -> TextFiles:
+    """The files whose names match the pattern ``wanted``, with lines numbered from 1.
+
+    Other files and subfolders are listed as empty and never opened. An absent folder has no files.
+    """
+    plain, in_parts = file_names(spark, folder)
+    names = {
+        name for name in plain | in_parts if re.match(wanted, name) or re.match(ANY_NAME, name)
+    }
+    if not names:
+        return TextFiles.from_lines(storage.empty_table(spark, BAR_FILE_LINES))
+    # Spark refuses to open a file whose name starts with "_" or ".", so these are read from copies.
+    hidden = [name for name in names - in_parts if not re.match(ANY_NAME, name)]
+    copies = {f"{PARTS_PREFIX}{quote(name)}/part": f"{folder}/{name}" for name in hidden}
+    folders = [folder, storage.scratch_copies(spark, copies)] if copies else [folder]
+
+    scanned = _scan(spark, folders, wanted)
+    splits = storage.materialize(_number_splits(scanned))
+    lines = (
+        lookup(scanned, splits, _SPLIT)
         .where("row_id >= first_id")
         .selectExpr("file_name", "row_id + shift AS line_no", "line")
     )
+    measured = lines.groupBy("file_name").agg(
+        F.expr("collect_list(if(line_no = 1, line, NULL))[0] AS header"), *_measures()
+    )
+    listing = storage.name_table(spark, names).join(measured, "file_name", "left")
+    return TextFiles(lines, listing.fillna("").fillna(0).withColumn("header_line", F.lit(1)))
+
+
+def file_names(spark: SparkSession, folder: str) -> tuple[set[str], set[str]]:
+    """The names of a folder's plain entries, and of the files that it holds as folders of parts."""
+    entries = set(storage.child_names(spark, folder))
+    in_parts = {entry for entry in entries if entry.startswith(PARTS_PREFIX)}
+    return entries - in_parts, {unquote(entry.removeprefix(PARTS_PREFIX)) for entry in in_parts}
+
 
+def _measures() -> list[Column]:
+    return [
+        F.sum(F.octet_length("line") + 1).alias("file_size_bytes"),
+        F.count_if(F.col("line") != "").alias("filled_lines"),
+    ]
 
-def renumber_like(lines: DataFrame, archive: DataFrame) -> DataFrame:
-    """Give restored lines their numbers in the archive, where those are not simply 1, 2, 3..."""
-    spans = archive.groupBy("file_name").agg(
-        F.expr("min(line_no) = 1 AND max(line_no) = count(*) AS regular")
+
+def _scan(spark: SparkSession, folders: list[str], wanted: str) -> DataFrame:
+    """The wanted files' lines, each with its split and a ``row_id`` that rises by one within it."""
+    path = F.col("_metadata.file_path")
+    roots = "|".join(re.escape(storage.absolute(spark, folder).rstrip("/")) for folder in folders)
+    belongs = _unescape(path).rlike(rf"(?:{roots})/(?:{PARTS_PREFIX}[^/]+/)?[^/]+\z")
+    reader = spark.read.format("text").options(recursiveFileLookup=True, lineSep="\n")
+    # Spark applies a filter on the path to its list of files, before it opens any.
+    chosen = storage.load(spark, reader, *folders).where(belongs & _file_name(path).rlike(wanted))
+    rows = chosen.select(
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.expr(r"trim(TRAILING '\r' FROM value) AS line"),
     )
-    irregular = spans.where("NOT regular")
-    if irregular.isEmpty():
-        return lines
-    numbers = lookup(archive.select("file_name", "line_no"), irregular, ["file_name"], "left_semi")
-    positions = Timeline(["file_name"], ["line_no"]).numbered(numbers)
-    return (
-        lines.withColumnRenamed("line_no", "position")
-        .join(positions, ["file_name", "position"], "left")
-        .selectExpr("file_name", "coalesce(line_no, position) AS line_no", "line")
+    # Row ids depend on how splits are dealt to tasks. Planning the scan just once fixes them.
+    return DataFrame(
+        spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark
     )
 
 
-def _splits_of_files(scanned: DataFrame, folder: str) -> DataFrame:
-    """The splits that belong to one of the folder's files, with its name and their row ids."""
-    splits = scanned.groupBy(*_SPLIT).agg(
-        F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id")
+def _number_splits(scanned: DataFrame) -> DataFrame:
+    """Per split in use: its file, its first useful row and the shift from row id to line number."""
+    path, of_file = F.col("path"), Window.partitionBy("file_name")
+    in_file = of_file.orderBy(*_SPLIT)
+    repeats_header = (
+        path.endswith(".csv") & (F.col("split_start") == 0) & (F.row_number().over(in_file) > 1)
     )
-    path = _unescape(F.col("path"))
-    own_name, is_part = F.substring_index(path, "/", -1), path.rlike(_PART_FOLDER)
-    is_plain = path.endswith(F.concat(F.lit(f"{folder.rstrip('/')}/"), own_name))
-    name_of_parts = _unescape(F.regexp_extract(path, _PART_FOLDER, 1))
-    has_parts = F.bool_or(is_part).over(Window.partitionBy("file_name"))
+    shift = F.sum(F.expr("last_id - first_id + 1")).over(so_far(in_file)) - F.col("last_id")
     return (
-        splits.where(is_part | is_plain)
-        .withColumn("file_name", F.when(is_part, name_of_parts).otherwise(own_name))
-        .withColumn("superseded", has_parts & ~is_part)
+        scanned.groupBy(*_SPLIT)
+        .agg(F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id"))
+        .withColumn("file_name", _file_name(path))
+        .withColumn("superseded", F.bool_or(_is_part(path)).over(of_file) & ~_is_part(path))
         .where("NOT superseded")
+        .withColumn("first_id", F.col("first_id") + repeats_header.cast("long"))
+        .select(*_SPLIT, "file_name", "first_id", shift.alias("shift"))
     )
 
 
-def _number_splits(splits: DataFrame) -> DataFrame:
-    """Per split, its first useful row and the shift from row id to line number."""
-    in_file = Window.partitionBy("file_name").orderBy(*_SPLIT)
-    repeats_header = (
-        F.col("path").endswith(".csv")
-        & (F.col("split_start") == 0)
-        & (F.row_number().over(in_file) > 1)
-    )
-    useful = splits.withColumn("first_id", F.col("first_id") + repeats_header.cast("long"))
-    shift = F.sum(F.expr("last_id - first_id + 1")).over(so_far(in_file)) - F.col("last_id")
-    return useful.select(*_SPLIT, "file_name", "first_id", shift.alias("shift"))
+def _is_part(path: Column) -> Column:
+    return path.rlike(rf"/{PARTS_PREFIX}[^/]+/[^/]+\z")
+
+
+def _file_name(path: Column) -> Column:
+    of_parts = F.regexp_extract(_unescape(path), rf"/{PARTS_PREFIX}([^/]+)/[^/]+\z", 1)
+    return _unescape(F.when(_is_part(path), of_parts).otherwise(F.substring_index(path, "/", -1)))
 
 
 def _unescape(text: Column) -> Column:

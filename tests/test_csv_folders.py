@@ -1,5 +1,7 @@
 """Jobs on real folders of CSV files. The files are made up, and some are corrupted on purpose."""
 
+import time
+
 import pytest
 
 from barflow import schemas
@@ -7,6 +9,7 @@ from barflow.market import TIMEFRAMES
 from barflow.plans import files
 from barflow.plans.ingestion import ingest_bars
 from barflow.sources import outputs, text_folder
+from barflow.sources.file_names import RAW_FILES
 from tests.builders import (
     HEADER,
     batch,
@@ -46,7 +49,7 @@ def tiny_splits(spark):
 @pytest.mark.usefixtures("tiny_splits")
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     lines = ["é" * (n % 7) + "x" * 700 * (n == 50) for n in range(400)]
-    found = text_folder.read_lines(spark, write_files(tmp_path, {"a b+%.csv": lines}))
+    found = text_folder.read_folder(spark, write_files(tmp_path, {"a b+%.csv": lines})).lines
     assert values(found, *found.columns) == [("a b+%.csv", *row) for row in enumerate(lines, 1)]
 
 
@@ -60,7 +63,7 @@ def test_restored_files_are_written_in_parts_and_read_back_exactly(spark, tmp_pa
     archive = frame(spark, schemas.BAR_FILE_LINES, rows[::-1])
     outputs.save_lines(archive, str(tmp_path))
     assert len(data_files(tmp_path)) > 4
-    assert_same_rows(text_folder.read_lines(spark, str(tmp_path)), archive)
+    assert_same_rows(text_folder.read_folder(spark, str(tmp_path)).lines, archive)
 
 
 def test_a_written_file_can_be_mended_by_hand_and_read_again(spark, tmp_path):
@@ -75,7 +78,7 @@ def test_backups_in_subfolders_and_superseded_files_are_left_out(spark, tmp_path
     write_files(tmp_path, {"a.csv": ["plain"], "b.csv": ["old"]})
     write_files(tmp_path / "backup", {"a.csv": ["copy"], "c.csv": ["copy"]})
     write_files(tmp_path / "file_name=b.csv", {"1.csv": ["head", "x"], "2.csv": ["head", "y"]})
-    found = text_folder.read_lines(spark, tmp_path)
+    found = text_folder.read_folder(spark, tmp_path).lines
     assert values(found, *found.columns) == [
         ("a.csv", 1, "plain"),
         ("b.csv", 1, "head"),
@@ -84,6 +87,77 @@ def test_backups_in_subfolders_and_superseded_files_are_left_out(spark, tmp_path
     ]
 
 
+def test_backups_and_strays_are_never_opened_and_no_lines_are_sorted(spark, tmp_path, capsys):
+    write_files(tmp_path, {"AAA_M5.csv": [HEADER, LINE], "notes.gz": ["not an archive"]})
+    write_files(tmp_path / "backup", {"AAA_M5.csv.gz": ["not an archive"]})
+    write_files(tmp_path / "backup/file_name=AAA_M5.csv", {"part.gz": ["not an archive"]})
+    assert values(files.validate_folder(spark, str(tmp_path)), "file_name", "status") == [
+        ("AAA_M5.csv", "accepted"),
+        ("backup", "ignored"),
+        ("notes.gz", "ignored"),
+    ]
+    found = text_folder.read_folder(spark, str(tmp_path), RAW_FILES.pattern)
+    found.listing.explain()
+    text_folder.TextFiles.from_lines(found.lines).listing.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_line_numbers_hold_if_the_split_size_changes_between_scans(spark, tmp_path, request):
+    lines = [str(number) for number in range(1, 900)]
+    found = text_folder.read_folder(spark, write_files(tmp_path, {"a": lines, "b": lines})).lines
+    request.getfixturevalue("tiny_splits")
+    assert found.where("line = line_no").count() == found.count() == 2 * len(lines)
+
+
+def test_files_that_spark_would_skip_are_read_or_refused(spark, tmp_path):
+    texts = {
+        "_X_M5.csv": [HEADER, LINE], ".%Y_H1.csv": [HEADER, LINE], "Z_M5.csv": [], "_SUCCESS": []
+    }
+    folder = write_files(tmp_path, texts)
+    assert values(files.read_raw_folder(spark, folder), "symbol") == [".%Y", "_X"]
+    assert values(files.validate_folder(spark, folder), "file_name", "status") == [
+        (".%Y_H1.csv", "accepted"),
+        ("Z_M5.csv", "missing_columns"),
+        ("_X_M5.csv", "accepted"),
+    ]
+
+
+def archive_of(folder, texts):
+    lines = [
+        {"file_name": name, "line_no": number, "line": line}
+        for name, text in texts.items()
+        for number, line in enumerate(text, 1)
+    ]
+    return write_tables(folder, bar_file_lines=lines)
+
+
+@pytest.mark.parametrize("job", [files.preprocess_bar_files, files.audit_bar_files])
+def test_a_rerun_equals_a_fresh_run_after_series_are_rejected_emptied_or_removed(
+    spark, tmp_path, job
+):
+    texts = {f"{symbol}_{name}.csv": [HEADER, LINE] for symbol in "ABCD" for name in TIMEFRAMES}
+    job(spark, archive_of(tmp_path / "data", texts), tmp_path / "reused")
+    write_files(tmp_path / "reused/processed_files", {"notes.txt": ["mine"]})
+    write_files(tmp_path / "reused/processed_files/old", {"A_M5_processed.csv": ["mine too"]})
+    texts |= {"A_M5.csv": [HEADER, LINE, "bad time"], "B_M5.csv": [HEADER]}
+    del texts["C_M5.csv"]
+    data = archive_of(tmp_path / "data", texts)
+    rerun = job(spark, data, tmp_path / "reused")
+    assert_same_rows(rerun, job(spark, data, tmp_path / "fresh"))
+    unharmed = "verdict = 'approved'" if "verdict" in rerun.columns else "timeframe = 'M5'"
+    assert values(rerun.where(unharmed), "symbol") == ["D"]
+    assert (tmp_path / "reused/processed_files/notes.txt").read_text() == "mine\n"
+
+
+def test_a_rerun_on_a_source_that_has_gone_gives_no_rows(spark, tmp_path):
+    raw_dir, out_dir = write_files(
+        tmp_path / "raw", {"A%_M5.csv": [HEADER, LINE]}
+    ), tmp_path / "out"
+    assert files.preprocess_folder(spark, raw_dir, str(out_dir)).count() == 1
+    assert files.preprocess_folder(spark, str(tmp_path / "gone"), str(out_dir)).count() == 0
+    assert files.read_processed_folder(spark, str(out_dir)).count() == 0
+
+
 def test_cells_bind_by_name_whatever_the_layout_or_line_ending(spark, tmp_path):
     folder = write_files(
         tmp_path,
@@ -194,7 +268,7 @@ def test_ingested_files_go_through_preprocessing_and_the_audit(spark, tmp_path):
         rates = [rate(NOON + day * 86400) for day in range(bars)]
         batches = [batch(number, rates, timeframe=name) for number, name in enumerate(TIMEFRAMES)]
         data = write_tables(tmp_path / "data", rate_batches=batches, instruments=[instrument()])
-        ingest_bars(spark, data, tmp_path)
+        ingest_bars(spark, data, tmp_path, as_of=clock("2025-01-01"))
 
     def audit():
         verdicts = files.audit_folders(spark, raw_dir, processed_dir, report_dir)
@@ -207,6 +281,14 @@ def test_ingested_files_go_through_preprocessing_and_the_audit(spark, tmp_path):
     assert audit() == [("row_delta", "approved_with_warnings")]
 
 
+def test_by_default_ingest_lands_todays_bar_and_counts_what_it_leaves(spark, tmp_path):
+    recent, year = int(time.time()) - 4 * 3600, 366 * 86400
+    feed = [batch(1, [rate(recent - 4 * year), rate(recent), rate(recent + year)])]
+    data = write_tables(tmp_path / "data", rate_batches=feed, instruments=[instrument()])
+    assert values(ingest_bars(spark, data, tmp_path), "time") == [recent]
+    assert written_lines(tmp_path / "rows_out_of_range")[1:] == ["AAA,M5,2"]
+
+
 def test_ingest_rejects_unlisted_symbols_and_keeps_series_that_yield_nothing(spark, tmp_path):
     def ingest(*batches, **options):
         listed = [instrument(), instrument("BBB")]

@@ -4,7 +4,7 @@ import pytest
 
 from barflow import schemas
 from barflow.operators.gaps import preprocess
-from barflow.plans.audit import audit_bars
+from barflow.plans.audit import audit_bars, quality_verdict
 from barflow.plans.preprocessing import preprocess_bars
 from barflow.plans.releases import publish_approved_bars
 from barflow.quality import gate, profile
@@ -158,6 +158,31 @@ def test_preprocessing_writes_series_in_time_order_and_reports_rows(spark, tmp_p
         assert values(written, "timeframe", "rows") == [expected]
 
 
+def test_preprocessing_again_withdraws_a_series_that_has_gone(spark, tmp_path):
+    preprocess_bars(spark, write_tables(tmp_path, raw_bars=loaded(bar(0, symbol="OLD"))), tmp_path)
+    again = preprocess_bars(spark, write_tables(tmp_path, raw_bars=loaded(bar(0))), tmp_path)
+    assert values(again, "symbol") == ["AAA"]
+
+
+def test_both_verdicts_block_a_series_stamped_in_milliseconds(spark, tmp_path):
+    # Taken for seconds, each of these stamps would fall at noon, tens of millennia from now.
+    stamps = [(seconds("2024-03-04 12:03:36") + day * 86400) * 1000 for day in range(40)]
+    data = write_tables(tmp_path, raw_bars=loaded(*clean_symbol("AAA"), *map(bar, stamps)))
+    for job in (audit_bars, quality_verdict):
+        assert values(job(spark, data), "blockers", "verdict") == [(1, "blocked")]
+
+
+def test_the_audit_finds_an_existing_processed_table_stale(spark, tmp_path):
+    def audit(*extra):
+        data = write_tables(tmp_path, raw_bars=loaded(*clean_symbol("AAA"), *extra))
+        audit_bars(spark, data, tmp_path, processed_dir=tmp_path / "processed")
+        return values(spark.read.parquet(str(tmp_path / "report/findings")), "rule", "timeframes")
+
+    preprocess_bars(spark, write_tables(tmp_path, raw_bars=loaded(*clean_symbol("AAA"))), tmp_path)
+    assert audit() == []
+    assert audit(bar("2024-03-04 12:05")) == [("row_delta", "M5")]
+
+
 def twenty_bars(symbol, after_hours=0, silent=0):
     """A clean symbol whose M5 series has twenty bars, some of them faulty."""
     noon, night = seconds("2024-03-05 12:00"), seconds("2024-03-05 20:00")
