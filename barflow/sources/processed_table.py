@@ -46,7 +46,7 @@ class ProcessedTable:
         self._bars = VersionedTable(spark, f"{path}/bars", schema, key=BAR_KEY)
         index = schema_of(SERIES_FIELDS, block_start=LONG)
         self._blocks = VersionedTable(
-            spark, f"{path}/blocks", index, key=index.names, period=F.lit(0)
+            spark, f"{path}/blocks", index, key=index.names, time=F.lit(0)
         )
 
     def read(self) -> DataFrame:
@@ -68,11 +68,11 @@ class ProcessedTable:
             bars = bars.withColumn("ingest_seq", F.lit(None).cast(LONG))
         return self._bars.commit(version, _changed_rows(bars, self._neighbourhood(bars)))
 
-    def _occupied_blocks(self) -> DataFrame:
-        """The index, first brought up to the latest merge, the only one that it can lack."""
+    def _occupied_blocks(self, bars: DataFrame) -> DataFrame:
+        """The index of these bars' symbols. It is first given the latest merge, if it lacks it."""
         latest = self.next_version() - 1
         self._blocks.commit(latest, _blocks_of(self._bars.changes(latest)).distinct())
-        return self._blocks.read()
+        return self._blocks.read_near(bars)
 
     def _neighbourhood(self, bars: DataFrame) -> DataFrame:
         """The stored bars in the blocks of ``bars`` and in the occupied blocks next to those."""
@@ -80,7 +80,7 @@ class ProcessedTable:
             return self._bars.read()
         touched = _blocks_of(bars).withColumn("touched", F.lit(True))
         blocks = (
-            touched.unionByName(self._occupied_blocks(), allowMissingColumns=True)
+            touched.unionByName(self._occupied_blocks(bars), allowMissingColumns=True)
             .groupBy(*SERIES, "block_start")
             .agg(F.bool_or("touched").alias("touched"))
         )
@@ -88,7 +88,8 @@ class ProcessedTable:
         needed = materialize(
             blocks.withColumn("needed", F.bool_or("touched").over(around)).where("needed")
         )
-        stored = self._bars.read_near(needed.selectExpr("block_start AS time"))
+        ends = f"explode(array(block_start, block_start + {BLOCK_SECONDS - 1})) AS time"
+        stored = self._bars.read_near(needed.selectExpr("symbol", ends))
         in_blocks = stored.withColumn("block_start", interval_start("time", BLOCK_SECONDS))
         return in_blocks.join(needed, [*SERIES, "block_start"], "left_semi")
 

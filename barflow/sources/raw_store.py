@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import feed
 from barflow.schemas import BAR_KEY, LONG, RAW_BARS, schema_of
+from barflow.sources import storage
 from barflow.sources.versioned import VersionedTable
 
 
@@ -18,6 +19,7 @@ class RawStore(VersionedTable):
         """Start the store as a copy of ``raw``, unless it has been started."""
         if self.next_version() == 0:
             self.commit(0, raw.withColumn("batch_id", F.lit(None).cast(LONG)))
+            self._highest_sequence()
 
     def top_up(self, version: int, batches: DataFrame) -> DataFrame:
         """Append the first delivery of each bar that is not stored, and return the new rows.
@@ -26,8 +28,18 @@ class RawStore(VersionedTable):
         """
         delivered = feed.first_delivered(batches)
         unseen = feed.unseen_bars(delivered, self.read_near(delivered))
-        highest = self.read().agg(F.max("ingest_seq")).first()[0] or 0
         # Sorted first, so that a retried task gives each bar the same number again.
         in_order = unseen.sortWithinPartitions(*BAR_KEY)
-        sequence = F.monotonically_increasing_id() + (highest + 1)
+        sequence = F.monotonically_increasing_id() + (self._highest_sequence() + 1)
         return self.commit(version, in_order.withColumn("ingest_seq", sequence))
+
+    def _highest_sequence(self) -> int:
+        """The highest stored ``ingest_seq``, from a record that lacks the latest load at most."""
+        folder, latest = f"{self._path}/highest_sequence", self.next_version() - 1
+        names = storage.child_names(self._spark, folder)
+        records = [tuple(map(int, name.split("-"))) for name in names if name[0].isdigit()]
+        version, highest = max(records, default=(-1, 0))
+        if version < latest:
+            highest = max(highest, self.changes(latest).agg(F.max("ingest_seq")).first()[0] or 0)
+            storage.mark(self._spark, f"{folder}/{latest}-{highest}")
+        return highest

@@ -2,8 +2,8 @@
 
 Each load writes only its own rows, into a folder of its own, and counts once its marker file
 exists. A load that stops halfway is therefore invisible and loses nothing, and repeating it does
-nothing. Within a folder rows are filed by period of time, so a load reads only the periods that
-it touches. Small folders are folded together as they pile up, which keeps reads quick.
+nothing. Within a folder rows are filed by period of time and sorted by symbol and day, so a load
+reads only around what it touches. Small folders are folded together as they pile up.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.functions.columns import ColumnOrName, named
+from barflow.market import DAY
 from barflow.operators.dedup import keep_last
 from barflow.operators.timeline import BLOCK_SECONDS, time_block
-from barflow.schemas import LONG, schema_of
+from barflow.schemas import LONG, SERIES, schema_of
 from barflow.sources import storage
 
 BAR_PERIOD_SECONDS = 4 * BLOCK_SECONDS
 FOLDERS_PER_FOLD = 16
+SYMBOL_BUCKETS = 4096
+# Parquet skips whole pages by their bounds, so this is the least that a lookup reads.
+ROWS_PER_PAGE = 2000
+_PLACE = schema_of(period=LONG, bucket=LONG, stored_day=LONG)
 
 
 class _Span(NamedTuple):
@@ -33,7 +39,8 @@ class VersionedTable:
     """A table made of loads with rising version numbers, written by one job at a time.
 
     With a ``key``, a row replaces earlier rows of that key; without one, loads only add rows.
-    ``period`` must be the same for all rows of a key. By default it is cut from ``time``.
+    Rows have a ``symbol`` and are filed by ``time``, in epoch seconds. Both must be the same for
+    all rows of a key.
     """
 
     def __init__(
@@ -43,13 +50,18 @@ class VersionedTable:
         schema: StructType,
         *,
         key: Sequence[str] = (),
-        period: Column | None = None,
+        time: ColumnOrName = "time",
+        period_seconds: int = BAR_PERIOD_SECONDS,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._key = list(key)
-        self._period = time_block("time", BAR_PERIOD_SECONDS) if period is None else period
+        self._place = {
+            "period": time_block(time, period_seconds),
+            "bucket": F.pmod(F.xxhash64("symbol"), SYMBOL_BUCKETS),
+            "stored_day": time_block(time, DAY),
+        }
 
     def next_version(self) -> int:
         """The number that a new load should take; 0 until there has been one."""
@@ -77,17 +89,29 @@ class VersionedTable:
         """The current rows."""
         return self._combine(self._live())
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just those periods in which ``rows`` lie."""
+    def read_near(self, rows: DataFrame, *, onward: bool = False) -> DataFrame:
+        """The current rows of the symbols and days of ``rows``, and few others.
+
+        With ``onward``, all later days are included too.
+        """
         if not (spans := self._live()):
             return self.read()
-        # A list of periods is bounded by the calendar, whatever the number of rows.
-        periods = [row[0] for row in rows.select(self._period).distinct().collect()]
-        return self._combine(spans, F.col("period").isin(periods))
-
-    def read_from(self, first_period: int) -> DataFrame:
-        """The current rows of a period and of all later ones."""
-        return self._combine(self._live(), F.col("period") >= first_period)
+        # The periods are bounded by the calendar and the buckets by their number.
+        periods, buckets, first_day, last_day = (
+            rows.select(*named(self._place))
+            .agg(
+                *map(F.collect_set, ("period", "bucket")), F.min("stored_day"), F.max("stored_day")
+            )
+            .first()
+        )
+        if not periods:
+            return self._combine([])
+        days = (
+            f"period >= {min(periods)} AND stored_day >= {first_day}"
+            if onward
+            else f"{_among('period', periods)} AND stored_day BETWEEN {first_day} AND {last_day}"
+        )
+        return self._combine(spans, F.expr(f"{_among('bucket', buckets)} AND {days}"))
 
     def expired_paths(self) -> list[str]:
         """The folders and markers that folding has made redundant. They are never deleted here."""
@@ -105,16 +129,15 @@ class VersionedTable:
             return
         oldest, whole = spans[0], _Span(spans[0].first, spans[-1].last)
         if whole.last - oldest.last > oldest.last - oldest.first:
-            rows = self._combine(spans).withColumn("period", self._period)
-            self._write(whole, rows.hint("rebalance", "period"))
+            self._write(whole, self._combine(spans))
 
-    def _combine(self, spans: Sequence[_Span], periods: Column | None = None) -> DataFrame:
+    def _combine(self, spans: Sequence[_Span], wanted: Column | None = None) -> DataFrame:
         """The oldest folder is the large one, so it is only filtered by the newer ones' keys."""
         if not spans:
             return storage.empty_table(self._spark, self._schema)
         if not self._key or len(spans) == 1:
-            return self._scan(spans, periods).select(*self._schema.names)
-        oldest, newer = self._scan(spans[:1], periods), self._scan(spans[1:], periods)
+            return self._scan(spans, wanted).select(*self._schema.names)
+        oldest, newer = self._scan(spans[:1], wanted), self._scan(spans[1:], wanted)
         same_key = [oldest[name].eqNullSafe(newer[name]) for name in self._key]
         replacing = keep_last(newer, self._key, "version") if len(spans) > 2 else newer
         kept = oldest.join(newer, same_key, "left_anti")
@@ -133,22 +156,35 @@ class VersionedTable:
         return live
 
     def _write(self, span: _Span, rows: DataFrame) -> None:
-        filed = rows.select(*self._schema.names, self._period.alias("period"))
-        writer = filed.write.partitionBy("period").mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(span))
+        series = [name for name in SERIES if name in self._schema.names]
+        order = ["period", "bucket", *series, "stored_day"]
+        (
+            rows.select(*self._schema.names, *named(self._place))
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .write.partitionBy("period")
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+            .parquet(self._folder(span))
+        )
         storage.mark(self._spark, self._marker(span))
 
-    def _scan(self, spans: Sequence[_Span], periods: Column | None = None) -> DataFrame:
+    def _scan(self, spans: Sequence[_Span], wanted: Column | None = None) -> DataFrame:
         reader = (
             self._spark.read.format("parquet")
-            .schema(schema_of(self._schema, since=LONG, version=LONG, period=LONG))
+            .schema(schema_of(self._schema, _PLACE, since=LONG, version=LONG))
             .option("basePath", f"{self._path}/data")
         )
         rows = storage.load(self._spark, reader, *map(self._folder, spans))
-        return (rows if periods is None else rows.where(periods)).drop("since", "period")
+        return (rows if wanted is None else rows.where(wanted)).drop("since", *_PLACE.names)
 
     def _folder(self, span: _Span) -> str:
         return f"{self._path}/data/since={span.first}/version={span.last}"
 
     def _marker(self, span: _Span) -> str:
         return f"{self._path}/finished/{span.first}-{span.last}"
+
+
+def _among(column: str, numbers: Sequence[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, numbers))})"

@@ -1,17 +1,17 @@
 """Streams of finished bars: from the feed's batches, and from the raw store's new rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow import market, schemas
 from barflow.functions import clocks, prices
+from barflow.functions.columns import named
 from barflow.operators import feed
 from barflow.operators.bars import latest_bars, series_rows
-from barflow.operators.timeline import time_block
 from barflow.research.sessions import close_time, decision_time, is_decision
 from barflow.schemas import BAR_KEY, DATE, DOUBLE, LONG, SERIES, STRING, WALL_CLOCK, schema_of
 from barflow.sources.processed_table import COMPARED_FEATURES, ProcessedTable
-from barflow.sources.versioned import BAR_PERIOD_SECONDS, VersionedTable
+from barflow.sources.versioned import VersionedTable
 from barflow.streaming.job import StreamJob
 
 DELIVERED_BARS = schema_of(schemas.BARS, batch_id=LONG)
@@ -64,7 +64,7 @@ class DecisionEntries(StreamJob):
             f"{out_dir}/pairs",
             ENTRY_PAIRS,
             key=("symbol", "decision_time"),
-            period=time_block(clocks.epoch_seconds("decision_time"), BAR_PERIOD_SECONDS),
+            time=clocks.epoch_seconds("decision_time"),
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
@@ -99,11 +99,13 @@ class GapFeatures(StreamJob):
 
 
 class QualityMonitor(StreamJob):
-    """Counts faults per series and day in Spark's state store, and publishes changed counters."""
+    """Counts faults per series and day, adding each batch's counts to the stored ones.
+
+    The stream itself keeps no state, so no day ever has to be closed to late rows.
+    """
 
     schema = schemas.RAW_BARS
     arrival_order = "ingest_seq"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str) -> None:
         super().__init__(spark, inbox, out_dir)
@@ -112,41 +114,41 @@ class QualityMonitor(StreamJob):
             f"{out_dir}/counters",
             DAILY_COUNTERS,
             key=(*SERIES, "date"),
-            period=F.coalesce(F.year("date"), F.lit(0)),
+            time=F.unix_date("date").cast("long") * market.DAY,
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def store(self, batch: DataFrame, version: int) -> None:
         held_to_hours = F.col("timeframe").isin(*market.SESSION_TIMEFRAMES)
-        outside = held_to_hours & ~clocks.in_window("time", market.OFFICIAL_SESSION)
-        counters = (
-            series_rows(stream)
-            .groupBy(*SERIES, clocks.market_date("time").alias("date"))
+        in_session = clocks.in_window("time", market.OFFICIAL_SESSION)
+        counted = {
+            "rows": F.lit(True),
+            "out_of_session_rows": held_to_hours & ~in_session,
+            "zero_volume_rows": prices.is_zero_or_null("real_volume"),
+            "high_low_anomalies": prices.high_below_low(),
+        }
+        ones = {name: F.when(holds, 1).otherwise(0) for name, holds in counted.items()}
+        date = clocks.market_date("time").alias("date")
+        added = series_rows(batch).select(*SERIES, date, *named(ones))
+        totals = (
+            added.unionByName(self.counters.read_near(added), allowMissingColumns=True)
+            .groupBy(*SERIES, "date")
             .agg(
-                F.count("*").alias("rows"),
-                F.count_if(outside).alias("out_of_session_rows"),
-                F.count_if(prices.is_zero_or_null("real_volume")).alias("zero_volume_rows"),
-                F.count_if(prices.high_below_low()).alias("high_low_anomalies"),
+                *[F.sum(name).alias(name) for name in counted], F.expr("any(alert IS NULL) AS new")
             )
         )
-        misfit = F.expr(f"100 * out_of_session_rows > {100 - market.MIN_SESSION_PCT} * rows")
-        silent = F.expr(f"100 * zero_volume_rows > {market.MAX_ZERO_VOLUME_PCT} * rows")
-        alert = (
-            F.when(F.expr("high_low_anomalies > 0") | misfit, "blocker")
-            .when(silent, "warning")
-            .otherwise("ok")
-        )
-        return counters.withColumn("alert", alert)
-
-    def store(self, batch: DataFrame, version: int) -> None:
-        if version < self.counters.next_version():
-            # Spark saves its counters only as it computes a batch, so a repeat must still run.
-            batch.write.format("noop").mode("overwrite").save()
-        self.counters.commit(version, batch)
+        self.counters.commit(version, totals.where("new").withColumn("alert", _alert()))
 
     def result(self) -> DataFrame:
         return self.counters.read()
 
 
+def _alert() -> Column:
+    misfit = F.expr(f"100 * out_of_session_rows > {100 - market.MIN_SESSION_PCT} * rows")
+    silent = F.expr(f"100 * zero_volume_rows > {market.MAX_ZERO_VOLUME_PCT} * rows")
+    broken = F.expr("high_low_anomalies > 0") | misfit
+    return F.when(broken, "blocker").when(silent, "warning").otherwise("ok")
+
+
 def _append_unseen(table: VersionedTable, version: int, bars: DataFrame) -> DataFrame:
     return table.commit(version, feed.unseen_bars(bars, table.read_near(bars)))
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from barflow.sources import storage
 
+# By default Spark skips a file stamped a week before the newest one, as a backfill may well be.
+_ANY_FILE_AGE = "100000d"
+
 
 class StreamJob(ABC):
     """Reads Parquet files arriving in ``inbox`` and keeps tables and progress under ``out_dir``.
@@ -21,7 +24,6 @@ class StreamJob(ABC):
 
     schema: ClassVar[StructType]
     arrival_order: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str) -> None:
         self.spark = spark
@@ -42,11 +44,10 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream with a trigger, such as ``processingTime="1 minute"``."""
-        files = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        files = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
         return (
-            self.transform(files.parquet(self.inbox))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.out_dir}/progress")
+            self.transform(files.schema(self.schema).parquet(self.inbox))
+            .writeStream.option("checkpointLocation", f"{self.out_dir}/progress")
             .foreachBatch(storage.scratch_scope()(self.store))
             .trigger(**trigger)
             .start()

@@ -25,7 +25,7 @@ class TickJob(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str) -> None:
         super().__init__(spark, inbox, out_dir)
-        self.ticks = VersionedTable(spark, f"{out_dir}/ticks", schemas.TICKS, period=_day_of("ts"))
+        self.ticks = VersionedTable(spark, f"{out_dir}/ticks", schemas.TICKS, **_by_day_of("ts"))
 
     def admit(self, batch: DataFrame, version: int) -> DataFrame:
         """Store the batch's unseen ticks and return them."""
@@ -70,15 +70,15 @@ class TradingSpells(TickJob):
             f"{out_dir}/spells",
             schema_of(SPELLS, absorbed=BOOLEAN),
             key=("symbol", "last_ts"),
-            period=_day_of("last_ts"),
+            **_by_day_of("last_ts"),
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
         added = self.admit(batch, version)
-        first_day = added.agg(F.min(_day_of("ts"))).first()[0]
-        if first_day is None:
-            return
-        reachable = self.spells.read_from(first_day - 1).where("NOT absorbed")
+        reach = F.min("ts") - F.expr(f"INTERVAL {MAX_PAUSE} SECONDS")
+        touched = materialize(added.groupBy("symbol").agg(reach.alias("reach")))
+        near = self.spells.read_near(touched.selectExpr("symbol", "reach AS last_ts"), onward=True)
+        reachable = lookup(near, touched, ["symbol"]).where("last_ts >= reach AND NOT absorbed")
         self.spells.commit(version, _spell_changes(reachable.select(*SPELLS.names), added))
 
     def result(self) -> DataFrame:
@@ -87,8 +87,8 @@ class TradingSpells(TickJob):
         return _by_start().with_previous(spells, "last_ts").select(*SPELLS.names, pause)
 
 
-def _day_of(clock: str) -> Column:
-    return clocks.day_number(clocks.epoch_seconds(clock))
+def _by_day_of(clock: str) -> dict[str, Column | int]:
+    return {"time": clocks.epoch_seconds(clock), "period_seconds": market.DAY}
 
 
 def _by_start(*tie_break: str) -> Timeline:

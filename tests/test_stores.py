@@ -62,6 +62,44 @@ def test_many_loads_are_folded_without_changing_the_rows(spark, tmp_path, monkey
     assert not any(f"{path}/" in file for path in table.expired_paths() for file in files)
 
 
+def rows_scanned(rows):
+    """How many rows Parquet hands over for a plain, filtered read."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def many_series(spark, partitions):
+    """Ten symbols with a bar every five minutes for 139 days, in no useful order."""
+    return spark.range(400_000, numPartitions=partitions).selectExpr(
+        "id AS ingest_seq",
+        "concat('S', id DIV 40000) AS symbol",
+        "'M5' AS timeframe",
+        "id * 7919 % 40000 * 300 AS time",
+        *[f"CAST(1 AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.VALUE_FIELDS],
+    )
+
+
+def test_a_one_bar_top_up_reads_only_around_its_symbol_and_day(spark, tmp_path, monkeypatch):
+    store = RawStore(spark, str(tmp_path))
+    store.seed(many_series(spark, 8))
+    known, new = (frame(spark, schemas.BARS, [bar("1970-02-01", symbol=s)]) for s in ("S3", "NEW"))
+    assert store.read_near(known).count() == 288
+    # The day may straddle two pages, and the two that the symbol shares with others span all days.
+    assert rows_scanned(store.read_near(known)) <= 4 * versioned.ROWS_PER_PAGE
+    assert rows_scanned(store.read_near(new)) == 0
+    monkeypatch.delattr(VersionedTable, "read")
+    for version in (1, 2):
+        feed = frame(spark, schemas.RATE_BATCHES, [batch(version, [rate(version)])])
+        assert values(store.top_up(version, feed), "ingest_seq") == [399_999 + version]
+
+
+def test_the_number_of_files_does_not_follow_the_input_partitions(spark, tmp_path):
+    RawStore(spark, str(tmp_path)).seed(many_series(spark, 64))
+    periods, shuffle_partitions = 2, 8
+    assert len(data_files(tmp_path)) < periods + shuffle_partitions
+
+
 def test_append_leaves_stored_rows_alone_and_admits_each_bar_once(spark, awkward_data, tmp_path):
     admitted = ingestion.append_new_bars(spark, awkward_data, tmp_path).count()
     assert ingestion.append_new_bars(spark, awkward_data, tmp_path).count() == 0

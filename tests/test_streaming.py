@@ -1,11 +1,14 @@
 """Streams under late rows, repeated rows, other cuts and stops."""
 
+import os
+import time
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barflow.market import DAY
 from barflow.plans import streams
 from barflow.plans.definitions import definition
 from barflow.streaming.bars import BarIngest, DecisionEntries, GapFeatures, QualityMonitor
@@ -21,9 +24,11 @@ def deliver(spark, tmp_path):
     inbox, numbers = tmp_path / "inbox", count()
     inbox.mkdir()
 
-    def run(job_type, *rows):
+    def run(job_type, *rows, age=0):
         if rows:
-            pq.write_table(arrow_table(job_type.schema, rows), inbox / f"{next(numbers)}.parquet")
+            path, stamp = inbox / f"{next(numbers)}.parquet", time.time() - age
+            pq.write_table(arrow_table(job_type.schema, rows), path)
+            os.utime(path, (stamp, stamp))
         job = job_type(spark, str(inbox), str(tmp_path / "out"))
         job.catch_up()
         return job.result()
@@ -52,6 +57,29 @@ def test_ingest_keeps_first_deliveries_and_backfills_across_stops(deliver):
     assert values(stored, "open", "batch_id") == [(1, 1), (2, 2)]
 
 
+def one_days_rows(job_type, number):
+    """A delivery that adds rows of its own to the job's table."""
+    day = f"2024-03-0{number}"
+    return {
+        "batch_id": [
+            batch(2 * number, [rate(f"{day} 10:00")], timeframe="M15"),
+            batch(2 * number + 1, [rate(f"{day} 10:15")]),
+        ],
+        "ingest_seq": [bar(f"{day} 10:00", ingest_seq=number)],
+        "seq": [tick(number, f"{day} 10:00")],
+    }[job_type.arrival_order]
+
+
+@pytest.mark.parametrize(
+    "job_type", [BarIngest, DecisionEntries, GapFeatures, QualityMonitor, LiveBars, TradingSpells]
+)
+def test_a_year_old_file_is_read_after_a_restart_and_no_state_is_kept(deliver, tmp_path, job_type):
+    per_delivery = deliver(job_type, *one_days_rows(job_type, 5)).count()
+    backfilled = deliver(job_type, *one_days_rows(job_type, 6), age=365 * DAY)
+    assert backfilled.count() == 2 * per_delivery > 0
+    assert not (tmp_path / "out/progress/state").exists()
+
+
 def test_entry_is_paired_whichever_side_arrives_first_and_improves_later(deliver):
     def pairs(*batches):
         return values(deliver(DecisionEntries, *batches), "signal_close", "entry_price")
