@@ -1,12 +1,12 @@
 """Out-of-sample metrics of probability forecasts, for all years in one pass."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.timeline import so_far
+from barflow.operators.timeline import Timeline
 
-# Forecasts closer than one in this many count as tied when the area under the curve is taken.
-SCORE_BINS = 10_000
+# A year's forecasts are ranked in this many ranges side by side, which changes no rank.
+_SCORE_BLOCKS = 10_000
 _SMALLEST_CHANCE = 1e-15
 
 
@@ -22,7 +22,7 @@ def squared_error(forecast: str, label: str) -> Column:
 
 
 def yearly_metrics(predictions: DataFrame, label: str) -> DataFrame:
-    """Per year: area under the ROC curve, and the losses of ``probability`` and ``base_rate``.
+    """Per year: exact area under the ROC curve, and losses of ``probability`` and ``base_rate``.
 
     The area is null in a year with only one outcome. A constant forecast would score 0.5.
     """
@@ -32,20 +32,20 @@ def yearly_metrics(predictions: DataFrame, label: str) -> DataFrame:
         "log_loss": log_loss("probability", label),
         "baseline_log_loss": log_loss("base_rate", label),
     }
-    bins = (
+    per_forecast = (
         predictions.where(F.isnotnull(label))
-        .groupBy("year", F.floor(F.col("probability") * SCORE_BINS).alias("bin"))
+        .groupBy("year", "probability")
         .agg(
             F.count_if(label).alias("positives"),
             F.count_if(~F.col(label)).alias("negatives"),
             *[F.sum(loss).alias(name) for name, loss in losses.items()],
         )
     )
-    upwards = so_far(Window.partitionBy("year").orderBy("bin"))
-    outranked = F.sum("negatives").over(upwards) - F.col("negatives") / 2
+    upwards = Timeline(["year"], ["probability"], F.floor(F.col("probability") * _SCORE_BLOCKS))
     rows = F.expr("sum(positives + negatives)")
     return (
-        bins.withColumn("pairs_won", F.col("positives") * outranked)
+        upwards.running_totals(per_forecast, negatives_so_far="negatives")
+        .withColumn("pairs_won", F.expr("positives * (negatives_so_far - negatives / 2)"))
         .groupBy("year")
         .agg(
             rows.alias("rows"),

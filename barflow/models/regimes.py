@@ -56,14 +56,15 @@ def opening_points(raw: DataFrame) -> DataFrame:
 def find_regimes(points: DataFrame, regimes: int = REGIMES) -> tuple[DataFrame, DataFrame]:
     """Each of the ``opening_points`` with its regime, and the regimes' centres.
 
-    Regimes are numbered by ascending move. The result does not depend on row order.
+    Regimes are numbered by ascending move. The result does not depend on row order. Raises
+    ``ValueError`` rather than return a split that has an empty regime or explains too little.
     """
     points = materialize(points)
     vectors = VectorAssembler(inputCols=list(COORDINATES), outputCol="features").transform(points)
     overall = points.agg(*_cluster_measures()).first()
     if overall.days:
         with repeatable_layout(vectors, ("symbol", "date"), overall.days) as laid_out:
-            fit = _best_fit(laid_out, regimes, overall)
+            fit = _good_fit(laid_out, regimes, overall)
         assigned, clusters = fit.model.transform(vectors), fit.clusters
     else:
         assigned, clusters = points.withColumn("cluster", F.lit(0)), []
@@ -86,16 +87,17 @@ def _cluster_measures() -> list[Column]:
     ]
 
 
-def _best_fit(vectors: DataFrame, regimes: int, overall: Row) -> _Fit:
+def _good_fit(vectors: DataFrame, regimes: int, overall: Row) -> _Fit:
     attainable = vectors.select(*COORDINATES).distinct().limit(regimes).count()
     settled = overall.variance**0.5 / 1000
     allowed = MAX_UNEXPLAINED * overall.days * overall.variance
-    fits = []
     for seed in SEEDS:
         means = KMeans(k=regimes, seed=seed, maxIter=300, tol=settled, predictionCol="cluster")
         model = means.fit(vectors)
         clusters = model.transform(vectors).groupBy("cluster").agg(*_cluster_measures())
-        fits.append(fit := _Fit(model, clusters.collect()))
+        fit = _Fit(model, clusters.collect())
         if len(fit.clusters) == attainable and fit.squared_distance <= allowed:
-            break
-    return min(fits, key=lambda each: (-len(each.clusters), each.squared_distance))
+            return fit
+    raise ValueError(
+        f"found no {attainable} regimes that leave at most {MAX_UNEXPLAINED:.0%} of the variance"
+    )

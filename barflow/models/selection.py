@@ -87,8 +87,9 @@ def direction_events(raw: DataFrame) -> DataFrame:
 def select_and_compare(events: DataFrame, out_dir: str) -> DataFrame:
     """Per year, the chosen model's trading result and metrics beside each rule's result.
 
-    A year whose training window is too short to slice has no model and is left out. Writes
-    ``models``, the ``choices`` with their training periods, ``predictions`` and ``comparison``.
+    Every year is listed. Where no model could be chosen it makes no trades, and its ``status`` is
+    ``no_history`` or ``short_history`` instead of ``fitted``. Writes ``models``, the ``choices``
+    with their training periods, ``predictions`` and ``comparison``.
     """
     spark, events = events.sparkSession, materialize(events, "year")
     folds = wf.plan_folds(events, LABEL)
@@ -98,7 +99,12 @@ def select_and_compare(events: DataFrame, out_dir: str) -> DataFrame:
     scored = wf.union_of_folds(events, [choice.predictions for choice in made])
     write_table(choices, f"{out_dir}/choices")
     predictions = write_table(scored.drop(*FEATURES), f"{out_dir}/predictions")
-    return write_table(_comparison(predictions, choices), f"{out_dir}/comparison")
+    fitted = F.col("year").isin([choice.record["year"] for choice in made])
+    had_history = F.col("year").isin([fold.year for fold in folds])
+    status = F.when(fitted, "fitted").when(had_history, "short_history").otherwise("no_history")
+    compared = _comparison(predictions, events.where(~fitted), choices)
+    explained = compared.withColumn("status", F.when(F.col("approach") == "model", status))
+    return write_table(explained, f"{out_dir}/comparison")
 
 
 def _choose(events: DataFrame, fold: wf.Fold, out_dir: str) -> _Choice | None:
@@ -143,14 +149,15 @@ def _mean_loss(model: PipelineModel, rows: DataFrame) -> float:
     return scored.agg(F.avg(log_loss("forecast", LABEL))).first()[0]
 
 
-def _comparison(predictions: DataFrame, choices: DataFrame) -> DataFrame:
+def _comparison(predictions: DataFrame, unscored: DataFrame, choices: DataFrame) -> DataFrame:
     expected_gain = F.expr("(2 * probability - 1) * move_in_ranges * range_unit")
     model_side = F.when(F.abs(expected_gain) > APPROVAL_COST_POINTS, sign(expected_gain))
     sides = {"model": F.coalesce(model_side, F.lit(0)), **studies.rule_sides()}
     each_approach = rows_of({"approach": name, "side": side} for name, side in sides.items())
     # There is one choice per year, so the broadcast is bounded by the calendar.
     results = (
-        predictions.join(F.broadcast(choices), "year")
+        predictions.unionByName(unscored, allowMissingColumns=True)
+        .join(F.broadcast(choices), "year", "left")
         .select("year", "move", each_approach)
         .groupBy("year", "approach")
         .agg(F.count("*").alias("decisions"), *studies.net_point_measures())

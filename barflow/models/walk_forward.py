@@ -12,7 +12,7 @@ from typing import TypeVar
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ Result = TypeVar("Result")
 
 ROWS_PER_TASK = 50_000
 MAX_TASKS = 4096
-CATEGORY_BUCKETS = 256
 PRIOR_ROWS = 10
 FOLDS = schema_of(
     year=INT, first_train_year=INT, last_train_year=INT, train_rows=LONG, base_rate=DOUBLE
@@ -163,15 +162,19 @@ def repeatable_layout(rows: DataFrame, key: Sequence[str], count: int) -> Iterat
 
 
 def _pipeline(task: Task, fold: Fold) -> Pipeline:
-    # Hashing needs no list of the categories, however many there are.
-    hashers = [
-        FeatureHasher(inputCols=[name], outputCol=f"hashed_{name}", numFeatures=CATEGORY_BUCKETS)
+    # Each category of the training window gets its own weight; one first seen later gets none.
+    encoders = [
+        encoder
         for name in task.categories
+        for encoder in (
+            StringIndexer(inputCol=name, outputCol=f"{name}_number", handleInvalid="keep"),
+            OneHotEncoder(inputCol=f"{name}_number", outputCol=f"{name}_flags"),
+        )
     ]
-    inputs = [*task.features, *[hasher.getOutputCol() for hasher in hashers]]
+    inputs = [*task.features, *[f"{name}_flags" for name in task.categories]]
     return Pipeline(
         stages=[
-            *hashers,
+            *encoders,
             VectorAssembler(inputCols=inputs, outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features"),
             LogisticRegression(family="binomial", regParam=fold.ridge),

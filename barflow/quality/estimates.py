@@ -1,17 +1,17 @@
 """Sketch-based measures, for a quick look at an archive that is too large to audit exactly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.clocks import hour_of_day, market_date
-from barflow.functions.columns import named, rows_of
+from barflow.functions.columns import rows_of
 from barflow.operators.bars import timed_rows
 from barflow.schemas import SERIES
 
 MEASURES = ("spread", "tick_volume", "real_volume")
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-# A KLL sketch of this size is within 0.35 percent of the true rank 99 times in 100.
-QUANTILE_SKETCH_SIZE = 800
+# The rank error of Spark's quantile summary never exceeds one in this many.
+QUANTILE_ACCURACY = 500
 # 2**14 registers give a standard error of 0.8 percent, so 5 percent is six of them away.
 SKETCH_BITS = 14
 
@@ -19,25 +19,25 @@ SKETCH_BITS = 14
 def hourly_quantiles(raw: DataFrame) -> DataFrame:
     """Quantiles of spread and volumes per market hour, within a rank error of one percent.
 
-    Rows with a null symbol cover all symbols; they come from merging the symbols' sketches. The
-    sketches draw at random, so estimates for large groups vary a little from run to run.
+    Rows with a null symbol cover all symbols. The bound is guaranteed, not merely likely.
     """
-    keys, size = (*SERIES, "hour", "measure"), QUANTILE_SKETCH_SIZE
-    per_measure = rows_of({"measure": name, "sketch": F.col(name)} for name in MEASURES)
-    quantiles = {
-        name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction))
-        for name, fraction in QUANTILES.items()
-    }
+    keys = (*SERIES, "hour")
+    fractions = list(QUANTILES.values())
+
+    def summary(measure: str) -> Column:
+        estimates = F.percentile_approx(measure, fractions, QUANTILE_ACCURACY)
+        return F.struct(F.count(measure).alias("n"), estimates.alias("estimates")).alias(measure)
+
+    per_measure = rows_of({"measure": name, "summary": F.col(name)} for name in MEASURES)
+    quantiles = [f"summary.estimates[{place}] AS {name}" for place, name in enumerate(QUANTILES)]
     return (
         timed_rows(raw)
-        .groupBy(*SERIES, hour_of_day("time").alias("hour"))
-        .agg(*[F.kll_sketch_agg_bigint(name, size).alias(name) for name in MEASURES])
-        .select(*SERIES, "hour", per_measure)
-        .groupingSets([keys, [name for name in keys if name != "symbol"]], *keys)
-        .agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
-        .withColumn("n", F.kll_sketch_get_n_bigint("sketch"))
-        .where("n > 0")
-        .select(*keys, "n", *named(quantiles))
+        .withColumn("hour", hour_of_day("time"))
+        .groupingSets([keys, keys[1:]], *keys)
+        .agg(*map(summary, MEASURES))
+        .select(*keys, per_measure)
+        .where("summary.n > 0")
+        .selectExpr(*keys, "measure", "summary.n", *quantiles)
     )
 
 

@@ -13,7 +13,7 @@ from barflow.models.metrics import yearly_metrics
 from barflow.plans import learning
 from barflow.plans.definitions import definition, with_shared_subqueries
 from barflow.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
-from tests.builders import clock, frame, seconds, values, write_tables
+from tests.builders import bar, clock, frame, loaded, seconds, values, write_tables
 from tests.compare import INPUT_TABLES, assert_same_rows, run_sql
 
 # Each model's labelled events in plain SQL, with the years in which they start and are known.
@@ -123,6 +123,50 @@ def test_metrics_equal_a_direct_calculation(spark):
     assert metrics.baseline_log_loss == pytest.approx(np.log(2))
 
 
+def test_the_area_under_the_curve_tells_the_closest_forecasts_apart(spark):
+    rows = [(2020, n >= 2, 0.5 + n * 1e-9, 0.5) for n in range(4)]
+    forecasts = spark.createDataFrame(rows, ["year", "won", "probability", "base_rate"])
+    assert yearly_metrics(forecasts, "won").first().auc == 1
+
+
+def test_no_two_categories_share_a_weight(spark, tmp_path):
+    rows = [
+        {"year": year, "outcome_year": year, "x": 0.0, "won": number % 2 == 0, "kind": str(number)}
+        for year, kinds in ((2020, 600), (2021, 601))
+        for number in range(kinds)
+    ]
+    events = frame(spark, schema_of(EVENTS, kind=STRING), rows)
+    task = walk_forward.Task("kinds", "won", ("x",), ("kind",))
+    chances = dict(
+        values(walk_forward.walk_forward(events, task, str(tmp_path)), "kind", "probability")
+    )
+    assert chances.pop("600") == pytest.approx(0.5, abs=0.01)
+    assert all((chance > 0.5) == (int(kind) % 2 == 0) for kind, chance in chances.items())
+
+
+def test_a_year_without_a_model_keeps_its_baselines_and_says_why(spark, tmp_path):
+    starts = [seconds(f"{year}-03-01 10:00") + 900 * n for year in (2022, 2023) for n in range(5)]
+    data = write_tables(tmp_path, raw_bars=loaded(*[bar(time, timeframe="M15") for time in starts]))
+    compared = learning.walk_forward_model_selection(spark, data)
+    shown = compared.where("approach IN ('always_long', 'model')")
+    assert values(shown, "year", "approach", "events", "net_total", "status") == [
+        (2022, "always_long", 1, -50, None),
+        (2022, "model", 0, None, "no_history"),
+        (2023, "always_long", 1, -50, None),
+        (2023, "model", 0, None, "short_history"),
+    ]
+
+
+def test_regimes_that_explain_too_little_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "MAX_UNEXPLAINED", 0.001)
+    monkeypatch.setattr(regimes, "SEEDS", range(2))
+    columns = (
+        "string(id) AS symbol", "DATE '2024-01-02' AS date", "1D AS range_pct", "id / 9 AS move_pct"
+    )
+    with pytest.raises(ValueError, match="found no 4 regimes"):
+        regimes.find_regimes(spark.range(20).selectExpr(*columns))
+
+
 @pytest.fixture(scope="module")
 def rewritten_future(sample_data, tmp_path_factory):
     """The sample market with every bar and exit after ``CUT`` changed."""
@@ -188,11 +232,11 @@ def test_selection_compares_like_with_like_and_ignores_the_judged_year(
 ):
     compared = learning.walk_forward_model_selection(spark, sample_data["medium"], tmp_path / "a")
     models = compared.where("approach = 'model'").collect()
-    assert all(row.candidate and row.features and 0 <= row.brier <= 1 for row in models)
+    fitted = [row for row in models if row.status == "fitted"]
+    assert fitted and all(row.candidate and row.features and 0 <= row.brier <= 1 for row in fitted)
     rules = f"""
         SELECT year, rule AS approach, sum(events)::BIGINT AS events, sum(net_total) AS net_total
-        FROM ({definition("rule_baselines")}) WHERE year IN {[row.year for row in models]}
-        GROUP BY ALL
+        FROM ({definition("rule_baselines")}) GROUP BY ALL
     """
     expected = run_sql(rules, sample_data["medium"])
     assert expected.num_rows > 0
