@@ -35,6 +35,17 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a large aggregate by the same key, in which Spark splits hot keys.
+
+    Adaptive execution splits an oversized partition only if both sides were shuffled just for the
+    join, and an aggregate arrives partitioned already. So it is dealt out anew first.
+    """
+    return rows.join(summary.hint("rebalance"), on, how)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

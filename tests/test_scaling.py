@@ -1,6 +1,7 @@
 """Properties that keep jobs parallel on large, skewed data."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from barflow.operators import joins
 from barflow.operators.gaps import preprocess
+from barflow.plans import examples
 from barflow.plans.audit import gap_extremes, timestamp_counts
 from barflow.plans.catalog import jobs
-from barflow.plans.ingestion import extract_bar_range
 from barflow.research import features
 from barflow.sources import storage
 from barflow.sources.outputs import write_series
@@ -54,7 +55,7 @@ def largest_share(rows, group):
 
 @pytest.mark.parametrize("name", JOBS_WITHOUT_OUTPUT)
 def test_no_pairs_no_python_and_no_window_over_everything(spark, sample_data, plan, name):
-    text = plan(jobs()[name](spark, sample_data["small"]))
+    text = plan(getattr(examples, name, jobs()[name])(spark, sample_data["small"]))
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", text)
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", text)
 
@@ -77,7 +78,7 @@ def test_one_series_is_written_by_all_tasks(one_long_series, tmp_path):
 
 
 def test_range_filters_reach_the_scan(spark, sample_data, plan):
-    text = plan(extract_bar_range(spark, sample_data["small"]), "formatted")
+    text = plan(examples.extract_bar_range(spark, sample_data["small"]), "formatted")
     pushed = re.search("PushedFilters: (.*)", text)[1]
     assert all(part in pushed for part in ("EqualTo(symbol", "EqualTo(timeframe", "OrEqual(time"))
 
@@ -102,6 +103,17 @@ def test_a_table_beyond_the_limit_is_not_broadcast_by_hint(spark, plan, monkeypa
         assert ("strategy=broadcast" in plan(joined, "extended")) == hinted
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
+    session = spark.newSession()
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(40_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, -1, id) AS key")
+    joined = joins.join_summary(rows, rows.groupBy("key").count(), "key")
+    sizes = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert max(sizes.values()) < 10_000
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
