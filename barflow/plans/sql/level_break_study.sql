@@ -16,7 +16,8 @@ WITH known AS (
             unnest([day_high, day_low, round(vwap, 4), previous_close]) AS level
         FROM known WHERE decision_time::TIME BETWEEN '10:00' AND '16:30'
     )
-    WHERE close > level AND last_close <= level OR close < level AND last_close >= level
+    WHERE close > level AND last_close <= level AND level_name != 'day_low'
+        OR close < level AND last_close >= level AND level_name != 'day_high'
 )
 SELECT b.symbol, level_name, side, count(*) AS events,
     count(*) FILTER (side * (later.close - level) > 0) AS accepted,

@@ -119,7 +119,8 @@ def level_breaks(raw: DataFrame) -> DataFrame:
     """Per symbol, level and side: how often a close through the level still held an hour later.
 
     The levels are the day's high, low and VWAP as they stood before the bar, and the previous
-    session's close. A decision breaks one if the day's previous close was not yet beyond it.
+    session's close. A decision breaks one if the day's previous close was not yet beyond it. The
+    high can only be broken upwards, and the low downwards.
     """
     today = sessions.session()
     levels = {
@@ -139,6 +140,7 @@ def level_breaks(raw: DataFrame) -> DataFrame:
         .select("symbol", "close", *outcomes, each_level)
         .withColumn("side", sign(F.expr("close - level")))
         .where("side != 0 AND side * (last_close - level) <= 0")
+        .where("side = CASE level_name WHEN 'day_high' THEN 1 WHEN 'day_low' THEN -1 ELSE side END")
         .groupBy("symbol", "level_name", "side")
         .agg(
             F.count("*").alias("events"),
