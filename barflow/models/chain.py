@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from barflow.models import state, tasks
 from barflow.models.walk_forward import walk_forward
-from barflow.operators.dedup import keep_last
+from barflow.operators.dedup import keep_first
 from barflow.operators.joins import lookup
 from barflow.research import decisions, sessions, studies
+from barflow.research.dataset import DECISION_KEY
 from barflow.research.trades import closed_trades
 from barflow.session import run_together
 from barflow.sources.storage import materialize
 
-DECISION_KEY = ["symbol", "decision_time"]
 SIGNAL_KEY = [*DECISION_KEY, "side"]
 EVEN_ODDS = 0.5
 
@@ -28,7 +28,8 @@ def decide(
 
     Every probability is out of sample. It is shown even where an earlier stage has already
     stopped the close, so that each filter's effect can be studied on its own. In a year for which
-    a model has no history the close stops there with ``no_model``.
+    a model has no history the close stops there with ``no_model``. A close that is both a breakout
+    and a pullback is taken as the breakout.
     """
     bars = materialize(state.market_state(studies.bars_with_pullbacks(raw)))
     breakouts, pullbacks = run_together(
@@ -54,7 +55,7 @@ def decide(
     chained = (
         lookup(decisions.decision_events(raw, calendar), catalogue, ["symbol"], "left")
         .join(_probabilities(gate, "quiet"), DECISION_KEY, "left")
-        .join(keep_last(setups, DECISION_KEY, "setup_probability", "setup"), DECISION_KEY, "left")
+        .join(keep_first(setups, DECISION_KEY, "setup"), DECISION_KEY, "left")
         .join(_probabilities(meta, "meta", "side"), SIGNAL_KEY, "left")
     )
     return chained.withColumn("stop", _first_stop()).selectExpr(

@@ -16,6 +16,7 @@ from barflow.plans import (
     preprocessing,
     refresh,
     releases,
+    research,
     streams,
     trade_review,
 )
@@ -32,6 +33,7 @@ _MODULES = (
     releases,
     feature_tables,
     event_studies,
+    research,
     trade_review,
     learning,
     streams,

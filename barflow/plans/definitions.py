@@ -1,7 +1,8 @@
 """Plain SQL definitions of the jobs' results, in DuckDB's dialect, over the input tables.
 
 They say what a job returns with no thought for scale, and the tests hold each job to its
-definition. A line ``-- uses: a, b`` pulls in the subqueries of those names from ``sql/shared``.
+definition. A line ``-- uses: a, b`` pulls in the subqueries of those names from ``sql/shared``, or
+else the definitions of those jobs.
 """
 
 import re
@@ -29,7 +30,8 @@ def with_shared_subqueries(query: str) -> str:
     def gather(text: str) -> None:
         for name in (name for line in _USES.findall(text) for name in line.split(", ")):
             if name not in shared:
-                body = (_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+                places = (_FOLDER / "shared" / f"{name}.sql", _FOLDER / f"{name}.sql")
+                body = next(file for file in places if file.is_file()).read_text(encoding="utf-8")
                 gather(body)
                 shared[name] = body
 

@@ -1,8 +1,13 @@
 """Review of logged paper trades: costs, drawdowns and conduct."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.research import conduct, risk, trades
+from barflow import market
+from barflow.research import conduct, fills, replay, risk, trades
+from barflow.sources.outputs import write_table
+from barflow.sources.storage import output_folder
 from barflow.sources.tables import Tables
 
 
@@ -37,14 +42,63 @@ def daily_limit_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.daily_limits(_closed_trades(spark, data_dir))
 
 
+def run_period_losses(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fixed: Decimal = market.APPROVAL.fixed,
+    slippage: int = market.APPROVAL.slippage,
+    forced_close_fee: Decimal = market.FORCED_CLOSE_FEE,
+) -> DataFrame:
+    """Report each run's weekly and monthly result and deepest loss, to size those stops."""
+    tables = Tables(spark, data_dir)
+    net = trades.net_result(market.CostScenario("chosen", fixed, slippage), forced_close_fee)
+    return trades.period_losses(tables.trade_log(), tables.instruments(), net)
+
+
+def held_through_halt(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find trades that stayed open through their run's kill switch or daily stop.
+
+    Writes them as ``held_trades``, and the ``blocked_runs``: one such trade is enough.
+    """
+    out_dir = output_folder(spark, out_dir, "halts")
+    found = conduct.held_through_halts(Tables(spark, data_dir).trade_log())
+    held = write_table(found, f"{out_dir}/held_trades")
+    runs = held.groupBy("run_id").count().withColumnRenamed("count", "held_trades")
+    write_table(runs, f"{out_dir}/blocked_runs")
+    return held
+
+
+def paper_backtest_agreement(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    minutes: int = replay.PATH_MINUTES,
+) -> DataFrame:
+    """Replay every logged trade on stored bars, and check that log and backtest agree.
+
+    Writes the ``replayed_trades`` and their ``agreement_by_run``.
+    """
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "agreement")
+    replayed = replay.agreement(tables.trade_log(), tables.raw_bars(), minutes)
+    compared = write_table(replayed, f"{out_dir}/replayed_trades")
+    write_table(replay.agreement_by_run(compared), f"{out_dir}/agreement_by_run")
+    return compared
+
+
+def fill_slippage_audit(
+    spark: SparkSession, data_dir: str, *, max_tick_age: int = fills.MAX_TICK_AGE
+) -> DataFrame:
+    """Measure logged fills against the market's last trade, to test the assumed slippage."""
+    tables = Tables(spark, data_dir)
+    return fills.slippage_by_hour(tables.trade_log(), tables.ticks(), max_tick_age)
+
+
 def run_promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which runs may move on: those without an operating failure that made money."""
-    return risk.promotion(
-        Tables(spark, data_dir).trade_log(),
-        _closed_trades(spark, data_dir),
-        trade_rule_violations(spark, data_dir),
-        missed_exit_audit(spark, data_dir),
-    )
+    """Decide which runs may move on: those fully checked, free of failures and profitable."""
+    tables = Tables(spark, data_dir)
+    return risk.promotion(tables.trade_log(), tables.instruments(), tables.raw_bars())
 
 
 def _closed_trades(spark: SparkSession, data_dir: str) -> DataFrame:

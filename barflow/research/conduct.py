@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from barflow import market
 from barflow.functions import clocks
-from barflow.functions.columns import rows_of
-from barflow.operators.bars import sound_bars
+from barflow.functions.columns import ColumnOrName, rows_of
+from barflow.operators.bars import sound_bars, timed_rows
 from barflow.operators.joins import lookup, salted_join
-from barflow.operators.timeline import MAX, before
+from barflow.operators.timeline import LAST_KNOWN, MAX, SUM, Timeline, before, so_far, time_block
+from barflow.quality.release import series_spans
 from barflow.research.trades import trade_timeline, unique_trades
 from barflow.sources.storage import materialize
 
 HALT_REASONS = ("daily_stop", "kill_switch")
 # Failing to get out of the market is an operating failure rather than a bad trade.
 CRITICAL_RULES = ("past_flat_deadline", "overnight", "never_closed", "forced_close")
+_HOUR_KEY = ("symbol", "hour")
 
 
 def rule_violations(trade_log: DataFrame) -> DataFrame:
@@ -41,29 +43,99 @@ def rule_violations(trade_log: DataFrame) -> DataFrame:
     return checked.select("trade_id", "run_id", each_rule).where("broken").drop("broken")
 
 
-def missed_exits(trade_log: DataFrame, raw: DataFrame) -> DataFrame:
-    """Trades that stayed open through a whole M5 bar that reached their stop or target.
+def held_through_halts(trade_log: DataFrame) -> DataFrame:
+    """The trades that were open, strictly, at an instant when another trade halted their run.
 
-    A trade meets one array of bars for each hour that it was open, never single bars.
+    A run's entries, halts and exits are swept once, latest first, counting the halts passed. A
+    trade's halts are then a difference of two counts, and trades are never paired with halts.
     """
-    hours = (
-        sound_bars(raw, [market.EXECUTION_TIMEFRAME])
-        .groupBy("symbol", _hour_number("time").alias("hour"))
-        .agg(F.collect_list(F.struct("time", "high", "low")).alias("bars"))
+    trade_id, halts = F.col("trade_id"), F.col("exit_reason").isin(*HALT_REASONS)
+    # At one instant, an entry is swept before the halts and an exit after them.
+    entry, halt, exit_ = range(3)
+    moments = rows_of(
+        [
+            {"step": entry, "at": F.col("entry_time")},
+            {"step": halt, "at": F.when(halts, F.col("exit_time"))},
+            {"step": exit_, "at": F.col("exit_time")},
+        ]
+    )
+    step, reasons = F.col("step"), F.lit(list(HALT_REASONS))
+    of_halt = {
+        "halt_trade_id": trade_id,
+        "halt_time": F.col("at"),
+        "halt_reason": F.array_position(reasons, F.col("exit_reason")).cast("int"),
+    }
+    events = (
+        unique_trades(trade_log)
+        .select("run_id", "trade_id", "exit_time", "exit_reason", moments)
+        .where("at IS NOT NULL")
+        .withColumns({name: F.when(step == halt, value) for name, value in of_halt.items()})
+        .withColumns({"back": -clocks.epoch_micros("at"), "id_back": F.bitwise_not(trade_id)})
+        .withColumn("passed", (step == halt).cast("long"))
+        .drop("at", "exit_reason")
+    )
+    block = time_block("back", market.HOUR * clocks.MICROS)
+    swept = Timeline(["run_id"], ["back", "step", "id_back"], block).scan(
+        events,
+        lambda window: {
+            "passed": F.sum("passed").over(so_far(window)),
+            **{name: F.last(name, ignorenulls=True).over(so_far(window)) for name in of_halt},
+        },
+        {"passed": SUM, **dict.fromkeys(of_halt, LAST_KNOWN)},
     )
-    reached = F.expr(
-        "filter(bars, bar -> bar.time >= first_start AND bar.time <= last_start"
-        " AND (bar.low <= lower OR bar.high >= upper))"
+    held = (
+        swept.where(step != halt)
+        .groupBy("trade_id", "run_id", "exit_time")
+        .agg(
+            F.sum(F.col("passed") * F.when(step == entry, 1).otherwise(-1)).alias("halts"),
+            *[F.min_by(name, "step").alias(name) for name in of_halt],
+        )
+        .where("halts > 0")
+    )
+    return held.withColumns(
+        {
+            "halt_reason": F.element_at(reasons, F.col("halt_reason")),
+            "seconds_late": clocks.seconds_between("halt_time", "exit_time"),
+        }
+    ).drop("exit_time")
+
+
+def bars_held(trade_log: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per closed trade that lasted a whole M5 bar: what the stored bars say about that time.
+
+    ``bars_due`` fit into it on the five-minute grid, and ``bars_seen`` sound ones are stored.
+    ``time`` is the first that reached its stop or target, and ``stopped`` says which. A trade meets
+    one array of bars for each hour that it was open within its symbol's history.
+    """
+    bars = sound_bars(raw, [market.EXECUTION_TIMEFRAME])
+    hours = bars.groupBy("symbol", _hour_number("time").alias("hour")).agg(
+        F.collect_list(F.struct("time", "high", "low")).alias("bars")
     )
+    history = materialize(series_spans(timed_rows(raw, [market.EXECUTION_TIMEFRAME])))
+    spans = lookup(_spans(trade_log), history, ["symbol"], "left")
+    first, last = F.greatest("first_start", "first_time"), F.least("last_start", "last_time")
+    overlap = F.isnotnull("first_time") & (first <= last)
+    open_hours = F.when(overlap, F.sequence(_hour_number(first), _hour_number(last)))
+    within = F.expr("filter(bars, bar -> bar.time >= first_start AND bar.time <= last_start)")
+    reached = F.expr("filter(bars, bar -> bar.low <= lower OR bar.high >= upper)")
     stopped = F.expr("if(side = 1, bar.low <= lower, bar.high >= upper)")
-    triggers = (
-        salted_join(_open_hours(trade_log), hours, ["symbol", "hour"])
+    return (
+        salted_join(spans.withColumn("hour", F.explode_outer(open_hours)), hours, _HOUR_KEY, "left")
+        .withColumn("bars", within)
         .withColumn("bar", F.array_min(reached))
-        .groupBy("trade_id", "run_id", "exit_time")
-        .agg(F.min("bar.time").alias("time"), F.min_by(stopped, "bar.time").alias("stopped"))
-        .where("time IS NOT NULL")
+        .groupBy("trade_id", "run_id", "exit_time", "bars_due")
+        .agg(
+            F.zeroifnull(F.sum(F.array_size("bars"))).alias("bars_seen"),
+            F.min("bar.time").alias("time"),
+            F.min_by(stopped, "bar.time").alias("stopped"),
+        )
     )
+
+
+def missed_exits(trade_log: DataFrame, raw: DataFrame) -> DataFrame:
+    """Trades that stayed open through a whole M5 bar that reached their stop or target."""
     bar_end = clocks.market_clock(F.col("time") + market.EXECUTION_BAR)
+    triggers = bars_held(trade_log, raw).where("time IS NOT NULL")
     return triggers.select(
         "trade_id",
         "run_id",
@@ -104,24 +176,26 @@ def _halts(trade_log: DataFrame) -> DataFrame:
     )
 
 
-def _hour_number(time: str) -> Column:
+def _hour_number(time: ColumnOrName) -> Column:
     return clocks.interval_number(time, market.HOUR)
 
 
-def _open_hours(trade_log: DataFrame) -> DataFrame:
-    """One row per trade and hour, with its price levels and the bar starts that it spans."""
-    entered = clocks.epoch_seconds("entry_time")
-    mid_second = clocks.market_clock(entered) < F.col("entry_time")
+def _spans(trade_log: DataFrame) -> DataFrame:
+    """Each trade with its price levels, and the starts of the bars that it lasts through."""
     spans = trade_log.select(
         "trade_id",
         "run_id",
         "symbol",
         "side",
         "exit_time",
-        (entered + mid_second.cast("long")).alias("first_start"),
+        clocks.next_whole_second("entry_time").alias("first_start"),
         (clocks.epoch_seconds("exit_time") - market.EXECUTION_BAR).alias("last_start"),
         F.expr("double(if(side = 1, stop_price, target_price)) AS lower"),
         F.expr("double(if(side = 1, target_price, stop_price)) AS upper"),
     )
-    hours = F.sequence(_hour_number("first_start"), _hour_number("last_start"))
-    return spans.where("first_start <= last_start").distinct().withColumn("hour", F.explode(hours))
+    last_bar, bar_before = (
+        clocks.interval_number(start, market.EXECUTION_BAR)
+        for start in (F.col("last_start"), F.col("first_start") - 1)
+    )
+    lasting = spans.where("first_start <= last_start").distinct()
+    return lasting.withColumn("bars_due", last_bar - bar_before)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import named, rows_of, sum_where
 from barflow.operators.joins import lookup
-from barflow.research.trades import drawdowns, net_result, trade_timeline, with_realised
+from barflow.research import conduct
+from barflow.research.trades import (
+    closed_trades,
+    drawdowns,
+    net_result,
+    trade_timeline,
+    with_realised,
+)
 from barflow.schemas import MONEY
 from barflow.sources.storage import materialize
 
@@ -25,7 +32,8 @@ def daily_limits(trades: DataFrame) -> DataFrame:
         f"daily_stop_{stop}": F.min(F.when(F.col("realised") <= -stop, F.col("exit_time")))
         for stop in DAILY_STOPS
     }
-    losing = with_realised(trades, "entry_time").where(F.col("realised") <= -min(DAILY_STOPS))
+    realised = with_realised(trades, "entry_time", net_result())
+    losing = realised.where(F.col("realised") <= -min(DAILY_STOPS))
     stops = materialize(losing.groupBy(*run_day).agg(*named(stopped_at)))
     limits = {
         "none": F.lit(True),
@@ -53,21 +61,36 @@ def daily_limits(trades: DataFrame) -> DataFrame:
     )
 
 
-def promotion(
-    trade_log: DataFrame, closed: DataFrame, violations: DataFrame, missed_exits: DataFrame
-) -> DataFrame:
+def promotion(trade_log: DataFrame, instruments: DataFrame, raw: DataFrame) -> DataFrame:
     """Per run, whether it may move on towards real money.
 
-    One critical violation or missed exit blocks a run whatever it earned. Otherwise it has to be
-    profitable at approval costs.
+    One critical violation, missed exit or position held through a halt blocks a run whatever it
+    earned. A run is ``unverified`` if a trade cannot be priced, or lasted through an M5 bar that
+    is not stored or not sound. Otherwise it has to be profitable at approval costs.
     """
     results = (
-        drawdowns(closed)
+        drawdowns(closed_trades(trade_log, instruments))
         .groupBy("run_id")
-        .agg(F.sum("net_pnl").cast(MONEY).alias("net_pnl"), F.max("drawdown").alias("max_drawdown"))
+        .agg(
+            F.sum("trades").alias("priced"),
+            F.sum("net_pnl").cast(MONEY).alias("net_pnl"),
+            F.max("drawdown").alias("max_drawdown"),
+        )
+    )
+    checks = (
+        conduct.bars_held(trade_log, raw)
+        .groupBy("run_id")
+        .agg(
+            F.count("time").alias("missed_exits"),
+            F.expr("count_if(bars_seen < bars_due) AS unchecked_trades"),
+        )
     )
     verdict = (
-        F.when(F.expr("critical_violations + missed_exits > 0"), "operating_failure")
+        F.when(
+            F.expr("critical_violations + missed_exits + held_through_halt > 0"),
+            "operating_failure",
+        )
+        .when(F.expr("unchecked_trades + unpriced_trades > 0"), "unverified")
         .when(F.col("net_pnl") > 0, "promotable")
         .otherwise("unprofitable")
     )
@@ -75,11 +98,16 @@ def promotion(
     def count_per_run(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("run_id").agg(F.count("*").alias(name))
 
+    critical = conduct.rule_violations(trade_log).where("critical")
+    held = conduct.held_through_halts(trade_log)
     return (
         count_per_run(trade_log.select("run_id", "trade_id").distinct(), "trades")
-        .join(count_per_run(violations.where("critical"), "critical_violations"), "run_id", "left")
-        .join(count_per_run(missed_exits, "missed_exits"), "run_id", "left")
+        .join(count_per_run(critical, "critical_violations"), "run_id", "left")
+        .join(count_per_run(held, "held_through_halt"), "run_id", "left")
+        .join(checks, "run_id", "left")
         .fillna(0)
         .join(results, "run_id", "left")
+        .withColumn("priced", F.col("trades") - F.zeroifnull("priced"))
+        .withColumnRenamed("priced", "unpriced_trades")
         .withColumn("verdict", verdict)
     )

@@ -1,6 +1,7 @@
 """Costs, results and drawdowns of logged trades. Money is exact decimal, never rounded."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from barflow import market
 from barflow.functions.clocks import epoch_seconds
 from barflow.functions.columns import rows_of
 from barflow.operators.joins import lookup
-from barflow.operators.timeline import Timeline, so_far, time_block
+from barflow.operators.timeline import Timeline, before, so_far, time_block
 from barflow.schemas import MONEY
 
 # Break-even distances are rounded up to this many points, the usual tick.
@@ -28,10 +29,12 @@ def closed_trades(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
     return lookup(closed, instruments.select("symbol", "point_value"), ["symbol"])
 
 
-def net_result(scenario: market.CostScenario = market.APPROVAL) -> Column:
+def net_result(
+    scenario: market.CostScenario = market.APPROVAL, forced_fee: Decimal = market.FORCED_CLOSE_FEE
+) -> Column:
     """A closed trade's money after the scenario's costs and the fee for a forced close."""
     points = F.expr("side * (exit_price - entry_price)") - 2 * scenario.slippage
-    fee = F.when(F.col("exit_reason") == "forced", market.FORCED_CLOSE_FEE).otherwise(0)
+    fee = F.when(F.col("exit_reason") == "forced", forced_fee).otherwise(0)
     per_contract = (points * F.col("point_value") - scenario.fixed - fee).cast(MONEY)
     return (per_contract * F.col("contracts")).cast(MONEY)
 
@@ -45,9 +48,9 @@ def trade_timeline(keys: Sequence[str], clock: str) -> Timeline:
     return Timeline(keys, (clock, "trade_id"), block)
 
 
-def with_realised(trades: DataFrame, dated_by: str) -> DataFrame:
+def with_realised(trades: DataFrame, dated_by: str, net: Column) -> DataFrame:
     """Add a trade's ``date``, its ``net``, and its run's ``realised`` total that date by exit."""
-    dated = trades.withColumns({"date": F.col(dated_by).cast("date"), "net": net_result()})
+    dated = trades.withColumns({"date": F.col(dated_by).cast("date"), "net": net})
     by_exit = trade_timeline(("run_id", "date"), "exit_time")
     return by_exit.running_totals(dated, realised="net").drop("block")
 
@@ -97,7 +100,7 @@ def cost_approval(trades: DataFrame) -> DataFrame:
 def drawdowns(trades: DataFrame) -> DataFrame:
     """Per run and exit date: net result, worst intraday total, equity and drawdown."""
     days = (
-        with_realised(trades, "exit_time")
+        with_realised(trades, "exit_time", net_result())
         .groupBy("run_id", "date")
         .agg(
             F.count("*").alias("trades"),
@@ -112,3 +115,38 @@ def drawdowns(trades: DataFrame) -> DataFrame:
     return days.withColumn("equity", equity.cast(MONEY)).withColumn(
         "drawdown", (peak - F.col("equity")).cast(MONEY)
     )
+
+
+def period_losses(trade_log: DataFrame, instruments: DataFrame, net: Column) -> DataFrame:
+    """Per run and week or month of exit: its ``net`` result, worst day and lowest running total.
+
+    Weeks start on Monday. A trade without an exit price or a listed symbol is ``unpriced`` and
+    counts as 0.
+    """
+    exited = unique_trades(trade_log).where("exit_time IS NOT NULL")
+    trades = lookup(exited, instruments.select("symbol", "point_value"), ["symbol"], "left")
+    starts = {"week": F.expr("date - weekday(date)"), "month": F.trunc("date", "month")}
+    days = (
+        with_realised(trades.withColumn("unpriced", net.isNull()), "exit_time", F.zeroifnull(net))
+        .groupBy("run_id", "date")
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_if("unpriced").alias("unpriced"),
+            F.sum("net").cast(MONEY).alias("net"),
+            F.min("realised").cast(MONEY).alias("low"),
+        )
+        .select("*", rows_of({"period": name, "period_start": day} for name, day in starts.items()))
+    )
+    keys = ("run_id", "period", "period_start")
+    carried = F.sum("net").over(before(Window.partitionBy(*keys).orderBy("date"))).cast(MONEY)
+    return (
+        days.withColumn("low", F.zeroifnull(carried) + F.col("low"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("trades").alias("trades"),
+            F.sum("unpriced").alias("unpriced"),
+            F.sum("net").cast(MONEY).alias("net_pnl"),
+            F.min("net").alias("worst_day"),
+            F.least(F.min("low"), F.lit(0)).cast(MONEY).alias("period_low"),
+        )
+    )

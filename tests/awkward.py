@@ -37,7 +37,11 @@ ODD_NUMBERS = (" 5 ", "+5", "5e0", "5.", ".5", "0.5", "12.9", "1E2")
 
 def write_awkward_market(folder: Path, seed: int) -> str:
     """Write all input tables and return their folder."""
-    return write_tables(folder, **_Market(seed).tables())
+    market = _Market(seed)
+    tables = market.tables()
+    approved = enumerate(market.approved_bars(), len(tables["raw_bars"]) + 1)
+    tables["raw_bars"] += [{"ingest_seq": number, **row} for number, row in approved]
+    return write_tables(folder, **tables)
 
 
 def _clock(time: float) -> datetime:
@@ -108,6 +112,16 @@ class _Market(random.Random):
         rows += [{"symbol": "MINUTES", "timeframe": "M1", **self.rate(at(10))}]
         return loaded(*self.repeated(rows))
 
+    def approved_bars(self) -> list:
+        """More bars for the clean symbol, with every fault that does not get a symbol blocked."""
+        return [
+            {"symbol": CLEAN, "timeframe": timeframe, **rate}
+            for timeframe in ("H1", "M15", "M5")
+            for rate in map(self.rate, self.times(timeframe, len(DAYS)))
+            if at(9) <= (rate["time"] or 0) % DAY <= at(18, 25)
+            and not (rate["high"] or 0) < (rate["low"] or 0)
+        ]
+
     def batch(self, number: int) -> dict:
         timeframe = self.choice([*TIMEFRAME_MINUTES, "M15", "M5", "M5 "])
         rates = [self.sometimes(self.rate(time), None) for time in self.times(timeframe, 1)]

@@ -7,6 +7,7 @@ import pytest
 
 from barflow.session import build_session
 from tests.awkward import write_awkward_market
+from tests.builders import loaded, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -40,3 +41,14 @@ def sample_data():
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_awkward_market(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture
+def run_job(spark, tmp_path):
+    """Run a job on some raw bars and further input tables, with its keyword ``options``."""
+
+    def run(job, *bars, options=None, **tables):
+        data = write_tables(tmp_path / "data", raw_bars=loaded(*bars), **tables)
+        return job(spark, data, **options or {})
+
+    return run
