@@ -63,8 +63,8 @@ def spans_a_cut(strings: list[str]) -> bool:
 def _word_ends(data: np.ndarray) -> np.ndarray:
     places = np.flatnonzero(_SEPARATOR_OR_PUNCTUATION[data])
     last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
-    after_visible = (last > 0x20) & ~_LEADS_SHORT_SPACE[second_last] & ~_LEADS_LONG_SPACE[third_last]
-    return places[_LETTER[last] | (after_visible & _SEPARATOR[data[places]])]
+    maybe_space = (last <= 0x20) | _LEADS_SHORT_SPACE[second_last] | _LEADS_LONG_SPACE[third_last]
+    return places[_LETTER[last] | (~maybe_space & _SEPARATOR[data[places]])]
 
 
 class Memo(Generic[Value]):
@@ -84,5 +84,6 @@ class Memo(Generic[Value]):
         missing = [chunks[place] for place in places]
         for place, chunk, value in zip(places, missing, self._compute(missing), strict=True):
             values[place] = self._known[chunk] = value
-        self._size += _BYTES_PER_ENTRY * len(missing) + _BYTES_PER_CHARACTER * sum(map(len, missing))
+        self._size += _BYTES_PER_ENTRY * len(missing)
+        self._size += _BYTES_PER_CHARACTER * sum(map(len, missing))
         return values

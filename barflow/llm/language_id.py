@@ -98,7 +98,7 @@ def identify(
     so null and repeated keys pass through. Other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    # The texts of a batch advance word by word together, which is quickest if they are equally long.
+    # The texts of a batch advance word by word together, which is quickest at equal lengths.
     by_length = docs.sortWithinPartitions(F.octet_length("text"))
 
     def label(texts: pa.Array) -> list[pa.Array]:

@@ -111,7 +111,8 @@ def _places(points: DataFrame, curves: Curves, dimension: int, n_points: int) ->
     def add_keys(batches: Batches) -> Batches:
         for batch in batches:
             is_query = batch["is_query"].to_numpy(zero_copy_only=False)
-            for curve, keys in enumerate(curves.keys(_matrix(batch["vector"], dimension), is_query)):
+            vectors = _matrix(batch["vector"], dimension)
+            for curve, keys in enumerate(curves.keys(vectors, is_query)):
                 columns = [np.full(len(batch), curve), keys, batch["id"], batch["is_query"]]
                 yield pa.record_batch(columns, names=["curve", "key", "id", "is_query"])
 

@@ -54,8 +54,8 @@ _PREFIXED = pa.schema([*_DOCUMENT, ("n_private", pa.int64()), ("prefix", pa.list
 def with_prefixes(keyed: DataFrame, width: int, percent: int) -> DataFrame:
     """For rows of ``doc_id``, ``text_key`` and ``text``: the first two, and the prefix.
 
-    Of a row's ``n_shingles``, the first ``n_private`` occur in no other text. ``prefix`` is the rest
-    of its prefix, as ascending ranks. Of rows with equal texts, at least one carries it.
+    Of a row's ``n_shingles``, the first ``n_private`` occur in no other text. ``prefix`` is the
+    rest of its prefix, as ascending ranks. Of rows with equal texts, at least one carries it.
     """
     (n_bytes,) = keyed.agg(F.sum(F.octet_length("text"))).first()
     wanted = max((n_bytes or 0) // TEXT_BYTES_PER_BUCKET, 4 * shuffle_width(keyed.sparkSession))
@@ -99,7 +99,9 @@ def _questions(
     yield pa.record_batch([buckets, np.full_like(buckets, batch_id), *packed, no_roster], _MESSAGE)
 
     sizes = np.repeat(np.diff(sets.bounds), np.diff(copies))
-    documents = pa.StructArray.from_arrays([rows["doc_id"], rows["text_key"], sizes], _DOCUMENT.names)
+    documents = pa.StructArray.from_arrays(
+        [rows["doc_id"], rows["text_key"], sizes], _DOCUMENT.names
+    )
     roster = pa.ListArray.from_arrays([0, len(rows)], documents)
     repeated = np.repeat(uses > 1, uses)
     packed = [[tokens[repeated].tobytes()], [holders[repeated].tobytes()]]

@@ -103,7 +103,9 @@ def scan(
 def redacted(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Column:
     """The text with one placeholder for each stretch of secrets that overlap or touch."""
     ordered = F.sort_array(
-        F.transform(secrets, lambda s: F.struct(s["secret_start"].alias("start"), s["end"].alias("end")))
+        F.transform(
+            secrets, lambda s: F.struct(s["secret_start"].alias("start"), s["end"].alias("end"))
+        )
     )
 
     def rewrite(known: Column) -> Column:
@@ -139,7 +141,9 @@ def _matches(text: Column, number: int, rule: SecretRule) -> Column:
 
     def span(match: Column) -> Column:
         end = match["end"]
-        return F.struct(end - match["size"], F.lit(number), end, F.lit(rule.kind), end - match["secret"])
+        return F.struct(
+            end - match["size"], F.lit(number), end, F.lit(rule.kind), end - match["secret"]
+        )
 
     def locate(sizes: Column) -> Column:
         gaps = F.slice(lengths(F.split(text, rule.pattern)), 1, F.size(sizes))

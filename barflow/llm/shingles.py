@@ -28,7 +28,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
-        """Lower-case A-Z and split at ASCII white space. Fewer than ``width`` words are one shingle."""
+        """Lower-case A-Z and split at ASCII white space. A text of few words is one shingle."""
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         is_word = pc.not_equal(split.flatten(), "")
         words = split.flatten().filter(is_word).dictionary_encode()

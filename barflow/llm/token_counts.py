@@ -64,7 +64,9 @@ class UnigramCounter:
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        normal = [self._model.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
+        normal = [
+            self._model.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()
+        ]
         words = chunks.cut(pa.array(normal, pa.string()), self._word_by_word)
         counts = np.array(self._memo(words.distinct), np.int64)
         totals = np.diff(buffers.bounds_of(counts[words.indices])[words.bounds])

@@ -127,7 +127,9 @@ class Shard:
             unfinished.append(batch["input_ids"].flatten().to_numpy()[:n_tokens])
             if len(ends):
                 ids, bounds = np.concatenate(unfinished, dtype=ID_TYPE), np.append(0, ends)
-                columns = [batch["doc_ids"].flatten(), start + bounds[:-1], buffers.split(ids, bounds)]
+                columns = [
+                    batch["doc_ids"].flatten(), start + bounds[:-1], buffers.split(ids, bounds)
+                ]
                 yield pa.record_batch(columns, names=["doc_id", "start", "ids"])
                 start, unfinished = start + ends[-1], [ids[ends[-1] :]]
 

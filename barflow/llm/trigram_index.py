@@ -32,7 +32,9 @@ def build_postings(docs: DataFrame, only: Collection[str] | None = None) -> Data
     return (
         docs.where(doc_id.isNotNull())
         .select("doc_id", F.explode(F.array_distinct(found)).alias("trigram"))
-        .groupBy(F.lower("trigram").alias("trigram"), F.shiftright(doc_id, _BLOCK_BITS).alias("block"))
+        .groupBy(
+            F.lower("trigram").alias("trigram"), F.shiftright(doc_id, _BLOCK_BITS).alias("block")
+        )
         .agg(F.bit_or(member).alias("members"))
     )
 
@@ -44,7 +46,8 @@ def search(postings: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     """
     trigrams = sorted(set().union(*(query.trigrams for query in queries.values())))
     lists = F.map_from_entries(F.collect_list(F.struct("trigram", "members")))
-    blocks = postings.where(F.col("trigram").isin(trigrams)).groupBy("block").agg(lists.alias("lists"))
+    asked_for = postings.where(F.col("trigram").isin(trigrams))
+    blocks = asked_for.groupBy("block").agg(lists.alias("lists"))
     answers = [
         F.struct(F.lit(name).alias("name"), _members(query).alias("members"))
         for name, query in queries.items()

@@ -128,7 +128,9 @@ def judge(
     learnt = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     return (
         _described(_parsed(pages), model.suffixes, model.block_rate)
-        .withColumns({"rule": ruling[0], "block_score": model.trees.probability(F.col("_features"))})
+        .withColumns(
+            {"rule": ruling[0], "block_score": model.trees.probability(F.col("_features"))}
+        )
         .withColumn("verdict", F.coalesce(ruling[1], learnt))
         .drop("_features")
     )
@@ -162,5 +164,7 @@ def _count(text: Column, pattern: str) -> Column:
 def _entropy(text: Column) -> Column:
     """Bits per character, given how often each character occurs in the text."""
     characters = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)."), 0))
-    shares = F.transform(characters, lambda one: 1 - F.length(F.replace(text, one)) / F.length(text))
+    shares = F.transform(
+        characters, lambda one: 1 - F.length(F.replace(text, one)) / F.length(text)
+    )
     return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))

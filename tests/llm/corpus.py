@@ -34,7 +34,9 @@ CLASHING_COLUMNS = (
 
 def odd_documents() -> list[Document]:
     """The odd texts, with a repeated row, an id that has two texts, and a row without an id."""
-    return [*enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), (4, "other"), (None, "no id"), (-7, "below 0")]
+    return [
+        *enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), (4, "other"), (None, "no id"), (-7, "below 0")
+    ]
 
 
 def table(spark: SparkSession, documents: Sequence[Document], partitions: int = 3) -> DataFrame:

@@ -47,7 +47,9 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, library_ids
     texts = [clean, leaky.replace("made-up-here", "[SECRET]")]
     assert bag(docs.select("text", "n_chars")) == bag((text, len(text)) for text in texts)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").sort("doc_id", "start").collect()
-    assert b"".join(piece.ids for piece in pieces) == b"".join(packed([*library_ids(t), 1]) for t in texts)
+    assert b"".join(piece.ids for piece in pieces) == b"".join(
+        packed([*library_ids(t), 1]) for t in texts
+    )
 
 
 def test_without_labels_the_language_stage_keeps_what_has_letters(spark):

@@ -19,7 +19,9 @@ def shingles(text, width=5):
 
 def plain_links(sets, percent=75):
     for (one, left), (other, right) in combinations(enumerate(sets), 2):
-        if left and right and 100 * min(len(left), len(right)) >= percent * max(len(left), len(right)):
+        if left and right and 100 * min(len(left), len(right)) >= percent * max(
+            len(left), len(right)
+        ):
             overlap = len(left & right)
             if 100 * overlap >= percent * (union := len(left) + len(right) - overlap):
                 yield one, other, overlap, union
@@ -45,7 +47,8 @@ def families(seed, size=260):
         words = list(chance.choice(texts))
         for _ in range(chance.randint(0, 2)):
             at = chance.randint(0, len(words))
-            words[at : at + chance.randint(0, 2)] = prose(chance.randint(0, 30), chance.randint(0, 2)).split()
+            inserted = prose(chance.randint(0, 30), chance.randint(0, 2))
+            words[at : at + chance.randint(0, 2)] = inserted.split()
         texts.append(words)
     return list(zip(chance.sample(range(10_000), size), map(" ".join, texts)))
 
@@ -59,7 +62,9 @@ def test_the_limit_is_inclusive_and_links_chain(spark):
         return " ".join(f"w{number}" for number in range(first, last))
 
     documents = [(5, run(0, 11)), (4, run(1, 12)), (3, run(2, 13)), (2, run(4, 15))]
-    documents += [(7, "Two\tWORDS "), (8, "two words"), (9, "two"), (10, "É"), (11, "é"), (12, ""), (13, "")]
+    documents += [
+        (7, "Two\tWORDS "), (8, "two words"), (9, "two"), (10, "É"), (11, "é"), (12, ""), (13, "")
+    ]
     expected = [(5, 7, 3), (4, 7, 3), (3, 7, 3), (2, 7, 2), (7, 1, 7), (8, 1, 7), (9, 1, 9)]
     expected += [(10, 1, 10), (11, 1, 11), (12, 0, 12), (13, 0, 13)]
     assert components_of(JaccardJoin(table(spark, documents))) == bag(expected)
@@ -81,19 +86,27 @@ def test_families_of_edited_texts(spark, seed, width, percent):
     ids, sets = list(first_id.values()), [shingles(text, width) for text in first_id]
     links = [(*sorted([ids[a], ids[b]]), *sizes) for a, b, *sizes in plain_links(sets, percent)]
     assert bag(join.links()) == bag(links)
-    assert bag(join.copies()) == bag((key, first_id[text] if text else key) for key, text in documents)
+    assert bag(join.copies()) == bag(
+        (key, first_id[text] if text else key) for key, text in documents
+    )
 
 
 def test_masses_of_near_copies_and_of_boilerplate_cost_linear_work(spark, monkeypatch):
     base, boilerplate = prose(1, 200).split(), prose(2, 80)
-    near_copies = [" ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]]) for n in range(1500)]
+    near_copies = [
+        " ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]]) for n in range(1500)
+    ]
     templated = [f"{boilerplate} {prose(n, 18)}" for n in range(10, 1510)]
     verified, verify = [], JaccardJoin._verify
     monkeypatch.setattr(
-        JaccardJoin, "_verify", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs)
+        JaccardJoin, "_verify", lambda join, pairs: verified.append(pairs.count()) or verify(
+            join, pairs
+        )
     )
     found = JaccardJoin(table(spark, list(enumerate([*near_copies, *templated])))).components()
-    assert bag(found.select("doc_id", "component_id")) == bag((n, n * (n >= 1500)) for n in range(3000))
+    assert bag(found.select("doc_id", "component_id")) == bag(
+        (n, n * (n >= 1500)) for n in range(3000)
+    )
     assert sum(verified) < 10 * 3000
 
 

@@ -22,13 +22,18 @@ SYLLABLES = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(seed, lang, prose(seed, 80, parts)) for lang, parts in SYLLABLES.items() for seed in range(20)]
+    rows = [
+        (seed, lang, prose(seed, 80, parts))
+        for lang, parts in SYLLABLES.items()
+        for seed in range(20)
+    ]
     rows += [(None, None, "unlabelled"), (7, "none", None), (8, "digits", "123")]
     return language_id.train(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
 
 
 def labelled(spark, model, *texts):
-    return language_id.identify(table(spark, list(enumerate(texts))), model).sort("doc_id").collect()
+    docs = table(spark, list(enumerate(texts)))
+    return language_id.identify(docs, model).sort("doc_id").collect()
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -50,11 +55,15 @@ def test_only_labelled_texts_with_letters_teach(model):
 
 
 def test_a_foreign_passage_gets_its_own_span_but_a_stray_word_does_not(spark, model):
-    first, passage, last = (prose(99, n, SYLLABLES[x]) for n, x in ((30, "ka"), (10, "ur"), (30, "ka")))
+    first, passage, last = (
+        prose(99, n, SYLLABLES[x]) for n, x in ((30, "ka"), (10, "ur"), (30, "ka"))
+    )
     mixed, stray = labelled(spark, model, f"🙂 {first}. {passage} {last}", f"{first} burgef {last}")
     start = len(first) + 4
     end = start + len(passage)
-    assert mixed.spans == [(2, start - 2, "ka"), (start, end, "ur"), (end + 1, end + 1 + len(last), "ka")]
+    assert mixed.spans == [
+        (2, start - 2, "ka"), (start, end, "ur"), (end + 1, end + 1 + len(last), "ka")
+    ]
     own, foreign = (len(text.replace(" ", "")) for text in (first + last, passage))
     assert (mixed.lang_pred, mixed.score) == ("ka", own / (own + foreign))
     assert (len(stray.spans), stray.score) == (1, 1.0)
@@ -77,7 +86,9 @@ def test_odd_rows_are_undetermined_only_without_letters(spark, model):
 
 def test_job_is_accurate_on_the_held_out_documents(spark, sample_data):
     stored = pq.read_table(f"{sample_data['medium']}/documents.parquet").to_pylist()
-    rows = {row.doc_id: row for row in jobs.identify_languages(spark, sample_data["medium"]).collect()}
+    rows = {
+        row.doc_id: row for row in jobs.identify_languages(spark, sample_data["medium"]).collect()
+    }
     held_out = [one for one in stored if crc32(str(one["doc_id"]).encode()) % 5 == 0]
     assert len(rows) == len(stored)
     assert {key for key, row in rows.items() if row.held_out} == {one["doc_id"] for one in held_out}
@@ -92,7 +103,9 @@ def test_without_training_rows_everything_is_undetermined(spark):
 
 
 def test_samples_are_bounded_per_class_whatever_the_partitioning(spark):
-    rows = spark.range(2000).selectExpr("id", "CASE WHEN id < 5 THEN 'rare' WHEN id > 9 THEN 'usual' END AS kind")
+    rows = spark.range(2000).selectExpr(
+        "id", "CASE WHEN id < 5 THEN 'rare' WHEN id > 9 THEN 'usual' END AS kind"
+    )
     one, other = (bounded_sample(rows.repartition(n), 50, "kind").collect() for n in (1, 7))
     assert bag(one) == bag(other)
     assert bag([row.kind] for row in one) == {("rare",): 5, ("usual",): 50}

@@ -43,11 +43,15 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
 
 
 def test_odd_rows_worked_by_hand(spark):
-    usable = [(0, [1, 1]), (1, [5, 0]), (1, [5, 0]), (3, [2, 0]), (2, [0, 2]), (4, [-1]), (4, [9, 9])]
+    usable = [
+        (0, [1, 1]), (1, [5, 0]), (1, [5, 0]), (3, [2, 0]), (2, [0, 2]), (4, [-1]), (4, [9, 9])
+    ]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = embeddings(spark, [*usable, *enumerate(unusable, 20), (None, [1, 1])])
     found = nearest.search(rows, rows.where("vec_id = 0 OR vec_id >= 20"))
-    assert sorted(found.collect()) == [(0, 1, 1, 5.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 4, -1.0)]
+    assert sorted(found.collect()) == [
+        (0, 1, 1, 5.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 4, -1.0)
+    ]
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
 
 

@@ -41,7 +41,9 @@ def test_measures_of_odd_and_repetitive_texts(spark):
     chance = random.Random(1)
     noise = ["".join(chance.choices(["a ", "b ", "a\n", "\t"], k=size)) for size in range(120)]
     documents = [*odd_documents(), *enumerate(noise, 100)]
-    assert measured(spark, documents) == bag((key, *plain_measures(text)) for key, text in documents)
+    assert measured(spark, documents) == bag(
+        (key, *plain_measures(text)) for key, text in documents
+    )
 
 
 def test_each_rule_rejects_its_kind_of_junk(spark):

@@ -56,7 +56,9 @@ def satisfied(query, text):
 
 def test_queries_worked_by_hand():
     assert query_for("AKIA[A-Z]+") == all_of(["aki", "kia"])
-    assert query_for("ab_?c.*xyz") == all_of([any_of([all_of(["abc"]), all_of(["ab_", "b_c"])]), "xyz"])
+    assert query_for("ab_?c.*xyz") == all_of(
+        [any_of([all_of(["abc"]), all_of(["ab_", "b_c"])]), "xyz"]
+    )
     assert query_for("(?:abc)+(?:def)*") == all_of(["abc"])
     assert {query_for(p) for p in ("[0-9a-f]{24,}", "abc|de", r"\p{L}abc", "äöü")} == {EVERYTHING}
 
@@ -67,7 +69,9 @@ def test_queries_worked_by_hand():
         st.sampled_from(["a", "b", "ab", "abc", "Bca", "[ab]", "[^a]", ".", "(?=a)", r"\b"]),
         lambda inner: st.builds(
             str.format,
-            st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "{}(?:{})+", "({})*{}", "(?:{}){{2}}{}"]),
+            st.sampled_from(
+                ["{}{}", "(?:{}|{})", "(?:{})?{}", "{}(?:{})+", "({})*{}", "(?:{}){{2}}{}"]
+            ),
             inner,
             inner,
         ),
@@ -81,10 +85,14 @@ def test_a_query_never_rules_out_a_match(pattern, text):
 
 
 def test_postings_are_intersected_per_document(spark):
-    documents = [(-1, "ABCD"), (63, "abc"), (64, "bcd abc"), (65, "bcd"), (2**40, "xyz"), (None, "xyz")]
+    documents = [
+        (-1, "ABCD"), (63, "abc"), (64, "bcd abc"), (65, "bcd"), (2**40, "xyz"), (None, "xyz")
+    ]
     postings = trigram_index.build_postings(table(spark, documents))
     found = trigram_index.search(postings, {"one": query_for("abcd"), "two": query_for("xyz|bcd")})
-    assert dict(found.collect()) == {-1: ["one", "two"], 64: ["one", "two"], 65: ["two"], 2**40: ["two"]}
+    assert dict(found.collect()) == {
+        -1: ["one", "two"], 64: ["one", "two"], 65: ["two"], 2**40: ["two"]
+    }
 
 
 def test_scan_equals_a_full_scan_on_odd_rows(spark):
@@ -115,9 +123,18 @@ def test_redaction_replaces_values_and_merges_overlaps(spark):
 
 
 def test_job_counts_and_digests_the_base_kinds(spark, sample_data):
-    base = [RULES[0], SecretRule("access", "AKIA[A-Z0-9]+", 0, 20), SecretRule("hex", "[0-9a-f]+", 0, 24)]
+    base = [
+        RULES[0],
+        SecretRule("access", "AKIA[A-Z0-9]+", 0, 20),
+        SecretRule("hex", "[0-9a-f]+", 0, 24),
+    ]
     expected = [
-        (key, *(spans.count(r.kind) for r in base), sha256(spans.encode()).hexdigest(), plain_spans(text))
+        (
+            key,
+            *(spans.count(r.kind) for r in base),
+            sha256(spans.encode()).hexdigest(),
+            plain_spans(text),
+        )
         for key, text in stored_documents(sample_data["medium"])
         for spans in [plain_spans(text, base)]
     ]

@@ -66,7 +66,9 @@ def test_a_run_of_unknown_characters_is_one_token_without_byte_pieces():
 
 @settings(deadline=None, max_examples=300)
 @given(
-    scores=st.dictionaries(st.text("ab▁.", min_size=1, max_size=3), st.integers(-4, -1), min_size=1),
+    scores=st.dictionaries(
+        st.text("ab▁.", min_size=1, max_size=3), st.integers(-4, -1), min_size=1
+    ),
     text=st.text("ab .é", max_size=25),
 )
 def test_tie_heavy_vocabularies_count_like_sentencepiece(scores, text):

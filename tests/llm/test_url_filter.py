@@ -14,7 +14,9 @@ from tests.llm.corpus import prose, runs_python, with_clashes
 
 
 def pages(spark, urls):
-    columns = {"page_id": pa.array(range(len(urls)), pa.int64()), "url": pa.array(urls, pa.string())}
+    columns = {
+        "page_id": pa.array(range(len(urls)), pa.int64()), "url": pa.array(urls, pa.string())
+    }
     return with_clashes(spark, columns)
 
 
@@ -46,14 +48,21 @@ def test_hosts_paths_and_rules_worked_by_hand(spark, untrained):
         ("http://internet/", "internet", "/", None, "allow"),
         ("http://a.net:80/", "a.net:80", "/", None, "allow"),
         ("x://É.org/fr/a://b\nc", "É.org", "/fr/a://b\nc", "org/fr/", "allow"),
-        ("https://example.com/de/" + "x" * 50_000, "example.com", "/de/" + "x" * 50_000, "example.com/de/", "block"),
+        (
+            "https://example.com/de/" + "x" * 50_000,
+            "example.com",
+            "/de/" + "x" * 50_000,
+            "example.com/de/",
+            "block",
+        ),
         ("example.net/de/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
     judged = url_filter.judge(pages(spark, [case[0] for case in cases]), untrained, jobs.URL_RULES)
-    assert judged.sort("page_id").select("url", "host", "path", "rule", "verdict").collect() == cases
+    in_order = judged.sort("page_id").select("url", "host", "path", "rule", "verdict")
+    assert in_order.collect() == cases
 
 
 def test_features_worked_by_hand(spark):
@@ -75,7 +84,9 @@ def test_trees_are_accurate_on_held_out_urls(spark):
 
 
 def test_the_sql_form_of_the_trees_scores_like_spark_ml(spark):
-    rows = spark.range(300, numPartitions=1).selectExpr("id % 17 / 3 AS x", "id % 5 AS y", "id % 17 > id % 5 * 3 AS hit")
+    rows = spark.range(300, numPartitions=1).selectExpr(
+        "id % 17 / 3 AS x", "id % 5 AS y", "id % 17 > id % 5 * 3 AS hit"
+    )
     trees = boosted_trees.fit(rows, ["x", "y"], "hit", n_trees=3, max_depth=2)
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
     vectors = vectors.withColumn("label", F.col("hit").cast("double"))
