@@ -21,7 +21,8 @@ MIN_LANGUAGE_SHARE = 0.4
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that no quality rule rejects. Null and empty texts are too short."""
-    return quality_rules.assess(docs.select(*DOCUMENT_COLUMNS)).where("kept").select(*DOCUMENT_COLUMNS)
+    judged = quality_rules.assess(docs.select(*DOCUMENT_COLUMNS))
+    return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
