@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark does not split at dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key, ready for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

@@ -1,10 +1,12 @@
 """Joins that tolerate a key holding a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.columns import quoted
 from barflow.operators.timeline import BLOCK_SECONDS, Timeline, time_block
 
 MAX_BROADCAST_ROWS = 500_000
@@ -30,20 +32,19 @@ def salted_join(
     A row of ``table`` is copied only to the salts that its key's rows really use, so rare keys
     cost little. Salts come from the rows' content, so a retried task salts them alike.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), SALTS))
+    hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), SALTS))
     copies = table.join(salted.select(*on, "_salt").distinct(), list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Inner or left join to a large aggregate by the same key, in which Spark splits hot keys.
 
     Adaptive execution splits an oversized partition only if both sides were shuffled just for the
     join, and an aggregate arrives partitioned already. So it is dealt out anew first.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary.repartition(F.xxhash64(on)), on, how)
 
 
 def asof_join(
