@@ -1,7 +1,8 @@
 """Jobs on folders of CSV files named ``SYMBOL_TIMEFRAME.csv``.
 
-The ``*_folder`` jobs work on folders as they lie on disk. The others start from the archive
-``bar_file_lines``, which they read as it is or first restore as the folder ``restored``.
+The ``*_folder`` jobs work on folders as they lie on disk; with ``quoted``, they understand cells
+and headers in double quotes. The others start from the archive ``bar_file_lines``, which they read
+as it is or first restore as the folder ``restored``.
 """
 
 from dataclasses import replace
@@ -24,14 +25,21 @@ from barflow.sources.text_folder import TextFiles, read_folder
 _VERDICT_COLUMNS = ("symbol", "blocker_rules", "warning_rules", "verdict")
 
 
-def validate_folder(spark: SparkSession, raw_dir: str, *, strict: bool = False) -> DataFrame:
+def validate_folder(
+    spark: SparkSession, raw_dir: str, *, strict: bool = False, quoted: bool = False
+) -> DataFrame:
     """Say for each file in a folder whether preprocessing accepts it; if ``strict``, insist."""
-    return _validated(BarFiles.from_folder(spark, raw_dir), strict)
+    return _validated(BarFiles.from_folder(spark, raw_dir, quoted=quoted), strict)
 
 
 @scratch_scope()
 def preprocess_folder(
-    spark: SparkSession, raw_dir: str, processed_dir: str, *, strict: bool = False
+    spark: SparkSession,
+    raw_dir: str,
+    processed_dir: str,
+    *,
+    strict: bool = False,
+    quoted: bool = False,
 ) -> DataFrame:
     """Preprocess a folder of raw CSV files into a folder of processed CSV files.
 
@@ -40,36 +48,40 @@ def preprocess_folder(
     rows. An earlier run's file for a series that now yields nothing is cut back to its header.
     Returns the processed bars as read back.
     """
-    return _preprocess(BarFiles.from_folder(spark, raw_dir), processed_dir, strict)
+    return _preprocess(BarFiles.from_folder(spark, raw_dir, quoted=quoted), processed_dir, strict)
 
 
 @scratch_scope()
 def audit_folders(
-    spark: SparkSession, raw_dir: str, processed_dir: str, report_dir: str
+    spark: SparkSession, raw_dir: str, processed_dir: str, report_dir: str, *, quoted: bool = False
 ) -> DataFrame:
     """Audit folders of raw and processed CSV files, replace the CSV report and return verdicts.
 
     Absent files, absent columns and bad cells are findings; they never stop the run. The report
     includes ``pages``, a Markdown summary per symbol.
     """
-    report = _audit(BarFiles.from_folder(spark, raw_dir), processed_dir, report_dir)
+    report = _audit(BarFiles.from_folder(spark, raw_dir, quoted=quoted), processed_dir, report_dir)
     markdown.write_pages(report, f"{report_dir}/pages")
     return report["verdicts"].select(*_VERDICT_COLUMNS)
 
 
-def read_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
+def read_raw_folder(spark: SparkSession, raw_dir: str, *, quoted: bool = False) -> DataFrame:
     """Read a folder of raw CSV files leniently as one typed table, although headers differ."""
-    return BarFiles.from_folder(spark, raw_dir).bars()
+    return BarFiles.from_folder(spark, raw_dir, quoted=quoted).bars()
 
 
-def read_processed_folder(spark: SparkSession, processed_dir: str) -> DataFrame:
+def read_processed_folder(
+    spark: SparkSession, processed_dir: str, *, quoted: bool = False
+) -> DataFrame:
     """Read a folder of processed CSV files, of the current layout or an older one, as a table."""
-    return BarFiles.from_folder(spark, processed_dir, PROCESSED_FILES).processed_bars()
+    return _processed_files(spark, processed_dir, quoted).processed_bars()
 
 
-def profile_processed_folder(spark: SparkSession, processed_dir: str) -> DataFrame:
+def profile_processed_folder(
+    spark: SparkSession, processed_dir: str, *, quoted: bool = False
+) -> DataFrame:
     """Profile each processed CSV file in a folder, of the current layout or an older one."""
-    files = BarFiles.from_folder(spark, processed_dir, PROCESSED_FILES)
+    files = _processed_files(spark, processed_dir, quoted)
     return summaries.processed_profile(Source.processed_files(files))
 
 
@@ -133,6 +145,10 @@ def _archived(spark: SparkSession, data_dir: str) -> BarFiles:
     return BarFiles.from_text(TextFiles.from_lines(Tables(spark, data_dir).bar_file_lines()))
 
 
+def _processed_files(spark: SparkSession, folder: str, quoted: bool) -> BarFiles:
+    return BarFiles.from_folder(spark, folder, PROCESSED_FILES, quoted=quoted)
+
+
 def _restore(archive: DataFrame, out_dir: str) -> TextFiles:
     outputs.save_lines(archive, f"{out_dir}/restored")
     return read_folder(archive.sparkSession, f"{out_dir}/restored", RAW_FILES.pattern)
@@ -165,6 +181,6 @@ def _audit(raw: BarFiles, processed_dir: str, report_dir: str) -> dict[str, Data
     parsed, processed = run_together(
         spark,
         lambda: _parsed_once(raw),
-        lambda: Source.processed_files(BarFiles.from_folder(spark, processed_dir, PROCESSED_FILES)),
+        lambda: Source.processed_files(_processed_files(spark, processed_dir, raw.quoted)),
     )
     return write_report(parsed, processed, report_dir, "csv")

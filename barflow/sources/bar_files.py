@@ -2,7 +2,8 @@
 
 Spark's CSV reader binds one schema to all files by position, so it would silently swap reordered
 columns. Here each line is split at commas and bound through its own file's header, in one scan
-however many layouts there are. Cells are never quoted.
+however many layouts there are. Quotes are ordinary characters unless the files are opened as
+``quoted``; even then, a cell cannot span lines.
 """
 
 from collections.abc import Sequence
@@ -27,7 +28,21 @@ from barflow.sources.storage import materialize
 from barflow.sources.text_folder import TextFiles, read_folder
 
 
-def file_manifest(files: TextFiles, naming: FileNaming = RAW_FILES) -> DataFrame:
+def split_cells(line: str, quoted: bool) -> Column:
+    """The cells of a line. If ``quoted``, one in quotes may hold commas and doubled quotes."""
+    if not quoted:
+        return F.split(line, ",")
+    in_quotes = '"(?:[^"]++|"")*+"'
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({in_quotes}|[^,]*),"), 1)
+
+    def content(cell: Column) -> Column:
+        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike(rf"\A{in_quotes}\z"), inside).otherwise(cell)
+
+    return F.transform(cells, content)
+
+
+def file_manifest(files: TextFiles, naming: FileNaming, quoted: bool) -> DataFrame:
     """One row per file: its series, ``header`` names, size and number of data ``rows``.
 
     The series is null for a file that is not named like a bar file.
@@ -36,7 +51,7 @@ def file_manifest(files: TextFiles, naming: FileNaming = RAW_FILES) -> DataFrame
         {
             **naming.series(),
             "rows": F.expr("filled_lines - if(header = '', 0, 1)"),
-            "header": F.split("header", ","),
+            "header": split_cells("header", quoted),
         }
     ).drop("filled_lines")
 
@@ -62,18 +77,26 @@ class BarFiles:
 
     lines: DataFrame
     manifest: DataFrame
+    quoted: bool = False
 
     @classmethod
-    def from_text(cls, files: TextFiles, naming: FileNaming = RAW_FILES) -> "BarFiles":
+    def from_text(
+        cls, files: TextFiles, naming: FileNaming = RAW_FILES, *, quoted: bool = False
+    ) -> "BarFiles":
         """Text files, taken as bar files where they are named like them."""
-        return cls(files.lines, materialize(file_manifest(files, naming)))
+        return cls(files.lines, materialize(file_manifest(files, naming, quoted)), quoted)
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, naming: FileNaming = RAW_FILES
+        cls,
+        spark: SparkSession,
+        folder: str,
+        naming: FileNaming = RAW_FILES,
+        *,
+        quoted: bool = False,
     ) -> "BarFiles":
         """The files under a folder, which may be absent."""
-        return cls.from_text(read_folder(spark, folder, naming.pattern), naming)
+        return cls.from_text(read_folder(spark, folder, naming.pattern), naming, quoted=quoted)
 
     def bar_manifest(self) -> DataFrame:
         """The manifest without stray files."""
@@ -92,7 +115,7 @@ class BarFiles:
         return (
             lookup(self.lines.where("line != ''"), layouts, ["file_name"])
             .where("line_no > header_line")
-            .withColumn("cells", F.split("line", ","))
+            .withColumn("cells", split_cells("line", self.quoted))
             .selectExpr(
                 "file_name",
                 *SERIES,

@@ -174,6 +174,14 @@ def test_cells_bind_by_name_whatever_the_layout_or_line_ending(spark, tmp_path):
     ]
 
 
+def test_quotes_count_only_when_asked_for(spark, tmp_path):
+    lines = ['note,"time",open', f'"a ""b"", c","{NOON}",7', f'5" disk,{NOON + 1},']
+    folder = write_files(tmp_path, {"A_M5.csv": lines})
+    unquoted = files.read_raw_folder(spark, folder, quoted=True)
+    assert values(unquoted, "time", "open") == [(NOON, 7), (NOON + 1, None)]
+    assert values(files.read_raw_folder(spark, folder), "time") == [None, None]
+
+
 @pytest.mark.parametrize("texts", [None, {}, {"AAA_M5.csv": [HEADER]}])
 def test_a_source_without_rows_gives_the_full_schema(spark, tmp_path, texts):
     raw_dir = str(tmp_path / "raw") if texts is None else write_files(tmp_path / "raw", texts)
