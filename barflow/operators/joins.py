@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import quoted
+from barflow.functions.columns import quoted, unused_name
 from barflow.operators.timeline import BLOCK_SECONDS, Timeline, time_block
 
 MAX_BROADCAST_ROWS = 500_000
@@ -33,9 +33,10 @@ def salted_join(
     cost little. Salts come from the rows' content, so a retried task salts them alike.
     """
     hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), SALTS))
-    copies = table.join(salted.select(*on, "_salt").distinct(), list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*hashable), SALTS))
+    copies = table.join(salted.select(*on, salt).distinct(), list(on))
+    return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
