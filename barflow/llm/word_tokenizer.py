@@ -1,24 +1,27 @@
 """Token ids as the ``tokenizers`` library gives them, computed once per distinct word."""
 
 import os
-import struct
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from barflow.llm import buffers, chunks
+from barflow.llm.vocabulary import ID_TYPE
 
-_CHUNKS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
+_SEPARATOR = " \x01 "
 _PROBE = 'It\'s a "test", isn\'t it?  Yes: 12 (or 3.5%)!\n\nÉté etc... e.g.\n\tend; R&D#1 a* \n'
 
 
 class WordTokenizer:
     """A ``tokenizers`` JSON file, applied without added special tokens, padding or truncation.
 
-    Texts are cut at word ends if that leaves the ids of a probe text unchanged. A tokenizer that
-    looks across words, or treats the start of a text specially, gets whole texts instead.
+    Texts are encoded word by word if that leaves the ids of a probe text unchanged. A tokenizer
+    that encodes white space, or treats the start of a text specially, gets whole texts instead.
     """
 
     def __init__(self, definition: bytes):
@@ -27,10 +30,11 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._memo = chunks.Memo(self._encode_each)
+        self._separator_ids = self._ids(_SEPARATOR)
+        self._memo = chunks.Memo(self._encode_words)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([" ".join([_PROBE, *added, _PROBE])])
-        self.word_by_word = self._encode(probe, True).equals(self._encode(probe, False))
+        self.word_by_word = self._by_word(probe).equals(self._by_text(probe))
 
     @cached_property
     def size(self) -> int:
@@ -39,16 +43,29 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        return self._encode(texts, self.word_by_word)
+        return self._by_word(texts) if self.word_by_word else self._by_text(texts)
 
-    def _encode(self, texts: pa.Array, word_by_word: bool) -> pa.Array:
-        words = chunks.cut(texts, word_by_word)
+    def _by_text(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        words = chunks.cut(texts)
         ids = pa.array(self._memo(words.distinct), pa.binary())
         return buffers.concatenate(ids, words.indices, words.bounds)
 
-    def _encode_each(self, words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), _CHUNKS_PER_CALL):
-            some = words[start : start + _CHUNKS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids = encoding.ids
-                yield struct.pack(f"<{len(ids)}I", *ids)
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """A call costs more than a word does, so many words share one, with a separator between."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids = self._ids(_SEPARATOR.join(some))
+            cuts = np.flatnonzero(np.isin(ids, self._separator_ids)).tolist()
+            if len(cuts) == len(some) - 1:
+                yield from (
+                    ids[cut + 1 : end].tobytes() for cut, end in pairwise([-1, *cuts, None])
+                )
+            else:
+                yield from (self._ids(word).tobytes() for word in some)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)

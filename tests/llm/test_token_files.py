@@ -30,7 +30,7 @@ def tokenizer(tokenizer_path):
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.text("aB 's\n.,#1éΣ́ <|>") | st.text(), max_size=4))
+@given(texts=st.lists(st.text("aB 's\n.,#1éΣ́ <|>\x01") | st.text(), max_size=4))
 def test_word_by_word_ids_equal_those_of_whole_texts(tokenizer, library_ids, texts):
     assert tokenizer.word_by_word
     ids = tokenizer.encode(pa.array(texts, pa.string()))
