@@ -129,13 +129,12 @@ class BytePairCodec:
             self._matcher.add_word(token, rank)
         self._matcher.make_automaton()
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._memo = chunks.Memo(lambda words: map(self._encode_chunk, words))
+        self._memo = chunks.Memo(lambda words: map(self._encode_chunk, words), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         words = chunks.cut(texts)
-        ids = pa.array(self._memo(words.distinct), pa.binary())
-        return buffers.concatenate(ids, words.indices, words.bounds)
+        return buffers.concatenate(self._memo(words.distinct), words.indices, words.bounds)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each value of packed ids stands for."""

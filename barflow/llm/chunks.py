@@ -7,18 +7,15 @@ ASCII letter. No character is lost, and no token of a word-based tokenizer spans
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from barflow.llm import buffers
 
-Value = TypeVar("Value")
-
-MEMO_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
-_BYTES_PER_CHARACTER = 4
+MEMO_BYTES = 32 << 20
+_MAX_PARTS = 64
 
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:
@@ -37,7 +34,7 @@ _LEADS_LONG_SPACE = _byte_set([0xE1, 0xE2, 0xE3])
 class Chunks:
     """A batch of texts: text ``i`` is ``distinct`` at ``indices[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     indices: np.ndarray
     bounds: np.ndarray
 
@@ -51,8 +48,7 @@ def cut(texts: pa.Array, at_word_ends: bool = True) -> Chunks:
         is_start[_word_ends(data)] = True
     starts = np.flatnonzero(is_start)
     coded = buffers.split(data, starts, pa.string()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Chunks(distinct, coded.indices.to_numpy(), np.searchsorted(starts, bounds))
+    return Chunks(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, bounds))
 
 
 def spans_a_cut(strings: list[str]) -> bool:
@@ -67,23 +63,37 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return places[_LETTER[last] | (~maybe_space & _SEPARATOR[data[places]])]
 
 
-class Memo(Generic[Value]):
-    """The results of a batch function by chunk. It starts afresh at about ``capacity`` bytes."""
+class Memo:
+    """The results of a batch function by chunk. Beyond ``capacity`` bytes it starts afresh.
+
+    It is held in Arrow arrays, which take a quarter of the memory that a dictionary would.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Value]], capacity: int = MEMO_BYTES):
+    def __init__(
+        self, compute: Callable[
+            [list[str]], Iterable
+        ], kind: pa.DataType, capacity: int = MEMO_BYTES
+    ):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[str, Value] = {}
-        self._size = 0
-
-    def __call__(self, chunks: list[str]) -> list[Value]:
-        if self._size > self._capacity:
-            self._known, self._size = {}, 0
-        values = list(map(self._known.get, chunks))
-        places = [place for place, value in enumerate(values) if value is None]
-        missing = [chunks[place] for place in places]
-        for place, chunk, value in zip(places, missing, self._compute(missing), strict=True):
-            values[place] = self._known[chunk] = value
-        self._size += _BYTES_PER_ENTRY * len(missing)
-        self._size += _BYTES_PER_CHARACTER * sum(map(len, missing))
-        return values
+        self._known = pa.schema({"chunk": pa.string(), "result": kind}).empty_table()
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        """The result for each of some distinct chunks."""
+        places = pc.index_in(self._known["chunk"], distinct)
+        recalled = self._known["result"].filter(places.is_valid())
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        missing = distinct.take(new)
+        computed = pa.array(self._compute(missing.to_numpy(False).tolist()), recalled.type)
+
+        order = np.empty(len(distinct), np.int64)
+        order[np.append(known, new)] = np.arange(len(distinct))
+        results = pa.concat_arrays([*recalled.chunks, computed]).take(order)
+        schema = self._known.schema
+        self._known = pa.concat_tables([self._known, pa.table([missing, computed], schema=schema)])
+        if self._known.nbytes > self._capacity:
+            self._known = pa.table([distinct, results], schema=schema)
+        elif self._known["chunk"].num_chunks > _MAX_PARTS:
+            self._known = self._known.combine_chunks()
+        return results

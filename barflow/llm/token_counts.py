@@ -60,7 +60,7 @@ class UnigramCounter:
         for piece, score in scores.items():
             self._matcher.add_word(piece, (len(piece), score, True))
         self._matcher.make_automaton()
-        self._memo = chunks.Memo(lambda words: map(self._count_chunk, words))
+        self._memo = chunks.Memo(lambda words: map(self._count_chunk, words), pa.int64())
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
@@ -68,7 +68,7 @@ class UnigramCounter:
             self._model.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()
         ]
         words = chunks.cut(pa.array(normal, pa.string()), self._word_by_word)
-        counts = np.array(self._memo(words.distinct), np.int64)
+        counts = self._memo(words.distinct).to_numpy()
         totals = np.diff(buffers.bounds_of(counts[words.indices])[words.bounds])
         if not self._byte_fallback:
             # A run of unknown characters is one token even across a cut, so such texts stay whole.

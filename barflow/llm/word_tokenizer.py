@@ -31,7 +31,7 @@ class WordTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._separator_ids = self._ids(_SEPARATOR)
-        self._memo = chunks.Memo(self._encode_words)
+        self._memo = chunks.Memo(self._encode_words, pa.binary())
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([" ".join([_PROBE, *added, _PROBE])])
         self.word_by_word = self._by_word(probe).equals(self._by_text(probe))
@@ -50,8 +50,7 @@ class WordTokenizer:
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         words = chunks.cut(texts)
-        ids = pa.array(self._memo(words.distinct), pa.binary())
-        return buffers.concatenate(ids, words.indices, words.bounds)
+        return buffers.concatenate(self._memo(words.distinct), words.indices, words.bounds)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """A call costs more than a word does, so many words share one, with a separator between."""

@@ -18,9 +18,11 @@ from pyspark.sql.types import StructType
 
 import barflow
 from barflow.llm import buffers
+from barflow.llm.expressions import text_or_empty
 from barflow.sources import storage
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -44,7 +46,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def whole_text(column: str = "text") -> Column:
     """The text as Python can take it: empty if null, with U+FFFD in place of invalid UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
+    return F.make_valid_utf8(text_or_empty(column))
 
 
 def bounded(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Batches:
@@ -72,9 +74,23 @@ def grouped(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tup
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for functions that need this library on the executors."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` for functions that need this library on the executors.
+
+    Unless the session has a size for Arrow batches, it is given ``BATCH_BYTES``. With Spark's
+    default, the copies of a batch in the JVM and in Python take some 200 MB per core.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        # Sharing one allocator with NumPy lets each reuse the memory that the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_column(

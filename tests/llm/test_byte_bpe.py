@@ -102,6 +102,7 @@ def test_no_rows_give_no_rows(spark, ranks):
 
 def test_a_full_memo_starts_afresh_and_stays_right():
     computed = []
-    memo = chunks.Memo(lambda words: computed.extend(words) or map(len, words), capacity=300)
-    assert [memo(["a", "bb"]), memo(["bb", "ccc"]), memo(["a"])] == [[1, 2], [2, 3], [1]]
+    memo = chunks.Memo(lambda words: computed.extend(words) or map(len, words), pa.int64(), 35)
+    results = [memo(pa.array(words)).to_pylist() for words in (["a", "bb"], ["ccc", "bb"], ["a"])]
+    assert results == [[1, 2], [3, 2], [1]]
     assert computed == ["a", "bb", "ccc", "a"]
