@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.columns import unused_name
+
 
 def text_or_empty(column: str = "text") -> Column:
     """The column, with empty text for null."""
-    return F.coalesce(F.col(column), F.lit(""))
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -26,8 +28,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     The struct comes from a generator, so later filters cannot be rewritten to compute it again.
     """
     fields = rows.select(record).schema[0].dataType.names
-    made = rows.withColumn("_record", F.explode(F.array(record)))
-    return made.withColumns({name: F.col("_record")[name] for name in fields}).drop("_record")
+    whole = unused_name(rows, "_record")
+    made = rows.withColumn(whole, F.explode(F.array(record)))
+    return made.withColumns({name: F.col(whole)[name] for name in fields}).drop(whole)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

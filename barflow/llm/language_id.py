@@ -144,7 +144,7 @@ def best_paths(
         return labels
     longest_first = np.argsort(-np.diff(bounds), kind="stable")
     firsts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
-    still_going = np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()
+    still_going = np.searchsorted(-lengths, -np.arange(lengths[0]))
     states = np.arange(scores.shape[1])
 
     totals = np.zeros((len(firsts), len(states)))
@@ -156,7 +156,7 @@ def best_paths(
         totals[:n_texts] = np.maximum(own, switched) + scores[indices[places]]
 
     state = totals.argmax(axis=1)
-    for step, n_texts in reversed(list(enumerate(still_going))):
+    for step, n_texts in zip(reversed(range(len(still_going))), still_going[::-1]):
         places = firsts[:n_texts] + step
         labels[places] = state[:n_texts]
         state[:n_texts] = came_from[places, state[:n_texts]]

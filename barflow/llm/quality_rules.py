@@ -76,7 +76,10 @@ def assess(
     report: Sequence[str] = (),
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
-    """Order the rules on at most ``sample_rows`` documents, then run the ``cascade`` on all."""
+    """Order the rules on at most ``sample_rows`` documents, then run the ``cascade`` on all.
+
+    Timings vary, so a document that breaks several rules may name another of them in the next run.
+    """
     ordered = profile_rules(docs, rules, report, sample_rows).order(rules)
     log.info("quality rules run in the order %s", ", ".join(rule.name for rule in ordered))
     return cascade(docs, ordered, report)

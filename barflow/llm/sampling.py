@@ -10,7 +10,7 @@ _DRAWS = 1 << 48
 
 
 def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFrame:
-    """At most ``size`` rows in all, or for each non-null value of the column ``per``.
+    """At most ``size`` distinct rows in all, or for each non-null value of the column ``per``.
 
     The rows with the lowest hashes are taken, so partitioning does not change the sample. They are
     thinned out where they are read, and only about twice the sample is shuffled.
@@ -25,5 +25,5 @@ def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFr
     rate = F.create_map(*map(F.lit, chain(*rates.items())))[label]
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw))
-    thinned = rows.where(draw < rate * _DRAWS).withColumn("_place", place)
+    thinned = rows.where(draw < rate * _DRAWS).distinct().withColumn("_place", place)
     return thinned.where(F.col("_place") <= size).drop("_place")

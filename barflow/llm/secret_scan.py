@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.columns import unused_name
 from barflow.llm import trigram_index
 from barflow.llm.expressions import bind, running, text_or_empty, with_fields
 from barflow.llm.trigram_query import EVERYTHING, query_for
@@ -80,24 +81,24 @@ def scan(
     """
     queries = {str(number): query_for(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {name: query for name, query in queries.items() if query != EVERYTHING}
-    rows = docs.drop("_candidate_for", "_salt")
+    rows, candidate_for = docs, unused_name(docs, "_candidate_for")
     if indexed:
         if postings is None:
             wanted = set().union(*(query.trigrams for query in indexed.values()))
             postings = trigram_index.build_postings(docs, wanted)
-        candidates = trigram_index.search(postings, indexed).toDF("doc_id", "_candidate_for")
+        candidates = trigram_index.search(postings, indexed).toDF("doc_id", candidate_for)
         rows = lookup(rows, storage.materialize(candidates), ["doc_id"], "left")
 
     def verified(number: int, rule: SecretRule) -> Column:
         spans = _matches(text_or_empty(), number, rule)
         if str(number) not in indexed:
             return spans
-        is_candidate = F.array_contains("_candidate_for", str(number)) | F.col("doc_id").isNull()
+        is_candidate = F.array_contains(candidate_for, str(number)) | F.col("doc_id").isNull()
         return F.when(is_candidate, spans)
 
     by_rule = F.array(F.array().cast(_SPANS), *[verified(*entry) for entry in enumerate(rules)])
     secrets = F.sort_array(F.flatten(F.array_compact(by_rule)))
-    return with_fields(rows, F.struct(secrets.alias("secrets"))).drop("_candidate_for")
+    return with_fields(rows, F.struct(secrets.alias("secrets"))).drop(candidate_for)
 
 
 def redacted(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Column:

@@ -12,6 +12,7 @@ one sequence:
 The Parquet table ``manifest`` lists the shards. It is written last, so it marks a finished output.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from urllib.parse import urlparse
@@ -214,4 +215,4 @@ def _write_shard(
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if urlparse(path).scheme in ("", "file"):
         return fs.LocalFileSystem(use_mmap=True), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))

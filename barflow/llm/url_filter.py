@@ -1,6 +1,7 @@
 """Judging URLs by explicit rules and, where none fits, by boosted trees on how they are spelt.
 
-Parsing, features and scoring are SQL functions alone, and the pages are never shuffled.
+Parsing, features and scoring are SQL functions alone. Pages are not shuffled as long as the table
+of their top-level domains is counted small enough to broadcast.
 """
 
 import string
@@ -14,6 +15,7 @@ from barflow.functions.columns import named
 from barflow.llm import boosted_trees
 from barflow.llm.expressions import text_or_empty, with_fields
 from barflow.llm.sampling import bounded_sample
+from barflow.operators.joins import lookup
 from barflow.sources import storage
 
 ALLOW, BLOCK = "allow", "block"
@@ -90,20 +92,29 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = ABUSE_WORDS) ->
 def train(
     labelled: DataFrame, per_class: int = URLS_PER_CLASS, n_trees: int = 12, max_depth: int = 3
 ) -> UrlModel:
-    """Learn from at most ``per_class`` distinct ``url`` values of each value of ``blocked``.
+    """Learn from rows of ``url`` and ``blocked``.
 
-    Rows with a null in either column are left out. Without any labels, everything is allowed.
+    Suffix statistics cover all of them; the trees are fitted on at most ``per_class`` distinct URLs
+    of either class. Rows with a null are left out. Without any labels, everything is allowed.
     """
-    examples = labelled.select("url", "blocked").dropna().distinct()
-    sample = storage.materialize(_parsed(bounded_sample(examples, per_class, "blocked")))
-    n_urls, n_blocked = sample.agg(F.count("*"), F.count_if("blocked")).first()
-    block_rate = n_blocked / max(n_urls, 1)
-    smoothed = (F.count_if("blocked") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
-    statistics = F.struct((F.count("*") / n_urls).alias("share"), smoothed.alias("block_rate"))
-    suffixes = sample.groupBy("_suffix").agg(statistics.alias("_statistics"))
+    examples = labelled.select("url", "blocked").dropna()
+    counts = storage.materialize(
+        _parsed(examples)
+        .groupBy("_suffix")
+        .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
+    )
+    n_urls, n_blocked = counts.agg(F.sum("urls"), F.sum("blocked")).first()
+    block_rate = n_blocked / n_urls if n_urls else 0.0
+    smoothed = (F.col("blocked") + _PRIOR_URLS * block_rate) / (F.col("urls") + _PRIOR_URLS)
+    statistics = F.struct((F.col("urls") / n_urls).alias("share"), smoothed.alias("block_rate"))
+    suffixes = counts.select("_suffix", statistics.alias("_statistics"))
 
+    sample = _parsed(storage.materialize(bounded_sample(examples, per_class, "blocked")))
     described = _described(sample, suffixes, block_rate).select("_features.*", "blocked")
-    trees = boosted_trees.fit(described, described.columns[:-1], "blocked", n_trees, max_depth)
+    features = described.columns[:-1]
+    trees = boosted_trees.fit(
+        storage.materialize(described), features, "blocked", n_trees, max_depth
+    )
     return UrlModel(trees, suffixes, block_rate)
 
 
@@ -126,33 +137,34 @@ def judge(
     ]
     ruling = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
     learnt = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
+    results = ("host", "path", "rule", "block_score", "verdict")
+    others = [name for name in pages.columns if name.lower() not in results]
+    packed = pages.select("url", F.struct("*").alias("page"))
     return (
-        _described(_parsed(pages), model.suffixes, model.block_rate)
-        .withColumns(
-            {"rule": ruling[0], "block_score": model.trees.probability(F.col("_features"))}
-        )
-        .withColumn("verdict", F.coalesce(ruling[1], learnt))
-        .drop("_features")
+        _described(_parsed(packed), model.suffixes, model.block_rate)
+        .withColumn("block_score", model.trees.probability(F.col("_features")))
+        .withColumns({"rule": ruling[0], "verdict": F.coalesce(ruling[1], learnt)})
+        .select(*[F.col("page")[name].alias(name) for name in others], *results)
     )
 
 
 def _parsed(rows: DataFrame) -> DataFrame:
     url = text_or_empty("url")
     located = rows.withColumns({"host": host_of(url), "path": path_of(url)})
-    # Host names have labels of at most 63 characters, which bounds the table of suffixes.
+    # Host names have labels of at most 63 characters, which keeps the table of suffixes narrow.
     suffix = F.regexp_extract("host", r"\.([a-z][a-z0-9-]{0,62})\.?(?::[0-9]*)?$", 1)
     return located.withColumn("_suffix", suffix)
 
 
 def _described(parsed: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
-    """Add the struct ``_features``. There are no more suffixes than sampled URLs."""
+    """Add the struct ``_features``."""
     features = {
         **lexical_features(text_or_empty("url"), F.col("host"), F.col("path")),
         "suffix_length": F.length("_suffix"),
         "suffix_share": F.coalesce("_statistics.share", F.lit(0.0)),
         "suffix_block_rate": F.coalesce("_statistics.block_rate", F.lit(block_rate)),
     }
-    joined = parsed.drop("_statistics").join(F.broadcast(suffixes), "_suffix", "left")
+    joined = lookup(parsed, suffixes, ["_suffix"], "left")
     record = F.struct(F.struct(*named(features)).alias("_features"))
     return with_fields(joined, record).drop("_suffix", "_statistics")
 

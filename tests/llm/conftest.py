@@ -1,10 +1,18 @@
-"""The tokenizer that packing and the token files are tested with."""
+"""Fixtures that several operators' tests share."""
 
 import pytest
 from tokenizers import Tokenizer
 
 from barflow.llm import jobs
 from barflow.llm.vocabulary import vocabulary_path
+from barflow.operators import joins
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join_plan(request, monkeypatch):
+    """Runs a test again with the joins that tables too large to broadcast get."""
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
 
 
 @pytest.fixture(scope="session")

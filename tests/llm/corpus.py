@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Document = tuple[int | None, str | None]
 
@@ -28,7 +29,7 @@ ODD_TEXTS = [
 # Names that the operators use for results or along the way.
 CLASHING_COLUMNS = (
     "ids n_tokens start score kept spans rank words n_words component_id lang_pred prefix block "
-    "host verdict _source _salt"
+    "host verdict secrets _source _salt _record _suffix _features _text_key _candidate_for"
 ).split()
 
 
@@ -49,9 +50,10 @@ def table(spark: SparkSession, documents: Sequence[Document], partitions: int =
 
 
 def with_clashes(spark: SparkSession, columns: dict[str, pa.Array]) -> DataFrame:
-    """The columns, and beside them some whose names the operators use themselves."""
+    """The columns, and beside them some whose names or types could trip the operators."""
     filler = pa.array(["clash"] * len(next(iter(columns.values()))), pa.string())
-    return spark.createDataFrame(pa.table(columns | dict.fromkeys(CLASHING_COLUMNS, filler)))
+    rows = spark.createDataFrame(pa.table(columns | dict.fromkeys(CLASHING_COLUMNS, filler)))
+    return rows.withColumn("a.map", F.create_map(F.lit("cannot be"), F.lit("hashed")))
 
 
 def stored_documents(data_dir: str) -> list[Document]:

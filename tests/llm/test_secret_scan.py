@@ -6,6 +6,7 @@ Every credential here is made up for the test.
 import re
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -95,6 +96,7 @@ def test_postings_are_intersected_per_document(spark):
     }
 
 
+@pytest.mark.usefixtures("either_join_plan")
 def test_scan_equals_a_full_scan_on_odd_rows(spark):
     assert all(plain_spans(text).startswith(kind) for kind, text in EXAMPLES.items())
     documents = [*odd_documents(), *enumerate([*EXAMPLES.values(), *TRICKY], 100)]
