@@ -59,13 +59,15 @@ def asof_join(
 
     ``on`` holds epoch seconds on both sides, and a right row at the same instant counts. Columns
     that must come from one row, or whose nulls matter, should be packed in a struct. The sides
-    are merged in time order, so no pairs are formed.
+    are merged in time order, so no pairs are formed. Left rows that already have a ``block``, as
+    the lead-in rows of a ``Timeline`` on the same column do, stay in it.
     """
     attached = [name for name in right.columns if name not in (*keys, on)]
     turn = F.col(on) * 2
     merged = left.withColumn("_turn", turn + 1).unionByName(
         right.withColumn("_turn", turn), allowMissingColumns=True
     )
-    timeline = Timeline(keys, ["_turn"], time_block(on, block_seconds))
+    given = ["block"] if "block" in left.columns else []
+    timeline = Timeline(keys, ["_turn"], F.coalesce(*given, time_block(on, block_seconds)))
     filled = timeline.fill_forward(merged, *attached)
     return filled.where(F.col("_turn") > turn).drop("_turn")

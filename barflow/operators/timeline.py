@@ -14,16 +14,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.functions.clocks import interval_number
-from barflow.functions.columns import ColumnOrName
+from barflow.functions.columns import ColumnOrName, unused_name
 from barflow.market import DAY
 from barflow.session import shuffle_width
 
 # About 2,500 five-minute bars per block, and 1,141 blocks per century.
 BLOCK_SECONDS = 32 * DAY
 _BLOCK_OF_NULL_TIMES = 2**62
-_LEAD_IN = "_lead_in"
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def time_block(time: ColumnOrName, width: int = BLOCK_SECONDS) -> Column:
@@ -107,8 +107,13 @@ class Timeline:
         lead_ins = summaries.withColumns({**folded, "block": F.lead("block").over(blocks)})
         return self._evaluate(blocked, lead_ins.where("block IS NOT NULL"), compute(self._in_block))
 
-    def trailing(self, rows: DataFrame, length: int, compute: WindowColumns) -> DataFrame:
-        """Add columns over the frame of the last ``length`` rows, the current one included."""
+    def trailing(
+        self, rows: DataFrame, length: int, compute: WindowColumns, along: Step | None = None
+    ) -> DataFrame:
+        """Add columns over the frame of the last ``length`` rows, the current one included.
+
+        ``along`` is another step that works block by block. It shares this one's shuffle.
+        """
         reach = length - 1
         blocked = rows.withColumn("block", self._block)
         from_end = Window.partitionBy(*self._keys, "block").orderBy(self._order.desc())
@@ -117,7 +122,8 @@ class Timeline:
         ahead = Window.partitionBy(*self._keys).orderBy("block", self._order).rowsBetween(0, reach)
         reached = F.array_remove(F.collect_set("block").over(ahead), F.col("block"))
         lead_ins = tails.withColumn("block", reached).withColumn("block", F.explode("block"))
-        return self._evaluate(blocked, lead_ins, compute(self._in_block.rowsBetween(-reach, 0)))
+        frame = self._in_block.rowsBetween(-reach, 0)
+        return self._evaluate(blocked, lead_ins, compute(frame), along)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``prev_<name>``, the previous row's value, for each column."""
@@ -151,10 +157,15 @@ class Timeline:
         )
 
     def _evaluate(
-        self, rows: DataFrame, lead_ins: DataFrame, columns: dict[str, Column]
+        self,
+        rows: DataFrame,
+        lead_ins: DataFrame,
+        columns: dict[str, Column],
+        along: Step | None = None,
     ) -> DataFrame:
-        own = rows.withColumn(_LEAD_IN, F.lit(False))
-        both = own.unionByName(lead_ins.withColumn(_LEAD_IN, F.lit(True)))
+        flag = unused_name(rows, "_lead_in")
+        own = rows.withColumn(flag, F.lit(False))
+        both = own.unionByName(lead_ins.withColumn(flag, F.lit(True)))
         if self._in_ranges:
             both = both.repartitionByRange(shuffle_width(rows.sparkSession), *self._keys, "block")
-        return both.withColumns(columns).where(f"NOT {_LEAD_IN}").drop(_LEAD_IN)
+        return (along(both) if along else both).withColumns(columns).where(f"NOT {flag}").drop(flag)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from barflow.functions import clocks, prices
 from barflow.functions.numbers import sign
-from barflow.market import DECISION_TIMEFRAME, EXECUTION_TIMEFRAME, TRADING_TIMEFRAMES
+from barflow.market import DECISION_BAR, DECISION_TIMEFRAME, EXECUTION_TIMEFRAME, TRADING_TIMEFRAMES
 from barflow.operators.bars import latest_bars, sound_bars
 from barflow.operators.joins import asof_join
 from barflow.operators.smoothing import Smoothing, exponential_averages
-from barflow.operators.timeline import Timeline, before
+from barflow.operators.timeline import Step, Timeline, before
 from barflow.research import sessions
 from barflow.schemas import BAR_KEY, PRICES, SERIES
 
@@ -45,13 +45,9 @@ def closed_bar_context(raw: DataFrame) -> DataFrame:
 
 def with_closed_context(bars: DataFrame, context: DataFrame) -> DataFrame:
     """Attach to M15 bars the non-key columns of coarser bars, from the moment those close."""
-    closes = context.withColumn("closed_at", F.col("time") + clocks.width_seconds())
-    return asof_join(
-        bars.withColumn("closed_at", sessions.close_time()),
-        closes.drop("timeframe", "time"),
-        ["symbol"],
-        "closed_at",
-    ).drop("closed_at", "block")
+    first_bar_to_see_it = F.col("time") + clocks.width_seconds() - DECISION_BAR
+    closed = context.withColumn("time", first_bar_to_see_it).drop("timeframe")
+    return asof_join(bars, closed, ["symbol"], "time")
 
 
 def session_running_levels(raw: DataFrame) -> DataFrame:
@@ -155,7 +151,7 @@ def trend_averages(raw: DataFrame, fast: int = FAST_BARS, slow: int = SLOW_BARS)
     )
 
 
-def with_recent_ranges(bars: DataFrame) -> DataFrame:
+def with_recent_ranges(bars: DataFrame, along: Step | None = None) -> DataFrame:
     """Add the sum and the number of the last ``RANGE_BARS`` bar ranges, across days."""
     return Timeline(["symbol"]).trailing(
         bars,
@@ -164,15 +160,18 @@ def with_recent_ranges(bars: DataFrame) -> DataFrame:
             "range_sum": F.sum(F.expr("high - low")).over(recent),
             "range_bars": F.count("*").over(recent),
         },
+        along,
     )
 
 
 def decision_features(raw: DataFrame) -> DataFrame:
     """One row of model inputs per decision. A feature is null if its bars or divisor are absent."""
     hourly = sound_bars(raw, ["H1"]).selectExpr(*BAR_KEY, "close - open AS h1_move")
-    bars = with_closed_context(sound_bars(raw, [DECISION_TIMEFRAME]), hourly)
+    bars = with_recent_ranges(
+        sound_bars(raw, [DECISION_TIMEFRAME]), along=lambda rows: with_closed_context(rows, hourly)
+    )
     return (
-        sessions.with_session_levels(with_recent_ranges(bars))
+        sessions.with_session_levels(bars)
         .where(sessions.is_decision())
         .withColumn("minute_of_day", clocks.minute_of_day(sessions.close_time()))
         .withColumn("decision_time", sessions.decision_time())
