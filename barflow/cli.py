@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, time
 from decimal import Decimal
 
@@ -23,20 +23,20 @@ _PARSING = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser in which a job's required parameters are positional and the others are options."""
-    parser = argparse.ArgumentParser("barflow", description="Prepare, audit and study market bars.")
+    parser = argparse.ArgumentParser("barflow", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, and show the start of its result or save all of it."""
-    parser = build_parser()
+    parser = build_parser(offered)
     arguments = vars(parser.parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(name)s: %(message)s")

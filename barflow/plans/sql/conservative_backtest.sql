@@ -1,16 +1,6 @@
--- uses: research_dataset, breakout_event_study, decisions, m5_bars
-WITH RECURSIVE pullbacks AS (
-    SELECT d.symbol, d.decision_time, sign(h1.close - h1.open)::INT AS side
-    FROM decisions AS d ASOF JOIN (FROM sound_bars WHERE timeframe = 'H1') AS h1
-        ON d.symbol = h1.symbol AND d.date = h1.date AND d.time >= h1.time + 3600
-    WHERE side * (d.close - d.open) < 0 AND side * (d.close - h1.open) > 0
-), signals AS (
-    FROM (
-        SELECT symbol, decision_time, 'breakout' AS setup, side FROM breakout_event_study
-        UNION ALL SELECT symbol, decision_time, 'pullback', side FROM pullbacks
-    )
-    SEMI JOIN research_dataset USING (symbol, decision_time)
-    QUALIFY row_number() OVER (PARTITION BY symbol, decision_time ORDER BY setup) = 1
+-- uses: research_dataset, shown_setups, m5_bars
+WITH RECURSIVE signals AS (
+    FROM shown_setups SEMI JOIN research_dataset USING (symbol, decision_time)
 ), paths AS (
     SELECT s.*, p.clock, p.open, p.close,
         first(p.clock) OVER whole AS entry_time, first(p.open) OVER whole AS entry_price,

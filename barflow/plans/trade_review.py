@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import market
-from barflow.research import conduct, fills, replay, risk, trades
+from barflow.research import claims, conduct, fills, replay, risk, trades
 from barflow.sources.outputs import write_table
 from barflow.sources.storage import output_folder
 from barflow.sources.tables import Tables
@@ -21,6 +21,13 @@ def strategy_cost_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.cost_approval(_closed_trades(spark, data_dir))
 
 
+def setup_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which setups earn each strategy its money, and whether the bars bear its claims out."""
+    tables = Tables(spark, data_dir)
+    closed = _closed_trades(spark, data_dir)
+    return claims.results_by_setup(closed, tables.trade_setups(), tables.raw_bars())
+
+
 def run_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each run's daily result, equity and drawdown, to size daily stops."""
     return trades.drawdowns(_closed_trades(spark, data_dir))

@@ -94,6 +94,7 @@ TRADE_LOG = schema_of(
     exit_reason=STRING,
     note=STRING,
 )
+TRADE_SETUPS = schema_of(trade_id=LONG, setup=STRING)
 INSTRUMENTS = schema_of(
     symbol=STRING,
     kind=STRING,

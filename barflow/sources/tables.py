@@ -49,6 +49,10 @@ class Tables:
         """Trades logged by paper-trading runs."""
         return self._read("trade_log", schemas.TRADE_LOG)
 
+    def trade_setups(self) -> DataFrame:
+        """The setup that each logged trade claims to have followed."""
+        return self._read("trade_setups", schemas.TRADE_SETUPS)
+
     def instruments(self) -> DataFrame:
         """The symbol catalogue."""
         return self._read("instruments", schemas.INSTRUMENTS)

@@ -58,6 +58,7 @@ class _Market(random.Random):
             "trade_log": self.repeated([self.trade(number) for number in range(600)]),
             "instruments": self.instruments(),
             "market_calendar": self.calendar(),
+            "trade_setups": self.repeated([self.claim(number) for number in range(50, 650)]),
         }
 
     def sometimes(self, usual: object, *odd: object, share: float = 0.05) -> object:
@@ -197,6 +198,10 @@ class _Market(random.Random):
             "exit_reason": self.sometimes("time", None, "forced", "daily_stop", share=0.3),
         }
 
+    def claim(self, trade_id: int) -> dict:
+        setup = self.choice(["breakout", "pullback", "other"])
+        return {"trade_id": trade_id, "setup": self.sometimes(setup, None, "", "Breakout")}
+
     def instruments(self) -> list:
         listed = [symbol for symbol in (*SYMBOLS, CLEAN, IN_UTC, "NEW") if symbol != UNLISTED]
         return [

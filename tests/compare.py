@@ -1,5 +1,6 @@
 """Comparing a job's result with its SQL definition, or with another result."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -14,16 +15,17 @@ INPUT_TABLES = (
     "bar_file_lines",
     "ticks",
     "trade_log",
+    "trade_setups",
     "instruments",
     "market_calendar",
 )
 TOLERANCE = 1e-9
 
 
-def run_sql(query: str, data_dir: str) -> pa.Table:
+def run_sql(query: str, data_dir: str, tables: Sequence[str] = INPUT_TABLES) -> pa.Table:
     """Run a query in DuckDB over whichever input tables the folder has."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path

@@ -34,6 +34,25 @@ def test_breaking_even_at_approval_costs_is_not_enough(run_job):
     ]
 
 
+def test_a_claimed_setup_is_confirmed_only_on_the_side_that_the_bars_show(run_job):
+    bars = [bar(f"{DAY} 09:00", timeframe="M15"), bar(f"{DAY} 10:00", 111.0, "M15")]
+    signal = clock(f"{DAY} 10:15")
+    log = [
+        today(n, "10:15", "11:00", 100, side=s, signal_time=signal)
+        for n, s in enumerate([1, -1, 1])
+    ]
+    claims = [
+        {"trade_id": n, "setup": s} for n, s in enumerate(["breakout", "breakout", "Breakout"])
+    ]
+    tables = {"trade_log": log, "trade_setups": claims * 2, "instruments": LISTED}
+    results = run_job(trade_review.setup_results, *bars, **tables)
+    assert values(results, *results.columns[1:]) == [
+        ("breakout", False, 1, 0, -30),
+        ("breakout", True, 1, 1, 10),
+        ("unknown", False, 1, 1, 10),
+    ]
+
+
 def test_drawdown_is_measured_from_the_best_daily_equity(run_job):
     log = [today(1, "10:00", "10:30"), today(2, "11:00", "11:30", 250), trade(3, DAY, "2024-03-05")]
     days = run_job(trade_review.run_drawdowns, trade_log=log, instruments=LISTED)
