@@ -2,8 +2,8 @@
 
 The method is that of R. Kiveris and others, "Connected Components in MapReduce and Beyond" (2014):
 large-star and small-star steps alternate until every component is a star around its least node,
-which takes a logarithmic number of rounds even for long chains. Before each round, tasks contract
-the edges that they happen to hold together, which saves most of those rounds.
+which takes a logarithmic number of passes even for long chains. Before each pass, tasks contract
+the edges that they happen to hold together, which saves most of those passes.
 """
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import rows_of
 from barflow.llm.workers import Batches, map_batches
+from barflow.operators.joins import join_summary
 from barflow.sources import storage
 
 EDGES_PER_CONTRACTION = 1_000_000
@@ -47,13 +48,15 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at its least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    joined = join_summary(edges, onward, "root", "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its other smaller neighbours, at its least neighbour."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges), "node").select(moved, "least").toDF("node", "root")
+    joined = join_summary(edges, _least_neighbours(edges), "node")
+    return joined.select(moved, "least").toDF("node", "root")
 
 
 def _contract(batches: Batches, at_once: int) -> Batches:

@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.columns import quoted, unused_name
 from barflow.llm.components import connected_components
 from barflow.llm.prefixes import with_prefixes
 from barflow.llm.shingles import ShingleSets
 from barflow.llm.workers import BATCH_BYTES, Batches, bounded, map_batches, whole_text
-from barflow.operators.joins import lookup
+from barflow.operators.joins import join_summary, lookup
 from barflow.sources.storage import materialize
 
 SHINGLE_WORDS = 5
@@ -38,7 +39,7 @@ _POSTINGS_PER_SALT = 256
 class JaccardJoin:
     """The documents whose sets of ``width``-word shingles have a similarity of ``percent`` or more.
 
-    Making the join reads the corpus and stores its prefixes and its candidates in the shared folder.
+    Making the join reads the corpus and stores prefixes and candidates in the shared folder.
     """
 
     def __init__(self, docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT):
@@ -68,11 +69,10 @@ class JaccardJoin:
         texts = self._distinct_texts()
         linked = texts.join(labels.select("text_key", "label"), "text_key")
         least = linked.groupBy("label").agg(F.min("first_id").alias("least_id"))
-        named = labels.join(least, "label").select("text_key", "least_id")
+        named = join_summary(labels, least, "label").select("text_key", "least_id")
         component_id = F.coalesce("least_id", "first_id", "doc_id").alias("component_id")
-        return self._rows.join(texts.join(named, "text_key", "left"), "text_key", "left").select(
-            "doc_id", "text_key", "n_shingles", component_id
-        )
+        rows = join_summary(self._rows, texts.join(named, "text_key", "left"), "text_key", "left")
+        return rows.select("doc_id", "text_key", "n_shingles", component_id)
 
     def links(self) -> DataFrame:
         """Every link between different texts: ``left_id``, ``right_id``, ``overlap`` and ``union``.
@@ -82,13 +82,14 @@ class JaccardJoin:
         """
         names = self._members.join(self._distinct_texts(), "text_key").select("node", "first_id")
         found = self._verify(self._open_pairs(self._members.withColumn("label", F.col("node"))))
-        named = found.join(names.toDF("left", "one"), "left").join(names.toDF("right", "two"), "right")
+        found = found.join(names.toDF("left", "one"), "left")
+        named = found.join(names.toDF("right", "two"), "right")
         ids = F.sort_array(F.array("one", "two"))
         return named.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "union")
 
     def copies(self) -> DataFrame:
-        """Per row: ``doc_id`` and ``representative_id``, under which its text appears in ``links``."""
-        named = self._rows.join(self._distinct_texts(), "text_key", "left")
+        """Per row: ``doc_id`` and ``representative_id``, which names its text in ``links``."""
+        named = join_summary(self._rows, self._distinct_texts(), "text_key", "left")
         return named.select("doc_id", F.coalesce("first_id", "doc_id").alias("representative_id"))
 
     def _distinct_texts(self) -> DataFrame:
@@ -99,23 +100,25 @@ class JaccardJoin:
         members = self._members.drop("text").join(roots, "node", "left")
         return materialize(members.withColumn("label", F.coalesce("root", "node")))
 
+    def _reach(self, holder: Column) -> Column:
+        """The largest set that a holder can link with, if they share no earlier shingle."""
+        return holder["rest"] * (100 + self._percent) / self._percent - holder["size"]
+
     def _may_link(self, one: Column, other: Column) -> Column:
-        """Whether two sets can reach the similarity if this shingle is the first that they share."""
-        best_overlap = F.least(one["rest"], other["rest"])
-        return best_overlap * (100 + self._percent) >= self._percent * (one["size"] + other["size"])
+        return (other["size"] <= self._reach(one)) & (one["size"] <= self._reach(other))
 
     def _leader_pairs(self) -> DataFrame:
         """Each text with its group's first, and each group with the leaders of its shingles."""
         heads = self._members.groupBy("group").agg(F.min("node").alias("head"))
-        within = self._members.join(heads, "group").select("head", "node")
+        within = join_summary(self._members, heads, "group").select("head", "node")
         promising = self._may_link(F.col("own"), F.col("leading"))
-        between = (
+        followers = (
             self._postings.where(promising & (F.col("group") != F.col("leader")))
             .select("group", "leader")
             .distinct()
             .join(heads.toDF("group", "node"), "group")
-            .join(heads.toDF("leader", "head"), "leader")
         )
+        between = join_summary(followers, heads.toDF("leader", "head"), "leader")
         pairs = within.union(between.select("head", "node")).toDF("left", "right")
         return pairs.where(F.col("left") != F.col("right"))
 
@@ -124,23 +127,33 @@ class JaccardJoin:
 
         Under each shingle, the holders with the commonest label are paired only with the others,
         never with each other. Of two linked texts, the smaller one could link with its own equal;
-        holders that could not are likewise kept apart. Long posting lists are salted.
+        holders that could not are likewise kept apart, and one that suits no holder at all is left
+        out. Long posting lists are salted.
         """
         cells = members.select("group", "label").distinct()
         postings = self._postings.select("shingle", "group", "own").join(cells, "group")
         postings = postings.withColumn("early", self._may_link(F.col("own"), F.col("own")))
         unsettled = (
             postings.groupBy("shingle", "label")
-            .agg(F.count("*").alias("n"), F.bool_or("early").alias("early"))
+            .agg(
+                F.count("*").alias("n"),
+                F.min("own.size").alias("size"),
+                F.max(self._reach(F.col("own"))).alias("reach"),
+            )
             .groupBy("shingle")
             .agg(
-                F.max_by("label", "n").alias("commonest"),
+                F.max(F.struct("n", "label"))["label"].alias("commonest"),
                 F.ceil(F.sum("n") / _POSTINGS_PER_SALT).alias("salts"),
-                ((F.count("*") > 1) & F.bool_or("early")).alias("open"),
+                F.min("size").alias("least_size"),
+                F.max("reach").alias("widest_reach"),
+                F.count("*").alias("n_labels"),
             )
-            .where("open")
+            .where(F.col("n_labels") > 1)
+        )
+        hopeful = (self._reach(F.col("own")) >= F.col("least_size")) & (
+            F.col("own.size") <= F.col("widest_reach")
         )
-        postings = materialize(postings.join(unsettled, "shingle"))
+        postings = materialize(join_summary(postings, unsettled, "shingle").where(hopeful))
 
         early, outside = F.col("early"), F.col("label") != F.col("commonest")
         holder = F.struct(F.struct("group", "label").alias("cell"), "own")
@@ -192,7 +205,7 @@ def drop_near_duplicates(
 
     Only the exceptions are joined to the documents, so usually no text is shuffled.
     """
-    keys = ["doc_id", "_text_key"]
+    keys = ["doc_id", unused_name(docs, "_text_key")]
     found = JaccardJoin(docs, width, percent).components().withColumnRenamed("text_key", keys[1])
     exceptions = (
         found.groupBy(*keys, (F.col("doc_id") == F.col("component_id")).alias("_repeated_keeper"))
@@ -203,7 +216,7 @@ def drop_near_duplicates(
     rows = docs.where(F.col("doc_id").isNotNull()).withColumn(keys[1], text_key())
     single = lookup(rows, exceptions.select(*keys), keys, "left_anti")
     repeated = lookup(rows, exceptions.where("_repeated_keeper").select(*keys), keys, "left_semi")
-    return single.unionByName(repeated.dropDuplicates(keys)).select(*docs.columns)
+    return single.unionByName(repeated.dropDuplicates(keys)).select(*map(quoted, docs.columns))
 
 
 def text_key() -> Column:
@@ -241,12 +254,13 @@ def _contested_postings(grouped: DataFrame) -> DataFrame:
         .where(F.col("n_holders") > 1)
     )
     own = F.struct("size", "rest").alias("own")
-    return postings.join(leaders, "shingle").select("shingle", "group", own, "leader", "leading")
+    led = join_summary(postings, leaders, "shingle")
+    return led.select("shingle", "group", own, "leader", "leading")
 
 
 def _candidate_texts(keyed: DataFrame, grouped: DataFrame, postings: DataFrame) -> DataFrame:
     """Each distinct text of a group that has postings, with its ``group`` and a ``node`` number."""
-    contested = grouped.join(postings.select("group").distinct(), "group")
+    contested = join_summary(grouped, postings.select("group").distinct(), "group")
     wanted = materialize(contested.select("text_key", "group").distinct())
     texts = lookup(keyed, wanted, ["text_key"]).select("text_key", "group", "text").distinct()
     return texts.withColumn("node", F.monotonically_increasing_id())
