@@ -207,8 +207,10 @@ def drop_near_duplicates(
     """
     keys = ["doc_id", unused_name(docs, "_text_key")]
     found = JaccardJoin(docs, width, percent).components().withColumnRenamed("text_key", keys[1])
+    # Stored first: grouped straight from their join, all copies of a text would meet in one task.
     exceptions = (
-        found.groupBy(*keys, (F.col("doc_id") == F.col("component_id")).alias("_repeated_keeper"))
+        materialize(found)
+        .groupBy(*keys, (F.col("doc_id") == F.col("component_id")).alias("_repeated_keeper"))
         .count()
         .where(~F.col("_repeated_keeper") | (F.col("count") > 1))
     )
@@ -260,8 +262,8 @@ def _contested_postings(grouped: DataFrame) -> DataFrame:
 
 def _candidate_texts(keyed: DataFrame, grouped: DataFrame, postings: DataFrame) -> DataFrame:
     """Each distinct text of a group that has postings, with its ``group`` and a ``node`` number."""
-    contested = join_summary(grouped, postings.select("group").distinct(), "group")
-    wanted = materialize(contested.select("text_key", "group").distinct())
+    members = grouped.select("text_key", "group").distinct()
+    wanted = materialize(join_summary(members, postings.select("group").distinct(), "group"))
     texts = lookup(keyed, wanted, ["text_key"]).select("text_key", "group", "text").distinct()
     return texts.withColumn("node", F.monotonically_increasing_id())
 
