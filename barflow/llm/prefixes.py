@@ -12,9 +12,16 @@ Counting every shingle is the heaviest step, so it moves six bytes for each inst
 2. A bucket adds up the counts, and answers only for the tokens that occur more than once.
 3. The answers meet the batch's roster, which has travelled along, and give the prefixes.
 
+Buckets grow in number with the corpus. Beyond ``MAX_FAN_OUT`` of them, a packed row would hold next
+to nothing, and a common passage would bring its bucket a row from each of millions of batches. The
+buckets then form regions, and questions go through *relays*, each of which merges those of some
+batches to one region. No batch, relay or bucket then deals with more than a few times the square
+root of their number: some thousands, at 100 TB.
+
 Shingles that share a token only seem more frequent than they are, which cannot hide a pair.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -32,6 +39,7 @@ from barflow.llm.workers import Batches, bounded, map_batches
 from barflow.session import shuffle_width
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
+MAX_FAN_OUT = 8192
 
 _TOKEN_BITS = 56
 _MAX_BUCKETS = 1 << (_TOKEN_BITS - 32)
@@ -60,25 +68,43 @@ def with_prefixes(keyed: DataFrame, width: int, percent: int) -> DataFrame:
     (n_bytes,) = keyed.agg(F.sum(F.octet_length("text"))).first()
     wanted = max((n_bytes or 0) // TEXT_BYTES_PER_BUCKET, 4 * shuffle_width(keyed.sparkSession))
     n_buckets = min(wanted, _MAX_BUCKETS)
+    per_region = 1 if n_buckets <= MAX_FAN_OUT else math.isqrt(n_buckets)
 
     def ask(batches: Batches) -> Batches:
         batch_ids = count(TaskContext.get().partitionId() << 32)
         for batch in bounded(batches):
             for start in range(0, len(batch), _MAX_BATCH_ROWS):
                 rows = batch.slice(start, _MAX_BATCH_ROWS)
-                yield from _questions(rows, next(batch_ids), width, n_buckets)
+                yield from _questions(rows, next(batch_ids), width, n_buckets, per_region)
 
     # In a fixed order, a task that is run again after a lost executor forms the same batches.
     ordered = keyed.select("doc_id", "text_key", "text").sortWithinPartitions("text_key", "doc_id")
     questions = map_batches(ordered, ask, from_arrow_schema(_MESSAGE))
-    answers = questions.groupBy("bucket").applyInArrow(_answers, questions.schema)
+    answers = _ask_buckets(questions) if per_region == 1 else _ask_relays(questions, per_region)
     return answers.groupBy("batch").applyInArrow(
         lambda messages: _prefixes(messages, percent), from_arrow_schema(_PREFIXED)
     )
 
 
+def _ask_buckets(questions: DataFrame) -> DataFrame:
+    return questions.groupBy("bucket").applyInArrow(_answers, questions.schema)
+
+
+def _ask_relays(questions: DataFrame, per_region: int) -> DataFrame:
+    """Answer questions whose ``bucket`` names a region. It has as many relays as buckets.
+
+    To a bucket, a relay looks like one more batch. Its questions are shuffled once and read twice.
+    """
+    region = F.col("bucket")
+    relay = region * per_region + F.pmod(F.xxhash64("batch"), F.lit(per_region))
+    routed = questions.withColumn("relay", F.when(region < 0, region).otherwise(relay))
+    merged = routed.groupBy("relay").applyInArrow(_merged_questions, questions.schema)
+    both = routed.groupBy("relay").cogroup(_ask_buckets(merged).groupBy("batch"))
+    return both.applyInArrow(_relayed_answers, questions.schema)
+
+
 def _questions(
-    rows: pa.RecordBatch, batch_id: int, width: int, n_buckets: int
+    rows: pa.RecordBatch, batch_id: int, width: int, n_buckets: int, per_region: int
 ) -> Iterator[pa.RecordBatch]:
     copies = buffers.run_bounds(rows["text_key"].dictionary_encode().indices.to_numpy())
     sets = ShingleSets.of(rows["text"].take(copies[:-1]), width)
@@ -89,14 +115,7 @@ def _questions(
     runs = buffers.run_bounds(tokens)
     distinct, uses = tokens[runs[:-1]], np.diff(runs)
     held_by = np.where(uses == 1, holders[runs[:-1]], -np.minimum(uses, _MAX_BATCH_ROWS))
-    parts = buffers.run_bounds(distinct >> 32)
-    buckets = distinct[parts[:-1]] >> 32
-    packed = [
-        buffers.split(distinct.astype(np.uint32), parts),
-        buffers.split(held_by.astype(np.int16), parts),
-    ]
-    no_roster = pa.nulls(len(buckets), pa.list_(_DOCUMENT))
-    yield pa.record_batch([buckets, np.full_like(buckets, batch_id), *packed, no_roster], _MESSAGE)
+    yield _addressed(distinct, held_by, batch_id, per_region)
 
     sizes = np.repeat(np.diff(sets.bounds), np.diff(copies))
     documents = pa.StructArray.from_arrays(
@@ -108,6 +127,32 @@ def _questions(
     yield pa.record_batch([[-1 - batch_id], [batch_id], *packed, roster], _MESSAGE)
 
 
+def _addressed(
+    tokens: np.ndarray, holders: np.ndarray, sender: int, per_region: int = 1
+) -> pa.RecordBatch:
+    """Ascending tokens as one question per region. A lone bucket needs only their last 32 bits."""
+    addresses = (tokens >> 32) // per_region
+    parts = buffers.run_bounds(addresses)
+    regions = addresses[parts[:-1]]
+    packed = [
+        buffers.split(tokens.astype(np.uint32) if per_region == 1 else tokens, parts),
+        buffers.split(holders.astype(np.int16), parts),
+    ]
+    no_roster = pa.nulls(len(regions), pa.list_(_DOCUMENT))
+    return pa.record_batch([regions, np.full_like(regions, sender), *packed, no_roster], _MESSAGE)
+
+
+def _merged_questions(questions: pa.Table) -> pa.Table:
+    """A relay's own questions, which name each token once, with its uses so far."""
+    relay = questions["relay"][0].as_py()
+    if relay < 0:
+        return _MESSAGE.empty_table()
+    tokens, holders, _ = _unpack(questions, np.int64)
+    distinct, codes = np.unique(tokens, return_inverse=True)
+    uses = np.bincount(codes, np.maximum(-holders, 1))
+    return pa.table(_addressed(distinct, -np.minimum(uses, _MAX_BATCH_ROWS), relay))
+
+
 def _answers(messages: pa.Table) -> pa.Table:
     """Turn a bucket's repeated tokens into ranks: the frequency class, then the token itself."""
     bucket = messages["bucket"][0].as_py()
@@ -120,9 +165,30 @@ def _answers(messages: pa.Table) -> pa.Table:
     # Classes by powers of two order shingles well enough, and give near copies equal prefixes.
     classes = np.log2(frequency[shared]).astype(np.int64)
     ranks = classes << _TOKEN_BITS | bucket << 32 | tokens[shared]
-    parts = np.searchsorted(shared, parts)
-    packed = [buffers.split(ranks, parts), buffers.split(holders[shared], parts)]
-    columns = [messages["bucket"], messages["batch"], *packed, messages["roster"]]
+    return _replies(messages, ranks, holders[shared], np.searchsorted(shared, parts))
+
+
+def _relayed_answers(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    """Pass the ranks that a relay was given on to the batches that asked it."""
+    if questions["relay"][0].as_py() < 0:
+        return questions.select(_MESSAGE.names)
+    if not len(answers):
+        return _MESSAGE.empty_table()
+    tokens, holders, parts = _unpack(questions, np.int64)
+    ranks, _, _ = _unpack(answers.sort_by("bucket"), np.int64)
+    answered = ranks % (1 << _TOKEN_BITS)
+    places = np.searchsorted(answered[:-1], tokens)
+    shared = np.flatnonzero(answered[places] == tokens)
+    their_ranks = ranks[places[shared]]
+    return _replies(questions, their_ranks, holders[shared], np.searchsorted(shared, parts))
+
+
+def _replies(
+    questions: pa.Table, ranks: np.ndarray, holders: np.ndarray, parts: np.ndarray
+) -> pa.Table:
+    """One answer for each question whose part of the ranks is not empty."""
+    packed = [buffers.split(ranks, parts), buffers.split(holders, parts)]
+    columns = [questions["bucket"], questions["batch"], *packed, questions["roster"]]
     return pa.table(columns, schema=_MESSAGE).filter(np.diff(parts) > 0)
 
 
