@@ -19,6 +19,7 @@ from barflow.llm import (
     token_files,
     url_filter,
 )
+from barflow.llm.inputs import stored_documents
 from barflow.llm.jaccard_join import JaccardJoin
 from barflow.llm.url_filter import ALLOW, BLOCK, UrlRule
 from barflow.llm.vocabulary import id_count, vocabulary_path
@@ -55,7 +56,7 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's languages. A fifth is ``held_out`` of training, to score it on."""
     fold = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS
-    docs = _documents(spark, data_dir).withColumn("held_out", fold == 0)
+    docs = stored_documents(spark, data_dir).withColumn("held_out", fold == 0)
     model = language_id.train(docs.where(~F.col("held_out")))
     labelled = language_id.identify(docs, model, keep=["doc_id", "held_out"])
     spans = F.transform("spans", lambda s: F.concat_ws(":", s["lang"], s["start"], s["end"]))
@@ -64,7 +65,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it fails the base rules and whether it is kept."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
+    docs = stored_documents(spark, data_dir).select("doc_id", "text")
     base_failed = any_of(rule.rejects(F.col) for rule in quality_rules.BASE_RULES)
     judged = quality_rules.assess(docs, report=REPORTED_MEASURES)
     return judged.select("doc_id", *REPORTED_MEASURES, base_failed.alias("base_failed"), "kept")
@@ -77,7 +78,7 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
-    return secret_scan.scan(_documents(spark, data_dir).select("doc_id", "text")).select(
+    return secret_scan.scan(stored_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(secret_scan.describe(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -87,7 +88,7 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the least id among its copies and near copies."""
-    components = JaccardJoin(_documents(spark, data_dir)).components()
+    components = JaccardJoin(stored_documents(spark, data_dir)).components()
     return components.select("doc_id", "n_shingles", "component_id")
 
 
@@ -102,7 +103,7 @@ def encode_documents(
 ) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give digests of both."""
     ranks = vocabulary_path(BYTE_BPE_RANKS, tokenizer_dir)
-    return byte_bpe.round_trip(_documents(spark, data_dir), ranks).select(
+    return byte_bpe.round_trip(stored_documents(spark, data_dir), ranks).select(
         "doc_id",
         id_count().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -115,7 +116,7 @@ def count_document_tokens(
 ) -> DataFrame:
     """Count the unigram tokens of every document, to budget a training mix."""
     model = vocabulary_path(PIECE_MODEL, tokenizer_dir)
-    return token_counts.count_tokens(_documents(spark, data_dir), model)
+    return token_counts.count_tokens(stored_documents(spark, data_dir), model)
 
 
 def pack_documents(
@@ -123,7 +124,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and say where each piece lies."""
     tokenizer = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
-    return packing.pack(_documents(spark, data_dir), tokenizer, PACKING_END_ID).select(
+    return packing.pack(stored_documents(spark, data_dir), tokenizer, PACKING_END_ID).select(
         "doc_id",
         "start",
         "length",
@@ -141,11 +142,8 @@ def export_token_files(
     """Write all documents as Arrow files of token ids, and list each as it is read back."""
     folder = storage.output_folder(spark, out_dir, "token-files")
     tokenizer = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
-    token_files.write_token_files(_documents(spark, data_dir), folder, tokenizer, TOKEN_FILE_END_ID)
+    docs = Tables(spark, data_dir).as_stored("documents")
+    token_files.write_token_files(docs, folder, tokenizer, TOKEN_FILE_END_ID)
     return token_files.read_documents(spark, folder).select(
         "doc_id", "start", id_count().alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).as_stored("documents")
