@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import jaccard_join, jobs, language_id, packing, quality_rules, secret_scan
+from barflow.llm.inputs import stored_documents
 from barflow.llm.vocabulary import vocabulary_path
 from barflow.sources import storage
-from barflow.sources.tables import Tables
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SHARE = 0.4
@@ -73,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in a folder, and return the packed pieces."""
-    docs = Tables(spark, sf_dir).as_stored("documents")
+    docs = stored_documents(spark, sf_dir)
     folder = storage.new_folder(spark, "corpus")
     for name, stage in STAGES:
         with storage.scratch_scope():
