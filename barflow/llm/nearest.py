@@ -201,13 +201,16 @@ def _top(hits: DataFrame, k: int) -> DataFrame:
 
 
 class _Members:
-    """A block of vectors in memory."""
+    """A block of vectors in memory. To be searched in windows, it must be sorted by ``place``."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch, dimension: int):
         self._rows = rows
         self._ids = rows["id"].to_numpy()
         self._vectors = _matrix(rows["vector"], dimension)
         self._largest = np.abs(self._vectors).max(initial=0)
+        is_copy = (self._vectors[1:] == self._vectors[:-1]).all(axis=1)
+        # A run is a stretch of equal vectors with ascending ids.
+        self._runs = np.append(0, np.cumsum(~is_copy | (self._ids[1:] < self._ids[:-1])))
 
     def nearest(
         self, queries: pa.Table | pa.RecordBatch, k: int, window: int | None = None
@@ -215,30 +218,37 @@ class _Members:
         """Each query's best ``k`` members, among all or among those within ``window`` places."""
         for start in range(0, len(queries), _QUERIES_PER_STEP):
             some = queries.slice(start, _QUERIES_PER_STEP)
-            ids = some["id"].to_numpy()
-            eligible = ids[:, None] != self._ids
+            ids, near, in_window = some["id"].to_numpy(), slice(None), True
             if window is not None:
-                own, others = some["place"].to_numpy()[:, None], self._rows["place"].to_numpy()
-                eligible &= (others >= own - window) & (others <= own + window)
-            yield self._best(ids, _matrix(some["vector"], self._vectors.shape[1]), eligible, k)
+                own, places = some["place"].to_numpy()[:, None], self._rows["place"].to_numpy()
+                near = slice(*np.searchsorted(places, [own.min() - window, own.max() + window + 1]))
+                in_window = (places[near] >= own - window) & (places[near] <= own + window)
+            eligible = in_window & (ids[:, None] != self._ids[near])
+            # Ties go to the smaller id, so of a run only the first k beside the query can win.
+            runs, lag = self._runs[near], k + 1
+            eligible[:, lag:] &= ~(eligible[:, :-lag] & (runs[lag:] == runs[:-lag]))
+            if eligible.any():
+                vectors = _matrix(some["vector"], self._vectors.shape[1])
+                yield self._best(ids, vectors, near, eligible, k)
 
     def _best(
-        self, ids: np.ndarray, vectors: np.ndarray, eligible: np.ndarray, k: int
+        self, ids: np.ndarray, vectors: np.ndarray, near: slice, eligible: np.ndarray, k: int
     ) -> pa.RecordBatch:
         # A matrix product rounds differently from place to place, so it only draws up a shortlist.
         # Scores are then summed in one fixed order, so that equal vectors tie exactly.
-        rough = np.where(eligible, vectors @ self._vectors.T, -np.inf)
-        cut = max(len(self._ids) - k, 0)
+        member_ids, members = self._ids[near], self._vectors[near]
+        rough = np.where(eligible, vectors @ members.T, -np.inf)
+        cut = max(len(members) - k, 0)
         slack = 1e-12 * self._largest * np.abs(vectors).sum(axis=1)
         least = np.partition(rough, cut, axis=1)[:, cut] - slack
         query, member = np.nonzero(eligible & (rough >= least[:, None]))
         scores = np.zeros(len(query))
-        for of_queries, of_members in zip(vectors.T, self._vectors.T):
+        for of_queries, of_members in zip(vectors.T, members.T):
             scores += of_queries[query] * of_members[member]
 
-        order = np.lexsort((self._ids[member], -scores, query))
+        order = np.lexsort((member_ids[member], -scores, query))
         best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        columns = [ids[query[best]], self._ids[member[best]], scores[best]]
+        columns = [ids[query[best]], member_ids[member[best]], scores[best]]
         return pa.record_batch(columns, names=["query_id", "vec_id", "score"])
 
 

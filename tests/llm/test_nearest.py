@@ -76,6 +76,16 @@ def test_the_window_adapts_to_unequal_norms_and_a_mass_of_copies(spark):
     assert nearest.measure_recall(found, rows, queries, 5) == reached
 
 
+def test_a_mass_of_copies_still_gives_the_least_ids_beside_the_query(spark):
+    rows = embeddings(spark, [(vec_id, [1.0, 2.0]) for vec_id in range(300)])
+    queries = rows.where("vec_id IN (0, 2, 3, 299)")
+    found = nearest.search(rows, queries, k=3, window=400, block_rows=128)
+    least = {0: (1, 2, 3), 2: (0, 1, 3), 3: (0, 1, 2), 299: (0, 1, 2)}
+    assert sorted(found.collect()) == [
+        (query, rank, other, 5.0) for query in least for rank, other in enumerate(least[query], 1)
+    ]
+
+
 def test_job_reaches_its_recall_on_the_stored_vectors(spark, sample_data):
     stored = pq.read_table(f"{sample_data['large']}/embeddings.parquet").sort_by("vec_id")
     matrix = np.array(stored["embedding"].to_pylist())
