@@ -2,17 +2,19 @@
 
 The recurrence ``y[t] = d * y[t-1] + (1 - d) * x[t]`` unrolls to ``d**t`` times a running sum of
 ``(1 - d) * x[j] / d**j``. A running sum is a window function, and restarting the exponent in every
-chunk of rows keeps the powers within a double. Each chunk's total then decays into the next.
+chunk of rows keeps the powers within a double. Rows stay in the time blocks in which they were
+numbered: only one total per *piece*, the rows that share a block and a chunk, is shuffled, and
+decays into the pieces after it.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.timeline import Carry, Timeline, so_far
+from barflow.operators.timeline import so_far
 
 _LARGEST_SCALE = 1e100
 _MAX_CHUNK_ROWS = 65_536
@@ -50,7 +52,7 @@ def exponential_averages(
 ) -> DataFrame:
     """Add each named average of the non-null column ``value``.
 
-    ``rows`` must have the ``position`` column that ``Timeline.numbered`` gives.
+    ``rows`` must have the ``position`` and ``block`` of ``Timeline.numbered``, and no null key.
     """
     fastest_decay = min(smoothing.decay for smoothing in averages.values())
     chunk_rows = min(int(-math.log(_LARGEST_SCALE, fastest_decay)), _MAX_CHUNK_ROWS)
@@ -66,24 +68,40 @@ def exponential_averages(
         weight = F.when(warming, 1 / smoothing.warm_up).otherwise(smoothing.weight)
         return F.col(value) * weight / scale(smoothing)
 
-    def average(name: str, window: WindowSpec) -> Column:
-        smoothing = averages[name]
-        total = F.sum(name).over(so_far(window))
+    def average(name: str, smoothing: Smoothing) -> Column:
+        piece = Window.partitionBy(*keys, "block", "_chunk").orderBy("position")
+        total = F.col("_carried")[F.col("_chunk")][name] + F.sum(name).over(so_far(piece))
         return F.when(position >= smoothing.warm_up, total * scale(smoothing))
 
-    return Timeline(keys, ["position"], chunk).scan(
-        rows.withColumns({name: term(smoothing) for name, smoothing in averages.items()}),
-        lambda window: {name: average(name, window) for name in averages},
-        {name: _decaying_sum(smoothing.decay**chunk_rows) for name, smoothing in averages.items()},
+    terms = rows.withColumns({"_chunk": chunk} | {name: term(averages[name]) for name in averages})
+    return (
+        terms.join(_carried(terms, keys, averages, chunk_rows), [*keys, "block"])
+        .withColumns({name: average(name, smoothing) for name, smoothing in averages.items()})
+        .select(*rows.columns, *averages)
     )
 
 
-def _decaying_sum(decay_per_chunk: float) -> Carry:
-    # The frame ends where a chunk's weight is exactly zero in a double, so nothing is cut off.
-    reach = math.ceil(math.log(math.ulp(0.0), decay_per_chunk))
+def _carried(
+    terms: DataFrame, keys: Sequence[str], averages: Mapping[str, Smoothing], chunk_rows: int
+) -> DataFrame:
+    """Per block, ``_carried``: for each of its chunks, what is left of all earlier terms."""
+
+    def left_over(name: str, decay: float) -> Column:
+        def add(total: Column, piece: Column) -> Column:
+            rows_since = (F.col("_chunk") - piece["_chunk"]) * chunk_rows
+            return total + piece[name] * F.pow(decay, rows_since)
 
-    def across_chunks(name: str, chunks: WindowSpec) -> Column:
-        totals = F.collect_list(name).over(chunks.rowsBetween(-reach, 0))
-        return F.aggregate(totals, F.lit(0.0), lambda past, total: (past + total) * decay_per_chunk)
+        # The frame ends where a row's weight is exactly zero in a double, so nothing is cut off.
+        reach = math.ceil(math.log(math.ulp(0.0), decay)) + chunk_rows
+        earlier = Window.partitionBy(*keys).orderBy("position").rangeBetween(-reach, -1)
+        return F.aggregate(F.collect_list(F.struct("_chunk", name)).over(earlier), F.lit(0.0), add)
 
-    return Carry(lambda name, _: F.sum(name), across_chunks)
+    pieces = terms.groupBy(*keys, "block", "_chunk").agg(
+        F.min("position").alias("position"), *[F.sum(name).alias(name) for name in averages]
+    )
+    by_chunk = F.map_from_entries(F.collect_list(F.struct("_chunk", F.struct(*averages))))
+    return (
+        pieces.withColumns({name: left_over(name, averages[name].decay) for name in averages})
+        .groupBy(*keys, "block")
+        .agg(by_chunk.alias("_carried"))
+    )

@@ -80,27 +80,34 @@ class Timeline:
     ) -> None:
         self._in_ranges = in_ranges
         self._keys = tuple(keys)
+        self._clock = order[0]
         self._order = F.col(order[0]) if len(order) == 1 else F.struct(*order)
         self._block = time_block(order[0]) if block is None else block
         ascending = [F.asc_nulls_last(name) for name in order]
         self._in_block = Window.partitionBy(*keys, "block").orderBy(*ascending)
 
     def scan(
-        self, rows: DataFrame, compute: WindowColumns, carry: Mapping[str, Carry] | None = None
+        self,
+        rows: DataFrame,
+        compute: WindowColumns,
+        carry: Mapping[str, Carry] | None = None,
+        *,
+        carried_only: bool = False,
     ) -> DataFrame:
         """Add columns that look back one row, or run an aggregate over all earlier rows.
 
         A column that ``compute`` aggregates must be in ``carry`` with the matching rule. For
-        every other column the lead-in row holds the previous row's value.
+        every other column the lead-in row holds the previous row's value, or null with
+        ``carried_only``. That keeps the summaries of wide rows narrow and spares sorting for them;
+        the block must then depend on the first order column alone.
         """
         carry = carry or {}
         blocked = rows.withColumn("block", self._block)
+        values = [name for name in blocked.columns if name not in (*self._keys, "block")]
+        rules = {self._clock: MAX.in_block} if carried_only else dict.fromkeys(values, F.max_by)
+        rules |= {name: rule.in_block for name, rule in carry.items()}
         summaries = blocked.groupBy(*self._keys, "block").agg(
-            *[
-                (carry[name].in_block if name in carry else F.max_by)(name, self._order).alias(name)
-                for name in blocked.columns
-                if name not in (*self._keys, "block")
-            ]
+            *[rule(name, self._order).alias(name) for name, rule in rules.items()]
         )
         blocks = Window.partitionBy(*self._keys).orderBy("block")
         folded = {name: rule.across_blocks(name, blocks) for name, rule in carry.items()}
@@ -165,7 +172,7 @@ class Timeline:
     ) -> DataFrame:
         flag = unused_name(rows, "_lead_in")
         own = rows.withColumn(flag, F.lit(False))
-        both = own.unionByName(lead_ins.withColumn(flag, F.lit(True)))
+        both = own.unionByName(lead_ins.withColumn(flag, F.lit(True)), allowMissingColumns=True)
         if self._in_ranges:
             both = both.repartitionByRange(shuffle_width(rows.sparkSession), *self._keys, "block")
         return (along(both) if along else both).withColumns(columns).where(f"NOT {flag}").drop(flag)

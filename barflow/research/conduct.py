@@ -155,6 +155,7 @@ def _with_earlier_exits(trades: DataFrame) -> DataFrame:
         trades,
         lambda window: {"latest_earlier_exit": F.max("exit_time").over(before(window))},
         {"exit_time": MAX},
+        carried_only=True,
     )
 
 

@@ -134,6 +134,7 @@ def average_true_range(raw: DataFrame, period: int = RANGE_BARS) -> DataFrame:
         .numbered(bars, "close")
         .selectExpr(
             *BAR_KEY,
+            "block",
             "position",
             "greatest(high, prev_close) - least(low, prev_close) AS true_range",
         )

@@ -10,7 +10,7 @@ from barflow import market
 from barflow.functions.clocks import epoch_seconds
 from barflow.functions.columns import rows_of
 from barflow.operators.joins import lookup
-from barflow.operators.timeline import Timeline, before, so_far, time_block
+from barflow.operators.timeline import SUM, Timeline, before, so_far, time_block
 from barflow.schemas import MONEY
 
 # Break-even distances are rounded up to this many points, the usual tick.
@@ -52,7 +52,12 @@ def with_realised(trades: DataFrame, dated_by: str, net: Column) -> DataFrame:
     """Add a trade's ``date``, its ``net``, and its run's ``realised`` total that date by exit."""
     dated = trades.withColumns({"date": F.col(dated_by).cast("date"), "net": net})
     by_exit = trade_timeline(("run_id", "date"), "exit_time")
-    return by_exit.running_totals(dated, realised="net").drop("block")
+    return by_exit.scan(
+        dated,
+        lambda window: {"realised": F.sum("net").over(so_far(window))},
+        {"net": SUM},
+        carried_only=True,
+    ).drop("block")
 
 
 def net_results(trades: DataFrame) -> DataFrame:

@@ -65,11 +65,12 @@ def test_fill_forward_spans_blocks_without_values(points, whole):
     assert_same_rows(found.drop("block"), points.withColumn("value", filled))
 
 
-def test_maximum_of_earlier_rows(points, whole):
+@pytest.mark.parametrize("carried_only", [False, True])
+def test_maximum_of_earlier_rows(points, whole, carried_only):
     def record(window):
         return {"record": F.max("value").over(before(window))}
 
-    found = Timeline(["key"]).scan(points, record, {"value": MAX})
+    found = Timeline(["key"]).scan(points, record, {"value": MAX}, carried_only=carried_only)
     assert_same_rows(found.drop("block"), points.withColumns(record(whole)))
 
 

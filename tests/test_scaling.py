@@ -96,6 +96,20 @@ def test_lead_in_rows_reuse_the_shuffle_instead_of_scanning_again(spark, sample_
     assert re.search("WindowGroupLimit.*Partial", executed)
 
 
+@pytest.mark.parametrize("name", ["average_true_range", "trend_averages"])
+def test_bars_are_smoothed_in_the_blocks_that_numbered_them(spark, sample_data, plan, name):
+    smoothed = jobs()[name](spark, sample_data["small"])
+    smoothed.collect()
+    executed = plan(smoothed).split("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 1
+    assert executed.count("Union") == 1
+    assert not re.search(r"Exchange hashpartitioning\([^)]*_chunk", executed)
+
+
+def test_trades_are_not_sorted_for_their_block_summaries(spark, sample_data, plan):
+    assert "max_by" not in plan(jobs()["trade_rule_violations"](spark, sample_data["small"]))
+
+
 def test_a_table_beyond_the_limit_is_not_broadcast_by_hint(spark, plan, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     for size, hinted in ((10, True), (11, False)):
