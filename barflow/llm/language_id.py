@@ -6,7 +6,7 @@ paying a penalty at each switch, so that a stray word changes nothing but a fore
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ SWITCH_PENALTY = 12.0
 # No single word counts for more than this, in nats, against any language of its script.
 MAX_WORD_EVIDENCE = 6.0
 MIN_SCRIPT_SHARE = 0.02
+PIECE_WORDS = 2048
 
 _NGRAM_ORDERS = 4
 _FEATURE_BITS = 17
@@ -132,37 +133,73 @@ def label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) ->
 
 
 def best_paths(
-    scores: np.ndarray, indices: np.ndarray, bounds: np.ndarray, switch_penalty: float
+    scores: np.ndarray,
+    indices: np.ndarray,
+    bounds: np.ndarray,
+    switch_penalty: float,
+    piece_words: int = PIECE_WORDS,
 ) -> np.ndarray:
     """The state of each word on the best path through its text, for all texts at once.
 
     Word ``i`` scores ``scores[indices[i]]``. In a tie, staying beats switching and the lower state
-    beats the higher.
+    beats the higher. A long text is worked through in pieces side by side, whose size has no
+    effect on the result.
     """
     labels = np.zeros(len(indices), np.uint8)
     if not len(indices):
         return labels
-    longest_first = np.argsort(-np.diff(bounds), kind="stable")
-    firsts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
-    still_going = np.searchsorted(-lengths, -np.arange(lengths[0]))
     states = np.arange(scores.shape[1])
-
-    totals = np.zeros((len(firsts), len(states)))
     came_from = np.empty((len(indices), len(states)), np.uint8)
-    for step, n_texts in enumerate(still_going):
-        places, own = firsts[:n_texts] + step, totals[:n_texts]
-        switched = own.max(axis=1, keepdims=True) - switch_penalty
-        came_from[places] = np.where(own >= switched, states, own.argmax(axis=1, keepdims=True))
-        totals[:n_texts] = np.maximum(own, switched) + scores[indices[places]]
-
-    state = totals.argmax(axis=1)
-    for step, n_texts in zip(reversed(range(len(still_going))), still_going[::-1]):
-        places = firsts[:n_texts] + step
-        labels[places] = state[:n_texts]
-        state[:n_texts] = came_from[places, state[:n_texts]]
+
+    def forward(places: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        behind = totals - totals.max(axis=1, keepdims=True)
+        leader = totals.argmax(axis=1, keepdims=True)
+        came_from[places] = np.where(behind >= -switch_penalty, states, leader)
+        return np.maximum(behind, -switch_penalty) + scores[indices[places]]
+
+    def backward(places: np.ndarray, state: np.ndarray) -> np.ndarray:
+        labels[places] = state[:, 0]
+        return came_from[places[:, None], state]
+
+    in_text = np.arange(len(indices)) - bounds[buffers.owners_of(bounds)]
+    firsts = np.flatnonzero(in_text % piece_words == 0)
+    lengths = np.diff(firsts, append=len(indices))
+    follows = in_text[firsts] > 0
+    level = np.zeros((len(firsts), len(states)))
+    totals = _sweep(forward, level, firsts, lengths, np.roll(follows, -1), 1)
+    _sweep(backward, totals.argmax(axis=1)[:, None], firsts + lengths - 1, lengths, follows, -1)
     return labels
 
 
+def _sweep(
+    advance: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    entries: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    leads_on: np.ndarray,
+    direction: int,
+) -> np.ndarray:
+    """Carry each piece's row of ``entries`` through its words, and return what comes out.
+
+    That is the true entry of the next piece in ``direction``, if the piece ``leads_on``. Pieces
+    that began with another one run again. A few clear words wipe out the past, so two passes
+    mostly do.
+    """
+    exits, pending = entries.copy(), np.arange(len(starts))
+    while len(pending):
+        pending = pending[np.argsort(-lengths[pending])]
+        carried, places = entries[pending], starts[pending]
+        still_going = np.searchsorted(-lengths[pending], -np.arange(lengths[pending[0]]))
+        for step, n_pieces in enumerate(still_going):
+            carried[:n_pieces] = advance(places[:n_pieces] + direction * step, carried[:n_pieces])
+        exits[pending] = carried
+        givers = pending[leads_on[pending]]
+        givers = givers[(exits[givers] != entries[givers + direction]).any(axis=1)]
+        pending = givers + direction
+        entries[pending] = exits[givers]
+    return exits
+
+
 def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of the distinct words, one row per order, and where each word begins."""
     symbols = np.insert(words.letters, words.letter_bounds[1:], 0)

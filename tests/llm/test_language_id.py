@@ -50,6 +50,19 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert worth[tuple(labels[start:end])] == max(worth.values())
 
 
+@pytest.mark.parametrize("piece_words", [1, 3, 64])
+def test_paths_do_not_depend_on_how_long_texts_are_cut(piece_words):
+    chance = np.random.default_rng(1)
+    bounds = np.cumsum([0, 0, 1, 64, 65, 0, 700, 300, 0])
+    scores = -chance.integers(0, 4, (bounds[-1], 3)).astype(float)
+    # Words that favour no language pass the past on unchanged, and others rule one out.
+    scores[200:500] = 0
+    scores[600::50, 1] = -np.inf
+    problem = (scores, np.arange(len(scores)), bounds, 5.0)
+    whole = language_id.best_paths(*problem, piece_words=len(scores))
+    assert np.array_equal(language_id.best_paths(*problem, piece_words), whole)
+
+
 def test_only_labelled_texts_with_letters_teach(model):
     assert model.languages == ("ja", "ka", "ru", "ur")
 
