@@ -3,21 +3,64 @@
 Nights, weekends and halts are part of the market, so no missing bar is ever invented.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import clocks
 from barflow.functions.numbers import sign
 from barflow.operators.bars import series_rows
-from barflow.operators.timeline import Timeline
+from barflow.operators.timeline import Carry, Timeline
 from barflow.schemas import BAR_KEY, PROCESSED_BARS, RAW_BARS, SERIES, VALUES, require_columns
 
+_OF_LATEST_BAR = Carry(
+    lambda name, time: F.max_by(name, F.struct(time, "ingest_seq")), lambda name, _: F.col(name)
+)
+
 
 def with_previous_bar(bars: DataFrame, *columns: str) -> DataFrame:
     """Add ``prev_time`` and ``prev_<name>`` from the series' previous bar, across nights too."""
     return Timeline(SERIES).with_previous(bars, "time", *columns)
 
 
+def successive_bars(
+    raw: DataFrame, *values: str, rescan: bool = False, in_ranges: bool = False
+) -> DataFrame:
+    """Per series and time: the latest ``values``, ``copies``, ``prev_time`` and ``prev_close``.
+
+    ``rescan`` suits a stored table, of which a few columns are cheap to read again. Each block's
+    last close is found that way, so that one shuffle and one sort serve both to drop repeats and
+    to look back. Otherwise ``raw`` is read once and shuffled twice.
+    """
+    rows, timeline = series_rows(raw), Timeline(SERIES, in_ranges=in_ranges)
+    if not rescan:
+        latest = [F.max_by(name, "ingest_seq").alias(name) for name in values]
+        unique = rows.groupBy(*BAR_KEY).agg(*latest, F.count("*").alias("copies"))
+        return timeline.with_previous(unique, "time", "close")
+    sequenced = [F.when(F.isnotnull("ingest_seq"), F.col(name)).alias(name) for name in values]
+    return timeline.scan(
+        rows.select(*BAR_KEY, "ingest_seq", *sequenced),
+        lambda w: {f"prev_{name}": F.lag(name).over(w) for name in ("time", "close")},
+        {"close": _OF_LATEST_BAR},
+        carried_only=True,
+        along=_last_copies,
+    )
+
+
+def _last_copies(rows: DataFrame) -> DataFrame:
+    """Within each block, the row of each time that was loaded last, with its ``copies``."""
+    block, time = Window.partitionBy(*SERIES, "block"), F.asc_nulls_last("time")
+    same_time = block.orderBy(time).rangeBetween(Window.currentRow, Window.currentRow)
+    as_loaded = block.orderBy(time, "ingest_seq")
+    has_next = F.lead(F.lit(True), default=False).over(as_loaded)
+    replaced = has_next & F.lead("time").over(as_loaded).eqNullSafe(F.col("time"))
+    return (
+        rows.withColumn("replaced", replaced)
+        .withColumn("copies", F.count("*").over(same_time))
+        .where("NOT replaced")
+        .drop("replaced", "ingest_seq")
+    )
+
+
 def minutes_since_prev() -> Column:
     """Fractional minutes from ``prev_time`` to ``time``."""
     return clocks.minutes_between("prev_time", "time")
@@ -57,21 +100,29 @@ def gap_columns() -> dict[str, Column]:
     }
 
 
-def add_gap_features(bars: DataFrame, *, in_ranges: bool = False) -> DataFrame:
-    """Add the gap features to bars that are unique per series and time. Adds no rows."""
-    timeline = Timeline(SERIES, in_ranges=in_ranges)
-    return timeline.with_previous(bars, "time", "close").withColumns(gap_columns())
+def add_gap_features(
+    bars: DataFrame, *, in_ranges: bool = False, has_previous: bool = False
+) -> DataFrame:
+    """Add the gap features to bars that are unique per series and time. Adds no rows.
+
+    ``has_previous`` says that the bars bring their ``prev_time`` and ``prev_close`` along.
+    """
+    if not has_previous:
+        bars = Timeline(SERIES, in_ranges=in_ranges).with_previous(bars, "time", "close")
+    return bars.withColumns(gap_columns())
 
 
-def preprocess(raw: DataFrame, *details: str, in_ranges: bool = False) -> DataFrame:
+def preprocess(
+    raw: DataFrame, *details: str, rescan: bool = False, in_ranges: bool = False
+) -> DataFrame:
     """Raw rows of the known timeframes as processed bars.
 
     The highest ``ingest_seq`` wins a timestamp. A series' null times form one last row. ``details``
     may ask for a bar's number of raw ``copies``, and for ``prev_time`` and ``prev_close``. With
-    ``in_ranges``, the partitions of the result follow each other by series and time.
+    ``in_ranges``, the partitions of the result follow each other by series and time. For
+    ``rescan``, see ``successive_bars``.
     """
     require_columns(raw, RAW_BARS.names, "the raw input")
-    latest = [F.max_by(name, "ingest_seq").alias(name) for name in VALUES]
-    unique = series_rows(raw).groupBy(*BAR_KEY).agg(*latest, F.count("*").alias("copies"))
-    featured = add_gap_features(unique, in_ranges=in_ranges).withColumns(clock_columns())
+    unique = successive_bars(raw, *VALUES, rescan=rescan, in_ranges=in_ranges)
+    featured = add_gap_features(unique, has_previous=True).withColumns(clock_columns())
     return featured.select(*PROCESSED_BARS.names, *details)

@@ -93,13 +93,14 @@ class Timeline:
         carry: Mapping[str, Carry] | None = None,
         *,
         carried_only: bool = False,
+        along: Step | None = None,
     ) -> DataFrame:
         """Add columns that look back one row, or run an aggregate over all earlier rows.
 
         A column that ``compute`` aggregates must be in ``carry`` with the matching rule. For
         every other column the lead-in row holds the previous row's value, or null with
         ``carried_only``. That keeps the summaries of wide rows narrow and spares sorting for them;
-        the block must then depend on the first order column alone.
+        the block must then depend on the first order column alone. ``along`` is as in ``trailing``.
         """
         carry = carry or {}
         blocked = rows.withColumn("block", self._block)
@@ -112,7 +113,8 @@ class Timeline:
         blocks = Window.partitionBy(*self._keys).orderBy("block")
         folded = {name: rule.across_blocks(name, blocks) for name, rule in carry.items()}
         lead_ins = summaries.withColumns({**folded, "block": F.lead("block").over(blocks)})
-        return self._evaluate(blocked, lead_ins.where("block IS NOT NULL"), compute(self._in_block))
+        lead_ins = lead_ins.where("block IS NOT NULL")
+        return self._evaluate(blocked, lead_ins, compute(self._in_block), along)
 
     def trailing(
         self, rows: DataFrame, length: int, compute: WindowColumns, along: Step | None = None

@@ -50,7 +50,7 @@ def time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_processed(raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the processed table and its two row reports, and return the table as read back."""
-    bars = preprocess(raw, in_ranges=True)
+    bars = preprocess(raw, rescan=True, in_ranges=True)
     rejected = rows_per_series(raw.where(~F.col("timeframe").isin(*TIMEFRAMES)))
     processed, _ = run_together(
         raw.sparkSession,

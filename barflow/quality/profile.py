@@ -13,7 +13,12 @@ from barflow.functions import clocks, prices
 from barflow.functions.columns import named, rows_of, sum_where
 from barflow.functions.numbers import percent, round_metric
 from barflow.operators.bars import latest_bars, series_rows, timed_rows, without_nan
-from barflow.operators.gaps import has_time_gap, minutes_since_prev, with_previous_bar
+from barflow.operators.gaps import (
+    has_time_gap,
+    minutes_since_prev,
+    successive_bars,
+    with_previous_bar,
+)
 from barflow.operators.quantiles import Histogram
 from barflow.schemas import BAR_KEY, SERIES
 
@@ -23,13 +28,13 @@ LONGEST_GAPS = 25
 STEP_DETAILS = ("copies", "prev_time", "prev_close")
 
 
-def time_steps(raw: DataFrame) -> DataFrame:
+def time_steps(raw: DataFrame, *, rescan: bool = False) -> DataFrame:
     """One row per series and time, with its ``copies`` and the previous time.
 
-    After a time gap it also has the latest ``open`` and the previous bar's latest close.
+    After a time gap it also has the latest ``open`` and the previous bar's latest close. For
+    ``rescan``, see ``successive_bars``.
     """
-    latest = [F.max_by(name, "ingest_seq").alias(name) for name in ("open", "close")]
-    return with_previous_bar(_copies_per_time(raw, *latest), "close").select(
+    return successive_bars(raw, "open", "close", rescan=rescan).select(
         *BAR_KEY,
         "copies",
         "prev_time",
@@ -222,8 +227,8 @@ def _share_of_rows(count: str) -> Column:
     return percent(F.sum(count), F.sum("rows")).alias(f"{count}_pct")
 
 
-def _copies_per_time(raw: DataFrame, *measures: Column) -> DataFrame:
-    return series_rows(raw).groupBy(*BAR_KEY).agg(F.count("*").alias("copies"), *measures)
+def _copies_per_time(raw: DataFrame) -> DataFrame:
+    return series_rows(raw).groupBy(*BAR_KEY).agg(F.count("*").alias("copies"))
 
 
 def _with_audit_time(rows: DataFrame) -> DataFrame:

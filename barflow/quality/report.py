@@ -32,9 +32,14 @@ def write_report(
         tables[name] = write_table(rows, f"{report_dir}/{name}", file_format)
         return tables[name]
 
+    def time_steps() -> DataFrame:
+        if known_steps is not None:
+            return known_steps
+        return materialize(profile.time_steps(raw.rows, rescan=raw.columnar))
+
     steps, counts, profiled = run_together(
         spark,
-        lambda: materialize(profile.time_steps(raw.rows)) if known_steps is None else known_steps,
+        time_steps,
         lambda: materialize(profile.value_counts(raw.rows)),
         lambda: materialize(summaries.processed_profile(processed)),
     )

@@ -28,12 +28,14 @@ class Source:
 
     ``list_series`` gives a row for each series that exists, even without data, with its ``header``
     names and ``file_size_bytes``. It is handed any summary of the rows by series, which saves a
-    table another scan. ``location`` says where a series is expected to lie.
+    table another scan. ``location`` says where a series is expected to lie. A few columns of a
+    ``columnar`` source are cheap to read again.
     """
 
     rows: DataFrame
     list_series: Callable[[DataFrame], DataFrame]
     location: Column
+    columnar: bool = False
 
     @classmethod
     def table(cls, rows: DataFrame, path: str, stored_columns: Sequence[str] = ()) -> "Source":
@@ -41,7 +43,10 @@ class Source:
         header = [name for name in stored_columns or rows.columns if name not in _BOOKKEEPING]
         facts = {"header": F.lit(header), "file_size_bytes": F.lit(None).cast(LONG)}
         return cls(
-            rows, lambda seen: seen.select(*SERIES).distinct().withColumns(facts), F.lit(path)
+            rows,
+            lambda seen: seen.select(*SERIES).distinct().withColumns(facts),
+            F.lit(path),
+            columnar=True,
         )
 
     @classmethod

@@ -44,6 +44,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def can_rebalance(spark: SparkSession) -> bool:
+    """Whether the session splits the oversized partitions of a ``rebalance`` hint."""
+    needed = ("enabled", "optimizeSkewsInRebalancePartitions.enabled")
+    return all(spark.conf.get(f"spark.sql.adaptive.{name}").lower() == "true" for name in needed)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

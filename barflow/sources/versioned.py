@@ -2,8 +2,8 @@
 
 Each load writes only its own rows, into a folder of its own, and counts once its marker file
 exists. A load that stops halfway is therefore invisible and loses nothing, and repeating it does
-nothing. Within a folder rows are filed by period of time and sorted by symbol and day, so a load
-reads only around what it touches. Small folders are folded together as they pile up.
+nothing. Within a folder rows are filed by period of time, each file sorted by symbol and day, so a
+load reads only around what it touches. Small folders are folded together as they pile up.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ from barflow.market import DAY
 from barflow.operators.dedup import keep_last
 from barflow.operators.timeline import BLOCK_SECONDS, time_block
 from barflow.schemas import LONG, SERIES, schema_of
+from barflow.session import can_rebalance
 from barflow.sources import storage
 
 BAR_PERIOD_SECONDS = 4 * BLOCK_SECONDS
@@ -158,10 +159,15 @@ class VersionedTable:
     def _write(self, span: _Span, rows: DataFrame) -> None:
         series = [name for name in SERIES if name in self._schema.names]
         order = ["period", "bucket", *series, "stored_day"]
+        placed = rows.select(*self._schema.names, *named(self._place))
+        # Ranges are found by sampling, which computes the rows a second time.
+        spread = (
+            placed.hint("rebalance", "period")
+            if can_rebalance(rows.sparkSession)
+            else placed.repartitionByRange(*order)
+        )
         (
-            rows.select(*self._schema.names, *named(self._place))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
+            spread.sortWithinPartitions(*order)
             .write.partitionBy("period")
             .mode("overwrite")
             .option("partitionOverwriteMode", "static")

@@ -7,15 +7,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from barflow import schemas
 from barflow.operators import joins
 from barflow.operators.gaps import preprocess
 from barflow.plans import examples
 from barflow.plans.audit import gap_extremes, timestamp_counts
 from barflow.plans.catalog import jobs
+from barflow.quality.profile import STEP_DETAILS, time_steps
 from barflow.research import features
 from barflow.sources import storage
 from barflow.sources.outputs import write_series
-from tests.builders import values
+from tests.builders import bar, frame, loaded, values
+from tests.compare import assert_same_rows
 
 JOBS_WITHOUT_OUTPUT = [
     name
@@ -106,6 +109,23 @@ def test_bars_are_smoothed_in_the_blocks_that_numbered_them(spark, sample_data,
     assert not re.search(r"Exchange hashpartitioning\([^)]*_chunk", executed)
 
 
+@pytest.mark.parametrize("operator", [preprocess, time_steps])
+def test_stored_bars_are_not_shuffled_just_to_drop_repeats(one_long_series, plan, operator):
+    computed = operator(one_long_series, rescan=True)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*time#", plan(computed))
+    assert largest_share(computed, F.spark_partition_id()) < 0.25
+
+
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_one_shuffle_keeps_the_same_copies_as_two(spark, in_ranges):
+    times = [-300, 0, 0, "2020-01-01", None, 0, "2024-01-01", None]
+    bars = [bar(time, 100.0 + number) for number, time in enumerate(times)]
+    rows = loaded(*bars, bar("2020-01-01", close=None), bar(None, symbol="BBB"))
+    raw = frame(spark, schemas.RAW_BARS, rows[::-1])
+    once = preprocess(raw, *STEP_DETAILS, rescan=True, in_ranges=in_ranges)
+    assert_same_rows(once, preprocess(raw, *STEP_DETAILS))
+
+
 def test_trades_are_not_sorted_for_their_block_summaries(spark, sample_data, plan):
     assert "max_by" not in plan(jobs()["trade_rule_violations"](spark, sample_data["small"]))
 

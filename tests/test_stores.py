@@ -1,6 +1,7 @@
 """Appends, merges, refreshes and releases: reruns change nothing and stops lose nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barflow import schemas
 from barflow.operators.gaps import preprocess
@@ -100,6 +101,28 @@ def test_the_number_of_files_does_not_follow_the_input_partitions(spark, tmp_pat
     assert len(data_files(tmp_path)) < periods + shuffle_partitions
 
 
+def test_a_load_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(price):
+        computed.add(1)
+        return price
+
+    bars = frame(spark, schemas.BARS, [bar(0), bar(300)]).withColumn("open", counted("open"))
+    VersionedTable(spark, str(tmp_path), schemas.BARS).commit(0, bars)
+    assert computed.value == 2
+
+
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_large_period_is_written_by_several_tasks(spark, tmp_path, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    RawStore(session, str(tmp_path)).seed(many_series(session, 8))
+    assert len(data_files(tmp_path / "data/since=0/version=0/period=0")) >= 4
+
+
 def test_append_leaves_stored_rows_alone_and_admits_each_bar_once(spark, awkward_data, tmp_path):
     admitted = ingestion.append_new_bars(spark, awkward_data, tmp_path).count()
     assert ingestion.append_new_bars(spark, awkward_data, tmp_path).count() == 0
