@@ -1,8 +1,9 @@
 """The standard views of the raw store, from every row down to clean, unique bars."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.clocks import day_number, market_clock
@@ -14,6 +15,20 @@ from barflow.operators.timeline import time_block
 from barflow.schemas import BAR_KEY, PRICES, SERIES, VALUES
 
 
+class Spread(NamedTuple):
+    """A division of bars among ``tasks`` that keeps each symbol's ``span`` of time together.
+
+    ``span`` must depend on ``time`` alone. Grouping by it as well needs no further shuffle.
+    """
+
+    tasks: int
+    span: Column
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows in their tasks."""
+        return rows.repartition(self.tasks, "symbol", self.span)
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in whichever price columns the rows have."""
     return rows.withColumns({name: nan_to_null(name) for name in PRICES if name in rows.columns})
@@ -34,9 +49,18 @@ def distinct_times(raw: DataFrame, timeframes: Sequence[str] = TIMEFRAMES) -> Da
     return timed_rows(raw.select(*BAR_KEY), timeframes).distinct()
 
 
-def latest_bars(raw: DataFrame, timeframes: Sequence[str] = TIMEFRAMES) -> DataFrame:
-    """One bar per symbol, timeframe and non-null time: the one loaded last."""
-    return keep_last(timed_rows(raw, timeframes), BAR_KEY, "ingest_seq")
+def latest_bars(
+    raw: DataFrame, timeframes: Sequence[str] = TIMEFRAMES, spread: Spread | None = None
+) -> DataFrame:
+    """One bar per symbol, timeframe and non-null time: the one loaded last.
+
+    With a ``spread``, the rows are dealt out first and the bars stay in its tasks.
+    """
+    rows = timed_rows(raw, timeframes)
+    if spread is None:
+        return keep_last(rows, BAR_KEY, "ingest_seq")
+    dealt = spread.deal(rows).withColumn("_span", spread.span)
+    return keep_last(dealt, (*BAR_KEY, "_span"), "ingest_seq").drop("_span")
 
 
 def sound_bars(raw: DataFrame, timeframes: Sequence[str] = TIMEFRAMES) -> DataFrame:

@@ -6,14 +6,23 @@ intervals get no bar. A bar's spread is the lowest one seen in it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.clocks import epoch_seconds, interval_start
 from barflow.functions.columns import rows_of
 from barflow.functions.numbers import nan_to_null
-from barflow.market import EXECUTION_BAR, EXECUTION_TIMEFRAME, MINUTE, TIMEFRAME_MINUTES, TIMEFRAMES
+from barflow.market import (
+    DAY,
+    EXECUTION_BAR,
+    EXECUTION_TIMEFRAME,
+    MINUTE,
+    TIMEFRAME_MINUTES,
+    TIMEFRAMES,
+)
+from barflow.operators.bars import Spread, latest_bars, timed_rows
 from barflow.schemas import BAR_KEY, VALUES
+from barflow.session import tasks_for
 
 COARSE_TIMEFRAMES = tuple(name for name in TIMEFRAMES if name != EXECUTION_TIMEFRAME)
 TICK_KEY = ("symbol", "seq")
@@ -29,8 +38,13 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(nan_to_null("price") > 0)
 
 
-def bars_from_ticks(ticks: DataFrame, timeframes: Sequence[str] = TIMEFRAMES) -> DataFrame:
-    """Aggregate unique, priced ticks into five-minute bars once, and roll those up."""
+def bars_from_ticks(
+    ticks: DataFrame, timeframes: Sequence[str] = TIMEFRAMES, tasks: int | None = None
+) -> DataFrame:
+    """Aggregate unique, priced ticks into five-minute bars once, and roll those up.
+
+    With ``tasks``, that many share the roll-up, by whole days.
+    """
     start = interval_start(epoch_seconds("ts"), EXECUTION_BAR).alias("time")
     in_order = F.struct("ts", "seq", "price")
     finest = ticks.groupBy("symbol", start).agg(
@@ -42,22 +56,33 @@ def bars_from_ticks(ticks: DataFrame, timeframes: Sequence[str] = TIMEFRAMES) ->
         F.min("spread").alias("spread"),
         F.sum(F.coalesce("volume", F.lit(0))).alias("real_volume"),
     )
+    if tasks:
+        finest = Spread(tasks, _midnight()).deal(finest)
     return roll_up(finest, timeframes).drop("source_bars")
 
 
+def fine_bars_by_day(raw: DataFrame) -> DataFrame:
+    """The latest five-minute bars, in whole days over as many tasks as their number calls for."""
+    tasks = tasks_for(timed_rows(raw, [EXECUTION_TIMEFRAME]))
+    return latest_bars(raw, [EXECUTION_TIMEFRAME], Spread(tasks, _midnight()))
+
+
 def roll_up(fine_bars: DataFrame, timeframes: Sequence[str] = COARSE_TIMEFRAMES) -> DataFrame:
     """Combine unique five-minute bars into each timeframe, keeping incomplete intervals.
 
-    Open and close are those of the first and last bar, even if null. The rest skip nulls.
+    Open and close are those of the first and last bar, even if null. The rest skip nulls. No
+    interval crosses midnight, so bars that are spread by day are combined without a shuffle.
     """
     intervals = rows_of(
         {"timeframe": name, "time": interval_start("fine_time", TIMEFRAME_MINUTES[name] * MINUTE)}
         for name in timeframes
     )
-    parts = fine_bars.select("symbol", F.col("time").alias("fine_time"), *VALUES)
+    parts = fine_bars.select(
+        "symbol", _midnight().alias("midnight"), F.col("time").alias("fine_time"), *VALUES
+    )
     return (
         parts.select("*", intervals)
-        .groupBy(*BAR_KEY)
+        .groupBy(*BAR_KEY, "midnight")
         .agg(
             F.min_by("open", "fine_time").alias("open"),
             F.max("high").alias("high"),
@@ -68,4 +93,9 @@ def roll_up(fine_bars: DataFrame, timeframes: Sequence[str] = COARSE_TIMEFRAMES)
             F.sum("real_volume").alias("real_volume"),
             F.count("*").alias("source_bars"),
         )
+        .drop("midnight")
     )
+
+
+def _midnight() -> Column:
+    return interval_start("time", DAY)

@@ -11,7 +11,7 @@ from barflow.market import EXECUTION_TIMEFRAME
 from barflow.operators import feed, resample
 from barflow.operators.bars import bar_range, latest_bars, rows_per_series
 from barflow.schemas import BAR_KEY, BARS, RAW_FIELDS, STRING, schema_of
-from barflow.session import run_together
+from barflow.session import run_together, tasks_for
 from barflow.sources import outputs
 from barflow.sources.file_names import RAW_FILES
 from barflow.sources.raw_store import RawStore
@@ -115,11 +115,13 @@ def extract_bar_range(
 
 def build_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Aggregate ticks into bars at all six timeframes, written per series as ``built_bars``."""
-    ticks = resample.unique_ticks(resample.priced_ticks(Tables(spark, data_dir).ticks()))
+    stored = Tables(spark, data_dir).ticks()
+    ticks = resample.unique_ticks(resample.priced_ticks(stored))
+    bars = resample.bars_from_ticks(ticks, tasks=tasks_for(stored))
     out_dir = output_folder(spark, out_dir, "build")
-    return outputs.write_series(resample.bars_from_ticks(ticks), f"{out_dir}/built_bars")
+    return outputs.write_series(bars, f"{out_dir}/built_bars")
 
 
 def roll_up_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the five coarser timeframes from the stored five-minute bars."""
-    return resample.roll_up(latest_bars(Tables(spark, data_dir).raw_bars(), [EXECUTION_TIMEFRAME]))
+    return resample.roll_up(resample.fine_bars_by_day(Tables(spark, data_dir).raw_bars()))

@@ -10,7 +10,7 @@ from barflow.functions.columns import any_of, differs
 from barflow.market import EXECUTION_TIMEFRAME
 from barflow.operators.bars import latest_bars, timed_rows
 from barflow.operators.joins import lookup
-from barflow.operators.resample import COARSE_TIMEFRAMES, roll_up
+from barflow.operators.resample import COARSE_TIMEFRAMES, fine_bars_by_day, roll_up
 from barflow.operators.runs import equal_runs
 from barflow.schemas import BAR_KEY, PRICES, SERIES, VOLUMES
 from barflow.sources.storage import materialize
@@ -19,7 +19,7 @@ from barflow.sources.storage import materialize
 def timeframe_consistency(raw: DataFrame) -> DataFrame:
     """Delivered coarse bars against the M5 bars beneath them, from the symbol's first M5 time."""
     compared_values = F.struct(*PRICES, *VOLUMES)
-    rolled = roll_up(latest_bars(raw, [EXECUTION_TIMEFRAME]))
+    rolled = roll_up(fine_bars_by_day(raw))
     delivered = latest_bars(raw, COARSE_TIMEFRAMES)
     pairs = rolled.select(*BAR_KEY, compared_values.alias("rolled")).join(
         delivered.select(*BAR_KEY, compared_values.alias("delivered")), list(BAR_KEY), "full"

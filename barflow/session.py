@@ -1,12 +1,13 @@
 """Session set-up. Results never depend on these settings; any session will do."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -18,6 +19,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
+ROWS_PER_TASK = 250_000
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -44,6 +46,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The shuffle width, or more if a task would otherwise get over ``ROWS_PER_TASK`` rows.
+
+    The count runs at once, so ``rows`` should be stored or cheap.
+    """
+    return max(shuffle_width(rows.sparkSession), math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def can_rebalance(spark: SparkSession) -> bool:
     """Whether the session splits the oversized partitions of a ``rebalance`` hint."""
     needed = ("enabled", "optimizeSkewsInRebalancePartitions.enabled")

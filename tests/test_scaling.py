@@ -51,6 +51,19 @@ def one_long_series(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def many_tasks_worth(one_long_series, tmp_path, monkeypatch):
+    """Store the long series under a timeframe, as the rows of 35 tasks."""
+    monkeypatch.setattr("barflow.session.ROWS_PER_TASK", 10_000, raising=False)
+
+    def store(timeframe):
+        rows = one_long_series.withColumn("timeframe", F.lit(timeframe))
+        rows.write.parquet(str(tmp_path / "raw_bars.parquet"))
+        return str(tmp_path)
+
+    return store
+
+
 def largest_share(rows, group):
     sizes = values(rows.select(group.alias("group")).groupBy("group").count(), "count")
     return max(sizes) / sum(sizes)
@@ -126,6 +139,12 @@ def test_one_shuffle_keeps_the_same_copies_as_two(spark, in_ranges):
     assert_same_rows(once, preprocess(raw, *STEP_DETAILS))
 
 
+def test_more_bars_are_rolled_up_by_more_tasks_on_one_shuffle(spark, many_tasks_worth, plan):
+    rolled = jobs()["roll_up_bars"](spark, many_tasks_worth("M5"))
+    assert plan(rolled).count("Exchange") == 1
+    assert largest_share(rolled, F.spark_partition_id()) < 0.05
+
+
 def test_trades_are_not_sorted_for_their_block_summaries(spark, sample_data, plan):
     assert "max_by" not in plan(jobs()["trade_rule_violations"](spark, sample_data["small"]))
 
