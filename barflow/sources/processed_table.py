@@ -43,7 +43,9 @@ class ProcessedTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = schema_of(PROCESSED_BARS, ingest_seq=LONG, change=STRING)
-        self._bars = VersionedTable(spark, f"{path}/bars", schema, key=BAR_KEY)
+        self._bars = VersionedTable(
+            spark, f"{path}/bars", schema, key=BAR_KEY, replaces=F.expr("change != 'inserted'")
+        )
         index = schema_of(SERIES_FIELDS, block_start=LONG)
         self._blocks = VersionedTable(
             spark, f"{path}/blocks", index, key=index.names, time=F.lit(0)
@@ -68,19 +70,19 @@ class ProcessedTable:
             bars = bars.withColumn("ingest_seq", F.lit(None).cast(LONG))
         return self._bars.commit(version, _changed_rows(bars, self._neighbourhood(bars)))
 
-    def _occupied_blocks(self, bars: DataFrame) -> DataFrame:
-        """The index of these bars' symbols. It is first given the latest merge, if it lacks it."""
+    def _occupied_blocks(self, rows: DataFrame) -> DataFrame:
+        """The index of these rows' symbols. It is first given the latest merge, if it lacks it."""
         latest = self.next_version() - 1
         self._blocks.commit(latest, _blocks_of(self._bars.changes(latest)).distinct())
-        return self._blocks.read_near(bars)
+        return self._blocks.read_near(rows)
 
     def _neighbourhood(self, bars: DataFrame) -> DataFrame:
         """The stored bars in the blocks of ``bars`` and in the occupied blocks next to those."""
         if self.next_version() == 0:
             return self._bars.read()
-        touched = _blocks_of(bars).withColumn("touched", F.lit(True))
+        touched = materialize(_blocks_of(bars).distinct()).withColumn("touched", F.lit(True))
         blocks = (
-            touched.unionByName(self._occupied_blocks(bars), allowMissingColumns=True)
+            touched.unionByName(self._occupied_blocks(touched), allowMissingColumns=True)
             .groupBy(*SERIES, "block_start")
             .agg(F.bool_or("touched").alias("touched"))
         )

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.functions.columns import ColumnOrName, named
+from barflow.functions.columns import ColumnOrName, any_of, named
 from barflow.market import DAY
 from barflow.operators.dedup import keep_last
+from barflow.operators.joins import MAX_BROADCAST_ROWS
 from barflow.operators.timeline import BLOCK_SECONDS, time_block
 from barflow.schemas import LONG, SERIES, schema_of
 from barflow.session import can_rebalance
@@ -41,7 +42,8 @@ class VersionedTable:
 
     With a ``key``, a row replaces earlier rows of that key; without one, loads only add rows.
     Rows have a ``symbol`` and are filed by ``time``, in epoch seconds. Both must be the same for
-    all rows of a key.
+    all rows of a key. ``replaces`` must hold for every row whose key was stored before it. If it is
+    given, a read looks for earlier rows of those keys alone instead of comparing all rows.
     """
 
     def __init__(
@@ -51,6 +53,7 @@ class VersionedTable:
         schema: StructType,
         *,
         key: Sequence[str] = (),
+        replaces: Column | None = None,
         time: ColumnOrName = "time",
         period_seconds: int = BAR_PERIOD_SECONDS,
     ) -> None:
@@ -58,6 +61,7 @@ class VersionedTable:
         self._path = path
         self._schema = schema
         self._key = list(key)
+        self._replaces = replaces
         self._place = {
             "period": time_block(time, period_seconds),
             "bucket": F.pmod(F.xxhash64("symbol"), SYMBOL_BUCKETS),
@@ -138,12 +142,24 @@ class VersionedTable:
             return storage.empty_table(self._spark, self._schema)
         if not self._key or len(spans) == 1:
             return self._scan(spans, wanted).select(*self._schema.names)
+        if self._replaces is not None:
+            return self._without_replaced(self._scan(spans, wanted), self._scan(spans[1:], wanted))
         oldest, newer = self._scan(spans[:1], wanted), self._scan(spans[1:], wanted)
         same_key = [oldest[name].eqNullSafe(newer[name]) for name in self._key]
         replacing = keep_last(newer, self._key, "version") if len(spans) > 2 else newer
         kept = oldest.join(newer, same_key, "left_anti")
         return kept.unionByName(replacing).select(*self._schema.names)
 
+    def _without_replaced(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        # A writer that joins on the key cannot tell whether one with a null part was stored.
+        replaces = self._replaces | any_of(F.isnull(name) for name in self._key)
+        later = newer.where(replaces).select(*self._key, "version").alias("later")
+        if later.count() <= MAX_BROADCAST_ROWS:
+            later = F.broadcast(later)
+        same_key = [F.expr(f"stored.{name} <=> later.{name}") for name in self._key]
+        replaced = [*same_key, F.expr("stored.version < later.version")]
+        return rows.alias("stored").join(later, replaced, "left_anti").select(*self._schema.names)
+
     def _finished(self) -> list[_Span]:
         names = storage.child_names(self._spark, f"{self._path}/finished")
         return [_Span(*map(int, name.split("-"))) for name in names if name[0].isdigit()]

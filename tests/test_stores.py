@@ -164,6 +164,33 @@ def test_late_bar_corrects_a_neighbour_years_away(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("few_revisions", [True, False])
+def test_merged_bars_are_read_without_grouping_them(spark, tmp_path, monkeypatch, few_revisions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    if not few_revisions:
+        monkeypatch.setattr(versioned, "MAX_BROADCAST_ROWS", 0)
+    table = ProcessedTable(session, str(tmp_path))
+    loads = [
+        [bar(0), bar(600), bar(1, symbol=None)],
+        [bar(0, 101.0), bar(900), bar(1, 104.0, symbol=None)],
+        [bar(0, 102.0), bar(300, 103.0), bar(900, 105.0)],
+    ]
+    for version, bars in enumerate(loads):
+        table.merge(version, frame(session, schemas.BARS, bars))
+    current = table.read()
+    assert values(current, "time", "open", "gap_points") == [
+        (0, 102, None),
+        (1, 104, None),
+        (300, 103, 1),
+        (600, 100, -3),
+        (900, 105, 5),
+    ]
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert ("Exchange hashpartitioning" not in plan) == few_revisions
+
+
 def test_refresh_resumes_after_a_stop_in_every_stage(spark, sample_data, tmp_path):
     data = sample_data["small"]
     for marker in ("finished/0-0", "finished/1-1", "ingest", "preprocess", "audit"):
