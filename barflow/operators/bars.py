@@ -63,12 +63,14 @@ def latest_bars(
     return keep_last(dealt, (*BAR_KEY, "_span"), "ingest_seq").drop("_span")
 
 
-def sound_bars(raw: DataFrame, timeframes: Sequence[str] = TIMEFRAMES) -> DataFrame:
+def sound_bars(
+    raw: DataFrame, timeframes: Sequence[str] = TIMEFRAMES, spread: Spread | None = None
+) -> DataFrame:
     """The ``latest_bars`` with usable prices, each with its ``day`` number and time ``block``.
 
     A bar whose last version is unsound is left out; an earlier version does not stand in for it.
     """
-    bars = latest_bars(raw, timeframes).where(is_sound()).drop("ingest_seq")
+    bars = latest_bars(raw, timeframes, spread).where(is_sound()).drop("ingest_seq")
     return bars.withColumns({"day": day_number("time"), "block": time_block("time")})
 
 

@@ -68,6 +68,7 @@ class Timeline:
     taken as epoch seconds, into ``BLOCK_SECONDS``. Results keep it as a ``block`` column, so
     later windows that also partition by it need no further shuffle. With ``in_ranges``, blocks are
     dealt to tasks in their order, so that a result can be written sorted without one either.
+    ``tasks`` sets how many share the blocks, in place of the session's shuffle width.
     """
 
     def __init__(
@@ -77,8 +78,10 @@ class Timeline:
         block: Column | None = None,
         *,
         in_ranges: bool = False,
+        tasks: int | None = None,
     ) -> None:
         self._in_ranges = in_ranges
+        self._tasks = tasks
         self._keys = tuple(keys)
         self._clock = order[0]
         self._order = F.col(order[0]) if len(order) == 1 else F.struct(*order)
@@ -176,5 +179,8 @@ class Timeline:
         own = rows.withColumn(flag, F.lit(False))
         both = own.unionByName(lead_ins.withColumn(flag, F.lit(True)), allowMissingColumns=True)
         if self._in_ranges:
-            both = both.repartitionByRange(shuffle_width(rows.sparkSession), *self._keys, "block")
+            tasks = self._tasks or shuffle_width(rows.sparkSession)
+            both = both.repartitionByRange(tasks, *self._keys, "block")
+        elif self._tasks:
+            both = both.repartition(self._tasks, *self._keys, "block")
         return (along(both) if along else both).withColumns(columns).where(f"NOT {flag}").drop(flag)

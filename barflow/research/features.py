@@ -1,17 +1,26 @@
 """Features from closed bars. No later bar affects a row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import clocks, prices
 from barflow.functions.numbers import sign
-from barflow.market import DECISION_BAR, DECISION_TIMEFRAME, EXECUTION_TIMEFRAME, TRADING_TIMEFRAMES
-from barflow.operators.bars import latest_bars, sound_bars
+from barflow.market import (
+    DECISION_BAR,
+    DECISION_TIMEFRAME,
+    EXECUTION_TIMEFRAME,
+    TIMEFRAMES,
+    TRADING_TIMEFRAMES,
+)
+from barflow.operators.bars import Spread, latest_bars, sound_bars, timed_rows
 from barflow.operators.joins import asof_join
 from barflow.operators.smoothing import Smoothing, exponential_averages
-from barflow.operators.timeline import Step, Timeline, before
+from barflow.operators.timeline import Step, Timeline, before, time_block
 from barflow.research import sessions
 from barflow.schemas import BAR_KEY, PRICES, SERIES
+from barflow.session import tasks_for
 
 CONTEXT_TIMEFRAMES = ("H1", "H4", "D1")
 TREND_TIMEFRAMES = ("H1", DECISION_TIMEFRAME)
@@ -126,18 +135,21 @@ def relative_volume(raw: DataFrame, history: int = VOLUME_SESSIONS) -> DataFrame
     return usual.withColumn("relative_volume", F.try_divide("volume", "usual_volume"))
 
 
+def _whole_history(raw: DataFrame, timeframes: Sequence[str]) -> tuple[DataFrame, Timeline]:
+    """The sound bars and their timeline, both over as many tasks as the bars call for."""
+    tasks = tasks_for(timed_rows(raw, timeframes))
+    bars = sound_bars(raw, timeframes, Spread(tasks, time_block("time")))
+    return bars, Timeline(SERIES, tasks=tasks)
+
+
 def average_true_range(raw: DataFrame, period: int = RANGE_BARS) -> DataFrame:
     """True range and its Wilder average over each series' whole history."""
-    bars = sound_bars(raw).select(*BAR_KEY, "high", "low", "close")
-    ranges = (
-        Timeline(SERIES)
-        .numbered(bars, "close")
-        .selectExpr(
-            *BAR_KEY,
-            "block",
-            "position",
-            "greatest(high, prev_close) - least(low, prev_close) AS true_range",
-        )
+    bars, timeline = _whole_history(raw, TIMEFRAMES)
+    ranges = timeline.numbered(bars.select(*BAR_KEY, "high", "low", "close"), "close").selectExpr(
+        *BAR_KEY,
+        "block",
+        "position",
+        "greatest(high, prev_close) - least(low, prev_close) AS true_range",
     )
     smoothed = exponential_averages(ranges, SERIES, "true_range", {"atr": Smoothing.wilder(period)})
     return smoothed.select(*BAR_KEY, "true_range", "atr")
@@ -145,7 +157,8 @@ def average_true_range(raw: DataFrame, period: int = RANGE_BARS) -> DataFrame:
 
 def trend_averages(raw: DataFrame, fast: int = FAST_BARS, slow: int = SLOW_BARS) -> DataFrame:
     """Fast and slow exponential averages of H1 and M15 closes, and their ratio."""
-    closes = Timeline(SERIES).numbered(sound_bars(raw, TREND_TIMEFRAMES).select(*BAR_KEY, "close"))
+    bars, timeline = _whole_history(raw, TREND_TIMEFRAMES)
+    closes = timeline.numbered(bars.select(*BAR_KEY, "close"))
     averages = {"ema_fast": Smoothing.ema(fast), "ema_slow": Smoothing.ema(slow)}
     return exponential_averages(closes, SERIES, "close", averages).selectExpr(
         *BAR_KEY, "close", *averages, "ema_fast / ema_slow AS trend_ratio"

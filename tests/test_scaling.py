@@ -145,6 +145,14 @@ def test_more_bars_are_rolled_up_by_more_tasks_on_one_shuffle(spark, many_tasks_
     assert largest_share(rolled, F.spark_partition_id()) < 0.05
 
 
+@pytest.mark.parametrize(
+    ("name", "column"), [("average_true_range", "atr"), ("trend_averages", "ema_slow")]
+)
+def test_more_bars_are_smoothed_by_more_tasks(spark, many_tasks_worth, name, column):
+    smoothed = jobs()[name](spark, many_tasks_worth("M15")).where(F.isnotnull(column))
+    assert largest_share(smoothed, F.spark_partition_id()) < 0.1
+
+
 def test_trades_are_not_sorted_for_their_block_summaries(spark, sample_data, plan):
     assert "max_by" not in plan(jobs()["trade_rule_violations"](spark, sample_data["small"]))
 
